@@ -1,0 +1,158 @@
+"""Finding traffic that should be kept out of rankings and bills."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from adtally.functions.metrics import clicks, impressions, sums
+from adtally.functions.times import epoch_minute, seconds_between
+from adtally.operators.graphs import connected_components, shared_groups
+from adtally.operators.skew import lookup, top_per_group
+from adtally.sources.scratch import stash
+
+# Each signal is a count of odd events out of the events that could have been odd.
+SIGNALS = {
+    "click_rate": ("clicks", "impressions"),
+    "instant_clicks": ("instant_clicks", "timed_clicks"),
+    "bursts": ("burst_impressions", "timed_impressions"),
+    "night_activity": ("night_impressions", "timed_impressions"),
+}
+HUMAN_REACTION_SECONDS = 2
+NIGHT_ENDS_AT_HOUR = 6
+# People differ, so no history says more about one person's rate than this many independent events.
+MAX_EFFECTIVE_EVENTS = 20
+# Evidence is a log-likelihood ratio. A score of 0.5 means odds of 100,000 to 1 against a typical user.
+EVIDENCE_AT_HALF = math.log(100_000)
+NO_ACCOUNT_EVIDENCE = math.log(20)
+
+
+def click_rings(events: DataFrame, min_shared: int = 3) -> DataFrame:
+    """Groups of accounts that click the same campaigns in the same minutes.
+
+    A slot is a campaign and a minute. Two users are linked if both clicked in ``min_shared`` slots,
+    and a ring is all users connected through links. Users with the very same slots, as in a bot
+    farm, are treated as one with a weight, so a farm costs no more than a single account.
+    """
+    visits = events.where("was_clicked AND ts IS NOT NULL").select(
+        "user_id", F.struct("campaign_id", epoch_minute("ts").alias("minute")).alias("slot")
+    ).distinct()
+    crowds = visits.groupBy("slot").agg(F.count("user_id").alias("crowd")).where("crowd > 1")
+    visits = stash(lookup(visits, crowds, "slot"))
+    users = stash(_with_twins(visits, min_shared))
+    leaders = users.where("user_id = leader").select("leader", "twins")
+    links = stash(_links(visits.join(leaders.selectExpr("leader AS user_id"), "user_id"), min_shared))
+
+    both_ways = links.selectExpr("a AS node", "b AS leader").union(links.select("b", "a"))
+    neighbours = both_ways.join(leaders, "leader").groupBy("node").agg(F.sum("twins").alias("neighbours"))
+    linked = (
+        leaders.withColumnRenamed("leader", "node")
+        .join(neighbours, "node", "left")
+        .join(connected_components(links), "node", "left")
+        .selectExpr("node AS leader", "coalesce(root, node) AS ring_id", "twins", "twins - 1 + zeroifnull(neighbours) AS links")
+        .where("links > 0")
+    )
+    rings = lookup(linked, linked.groupBy("ring_id").agg(F.sum("twins").alias("ring_size")), "ring_id")
+    return users.join(rings, "leader").select("user_id", "ring_id", "ring_size", "links")
+
+
+def invalid_traffic_scores(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Score every user from 0 towards 1 by how unlike a typical person their traffic is.
+
+    Evidence adds up from clicking too often, clicking faster than anyone can react, several ads in
+    one moment, activity at night, sheer volume, and traffic without an account or before signup.
+    What is typical is measured on the data itself. ``main_signal`` names the strongest evidence,
+    and ``suspect`` marks scores from 0.5 on. Users without events score 0.
+    """
+    habits = stash(_habits(events))
+    volume = F.log("impressions")
+    typical = habits.agg(
+        *[F.avg(F.try_divide(odd, possible)).alias(signal) for signal, (odd, possible) in SIGNALS.items()],
+        F.avg(volume).alias("volume"),
+        F.stddev(volume).alias("spread"),
+    ).first()
+    evidence = {signal: _excess_evidence(*counts, typical[signal]) for signal, counts in SIGNALS.items()}
+    spreads_above = F.greatest((volume - (typical.volume or 0.0)) / max(typical.spread or 0.0, 1.0), F.lit(0.0))
+    evidence["volume"] = spreads_above**2 / 2
+    no_account = F.isnull("has_account") | (F.to_date("first_seen") < F.col("signup_date"))
+    evidence["no_account"] = F.when(no_account, NO_ACCOUNT_EVIDENCE).otherwise(0.0)
+
+    weighed = F.array(*[F.struct(weight.alias("weight"), F.lit(name).alias("name")) for name, weight in evidence.items()])
+    accounts = users.select("user_id", "signup_date", F.lit(True).alias("has_account"))
+    return (
+        habits.join(accounts, "user_id", "full")
+        .withColumn("weighed", weighed)
+        .withColumn("evidence", F.expr("aggregate(weighed.weight, 0D, (sum, weight) -> sum + weight)"))
+        .select(
+            "user_id",
+            *[F.zeroifnull(count).alias(count) for count in ("impressions", *(odd for odd, _ in SIGNALS.values()))],
+            F.expr("IF(evidence > 0, array_max(weighed).name, NULL) AS main_signal"),
+            (F.col("evidence") / (F.col("evidence") + EVIDENCE_AT_HALF)).alias("score"),
+            (F.col("evidence") >= EVIDENCE_AT_HALF).alias("suspect"),
+        )
+    )
+
+
+def _with_twins(visits: DataFrame, min_shared: int) -> DataFrame:
+    """The users with enough slots, each with the ``leader`` and number of ``twins`` of its set of slots.
+
+    A set is recognised by its size and a 128-bit hash, which unlike a list has a fixed size.
+    """
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "slot")).alias(f"hash_{seed}") for seed in range(2)]
+    users = (
+        visits.groupBy("user_id")
+        .agg(F.struct(F.count("*").alias("slots"), *hashes).alias("signature"))
+        .where(F.col("signature.slots") >= min_shared)
+    )
+    sets = users.groupBy("signature").agg(F.min("user_id").alias("leader"), F.count("*").alias("twins"))
+    return lookup(users, sets, "signature").drop("signature")
+
+
+def _links(visits: DataFrame, min_shared: int) -> DataFrame:
+    """The users ``a`` < ``b`` who share ``min_shared`` slots, by prefix filtering.
+
+    Such users must share a slot outside the ``min_shared - 1`` most crowded ones of either. Crowded
+    slots therefore never bring up candidates; they are only looked up to settle close cases.
+    """
+    crowded = top_per_group(visits, ["user_id"], [F.desc("crowd"), "slot"], min_shared - 1)
+    visits = stash(visits.join(crowded.select("user_id", "slot", "position"), ["user_id", "slot"], "left"))
+    candidates = stash(shared_groups(visits.where("position IS NULL"), ["slot"], "user_id"))
+    either_way = "inline(array(struct(a AS user_id, b AS other), struct(b AS user_id, a AS other)))"
+    settled = (
+        candidates.where(F.col("shared") < min_shared)
+        .selectExpr("a", "b", "shared", either_way)
+        .join(visits.where("position IS NOT NULL"), "user_id")
+        .join(visits.selectExpr("user_id AS other", "slot"), ["other", "slot"], "left_semi")
+        .groupBy("a", "b", "shared")
+        .agg(F.size(F.collect_set("slot")).alias("crowded_shared"))
+        .where(F.col("shared") + F.col("crowded_shared") >= min_shared)
+    )
+    return candidates.where(F.col("shared") >= min_shared).select("a", "b").union(settled.select("a", "b"))
+
+
+def _habits(events: DataFrame) -> DataFrame:
+    delay = F.when(F.col("was_clicked"), seconds_between("ts", "click_ts"))
+    moments = events.groupBy("user_id", "ts").agg(
+        impressions(),
+        clicks(),
+        F.count(delay).alias("timed_clicks"),
+        F.count_if(delay < HUMAN_REACTION_SECONDS).alias("instant_clicks"),
+    )
+    return moments.groupBy("user_id").agg(
+        *sums("impressions", "clicks", "timed_clicks", "instant_clicks"),
+        F.expr("sum(IF(ts IS NULL, 0, impressions)) AS timed_impressions"),
+        F.expr("sum(IF(ts IS NULL, 0, impressions - 1)) AS burst_impressions"),
+        F.expr(f"sum(IF(hour(ts) < {NIGHT_ENDS_AT_HOUR}, impressions, 0)) AS night_impressions"),
+        F.min("ts").alias("first_seen"),
+    )
+
+
+def _excess_evidence(odd: str, possible: str, typical_rate: float | None) -> Column:
+    """The binomial log-likelihood ratio of a user's own rate against the typical one, if it is higher."""
+    typical = min(max(typical_rate or 0.0, 0.001), 0.999)
+    rate = F.try_divide(odd, possible)
+    divergence = rate * F.log(rate / typical) + F.zeroifnull((1 - rate) * F.log((1 - rate) / (1 - typical)))
+    effective_events = F.col(possible) / (1 + (F.col(possible) - 1) / MAX_EFFECTIVE_EVENTS)
+    return F.when(rate > typical, effective_events * divergence).otherwise(0.0)

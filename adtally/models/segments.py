@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import sums
+from adtally.session import run_together
 from adtally.sources.scratch import stash
 from adtally.sources.store import Store
 from adtally.tables import Table
@@ -22,6 +25,9 @@ SEGMENT_PROFILES = Table(
     "segment_profiles", {"segment": "int", "users": "bigint", "mean_vector": "map<bigint, double>"}, key=("segment",)
 )
 
+# k-means finds a local optimum, so it is started this many times and the tightest result is kept.
+STARTS = 3
+
 
 def segment_users(store: Store, user_interests: DataFrame, k: int = 8, seed: int = 0) -> None:
     """Cluster users with k-means on their 0/1 interest vectors, and store segments and their profiles.
@@ -38,17 +44,20 @@ def segment_users(store: Store, user_interests: DataFrame, k: int = 8, seed: int
 
 
 def _cluster(tastes: DataFrame, k: int, seed: int) -> DataFrame:
-    catalogue = sorted(str(interest) for (interest,) in tastes.select(F.explode("interests")).distinct().collect())
-    if not catalogue:
+    if tastes.count() <= k:
         return tastes.withColumn("segment", F.lit(0))
+    catalogue = sorted(str(interest) for (interest,) in tastes.select(F.explode("interests")).distinct().collect())
     encoder = CountVectorizerModel.from_vocabulary(catalogue, inputCol="words", outputCol="features", binary=True)
     vectors = encoder.transform(tastes.withColumn("words", F.col("interests").cast("array<string>")))
-    model = KMeans(k=k, seed=seed, weightCol="users", predictionCol="segment", maxIter=100).fit(vectors)
-    return stash(model.transform(vectors).select(*tastes.columns, "segment"))
+    kmeans = partial(KMeans, k=k, initMode="random", weightCol="users", predictionCol="segment", maxIter=100)
+    starts = [kmeans(seed=STARTS * seed + start) for start in range(STARTS)]
+    fits = run_together(tastes.sparkSession, [partial(start.fit, vectors) for start in starts])
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return stash(best.transform(vectors).select(*tastes.columns, "segment"))
 
 
 def _fill_empty_segments(assigned: DataFrame, k: int) -> DataFrame:
-    """k-means can leave a segment empty; it then gets the point that fits its own segment worst."""
+    """A segment that is left empty gets the point that fits its own segment worst."""
     used = {segment for (segment,) in assigned.select("segment").distinct().collect()}
     for segment in sorted(set(range(k)) - used):
         misfits = _with_distances(assigned, _profiles(assigned)).where("distance > 0")

@@ -120,30 +120,28 @@ def number_rows(rows: DataFrame, order: Order, into: str) -> DataFrame:
 
 
 def number_runs(
-    rows: DataFrame,
-    run: Sequence[str],
-    into: str,
-    restart_for: str | None = None,
-    starts_run: str | None = None,
+    rows: DataFrame, run: Sequence[str], into: str, restart_for: str | None = None, headed: Column | None = None
 ) -> DataFrame:
     """Number rows from 1 that are already in order, in runs such as the splits of a file.
 
     The ``run`` columns identify and order the runs; a run's rows must follow each other within one
     task. Only the length of each run leaves the executors, so the bookkeeping is no larger than
-    Spark's own task list. Numbering starts again for each value of the column ``restart_for``, and
-    ``starts_run`` names a flag to add for the first row of each run.
+    Spark's own task list. Numbering starts again for each value of the column ``restart_for``. Runs
+    that meet the condition ``headed`` begin with a header row, which is dropped and not counted.
     """
     run = [restart_for, *run] if restart_for else list(run)
+    headers = F.lit(0) if headed is None else headed.cast("int")
     counted = stash(rows.withColumn(into, F.monotonically_increasing_id()))
-    runs = counted.groupBy(*run).agg(F.count("*").alias("_rows"), F.min(into).alias("_first")).toArrow()
-    runs = runs.sort_by([(column, "ascending") for column in run])
+    runs = counted.groupBy(*run).agg((F.count("*") - headers).alias("_rows"), (F.min(into) + headers).alias("_first"))
+    runs = runs.toArrow().sort_by([(column, "ascending") for column in run])
     sizes = runs.to_pandas()
     through = sizes.groupby(restart_for)["_rows"].cumsum() if restart_for else sizes["_rows"].cumsum()
     shift = pa.array(through - sizes["_rows"] - sizes["_first"] + 1, pa.int64())
-    shifts = rows.sparkSession.createDataFrame(runs.drop_columns("_rows").append_column("_shift", shift))
+    shifts = rows.sparkSession.createDataFrame(runs.append_column("_shift", shift))
     if len(runs) <= MAX_BROADCAST_RUNS:
         shifts = F.broadcast(shifts)
-    added = [(F.col(into) + F.col("_shift")).alias(into)]
-    if starts_run:
-        added.append((F.col(into) == F.col("_first")).alias(starts_run))
-    return counted.join(shifts, run).select(*rows.columns, *added)
+    return (
+        counted.join(shifts, run)
+        .where(F.col(into) >= F.col("_first"))
+        .select(*rows.columns, (F.col(into) + F.col("_shift")).alias(into))
+    )

@@ -147,7 +147,7 @@ def user_interest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USER_INTEREST_PAIRS_SQL = f"""
 WITH {EXPORTED_USERS}
-SELECT user_id, interest_id, false AS is_new FROM user_interests
+SELECT DISTINCT user_id, interest_id, false AS is_new FROM user_interests
 UNION ALL
 SELECT *, true FROM (
     SELECT user_id, interest_id

@@ -109,3 +109,11 @@ def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     store, tables = Store.temporary(spark), ParquetFolder(spark, data_dir)
     alerts.maintain_budget_alerts(store, tables.stream(AD_EVENTS), tables).awaitTermination()
     return store.read(alerts.BUDGET_ALERTS)
+
+
+# The table arrives as one batch here, so the spend at each alert is the final spend.
+STREAM_BUDGET_ALERTS_SQL = """
+SELECT campaign_id, threshold_percent, budget, sum(ad_cost)::DECIMAL(20,2) AS spend_at_alert
+FROM ad_events JOIN (SELECT *, unnest([80, 100]) AS threshold_percent FROM campaigns) USING (campaign_id)
+WHERE ad_cost > 0 AND budget > 0 GROUP BY 1, 2, 3 HAVING 100 * spend_at_alert > threshold_percent * budget
+"""

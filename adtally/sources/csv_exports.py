@@ -2,7 +2,8 @@
 
 Each turns a file or a folder of files into the matching ``RAW_`` table. ``src_order`` numbers the
 records by file name and place in the file, because the loads let the first or last row of a key
-win. Lines that are no proper record are set apart instead of failing the read.
+win. Empty lines are skipped and the fields missing from a short line are null. A line with too many
+fields, an unclosed quote or a bad number is set apart as malformed instead of failing the read.
 
 Files are split over tasks at line breaks. Pass ``multiline=True`` if quoted values may hold line
 breaks; each file is then read by a single task.
@@ -52,8 +53,9 @@ DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ign
 FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 INTEGER = r"\A[+-]?[0-9]+\z"
 PLAIN_DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
+GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
-_ORIGIN = ["_metadata.file_path AS _path", "_metadata.file_block_start AS _block"]
+_EMPTY = "empty"
 
 
 class MissingColumnError(ValueError):
@@ -111,112 +113,92 @@ class Exports:
 
 
 def read_events_csv(spark: SparkSession, path: str, multiline: bool = False) -> ParsedCsv:
-    """Read event files by field position, since their header names only 18 of the 20 fields.
-
-    The first line of each file is discarded, empty lines are skipped, and the fields missing from a
-    short line are null. Too many fields, an unclosed quote or a bad number make a line malformed.
-    """
-    fields = _events_by_record(spark, path) if multiline else _events_by_line(spark, path)
-    return _typed(fields, RAW_EVENTS)
+    """Read event files by field position. Their header names only 18 of the 20 fields and is discarded."""
+    return _typed(_fields(spark, [path], EVENT_FIELDS, multiline), RAW_EVENTS, multiline)
 
 
 def read_users_csv(spark: SparkSession, path: str, multiline: bool = False) -> ParsedCsv:
     """Read user files by header name. Each file may have its own column order and extra columns."""
-    return _typed(_by_header(spark, path, USER_HEADER, multiline), RAW_USERS)
+    return _typed(_fields_by_header(spark, path, USER_HEADER, multiline), RAW_USERS, multiline)
 
 
 def read_campaigns_csv(spark: SparkSession, path: str, multiline: bool = False) -> ParsedCsv:
     """Read campaign files by header name. Each file may have its own column order and extra columns."""
-    return _typed(_by_header(spark, path, CAMPAIGN_HEADER, multiline), RAW_CAMPAIGNS)
-
-
-def _events_by_line(spark: SparkSession, path: str) -> DataFrame:
-    """Parse line by line, because Spark's file reader closes an unclosed quote without telling."""
+    return _typed(_fields_by_header(spark, path, CAMPAIGN_HEADER, multiline), RAW_CAMPAIGNS, multiline)
+
+
+def _fields(spark: SparkSession, paths: list[str], columns: list[str], multiline: bool) -> DataFrame:
+    """Each line's origin, its text, its fields as text, and its ``fault`` if it does not split properly."""
+    schema = ", ".join(f"{name} string" for name in columns)
+    if multiline:
+        records = spark.read.csv(paths, f"{schema}, _excess string", header=True, multiLine=True, **DIALECT)
+        line = F.to_csv(F.struct(*records.columns), DIALECT).alias("line_text")
+        fault = F.when(F.isnotnull("_excess"), "too_many_fields").alias("fault")
+        return records.select(*_origin(), line, fault, *columns)
+    # Lines are read as text first, because the file reader closes an unclosed quote without telling.
     line = F.col("value")
     fault = (
-        F.when(line.rlike(rf"\A{FIELD}(?:,{FIELD}){{0,{len(EVENT_FIELDS) - 1}}}+\z"), None)
+        F.when(line.rlike(rf"\A{FIELD}(?:,{FIELD}){{0,{len(columns) - 1}}}+\z"), None)
         .when(line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), "too_many_fields")
         .otherwise("unclosed_quote")
     )
-    lines = spark.read.text(path).selectExpr(*_ORIGIN, "value")
-    return lines.select(
-        "_path",
-        "_block",
-        line.alias("line_text"),
-        fault.alias("fault"),
-        F.from_csv(line, _text_schema(EVENT_FIELDS), DIALECT).alias("fields"),
-        F.lit(True).alias("_header_included"),
-    ).select("*", "fields.*")
+    fields = F.from_csv(line, schema, DIALECT).alias("fields")
+    lines = spark.read.text(paths).select(*_origin(), line.alias("line_text"), fault.alias("fault"), fields)
+    return lines.select("*", "fields.*").drop("fields")
 
 
-def _events_by_record(spark: SparkSession, path: str) -> DataFrame:
-    records = _read_records(spark, [path], [*EVENT_FIELDS, "_excess"], multiline=True)
-    return records.withColumn("fault", F.when(F.isnotnull("_excess"), "too_many_fields"))
-
-
-def _by_header(spark: SparkSession, path: str, header: Mapping[str, str], multiline: bool) -> DataFrame:
+def _fields_by_header(spark: SparkSession, path: str, header: Mapping[str, str], multiline: bool) -> DataFrame:
     """Read each group of files that share a header; Spark would apply one file's header to all."""
     groups = []
-    for names, files in _files_by_header(spark, path).items() or [(tuple(header), [path])]:
+    for names, files in (_files_by_header(spark, path) or {tuple(header): [path]}).items():
         missing = [name for name in header if name not in names]
         if missing:
             raise MissingColumnError(f"{files[0]} has no column {', '.join(missing)}")
         place = {names.index(name): column for name, column in header.items()}
         columns = [place.get(index, f"_unknown_{index}") for index in range(len(names))]
-        records = _read_records(spark, files, columns, multiline)
-        groups.append(records.drop(*set(columns).difference(header.values())))
-    return reduce(DataFrame.unionByName, groups)
+        groups.append(_fields(spark, files, columns, multiline).drop(*set(columns).difference(header.values())))
+    return reduce(DataFrame.unionByName, groups).where("line_text <> ''")
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The non-empty files under ``path``, grouped by the names in their first line."""
+    literal_path = F.regexp_replace(_decoded_path(), GLOB_CHARACTER, r"\\$0")
     first_lines = (
         spark.read.text(path)
-        .where("_metadata.file_block_start = 0 AND trim(value) <> ''")
-        .select(_decoded(F.col("_metadata.file_path")).alias("file"), "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("file")
+        .select(*_origin(), "value")
+        .where("_block = 0 AND value <> ''")
+        .withColumn("line", F.monotonically_increasing_id())
+        .groupBy("_path")
         .agg(F.min_by("value", "line").alias("header"))
-        .select(F.regexp_replace("file", r"[\\*?\[\]{}]", r"\\$0"), "header")
+        .select(literal_path, "header")
     )
     files = defaultdict(list)
-    for literal_path, line in first_lines.collect():
-        files[tuple(next(csv.reader([line])))].append(literal_path)
+    for file, line in first_lines.collect():
+        files[tuple(next(csv.reader([line])))].append(file)
     return {names: [path] if len(files) == 1 else paths for names, paths in files.items()}
 
 
-def _read_records(spark: SparkSession, paths: list[str], columns: list[str], multiline: bool) -> DataFrame:
-    records = spark.read.csv(paths, _text_schema(columns), header=True, multiLine=multiline, **DIALECT)
-    return records.selectExpr(*_ORIGIN, *columns).withColumns(
-        {
-            "line_text": F.to_csv(F.struct(*columns), DIALECT),
-            "fault": F.lit(None).cast("string"),
-            "_header_included": F.lit(False),
-        }
-    )
-
-
-def _typed(fields: DataFrame, table: Table) -> ParsedCsv:
+def _typed(fields: DataFrame, table: Table, headers_skipped: bool) -> ParsedCsv:
     """Type the numbers, number the lines in file order, and part the records from the malformed lines."""
     kinds = {name: kind for name, kind in table.columns.items() if name != "src_order"}
     numbers = {name: _number(name, kind) for name, kind in kinds.items() if kind != "string"}
-    bad_numbers = [F.when(F.isnotnull(name) & number.isNull(), f"bad_{name}") for name, number in numbers.items()]
-    lines = fields.withColumn("fault", F.coalesce("fault", *bad_numbers)).select(
-        "_path",
-        "_block",
-        "_header_included",
-        (F.col("_header_included") & (F.col("line_text") == "")).alias("_empty"),
-        "fault",
-        F.when(F.isnotnull("fault"), F.col("line_text")).alias("line_text"),
-        *[numbers[name].alias(name) if name in numbers else name for name in kinds],
-    )
+    bad_numbers = [F.when(F.isnotnull(name) & F.isnull(f"_{name}"), f"bad_{name}") for name in numbers]
     lines = (
-        number_runs(lines, ["_path", "_block"], "src_order", starts_run="_starts_block")
-        .where("NOT _empty AND NOT (_header_included AND _block = 0 AND _starts_block)")
-        .withColumn("file_name", _decoded(F.col("_path")))
+        fields.withColumns({f"_{name}": number for name, number in numbers.items()})
+        .withColumn("fault", F.coalesce(F.when(F.col("line_text") == "", _EMPTY), "fault", *bad_numbers))
+        .selectExpr(
+            "_path",
+            "_block",
+            "fault",
+            "IF(fault IS NULL, NULL, line_text) AS line_text",
+            *[f"_{name} AS {name}" if name in numbers else name for name in kinds],
+        )
     )
+    headed = None if headers_skipped else F.col("_block") == 0
+    lines = number_runs(lines, ["_path", "_block"], "src_order", headed=headed).withColumn("file_name", _decoded_path())
     return ParsedCsv(
         records=lines.where("fault IS NULL").select("file_name", *table.columns),
-        malformed=lines.where("fault IS NOT NULL").select(*MALFORMED_LINES.columns),
+        malformed=lines.where(F.col("fault") != _EMPTY).select(*MALFORMED_LINES.columns),
     )
 
 
@@ -225,10 +207,11 @@ def _number(name: str, kind: str) -> Column:
     return F.when(text.rlike(PLAIN_DECIMAL if kind.startswith("decimal") else INTEGER), text.try_cast(kind))
 
 
-def _decoded(uri: Column) -> Column:
-    """Undo the percent-encoding of a file's URI, in which a plus sign is itself."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def _origin() -> list[Column]:
+    """The URI of a line's file, and the offset of the split that it was read from."""
+    return [F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block")]
 
 
-def _text_schema(columns: list[str]) -> str:
-    return ", ".join(f"{name} string" for name in columns)
+def _decoded_path() -> Column:
+    """Undo the percent-encoding of a file's URI, in which a plus sign is itself."""
+    return F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))

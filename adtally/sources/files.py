@@ -18,9 +18,10 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._hadoop.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The names of a folder's files and subfolders."""
-        return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
+    def subfolders(self, folder: str) -> list[str]:
+        """The paths of the folders directly inside ``folder``."""
+        entries = self._hadoop.listStatus(self._path(folder))
+        return [f"{folder}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory()]
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

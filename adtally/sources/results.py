@@ -1,8 +1,9 @@
 """Result files for people and other tools: CSV, JSON Lines and text tuples, and readers for each.
 
 A result is a folder of part files that tasks write in parallel. Sorted rows stay sorted when the
-parts are taken in name order. The writers refuse a folder that exists; ``Transaction.export`` gives
-them a new one and switches readers over to it.
+parts are taken in name order. Times are written as ``2024-11-07 10:00:00``, with a fraction only if
+they have one. The writers refuse a folder that exists; ``Transaction.export`` gives them a new one
+and switches readers over to it.
 """
 
 from __future__ import annotations
@@ -12,42 +13,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.sources.csv_exports import DIALECT
-
-TIMES_AS_TEXT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "dateFormat": "yyyy-MM-dd"}
-_CSV = {**DIALECT, **TIMES_AS_TEXT, "header": "true"}
-_TUPLE = {**DIALECT, **TIMES_AS_TEXT, "sep": ", ", "nullValue": "None"}
+from adtally.tables import TIME
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV with a header, even if there are no rows. Null is an empty field, empty text ``""``."""
-    rows.write.options(**_CSV).csv(path)
+    _times_as_text(rows).write.csv(path, header=True, **DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote."""
     # With a null marker that never occurs, only a bare empty field reads as null.
-    reader = spark.read.schema(schema).options(**_CSV, nullValue="\0null\0", multiLine=True, mode="FAILFAST")
-    return reader.csv(path)
+    return spark.read.csv(path, schema, header=True, nullValue="\0null\0", multiLine=True, mode="FAILFAST", **DIALECT)
 
 
 def write_json(rows: DataFrame, path: str) -> None:
-    """Write one JSON object per line, with explicit nulls and with times as text."""
-    rows.write.options(**TIMES_AS_TEXT, ignoreNullFields=False).json(path)
+    """Write one JSON object per line, with explicit nulls."""
+    _times_as_text(rows).write.json(path, ignoreNullFields=False)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_json`` wrote."""
-    return spark.read.schema(schema).options(**TIMES_AS_TEXT, mode="FAILFAST").json(path)
+    return spark.read.json(path, schema, mode="FAILFAST")
 
 
 def write_tuples(rows: DataFrame, path: str) -> None:
-    """Write one tuple per line, such as ``(17, 2024-11-07, None)``."""
-    rows.select(F.format_string("(%s)", F.to_csv(F.struct(*rows.columns), _TUPLE))).write.text(path)
+    """Write one tuple of JSON values per line, such as ``(17, "2024-11-07", null)``."""
+    values = [f"btrim(to_json(array(`{name}`)), '[]')" for name in rows.columns]
+    _times_as_text(rows).selectExpr(f"concat('(', concat_ws(', ', {', '.join(values)}), ')')").write.text(path)
 
 
-def read_tuples(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_tuples(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_tuples`` wrote."""
-    ddl = schema if isinstance(schema, str) else schema.simpleString()
-    inside = F.expr("substring(value, 2, length(value) - 2)")
-    parsed = F.from_csv(inside, ddl, {**_TUPLE, "mode": "FAILFAST"})
-    return spark.read.text(path).select(parsed.alias("row")).select("row.*")
+    as_list = F.expr("concat('[', substring(value, 2, length(value) - 2), ']')")
+    values = spark.read.text(path).select(F.from_json(as_list, "array<string>", {"mode": "FAILFAST"}).alias("values"))
+    columns = [F.col("values")[place].cast(field.dataType).alias(field.name) for place, field in enumerate(schema)]
+    return values.select(columns)
+
+
+def _times_as_text(rows: DataFrame) -> DataFrame:
+    kinds = {name: kind.replace(TIME, "string") for name, kind in rows.dtypes if TIME in kind}
+    return rows.withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})

@@ -97,6 +97,11 @@ class Snapshot:
         """The folders of each partition, relative to the root. They change whenever its rows do."""
         return dict(self._entry(table.name).folders)
 
+    def all_folders(self) -> list[str]:
+        """The full path of every folder that holds current rows of a table or export."""
+        folders = chain(*[paths for entry in self._entries.values() for paths in entry.folders.values()])
+        return sorted(f"{self.root}/{folder}" for folder in folders)
+
     def note(self, table: Table, name: str, default: Any = None) -> Any:
         """What a job noted on the table along with its rows, such as the last batch it applied."""
         return self._entries[table.name].notes.get(name, default) if self.exists(table) else default
@@ -163,8 +168,8 @@ class Transaction(Snapshot):
         write_files(table, rows, f"{self.root}/{folder}", entry.buckets)
         written = {WHOLE_TABLE: folder}
         if table.day_of or table.bucket_of:
-            names = self._files.names_in(f"{self.root}/{folder}")
-            written = {name.partition("=")[2]: f"{folder}/{name}" for name in names if "=" in name}
+            paths = self._files.subfolders(f"{self.root}/{folder}")
+            written = {path.rpartition("=")[2]: path.removeprefix(f"{self.root}/") for path in paths}
         for partition in partitions:
             entry.folders.pop(str(partition), None)
         for partition, path in written.items():
@@ -270,16 +275,13 @@ class Store:
 
         They can be deleted once no job is writing and no reader holds an older snapshot.
         """
+        used = set(self.snapshot().all_folders())
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        tables = [folder for folder in self._files.subfolders(self.root) if not folder.startswith(f"{self.root}/_")]
         unused = []
-        for name, entry in self.snapshot()._entries.items():
-            used = {folder for folders in entry.folders.values() for folder in folders}
-            partly_used = {folder.rpartition("/")[0] for folder in used}
-            for write in self._files.names_in(f"{self.root}/{name}") if entry.folders else ():
-                folders = [f"{name}/{write}"]
-                if folders[0] in partly_used:
-                    partitions = self._files.names_in(f"{self.root}/{name}/{write}")
-                    folders = [f"{name}/{write}/{partition}" for partition in partitions if "=" in partition]
-                unused += [f"{self.root}/{folder}" for folder in folders if folder not in used]
+        for write in chain(*map(self._files.subfolders, tables)):
+            folders = self._files.subfolders(write) if write in partly_used else [write]
+            unused += [folder for folder in folders if folder not in used]
         return sorted(unused)
 
     def _commit(self, before: dict[str, _Entry], after: dict[str, _Entry]) -> None:

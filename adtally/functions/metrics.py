@@ -43,7 +43,7 @@ def rounded_ratio(
 ) -> Column:
     """``times * numerator / denominator`` for counts or amounts, null if the denominator is 0.
 
-    Halves round away from zero, or to the even digit with ``half_even``. The decision rests on the
+    Halves go away from zero, or to the even digit with ``half_even``. The decision rests on the
     exact remainder, because a quotient that is itself rounded can land on the wrong side of a half.
     """
     scaled = f"(CAST(abs(`{numerator}`) AS decimal(22,2)) * {times * 10**places})"

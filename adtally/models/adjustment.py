@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import clicks, impressions, sums
-from adtally.operators.skew import lookup
 from adtally.sources.scratch import stash
 
 HOURS = 24
@@ -63,8 +62,9 @@ def _fit_few_devices(cells: DataFrame, clicks_by_hour: dict[str | None, dict[int
     """
     devices = sorted(clicks_by_hour, key=repr)
     observed = np.array([[clicks_by_hour[device].get(hour, 0) for hour in range(HOURS)] for device in devices], float)
+    wrapped = [{"device": name} for name in devices for _ in range(HOURS)]
     contexts = {
-        "device": pa.array([{"device": name} for name in devices for _ in range(HOURS)], pa.struct({"device": pa.string()})),
+        "device": pa.array(wrapped, pa.struct({"device": pa.string()})),
         "hour": np.tile(np.arange(HOURS, dtype=np.int32), len(devices)),
         "place": np.arange(observed.size),
     }
@@ -78,8 +78,9 @@ def _fit_few_devices(cells: DataFrame, clicks_by_hour: dict[str | None, dict[int
         products = np.exp(np.add.outer(log_factors[:-HOURS], log_factors[-HOURS:])) * observed.any(axis=0)
         factors = cells.sparkSession.createDataFrame(pa.table({**contexts, "factor": products.ravel()}))
         factors = F.broadcast(factors.where("factor > 0"))
+        shares = cells.join(factors, _CONTEXT).select("place", share_of_clicks)
         expected = np.zeros(observed.shape)
-        for place, total in cells.join(factors, _CONTEXT).select("place", share_of_clicks).groupBy("place").sum("expected").collect():
+        for place, total in shares.groupBy("place").sum("expected").collect():
             expected.flat[place] = total
         if max(np.abs(_log_gap(observed, expected, axis)).max() for axis in (0, 1)) <= TOLERANCE:
             return factors
@@ -91,14 +92,16 @@ def _fit_few_devices(cells: DataFrame, clicks_by_hour: dict[str | None, dict[int
 def _fit_many_devices(cells: DataFrame) -> DataFrame:
     """The same with every factor in Spark: slower, but free of any bound on the number of devices."""
     fitted = cells.withColumns({"expected": F.col("impressions").cast("double"), "factor": F.lit(1.0)})
+    scale = F.expr("zeroifnull(try_divide(sum(clicks), sum(expected))) AS scale")
     for _ in range(MAX_PASSES):
         largest_gap = 0.0
         for key in ("campaign_id", *_CONTEXT):
-            scales = stash(fitted.groupBy(key).agg(F.expr("zeroifnull(try_divide(sum(clicks), sum(expected))) AS scale")))
+            scales = stash(fitted.groupBy(key).agg(scale))
             gap = scales.where("scale > 0").agg(F.expr("max(abs(ln(scale)))")).first()[0]
             largest_gap = max(largest_gap, gap or 0.0)
-            scaled = ["expected", "factor"] if key in _CONTEXT else ["expected"]
-            fitted = fitted.join(scales, key).withColumns({name: F.col(name) * F.col("scale") for name in scaled}).drop("scale")
+            names = ["expected", "factor"] if key in _CONTEXT else ["expected"]
+            scaled = {name: F.col(name) * F.col("scale") for name in names}
+            fitted = fitted.join(scales, key).withColumns(scaled).drop("scale")
         fitted = stash(fitted)
         if largest_gap <= TOLERANCE:
             return fitted.groupBy(*_CONTEXT).agg(F.max("factor").alias("factor"))

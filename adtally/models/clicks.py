@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adtally.functions.metrics import clicks, impressions
 from adtally.functions.times import time_literal
 from adtally.models.rates import RateModel
-from adtally.operators.skew import lookup, running_totals
+from adtally.operators.skew import running_totals, salted_lookup
 from adtally.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,9 @@ def click_features(events: DataFrame, targets: DataFrame, traits: DataFrame) ->
     """The timed events with what was known when each was shown, and ``was_clicked`` as the outcome."""
     timed = events.where("ts IS NOT NULL").select("event_id", "campaign_id", "user_id", "device", "ts", "was_clicked")
     shown = running_totals(timed, ["user_id", "campaign_id"], ["ts", "event_id"], {"exposure": F.lit(1)})
-    return lookup(lookup(shown, targets, "campaign_id", "left"), traits, "user_id", "left").selectExpr(
+    for key, table in {"campaign_id": targets, "user_id": traits}.items():
+        shown = salted_lookup(shown, table, key, "left", unique="event_id", measure=timed)
+    return shown.selectExpr(
         *timed.columns,
         "hour(ts) div 3 AS part_of_day",
         "least(greatest(age, 0), 80) div 10 AS age_band",
@@ -66,7 +68,8 @@ def predict_clicks(store: Store, features: DataFrame, since: date) -> DataFrame:
 def click_quality(scored: DataFrame) -> ClickQuality:
     """Measure and log the quality of scored events, from a fine histogram of their bounded log-odds."""
     score_bin = F.expr(f"floor({SCORE_BINS_PER_LOG_ODDS} * ln(click_probability / (1 - click_probability)))")
-    histogram = scored.groupBy(score_bin.alias("bin")).agg(impressions(), clicks(), F.sum("click_probability").alias("expected"))
+    expected = F.sum("click_probability").alias("expected")
+    histogram = scored.groupBy(score_bin.alias("bin")).agg(impressions(), clicks(), expected)
     bins = histogram.toArrow().sort_by("bin").to_pandas().astype(float)
     clicked, ignored = bins["clicks"], bins["impressions"] - bins["clicks"]
     pairs = clicked.sum() * ignored.sum()

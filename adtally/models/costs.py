@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.times import time_literal
 from adtally.models.rates import RateModel
+from adtally.operators.skew import salted_lookup
 from adtally.sources.store import Store
 
 COST_MODEL = RateModel(
@@ -18,20 +19,17 @@ COST_MODEL = RateModel(
 
 def cost_features(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The timed events with a bid, with what was known at the auction, and ``ad_cost`` as the outcome."""
-    return (
-        events.where("ts IS NOT NULL AND bid_amount IS NOT NULL")
-        .join(campaigns.select("campaign_id", "ad_slot_size"), "campaign_id", "left")
-        .selectExpr(
-            "event_id",
-            "campaign_id",
-            "ts",
-            "bid_amount",
-            "ad_cost",
-            "location_name",
-            "ad_slot_size",
-            "hour(ts) AS hour",
-            "floor(2 * log2(bid_amount)) AS bid_band",
-        )
+    bids = events.where("ts IS NOT NULL AND bid_amount IS NOT NULL")
+    return salted_lookup(bids, campaigns, "campaign_id", "left", unique="event_id").selectExpr(
+        "event_id",
+        "campaign_id",
+        "ts",
+        "bid_amount",
+        "ad_cost",
+        "location_name",
+        "ad_slot_size",
+        "hour(ts) AS hour",
+        "floor(2 * log2(bid_amount)) AS bid_band",
     )
 
 

@@ -46,7 +46,8 @@ def advertiser_spend_forecast(
     mean_impressions = F.col("impression_rate") * weekday_factors[F.weekday("day")]
     median_impressions = F.when(mean_impressions > 0.7, mean_impressions - 1 / 6).otherwise(0.0)
     forecast = F.greatest(median_impressions * F.try_divide("spend_rate", "impression_rate"), F.lit(0.0))
-    actual = campaign_days.groupBy("advertiser_id", F.col("event_date").alias("day")).agg(total_or_zero("spend").alias("spend"))
+    by_day = campaign_days.groupBy("advertiser_id", F.col("event_date").alias("day"))
+    actual = by_day.agg(total_or_zero("spend").alias("spend"))
     return (
         campaign_days.where(F.col("ago").between(1, active_within))
         .select("advertiser_id")
@@ -78,7 +79,8 @@ def _daily_rates(
 
     def add_day(weight: Column, ago: Column) -> Column:
         day = F.date_sub(F.lit(first_day), ago)
-        return weight + F.when(_runs_on(day), F.pow(F.lit(DAILY_DECAY), ago) * weekday_factors[F.weekday(day)]).otherwise(0.0)
+        day_weight = F.pow(F.lit(DAILY_DECAY), ago) * weekday_factors[F.weekday(day)]
+        return weight + F.when(_runs_on(day), day_weight).otherwise(0.0)
 
     running_days = F.aggregate(F.sequence(F.lit(1), F.lit(HISTORY_DAYS)), F.lit(PLAN_WEIGHT), add_day)
     planned = PLAN_WEIGHT * F.expr("greatest(try_divide(double(budget), datediff(end_date, start_date) + 1), 0D)")

@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.operators.skew import salted_lookup
 from adtally.sources.scratch import stash
 from adtally.sources.store import Snapshot, Store
 from adtally.tables import Table
@@ -29,7 +30,7 @@ MAX_LOG_ODDS = 15.0
 
 @dataclass(frozen=True)
 class RateModel:
-    """How to learn the column ``rate``.
+    """How to learn the column ``rate`` of events.
 
     ``context`` names columns that are treated as categories. ``entities`` maps each id column to a
     number of events: an id with that many is trusted halfway, and an unseen one gets no offset.
@@ -41,7 +42,7 @@ class RateModel:
 
     def train(self, store: Store, examples: DataFrame) -> None:
         """Fit the model and replace the stored one, all parts in one commit."""
-        examples = examples.select("rate", *self.context, *self.entities)
+        examples = examples.select("event_id", "rate", *self.context, *self.entities)
         cells = stash(examples.groupBy(*self.context).agg(F.count("*").alias("events"), F.sum("rate").alias("hits")))
         regression = self._fit_context(cells)
         scored = self._with_context_log_odds(examples, regression)
@@ -49,13 +50,13 @@ class RateModel:
             changes.export(self.name, cells, lambda _, path: regression.save(path))
             for column, prior_events in self.entities.items():
                 changes.replace(self._offsets(column), _fit_offsets(scored, column, prior_events))
-                scored = _add_offsets(scored, changes.read(self._offsets(column)), column)
+                scored = _add_offsets(scored, changes.read(self._offsets(column)), column, examples)
 
     def predict(self, stored: Snapshot, rows: DataFrame) -> DataFrame:
         """Add ``predicted_rate``, strictly between 0 and 1, from the stored model."""
         scored = self._with_context_log_odds(rows, LogisticRegressionModel.load(stored.export_path(self.name)))
         for column in self.entities:
-            scored = _add_offsets(scored, stored.read(self._offsets(column)), column)
+            scored = _add_offsets(scored, stored.read(self._offsets(column)), column, rows)
         return scored.select(*rows.columns, _rate().alias("predicted_rate"))
 
     def _fit_context(self, cells: DataFrame) -> LogisticRegressionModel:
@@ -92,9 +93,9 @@ def _fit_offsets(scored: DataFrame, column: str, prior_events: float) -> DataFra
     return scored.groupBy(column).agg((_logit(observed) - _logit(predicted)).alias("offset"))
 
 
-def _add_offsets(scored: DataFrame, offsets: DataFrame, column: str) -> DataFrame:
-    shifted = F.col("log_odds") + F.zeroifnull("offset")
-    return scored.join(offsets, column, "left").withColumn("log_odds", shifted).drop("offset")
+def _add_offsets(scored: DataFrame, offsets: DataFrame, column: str, unscored: DataFrame) -> DataFrame:
+    joined = salted_lookup(scored, offsets, column, "left", unique="event_id", measure=unscored)
+    return joined.withColumn("log_odds", F.col("log_odds") + F.zeroifnull("offset")).drop("offset")
 
 
 def _rate() -> Column:

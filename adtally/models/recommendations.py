@@ -85,8 +85,8 @@ def shelf_tops(users: DataFrame, offers: DataFrame) -> DataFrame:
 def _shelves(interests: str, location: str) -> Column:
     """One row per combination of an interest and the location, with null standing for any."""
     places = f"array_distinct(array(NULL, {location}))"
-    shelves = f"transform(array_append({interests}, NULL), interest -> transform({places}, place -> struct(interest, place)))"
-    return F.explode(F.flatten(F.expr(shelves)))
+    shelves = f"transform({places}, place -> struct(interest, place))"
+    return F.explode(F.expr(f"flatten(transform(array_append({interests}, NULL), interest -> {shelves}))"))
 
 
 def _delivery(past: DataFrame, as_of: date) -> DataFrame:
@@ -96,9 +96,9 @@ def _delivery(past: DataFrame, as_of: date) -> DataFrame:
 
 
 def _with_audience_shares(campaigns: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the shares of ``users`` that match each campaign by interest, if interests are independent, and by location."""
+    """Add the shares of ``users`` that match each campaign by location and, assuming independence, by interest."""
     share = F.count("*") / (users.count() + 1)
-    by_interest = users.select(F.explode("interests").alias("interest_id")).groupBy("interest_id").agg(share.alias("share"))
+    by_interest = users.selectExpr("explode(interests) AS interest_id").groupBy("interest_id").agg(share.alias("share"))
     by_location = users.groupBy(F.col("location_id").alias("targeting_location_id")).agg(share.alias("location_share"))
     by_campaign = (
         campaigns.select("campaign_id", F.explode("targeted_interests").alias("interest_id"))
@@ -106,8 +106,8 @@ def _with_audience_shares(campaigns: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy("campaign_id")
         .agg(F.round(1 - F.product(1 - F.col("share")), 9).alias("interest_share"))
     )
-    shares = campaigns.join(by_campaign, "campaign_id", "left")
-    return lookup(shares, by_location, "targeting_location_id", "left").fillna(0.0, ["interest_share", "location_share"])
+    shares = lookup(campaigns.join(by_campaign, "campaign_id", "left"), by_location, "targeting_location_id", "left")
+    return shares.fillna(0.0, ["interest_share", "location_share"])
 
 
 def _learn_lifts(clicked: DataFrame) -> dict[str, float]:
@@ -116,7 +116,8 @@ def _learn_lifts(clicked: DataFrame) -> dict[str, float]:
         f"(1 + sum(IF({match}, 1 - {name}_share, 0))) / (1 + sum(IF({match}, 0, {name}_share))) AS {name}"
         for name, match in _MATCHES.items()
     ]
-    return {name: max(round(lift or 1.0, 6), 1.0) for name, lift in clicked.selectExpr(*ratios).first().asDict().items()}
+    lifts = clicked.selectExpr(*ratios).first().asDict()
+    return {name: max(round(lift or 1.0, 6), 1.0) for name, lift in lifts.items()}
 
 
 def _with_appeal(campaigns: DataFrame, lifts: dict[str, float], as_of: date) -> DataFrame:

@@ -46,8 +46,8 @@ def smoothed_campaign_ctr(events: DataFrame) -> DataFrame:
     kinds = ["clicks", "misses", "impressions"]
     counts = totals.withColumn("misses", F.col("impressions") - F.col("clicks")).unpivot([], kinds, "kind", "value")
     counts = counts.groupBy("kind", "value").count().toArrow().sort_by("value").to_pandas()
-    histograms = [_Histogram(*counts.loc[counts["kind"] == kind, ["value", "count"]].to_numpy(float).T) for kind in kinds]
-    mean, weight = _fit_prior(*histograms)
+    histograms = [counts.loc[counts["kind"] == kind, ["value", "count"]].to_numpy(float) for kind in kinds]
+    mean, weight = _fit_prior(*[_Histogram(*histogram.T) for histogram in histograms])
     return totals.withColumns(
         {
             "prior_mean": F.lit(mean),

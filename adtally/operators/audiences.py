@@ -99,8 +99,10 @@ def signup_cohort_activity(events: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy("cohort", "week")
         .agg(F.count("*").alias("active_users"), F.count_if("clicked").alias("clicking_users"))
     )
-    return weeks.join(members.groupBy("cohort").agg(F.count("*").alias("cohort_users")), "cohort").selectExpr(
-        "cohort", "week", "cohort_users", "active_users", "clicking_users", "active_users / cohort_users AS active_share"
+    return (
+        weeks.join(members.groupBy("cohort").agg(F.count("*").alias("cohort_users")), "cohort")
+        .select("cohort", "week", "cohort_users", "active_users", "clicking_users")
+        .withColumn("active_share", F.col("active_users") / F.col("cohort_users"))
     )
 
 
@@ -131,12 +133,12 @@ def frequent_interest_sets(user_interests: DataFrame, min_share: float = 0.005,
     baskets = stash(user_interests.groupBy("user_id").agg(F.collect_set("interest_id").alias("items")).drop("user_id"))
     users = baskets.count()
     needed = max(min_holders, math.ceil(Fraction(str(min_share)) * users), 1)
-    # Spark rounds share times users up; half a user below the count keeps that clear of float error.
+    # Spark takes the ceiling of support times users; half a user less keeps that clear of float error.
     miner = FPGrowth(
         minSupport=min((needed - 0.5) / max(users, 1), 1.0), numPartitions=shuffle_partitions(baskets.sparkSession)
     )
     sets = miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed)
-    shares = sets.where("size(items) = 1").select(F.col("items")[0].alias("member"), (F.col("freq") / users).alias("share"))
+    shares = sets.where("size(items) = 1").selectExpr("items[0] AS member", f"freq / {users} AS share")
     return (
         sets.where("size(items) > 1")
         .selectExpr(
@@ -174,10 +176,11 @@ def _certain_picks(unreached: DataFrame, shortlist: int) -> Iterator[tuple[int,
         .groupBy("seen")
         .count()
     )
+    places = f"explode(sequence(0, {len(ids) - 1})) AS place"
+    memberships = patterns.selectExpr("*", places).where("getbit(seen, place) = 1")
     picked = 0
     while True:
-        places = patterns.where(f"seen & {picked}L = 0").selectExpr("*", f"explode(sequence(0, {len(ids) - 1})) AS place")
-        gains = places.where("getbit(seen, place) = 1").groupBy("place").sum("count").collect()
+        gains = memberships.where(f"seen & {picked}L = 0").groupBy("place").sum("count").collect()
         best = min([(-gain, ids[place]) for place, gain in gains] + to_beat, default=None)
         if best is None or best in to_beat:
             return

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def event_campaign_mismatches(raw_events: DataFrame, raw_campaigns: DataFrame) -
     comparisons = ", ".join(f"'{field}', NOT ({field} <=> exported.{field})" for field in COPIED_FIELDS)
     return (
         lookup(variants, campaigns, "campaign_name")
-        .selectExpr("campaign_name", "events", "src_order", f"stack({len(COPIED_FIELDS)}, {comparisons}) AS (field, differs)")
+        .selectExpr("*", f"stack({len(COPIED_FIELDS)}, {comparisons}) AS (field, differs)")
         .groupBy("campaign_name", "field")
         .agg(
             F.sum("events").alias("events"),
@@ -111,7 +112,7 @@ def _row_rules() -> dict[Table, dict[str, Column]]:
             "bad_age": (F.col("targeting_age_min") < youngest) | (F.col("targeting_age_max") > oldest),
         },
         AD_EVENTS: {
-            "missing_value": F.expr("event_id IS NULL OR campaign_id IS NULL OR user_id IS NULL OR was_clicked IS NULL"),
+            "missing_value": reduce(or_, map(F.isnull, ("event_id", "campaign_id", "user_id", "was_clicked"))),
             "long_id": validation.too_long("event_id"),
             "long_device": validation.too_long("device"),
             "negative_amount": validation.negative_amount(),

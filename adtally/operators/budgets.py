@@ -45,7 +45,8 @@ def budget_reconciliation(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each campaign's booked spend beside the cost of its events, and the events outside its dates."""
     outside = (F.col("day") < F.col("start_date")) | (F.col("day") > F.col("end_date"))
     booked = (F.col("budget") - F.col("remaining_budget")).cast(TOTAL).alias("booked_spend")
-    days = events.groupBy("campaign_id", F.to_date("ts").alias("day")).agg(impressions(), total("ad_cost").alias("spend"))
+    by_day = events.groupBy("campaign_id", F.to_date("ts").alias("day"))
+    days = by_day.agg(impressions(), total("ad_cost").alias("spend"))
     return (
         campaigns.join(days, "campaign_id", "left")
         .groupBy("campaign_id", booked)

@@ -36,9 +36,8 @@ def click_rings(events: DataFrame, min_shared: int = 3) -> DataFrame:
     and a ring is all users connected through links. Users with the very same slots, as in a bot
     farm, are treated as one with a weight, so a farm costs no more than a single account.
     """
-    visits = events.where("was_clicked AND ts IS NOT NULL").select(
-        "user_id", F.struct("campaign_id", epoch_minute("ts").alias("minute")).alias("slot")
-    ).distinct()
+    slot = F.struct("campaign_id", epoch_minute("ts").alias("minute")).alias("slot")
+    visits = events.where("was_clicked AND ts IS NOT NULL").select("user_id", slot).distinct()
     crowds = visits.groupBy("slot").agg(F.count("user_id").alias("crowd")).where("crowd > 1")
     visits = stash(lookup(visits, crowds, "slot"))
     users = stash(_with_twins(visits, min_shared))
@@ -51,8 +50,9 @@ def click_rings(events: DataFrame, min_shared: int = 3) -> DataFrame:
         leaders.withColumnRenamed("leader", "node")
         .join(neighbours, "node", "left")
         .join(connected_components(links), "node", "left")
-        .selectExpr("node AS leader", "coalesce(root, node) AS ring_id", "twins", "twins - 1 + zeroifnull(neighbours) AS links")
+        .withColumn("links", F.col("twins") - 1 + F.zeroifnull("neighbours"))
         .where("links > 0")
+        .selectExpr("node AS leader", "coalesce(root, node) AS ring_id", "twins", "links")
     )
     rings = lookup(linked, linked.groupBy("ring_id").agg(F.sum("twins").alias("ring_size")), "ring_id")
     return users.join(rings, "leader").select("user_id", "ring_id", "ring_size", "links")
@@ -79,11 +79,11 @@ def invalid_traffic_scores(events: DataFrame, users: DataFrame) -> DataFrame:
     no_account = F.isnull("has_account") | (F.to_date("first_seen") < F.col("signup_date"))
     evidence["no_account"] = F.when(no_account, NO_ACCOUNT_EVIDENCE).otherwise(0.0)
 
-    weighed = F.array(*[F.struct(weight.alias("weight"), F.lit(name).alias("name")) for name, weight in evidence.items()])
+    weighed = [F.struct(weight.alias("weight"), F.lit(name).alias("name")) for name, weight in evidence.items()]
     accounts = users.select("user_id", "signup_date", F.lit(True).alias("has_account"))
     return (
         habits.join(accounts, "user_id", "full")
-        .withColumn("weighed", weighed)
+        .withColumn("weighed", F.array(*weighed))
         .withColumn("evidence", F.expr("aggregate(weighed.weight, 0D, (sum, weight) -> sum + weight)"))
         .select(
             "user_id",

@@ -70,7 +70,8 @@ def _link_higher_neighbours(edges: DataFrame) -> DataFrame:
 def _link_lower_neighbours(edges: DataFrame) -> DataFrame:
     """Point every node, and all its lower neighbours, at the lowest of those."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    return lookup(edges, lowest, "node").selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
+    relinked = lookup(edges, lowest, "node").selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
+    return relinked.distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

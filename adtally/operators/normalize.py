@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adtally.functions import targeting
 from adtally.functions.text import blanks_to_null, list_entries, says_true
 from adtally.functions.times import parse_date, parse_time
-from adtally.operators.skew import first_per_key, lookup, number_rows
+from adtally.operators.skew import first_per_key, lookup, number_rows, salted_lookup
 from adtally.operators.validation import too_long
 
 # New names are numbered in this many independent, interleaved sequences.
@@ -158,19 +158,22 @@ def resolve_campaigns(raw_events: DataFrame, raw_campaigns: DataFrame) -> DataFr
         "campaign_name", F.col("src_order").alias("campaign_src_order"), "advertiser_name"
     )
     events = blanks_to_null(raw_events).drop("advertiser_name")
-    return lookup(events, campaigns, "campaign_name", "left").withColumn("skipped", F.isnull("campaign_src_order"))
+    resolved = salted_lookup(events, campaigns, "campaign_name", "left", unique="src_order")
+    return resolved.withColumn("skipped", F.isnull("campaign_src_order"))
 
 
 def timed_campaign_events(raw_events: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The typed events that have a readable time and name a stored campaign, with its id."""
-    return lookup(clean_events(raw_events).where("ts IS NOT NULL"), campaign_ids_by_name(campaigns), "campaign_name")
+    timed = clean_events(raw_events).where("ts IS NOT NULL")
+    return salted_lookup(timed, campaign_ids_by_name(campaigns), "campaign_name", "inner", "src_order", raw_events)
 
 
 def first_absent(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The first row by ``src_order`` of each non-null ``key`` that ``stored`` lacks."""
     firsts = first_per_key(rows.where(F.isnotnull(key)), [key], ["src_order"])
     # An anti join would be moved ahead of the deduplication, where it would meet every copy.
-    return firsts.join(stored.select(key, F.lit(True).alias("_stored")), key, "left").where("_stored IS NULL").drop("_stored")
+    matched = firsts.join(stored.select(key, F.lit(True).alias("_stored")), key, "left")
+    return matched.where("_stored IS NULL").drop("_stored")
 
 
 def _listed_interests(raw_users: DataFrame, *keep: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.metrics import impressions, sums
 from adtally.functions.times import seconds_between
+from adtally.operators.skew import salted_lookup
 
 # 2**14 registers give HyperLogLog a standard error of 0.8%; small sets are kept almost exactly.
 REACH_PRECISION = 14
@@ -33,9 +34,11 @@ def daily_reach_sketches(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per advertiser and day, the impressions and a sketch of the ``users``, from which any range of days follows."""
     return (
         events.where("ts IS NOT NULL")
-        .join(campaigns.where("advertiser_id IS NOT NULL"), "campaign_id")
-        .groupBy("advertiser_id", F.to_date("ts").alias("reach_date"))
+        .groupBy("campaign_id", F.to_date("ts").alias("reach_date"))
         .agg(impressions(), F.hll_sketch_agg("user_id", REACH_PRECISION).alias("users"))
+        .join(campaigns.where("advertiser_id IS NOT NULL"), "campaign_id")
+        .groupBy("advertiser_id", "reach_date")
+        .agg(*sums("impressions"), F.hll_union_agg("users").alias("users"))
     )
 
 
@@ -59,7 +62,7 @@ def rolling_reach(sketches: DataFrame, days_back: int = 30) -> DataFrame:
 
 def click_delay_quantiles(events: DataFrame) -> DataFrame:
     """The median and tail of the seconds from impression to click, per device."""
-    delays = events.where("was_clicked AND click_ts >= ts").select("device", seconds_between("ts", "click_ts").alias("value"))
+    delays = events.where("was_clicked AND click_ts >= ts").withColumn("value", seconds_between("ts", "click_ts"))
     return _quantiles(delays.groupBy("device"), "clicks", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
@@ -67,7 +70,7 @@ def price_quantiles(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The going range of bids and of paid costs, per ad slot size and place."""
     market = ["ad_slot_size", "location_name"]
     prices = (
-        events.join(campaigns, "campaign_id")
+        salted_lookup(events, campaigns, "campaign_id", "inner", unique="event_id")
         .unpivot(market, ["bid_amount", "ad_cost"], "measure", "value")
         .where("value IS NOT NULL")
     )

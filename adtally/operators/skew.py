@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.session import shuffle_partitions
+from adtally.session import shuffle_partitions, small_enough_to_broadcast
 from adtally.sources.scratch import stash
 
 Order = Sequence[Column | str]
@@ -39,10 +39,32 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 def lookup(rows: DataFrame, derived: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where one key may be very common, to a table that was grouped by that key.
 
-    Spark broadcasts the table if it measures small. Otherwise it can split a hot key's partition,
-    but only if both sides come straight from a shuffle; rebalancing the table sees to that.
+    Spark broadcasts the table if it is small. Otherwise it can split a hot key's partition, but only
+    if both sides come straight from a shuffle; rebalancing the table sees to that.
     """
-    return rows.join(derived.hint("rebalance"), on, how)
+    return rows.join(derived if small_enough_to_broadcast(derived) else derived.hint("rebalance"), on, how)
+
+
+def salted_lookup(
+    events: DataFrame, table: DataFrame, key: str, how: str, unique: str, measure: DataFrame | None = None
+) -> DataFrame:
+    """``lookup`` for single events, whose hot keys are spread by a hash of their ``unique`` column.
+
+    Spark judges skew by compressed bytes, and so overlooks a key with millions of near-identical
+    events. Unless the table can be broadcast, hot keys are therefore counted beforehand, in
+    ``measure`` if that holds the same keys more cheaply, and only their table rows are copied.
+    """
+    if small_enough_to_broadcast(table):
+        return events.join(table, key, how)
+    key_type = events.schema[key].dataType
+    table = table.withColumn(key, F.col(key).cast(key_type))
+    hot = _in_hot_bucket(events if measure is None else measure, [key])
+    if hot is None:
+        return lookup(events, table, key, how)
+    salts = F.when(hot, shuffle_partitions(events.sparkSession)).otherwise(1)
+    salted = events.withColumn("_salt", F.pmod(F.hash(unique), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def running_totals(
@@ -62,19 +84,9 @@ def by_group_size(
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the groups that are too large for one task; the second result is None if none is.
-
-    Rows are counted per hash bucket rather than per group, which shuffles almost nothing. A small
-    group that shares a bucket with a hot one is merely treated as hot too.
-    """
-    buckets = max(MIN_HASH_BUCKETS, HOT_BUCKET_FACTOR * shuffle_partitions(rows.sparkSession))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(HOT_GROUP_ROWS, HOT_BUCKET_FACTOR * sum(sizes.values()) / buckets)
-    crowded = [number for number, size in sizes.items() if size > limit]
-    if not crowded:
-        return rows, None
-    return rows.where(~bucket.isin(crowded)), rows.where(bucket.isin(crowded))
+    """Separate the groups that are too large for one task; the second result is None if none is."""
+    hot = _in_hot_bucket(rows, keys)
+    return (rows, None) if hot is None else (rows.where(~hot), rows.where(hot))
 
 
 def window_totals(
@@ -145,3 +157,17 @@ def number_runs(
         .where(F.col(into) >= F.col("_first"))
         .select(*rows.columns, (F.col(into) + F.col("_shift")).alias(into))
     )
+
+
+def _in_hot_bucket(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for every hot group, or None if there is none.
+
+    Rows are counted per hash bucket rather than per group, which shuffles almost nothing. A small
+    group that shares a bucket with a hot one is merely treated as hot too.
+    """
+    buckets = max(MIN_HASH_BUCKETS, HOT_BUCKET_FACTOR * shuffle_partitions(rows.sparkSession))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(HOT_GROUP_ROWS, HOT_BUCKET_FACTOR * sum(sizes.values()) / buckets)
+    crowded = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(crowded) if crowded else None

@@ -111,8 +111,8 @@ def _by_inclusion_and_exclusion(targets: DataFrame, cohorts: DataFrame) -> DataF
     wanted = terms.select("subset").distinct()
     held = cohorts.withColumn("subset", F.array().cast("array<bigint>"))
     for size in range(FEW_INTERESTS):
-        further = f"filter(interests, interest -> size(subset) = {size} AND (interest > array_max(subset)) IS NOT FALSE)"
-        grown = f"concat(array(subset), transform({further}, interest -> array_append(subset, interest)))"
+        further = f"filter(interests, id -> size(subset) = {size} AND (id > array_max(subset)) IS NOT FALSE)"
+        grown = f"concat(array(subset), transform({further}, id -> array_append(subset, id)))"
         held = lookup(held.withColumn("subset", F.explode(F.expr(grown))), wanted, "subset", "left_semi")
     holders = held.groupBy("scope", "subset", "age").agg(*sums("users"))
     return (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adtally.functions import targeting
 from adtally.functions.text import blanks_to_null
 from adtally.functions.times import parse_date, parse_time
-from adtally.operators.skew import lookup
+from adtally.operators.skew import lookup, salted_lookup
 
 # The limits on stored values: text lengths in characters, ages in years, and the genders.
 MAX_LENGTH = {
@@ -85,7 +85,7 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def check_users(raw_users: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Check exported users. Of each id, only the first sound row is accepted, unless it is ``stored``."""
-    return flag_repeats(check_user_values(raw_users), "user_id", stored)
+    return _flag_repeats(check_user_values(raw_users), raw_users, "user_id", stored)
 
 
 def check_user_values(raw_users: DataFrame) -> DataFrame:
@@ -118,8 +118,13 @@ def check_events(
     ``campaigns`` has one row per known ``campaign_name``; its other columns, such as an id, are
     added to the events. ``users`` has one row per known ``user_id``.
     """
-    events = lookup(blanks_to_null(raw_events), campaigns.withColumn("_campaign", F.lit(True)), "campaign_name", "left")
-    events = lookup(events, users.select("user_id", F.lit(True).alias("_user")), "user_id", "left")
+    events = exported = blanks_to_null(raw_events)
+    known = {
+        "campaign_name": campaigns.withColumn("_campaign", F.lit(True)),
+        "user_id": users.select("user_id", F.lit(True).alias("_user")),
+    }
+    for key, table in known.items():
+        events = salted_lookup(events, table, key, "left", unique="src_order", measure=exported)
     rules = {
         "missing_id": F.isnull("event_id"),
         "long_id": too_long("event_id"),
@@ -129,10 +134,19 @@ def check_events(
         "bad_time": _unreadable("event_time", parse_time),
         "negative_amount": negative_amount(),
     }
-    return flag_repeats(with_reasons(events, rules).drop("_campaign", "_user"), "event_id", stored)
+    return _flag_repeats(with_reasons(events, rules).drop("_campaign", "_user"), exported, "event_id", stored)
+
+
+def refuse_rejects(checked: DataFrame, source: str) -> None:
+    """Raise ``RejectedRowsError`` if any row breaks a rule. Being stored already is no fault."""
+    faulty = rejected(checked).where(F.col("reasons") != ALREADY_STORED)
+    counts = faulty.select(F.explode(F.split("reasons", ",")).alias("reason")).groupBy("reason").count()
+    found = ", ".join(f"{reason} ({count})" for reason, count in sorted(counts.collect()))
+    if found:
+        raise RejectedRowsError(f"{source} break rules: {found}")
 
 
-def flag_repeats(checked: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:
+def _flag_repeats(checked: DataFrame, exported: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
     """Enforce a unique ``key`` among sound rows: a ``stored`` row wins, then the first by ``src_order``.
 
     Winners are found by aggregation, so any number of copies of one key is harmless. Only contested
@@ -150,16 +164,8 @@ def flag_repeats(checked: DataFrame, key: str, stored: DataFrame | None = None)
         .when(sound & (F.col("src_order") > F.col("_first")), DUPLICATE)
         .otherwise(F.col("reasons"))
     )
-    return lookup(checked, contested, key, "left").withColumn("reasons", reasons).drop("_first", "_stored")
-
-
-def refuse_rejects(checked: DataFrame, source: str) -> None:
-    """Raise ``RejectedRowsError`` if any row breaks a rule. Being stored already is no fault."""
-    faulty = rejected(checked).where(F.col("reasons") != ALREADY_STORED)
-    counts = faulty.select(F.explode(F.split("reasons", ",")).alias("reason")).groupBy("reason").count()
-    found = ", ".join(f"{reason} ({count})" for reason, count in sorted(counts.collect()))
-    if found:
-        raise RejectedRowsError(f"{source} break rules: {found}")
+    flagged = salted_lookup(checked, contested, key, "left", unique="src_order", measure=exported)
+    return flagged.withColumn("reasons", reasons).drop("_first", "_stored")
 
 
 def _unreadable(column: str, parse: Callable[[str], Column]) -> Column:

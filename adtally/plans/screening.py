@@ -1,43 +1,36 @@
-"""Jobs that part an export into usable and unusable rows, to inspect it before any load."""
+"""Jobs that part an export into usable and unusable rows, to inspect it before any load.
+
+Each writes its rows once, into a separate folder for every ``outcome``.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adtally.operators import normalize, validation
 from adtally.plans.warehouse import EventCounts
-from adtally.session import run_together
 from adtally.sources.csv_exports import Exports, read_events_csv
 from adtally.sources.folder import TableSource
-from adtally.sources.scratch import stash
 from adtally.sources.store import Store
-from adtally.tables import (
-    AD_USERS,
-    CAMPAIGNS,
-    MALFORMED_LINES,
-    RAW_CAMPAIGNS,
-    RAW_EVENTS,
-    RAW_USERS,
-    REJECTED_CAMPAIGNS,
-    REJECTED_EVENTS,
-    REJECTED_USERS,
-    Table,
-)
+from adtally.tables import AD_USERS, CAMPAIGNS, MALFORMED_LINES, RAW_CAMPAIGNS, RAW_EVENTS, RAW_USERS, Table
 
 log = logging.getLogger(__name__)
 
-ACCEPTED_EVENTS = Table("accepted_events", RAW_EVENTS.columns)
-ACCEPTED_USERS = Table("accepted_users", RAW_USERS.columns)
-ACCEPTED_CAMPAIGNS = Table("accepted_campaigns", RAW_CAMPAIGNS.columns)
-RESOLVED_EVENTS = Table(
-    "resolved_events", {**RAW_EVENTS.columns, "campaign_src_order": "bigint", "skipped": "boolean"}
+ACCEPTED, REJECTED = "accepted", "rejected"
+RESOLVED, SKIPPED = "resolved", "skipped"
+
+_VERDICT = {"reasons": "string", "outcome": "string"}
+SCREENED_EVENTS = Table("screened_events", {**RAW_EVENTS.columns, **_VERDICT}, part_of="outcome")
+SCREENED_USERS = Table("screened_users", {**RAW_USERS.columns, **_VERDICT}, part_of="outcome")
+SCREENED_CAMPAIGNS = Table("screened_campaigns", {**RAW_CAMPAIGNS.columns, **_VERDICT}, part_of="outcome")
+EVENT_CAMPAIGNS = Table(
+    "event_campaigns",
+    {**RAW_EVENTS.columns, "campaign_src_order": "bigint", "skipped": "boolean", "outcome": "string"},
+    part_of="outcome",
 )
-SKIPPED_EVENTS = Table("skipped_events", RESOLVED_EVENTS.columns)
 
 
 def screen_event_files(store: Store, path: str) -> DataFrame:
@@ -56,10 +49,8 @@ def screen_events(store: Store, exports: Exports, warehouse: TableSource, strict
     def known(column: str, stored: Table, exported: DataFrame) -> DataFrame:
         return warehouse.read(stored).select(column).union(exported.select(column)).distinct()
 
-    checked = validation.check_events(
-        exports.events, known("campaign_name", CAMPAIGNS, exports.campaigns), known("user_id", AD_USERS, exports.users)
-    )
-    _write_apart(store, {(ACCEPTED_EVENTS, REJECTED_EVENTS): checked}, strict)
+    campaigns, users = known("campaign_name", CAMPAIGNS, exports.campaigns), known("user_id", AD_USERS, exports.users)
+    _write_apart(store, {SCREENED_EVENTS: validation.check_events(exports.events, campaigns, users)}, strict)
 
 
 def screen_users_and_campaigns(
@@ -67,8 +58,8 @@ def screen_users_and_campaigns(
 ) -> None:
     """Write accepted and rejected users and campaigns. ``strict`` is as in ``screen_events``."""
     checks = {
-        (ACCEPTED_USERS, REJECTED_USERS): validation.check_users(raw_users),
-        (ACCEPTED_CAMPAIGNS, REJECTED_CAMPAIGNS): validation.check_campaigns(raw_campaigns),
+        SCREENED_USERS: validation.check_users(raw_users),
+        SCREENED_CAMPAIGNS: validation.check_campaigns(raw_campaigns),
     }
     _write_apart(store, checks, strict)
 
@@ -76,19 +67,20 @@ def screen_users_and_campaigns(
 def resolve_event_campaigns(store: Store, raw_events: DataFrame, raw_campaigns: DataFrame) -> EventCounts:
     """Write the events that name an exported campaign apart from those that do not, and count both."""
     events = normalize.resolve_campaigns(raw_events, raw_campaigns)
-    store.replace_all({RESOLVED_EVENTS: events.where(~F.col("skipped")), SKIPPED_EVENTS: events.where("skipped")})
-    counts = run_together(store.spark, [store.read(table).count for table in (RESOLVED_EVENTS, SKIPPED_EVENTS)])
+    store.replace(EVENT_CAMPAIGNS, events.selectExpr("*", f"IF(skipped, '{SKIPPED}', '{RESOLVED}') AS outcome"))
+    counts = store.read(EVENT_CAMPAIGNS).selectExpr("count_if(NOT skipped)", "count_if(skipped)").first()
     log.info("%d events resolved, %d skipped for an unknown campaign", *counts)
     return EventCounts(*counts)
 
 
-def _write_apart(store: Store, checks: Mapping[tuple[Table, Table], DataFrame], strict: bool) -> None:
+def read_outcome(store: Store, table: Table, outcome: str) -> DataFrame:
+    """The screened rows with one outcome, read from its folder alone."""
+    return store.snapshot().read_partitions(table, [outcome])
+
+
+def _write_apart(store: Store, checks: Mapping[Table, DataFrame], strict: bool) -> None:
     if strict:
-        for (_, rejects), checked in checks.items():
-            validation.refuse_rejects(checked, rejects.name)
-    verdicts = run_together(store.spark, [partial(stash, checked) for checked in checks.values()])
-    contents = {}
-    for (accepts, rejects), checked in zip(checks, verdicts):
-        contents[accepts] = validation.accepted(checked)
-        contents[rejects] = validation.rejected(checked)
-    store.replace_all(contents)
+        for table, checked in checks.items():
+            validation.refuse_rejects(checked, table.name)
+    outcome = f"IF(reasons = '', '{ACCEPTED}', '{REJECTED}') AS outcome"
+    store.replace_all({table: checked.selectExpr("*", outcome) for table, checked in checks.items()})

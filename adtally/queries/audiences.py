@@ -34,7 +34,8 @@ def targets_and_traits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def targeting_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each campaign's impressions reached the users it targets, and what the rest cost."""
-    return targeting.targeting_compliance(read_table(spark, data_dir, AD_EVENTS), *targets_and_traits(spark, data_dir))
+    events = read_table(spark, data_dir, AD_EVENTS)
+    return targeting.targeting_compliance(events, *targets_and_traits(spark, data_dir))
 
 
 TARGETING_COMPLIANCE_SQL = f"""
@@ -50,7 +51,8 @@ GROUP BY 1
 
 def campaign_audience_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users that each campaign's targeting admits, and how many of them it has reached."""
-    return targeting.campaign_audience_size(read_table(spark, data_dir, AD_EVENTS), *targets_and_traits(spark, data_dir))
+    events = read_table(spark, data_dir, AD_EVENTS)
+    return targeting.campaign_audience_size(events, *targets_and_traits(spark, data_dir))
 
 
 CAMPAIGN_AUDIENCE_SIZE_SQL = f"""
@@ -103,7 +105,8 @@ FROM ({" UNION ALL ".join(f"SELECT * FROM pick_{number}" for number in range(1,
 
 def user_top_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's three most clicked ad categories, a campaign's categories being the interests it targets."""
-    return audiences.user_top_interests(*read_tables(spark, data_dir, AD_EVENTS, CAMPAIGN_INTERESTS, INTERESTS, USER_INTERESTS))
+    tables = read_tables(spark, data_dir, AD_EVENTS, CAMPAIGN_INTERESTS, INTERESTS, USER_INTERESTS)
+    return audiences.user_top_interests(*tables)
 
 
 USER_TOP_INTERESTS_SQL = """
@@ -153,7 +156,8 @@ def signup_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 SIGNUP_COHORT_ACTIVITY_SQL = """
 SELECT cohort, date_trunc('week', ts)::DATE AS week, cohort_users, count(DISTINCT user_id) AS active_users,
        count(DISTINCT user_id) FILTER (WHERE was_clicked) AS clicking_users, active_users / cohort_users AS active_share
-FROM (SELECT user_id, date_trunc('month', signup_date)::DATE AS cohort, count(*) OVER (PARTITION BY cohort) AS cohort_users
+FROM (SELECT user_id, date_trunc('month', signup_date)::DATE AS cohort,
+             count(*) OVER (PARTITION BY cohort) AS cohort_users
       FROM ad_users WHERE signup_date IS NOT NULL)
 JOIN ad_events USING (user_id) WHERE ts IS NOT NULL GROUP BY 1, 2, 3
 """

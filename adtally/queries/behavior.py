@@ -46,7 +46,8 @@ def user_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_INTERACTIONS_SQL = f"""
 WITH {DOCUMENTED}
 SELECT user_id, session_id,
-       row_number() OVER (PARTITION BY user_id, session_id ORDER BY ts, event_id NULLS FIRST, src_order)::INTEGER AS position,
+       row_number() OVER (PARTITION BY user_id, session_id
+                          ORDER BY ts, event_id NULLS FIRST, src_order)::INTEGER AS position,
        event_id, ts, campaign_name, advertiser_name, device, location_name, was_clicked, click_ts, ad_cost, ad_revenue
 FROM documented
 """
@@ -137,7 +138,8 @@ RUN_BEHAVIOR_QUERIES_SQL = f"""
 WITH {DOCUMENTED}
 SELECT export_name, row_count, coalesce(shown, 0)::BIGINT AS impressions, coalesce(clicked, 0)::BIGINT AS clicks
 FROM (
-    SELECT 'all_interactions' AS export_name, count(*) AS row_count, count(*) AS shown, {CLICKS} AS clicked FROM documented
+    SELECT 'all_interactions' AS export_name, count(*) AS row_count, count(*) AS shown, {CLICKS} AS clicked
+    FROM documented
     UNION ALL SELECT 'last_5_sessions', count(*), sum(impressions), sum(clicks) FROM ({_LATEST_SESSIONS})
     UNION ALL SELECT 'clicks_last_24h', count(*), sum(clicks), sum(clicks) FROM ({HOURLY_CAMPAIGN_CLICKS_SQL})
     UNION ALL SELECT 'ad_fatigue_users', count(*), sum(total_impressions), sum(total_clicks) FROM ({AD_FATIGUE_SQL})

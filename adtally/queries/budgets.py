@@ -36,7 +36,8 @@ def budget_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BUDGET_RECONCILIATION_SQL = """
 SELECT campaign_id, (budget - remaining_budget)::DECIMAL(20,2) AS booked_spend,
-       coalesce(sum(ad_cost), 0)::DECIMAL(20,2) AS event_spend, (event_spend - booked_spend)::DECIMAL(20,2) AS difference,
+       coalesce(sum(ad_cost), 0)::DECIMAL(20,2) AS event_spend,
+       (event_spend - booked_spend)::DECIMAL(20,2) AS difference,
        count(*) FILTER (WHERE outside) AS outside_impressions,
        coalesce(sum(ad_cost) FILTER (WHERE outside), 0)::DECIMAL(20,2) AS outside_spend
 FROM (SELECT *, ts::DATE < start_date OR ts::DATE > end_date AS outside
@@ -57,7 +58,8 @@ WITH months AS (
            coalesce(sum(ad_revenue) FILTER (WHERE was_clicked), 0)::DECIMAL(20,2) AS revenue
     FROM ad_events JOIN campaigns USING (campaign_id) JOIN advertisers USING (advertiser_id)
     WHERE ts IS NOT NULL GROUP BY 1, 2, 3)
-SELECT m.*, m.revenue::DOUBLE / nullif(m.spend, 0) AS return_on_spend, (m.spend - p.spend)::DECIMAL(20,2) AS spend_change,
+SELECT m.*, m.revenue::DOUBLE / nullif(m.spend, 0) AS return_on_spend,
+       (m.spend - p.spend)::DECIMAL(20,2) AS spend_change,
        rank() OVER (PARTITION BY m.month ORDER BY m.spend DESC)::INTEGER AS spend_rank
 FROM months m LEFT JOIN months p ON p.advertiser_id = m.advertiser_id AND p.month + INTERVAL 1 MONTH = m.month
 """
@@ -90,7 +92,8 @@ SELECT campaign_id, count(*) AS impressions, count(*) FILTER (WHERE excess) AS e
        count(DISTINCT user_id) FILTER (WHERE excess) AS users_over_cap,
        coalesce(sum(ad_cost) FILTER (WHERE excess), 0)::DECIMAL(20,2) AS excess_spend
 FROM (
-    SELECT *, lag(ts, 5) OVER (PARTITION BY user_id, campaign_id ORDER BY ts, event_id) + INTERVAL 24 HOUR > ts AS excess
+    SELECT *, lag(ts, 5) OVER (PARTITION BY user_id, campaign_id ORDER BY ts, event_id) AS fifth_before,
+           fifth_before + INTERVAL 24 HOUR > ts AS excess
     FROM ad_events WHERE ts IS NOT NULL)
 GROUP BY 1
 """

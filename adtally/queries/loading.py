@@ -74,20 +74,9 @@ def fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each exported event to its campaign by name; events of unknown campaigns are written apart."""
     store = Store.temporary(spark)
     screening.resolve_event_campaigns(store, *read_tables(spark, data_dir, RAW_EVENTS, RAW_CAMPAIGNS))
-    return (
-        store.read(screening.RESOLVED_EVENTS)
-        .union(store.read(screening.SKIPPED_EVENTS))
-        .select(
-            "src_order",
-            "event_id",
-            "campaign_name",
-            "user_id",
-            "ad_cost",
-            "campaign_src_order",
-            "advertiser_name",
-            "skipped",
-        )
-    )
+    own_columns = ["src_order", "event_id", "campaign_name", "user_id", "ad_cost"]
+    events = store.read(screening.EVENT_CAMPAIGNS)
+    return events.select(*own_columns, "campaign_src_order", "advertiser_name", "skipped")
 
 
 FACT_EVENTS_SQL = f"""
@@ -151,7 +140,8 @@ SELECT DISTINCT user_id, interest_id, false AS is_new FROM user_interests
 UNION ALL
 SELECT *, true FROM (
     SELECT user_id, interest_id
-    FROM (SELECT user_id, unnest(interest_names) AS interest_name FROM exported_users) JOIN interests USING (interest_name)
+    FROM (SELECT user_id, unnest(interest_names) AS interest_name FROM exported_users)
+    JOIN interests USING (interest_name)
     WHERE user_id IN (SELECT user_id FROM ad_users UNION SELECT user_id FROM exported_users WHERE sound)
     EXCEPT SELECT user_id, interest_id FROM user_interests)
 """
@@ -184,7 +174,8 @@ def campaign_interest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 CAMPAIGN_INTEREST_PAIRS_SQL = f"""
 WITH {EXPORTED_CAMPAIGNS}
 SELECT DISTINCT src_order, interest_id, interest_name
-FROM (SELECT src_order, unnest(interest_names) AS interest_name FROM exported_campaigns) JOIN interests USING (interest_name)
+FROM (SELECT src_order, unnest(interest_names) AS interest_name FROM exported_campaigns)
+JOIN interests USING (interest_name)
 """
 
 
@@ -221,7 +212,8 @@ LOAD_WAREHOUSE_INCREMENTAL_SQL = f"""
 WITH {EXPORTED_EVENTS}, {EXPORTED_USERS}, {EXPORTED_CAMPAIGNS},
 listed AS (SELECT user_id, unnest(interest_names) AS name FROM exported_users),
 targeted AS (SELECT src_order, unnest(interest_names) AS name FROM exported_campaigns),
-new_campaigns AS (SELECT * FROM exported_campaigns WHERE sound AND campaign_name NOT IN (SELECT campaign_name FROM campaigns)),
+new_campaigns AS (
+    SELECT * FROM exported_campaigns WHERE sound AND campaign_name NOT IN (SELECT campaign_name FROM campaigns)),
 all_users AS (SELECT user_id FROM ad_users UNION SELECT user_id FROM exported_users WHERE sound)
 SELECT 'advertisers' AS table_name, (SELECT count(*) FROM advertisers) AS rows_before, count(*) AS rows_added
 FROM (SELECT advertiser_name AS name FROM exported_events UNION SELECT advertiser_name FROM exported_campaigns

@@ -10,22 +10,15 @@ from adtally.queries.sql_parts import EXPORTED_CAMPAIGNS, EXPORTED_EVENTS, EXPOR
 from adtally.sources.csv_exports import Exports
 from adtally.sources.folder import ParquetFolder, read_table, read_tables
 from adtally.sources.store import Store
-from adtally.tables import (
-    RAW_CAMPAIGNS,
-    RAW_EVENTS,
-    RAW_USERS,
-    REJECTED_CAMPAIGNS,
-    REJECTED_EVENTS,
-    REJECTED_USERS,
-    WAREHOUSE,
-)
+from adtally.tables import RAW_CAMPAIGNS, RAW_EVENTS, RAW_USERS, WAREHOUSE
 
 
 def validate_events(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Write accepted and rejected events apart, and list each rejected one with its reasons."""
     store, tables = Store.temporary(spark), ParquetFolder(spark, data_dir)
     screening.screen_events(store, Exports.from_tables(tables), tables, strict)
-    return store.read(REJECTED_EVENTS).select("src_order", "event_id", "reasons")
+    rejects = screening.read_outcome(store, screening.SCREENED_EVENTS, screening.REJECTED)
+    return rejects.select("src_order", "event_id", "reasons")
 
 
 VALIDATE_EVENTS_SQL = f"""
@@ -53,8 +46,10 @@ def validate_users_and_campaigns(spark: SparkSession, data_dir: str, strict: boo
     store = Store.temporary(spark)
     screening.screen_users_and_campaigns(store, *read_tables(spark, data_dir, RAW_USERS, RAW_CAMPAIGNS), strict)
     users, campaigns = (
-        store.read(table).selectExpr(f"'{source}' AS source", "src_order", "explode(split(reasons, ',')) AS reason")
-        for source, table in (("users", REJECTED_USERS), ("campaigns", REJECTED_CAMPAIGNS))
+        screening.read_outcome(store, table, screening.REJECTED).selectExpr(
+            f"'{source}' AS source", "src_order", "explode(split(reasons, ',')) AS reason"
+        )
+        for source, table in (("users", screening.SCREENED_USERS), ("campaigns", screening.SCREENED_CAMPAIGNS))
     )
     return users.union(campaigns)
 
@@ -116,7 +111,8 @@ def _repeated(table: str, rule: str, columns: str) -> str:
 
 
 def _unknown(table: str, column: str, parent: str, key: str) -> str:
-    return _breaking(table, f"unknown_{column}", f"{column} IS NOT NULL AND {column} NOT IN (SELECT {key} FROM {parent})")
+    dangling = f"{column} IS NOT NULL AND {column} NOT IN (SELECT {key} FROM {parent})"
+    return _breaking(table, f"unknown_{column}", dangling)
 
 
 _NAME_LIMITS = {"advertiser": 100, "location": 100, "interest": 50}

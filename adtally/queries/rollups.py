@@ -39,7 +39,8 @@ def rollup_campaign_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROLLUP_CAMPAIGN_DAILY_SQL = f"""
-SELECT campaign_id, ts::DATE AS event_date, count(*) AS impressions, {CLICKS} AS clicks, 100 * clicks / impressions AS ctr
+SELECT campaign_id, ts::DATE AS event_date, count(*) AS impressions, {CLICKS} AS clicks,
+       100 * clicks / impressions AS ctr
 FROM ad_events WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
@@ -144,7 +145,8 @@ arrived AS (
     QUALIFY src_order = min(src_order) OVER (PARTITION BY event_id))
 SELECT *, event_date IN (SELECT ts::DATE FROM arrived) AS refreshed
 FROM (
-    SELECT campaign_id, ts::DATE AS event_date, count(*) AS impressions, {CLICKS} AS clicks, 100 * clicks / impressions AS ctr
+    SELECT campaign_id, ts::DATE AS event_date, count(*) AS impressions, {CLICKS} AS clicks,
+           100 * clicks / impressions AS ctr
     FROM (SELECT campaign_id, ts, was_clicked FROM ad_events WHERE ts IS NOT NULL UNION ALL SELECT * FROM arrived)
     GROUP BY 1, 2)
 """
@@ -167,7 +169,8 @@ incoming AS (
     WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2)
 SELECT user_id, event_time, coalesce(i.campaign_id, h.campaign_id) AS campaign_id,
        coalesce(i.ad_clicked, h.ad_clicked) AS ad_clicked,
-       CASE WHEN i.ad_clicked IS NULL THEN 'kept' WHEN h.ad_clicked IS NULL THEN 'inserted' ELSE 'replaced' END AS change
+       CASE WHEN i.ad_clicked IS NULL THEN 'kept'
+            WHEN h.ad_clicked IS NULL THEN 'inserted' ELSE 'replaced' END AS change
 FROM history h FULL JOIN incoming i USING (user_id, event_time)
 """
 

@@ -55,7 +55,8 @@ EXPORTED_USERS = f"""exported_users AS (
         FROM raw_users))"""
 
 EXPORTED_CAMPAIGNS = f"""exported_campaigns AS (
-    SELECT *, campaign_name IS NOT NULL AND NOT (long_name OR long_slot OR negative_budget OR bad_age OR bad_date) AS sound
+    SELECT *, campaign_name IS NOT NULL
+              AND NOT (long_name OR long_slot OR negative_budget OR bad_age OR bad_date) AS sound
     FROM (
         SELECT src_order, nullif(advertiser_name, '') AS advertiser_name, nullif(campaign_name, '') AS campaign_name,
                {readable_date("campaign_start_date")} AS start_date, {readable_date("campaign_end_date")} AS end_date,

@@ -18,7 +18,8 @@ def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advertiser's distinct users over the last 30 days as of every day, from stored daily sketches."""
     store = Store.temporary(spark)
-    store.replace(ADVERTISER_DAILY_REACH, sketches.daily_reach_sketches(*read_tables(spark, data_dir, AD_EVENTS, CAMPAIGNS)))
+    events, campaigns = read_tables(spark, data_dir, AD_EVENTS, CAMPAIGNS)
+    store.replace(ADVERTISER_DAILY_REACH, sketches.daily_reach_sketches(events, campaigns))
     return sketches.rolling_reach(store.read(ADVERTISER_DAILY_REACH))
 
 

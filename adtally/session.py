@@ -1,4 +1,4 @@
-"""Starting a Spark session with settings that suit the jobs, and sharing it between actions."""
+"""Starting a Spark session, asking it about sizes, and sharing it between actions."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -33,6 +33,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether even the whole input of ``rows`` is within the size that the session aims at for a task."""
+    spark = rows.sparkSession
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return _input_bytes(rows) <= spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
+
+
+def small_enough_to_broadcast(rows: DataFrame) -> bool:
+    """Whether even the whole input of ``rows`` is within the session's broadcast threshold."""
+    return _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that a small one does not leave the cluster idle.
 
@@ -42,3 +54,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are computed from, without running a job. An unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))

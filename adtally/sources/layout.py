@@ -5,51 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.session import fits_one_task
 from adtally.tables import Table
 
 NO_DAY = "none"
 WHOLE_TABLE = ""
 
-# Up to this much input, a write spends its time opening files, so a few tasks should share that.
-SMALL_INPUT_BYTES = 64 << 20
+# A small write spends its time opening one file per partition, so a few tasks should share that.
 SMALL_INPUT_WRITERS = 8
 
 
 def partition_of(table: Table, buckets: int) -> Column:
-    """The partition that a row of ``table`` belongs to, as text: a day or a bucket number."""
+    """The partition that a row of ``table`` belongs to, as text: a day, a bucket number or a part's name."""
     if table.day_of:
-        return F.coalesce(F.to_date(table.day_of).cast("string"), F.lit(NO_DAY))
+        return F.expr(f"coalesce(string(to_date(`{table.day_of}`)), '{NO_DAY}')")
     if table.bucket_of:
-        value = F.col(table.bucket_of).cast(table.columns[table.bucket_of])
-        return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("string")
-    return F.lit(WHOLE_TABLE)
+        value = f"CAST(`{table.bucket_of}` AS {table.columns[table.bucket_of]})"
+        return F.expr(f"string(pmod(xxhash64({value}), {buckets:d}))")
+    return F.col(table.part_of) if table.part_of else F.lit(WHOLE_TABLE)
 
 
 def write_files(table: Table, rows: DataFrame, path: str, buckets: int) -> None:
-    """Write ``rows`` to the new folder ``path``, grouped by partition and ordered by key.
-
-    Rebalancing sizes the files by the data: it splits a crowded partition over many tasks and lets
-    one task write several small ones.
-    """
+    """Write ``rows`` to the new folder ``path``, with a subfolder per partition and files ordered by key."""
     rows = table.conform(rows)
-    column = _partition_column(table)
-    if column is None:
-        rows = rows.hint("rebalance")
-        (rows.sortWithinPartitions(*table.key) if table.key else rows).write.parquet(path)
-        return
-    rows = rows.withColumn(column, partition_of(table, buckets))
-    if _input_bytes(rows) <= SMALL_INPUT_BYTES:
-        rows = rows.repartition(SMALL_INPUT_WRITERS, column)
-    else:
-        rows = rows.hint("rebalance", column)
-    rows.sortWithinPartitions(column, *table.key).write.partitionBy(column).parquet(path)
-
-
-def _partition_column(table: Table) -> str | None:
-    return "day" if table.day_of else "bucket" if table.bucket_of else None
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of all that ``rows`` are computed from. Spark reports an unknown size as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+    folders = ["day"] if table.day_of else ["bucket"] if table.bucket_of else ["part"] if table.part_of else []
+    if folders:
+        rows = rows.select("*", partition_of(table, buckets).alias(*folders))
+    if table.day_of or table.bucket_of:
+        # Rebalancing sizes files by the data, splitting a crowded partition over as many tasks as it needs.
+        small = fits_one_task(rows)
+        rows = rows.repartition(SMALL_INPUT_WRITERS, *folders) if small else rows.hint("rebalance", *folders)
+    if table.key:
+        rows = rows.sortWithinPartitions(*folders, *table.key)
+    rows.write.parquet(path, partitionBy=folders)

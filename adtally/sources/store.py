@@ -167,7 +167,7 @@ class Transaction(Snapshot):
         folder = self._new_folder(table.name)
         write_files(table, rows, f"{self.root}/{folder}", entry.buckets)
         written = {WHOLE_TABLE: folder}
-        if table.day_of or table.bucket_of:
+        if table.day_of or table.bucket_of or table.part_of:
             paths = self._files.subfolders(f"{self.root}/{folder}")
             written = {path.rpartition("=")[2]: path.removeprefix(f"{self.root}/") for path in paths}
         for partition in partitions:

@@ -34,7 +34,8 @@ def ingest_events(
     def apply(changes: Transaction, batch: DataFrame) -> None:
         with cached(batch):
             campaign_ids = normalize.campaign_ids_by_name(warehouse.read(CAMPAIGNS))
-            checked = validation.check_events(batch, campaign_ids, warehouse.read(AD_USERS), _stored_ids(changes, batch))
+            users, stored = warehouse.read(AD_USERS), _stored_ids(changes, batch)
+            checked = validation.check_events(batch, campaign_ids, users, stored)
             with cached(checked):
                 run_together(
                     store.spark,

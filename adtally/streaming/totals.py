@@ -71,7 +71,8 @@ def maintain_region_spend(
     """Keep spend per targeted country, advertiser and day. Each batch sees the campaigns of its time."""
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        spend = rollups.region_daily(rollups.campaign_daily(batch), warehouse.read(CAMPAIGNS), warehouse.read(LOCATIONS))
+        campaigns, locations = warehouse.read(CAMPAIGNS), warehouse.read(LOCATIONS)
+        spend = rollups.region_daily(rollups.campaign_daily(batch), campaigns, locations)
         _fold_in(changes, LIVE_REGION_SPEND, spend, [total("total_spend").alias("total_spend")])
 
     return maintain(store, LIVE_REGION_SPEND, events.select(*_SPEND_COLUMNS), apply, every)
@@ -79,7 +80,11 @@ def maintain_region_spend(
 
 def maintain_sessions(store: Store, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each user's sessions by device and day. A late event can move either end of a session."""
-    merged = [F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), *sums("impressions", "clicks")]
+    merged = [
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        *sums("impressions", "clicks"),
+    ]
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
         sessions = (

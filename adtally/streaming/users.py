@@ -38,7 +38,11 @@ def maintain_suppression_list(
     pair = list(SUPPRESSION_LIST.key)
     changed_pairs = (
         events.groupBy(*pair)
-        .agg(F.count("*").alias("total_impressions"), F.max("ts").alias("last_seen"), F.max("was_clicked").alias("clicked"))
+        .agg(
+            F.count("*").alias("total_impressions"),
+            F.max("ts").alias("last_seen"),
+            F.max("was_clicked").alias("clicked"),
+        )
         .where(F.col("total_impressions") >= min_impressions)
     )
 

@@ -18,7 +18,8 @@ class Table:
     """A table's name, its columns with their SQL types, and how its files are laid out.
 
     ``key`` identifies a row and orders the rows of a file. A table is partitioned by the calendar
-    day of the column ``day_of``, by a hash of the column ``bucket_of``, or not at all.
+    day of the column ``day_of``, by a hash of the column ``bucket_of``, by the few names in the
+    column ``part_of``, or not at all.
     """
 
     name: str
@@ -26,6 +27,7 @@ class Table:
     key: tuple[str, ...] = ()
     day_of: str | None = None
     bucket_of: str | None = None
+    part_of: str | None = None
 
     @property
     def schema(self) -> str:

@@ -35,7 +35,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Check that two lists hold the same rows in any order, floats to nine digits."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for found, wanted in zip(sorted(map(tuple, actual), key=_exact_part), sorted(map(tuple, expected), key=_exact_part)):
+    actual, expected = (sorted(map(tuple, rows), key=_exact_part) for rows in (actual, expected))
+    for found, wanted in zip(actual, expected):
         if found != wanted:
             close = tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
             assert found == close, f"{found} instead of {wanted}"

@@ -30,7 +30,8 @@ def test_picking_stops_when_nobody_is_left(spark):
 def test_a_set_exactly_at_the_minimum_share_is_frequent(spark):
     held = [[2, 10]] * 7 + [[3, 4]] * 6 + [[99]] * 1387
     pairs = [dict(user_id=user, interest_id=interest) for user, interests in enumerate(held) for interest in interests]
-    assert tuples(audiences.frequent_interest_sets(frame(spark, USER_INTERESTS, pairs))) == [("2,10", 2, 7, pytest.approx(200))]
+    found = audiences.frequent_interest_sets(frame(spark, USER_INTERESTS, pairs))
+    assert tuples(found) == [("2,10", 2, 7, pytest.approx(200))]
 
 
 def test_the_tops_of_the_shelves_hold_the_best_of_all_offers(spark):
@@ -43,7 +44,9 @@ def test_the_tops_of_the_shelves_hold_the_best_of_all_offers(spark):
     offers = [(campaign, *traits(), rng.random()) for campaign in range(120)]
     found = shelf_tops(
         spark.createDataFrame(users, "user_id long, interests array<long>, location_id long, depth long"),
-        spark.createDataFrame(offers, "campaign_id long, targeted_interests array<long>, targeting_location_id long, appeal double"),
+        spark.createDataFrame(
+            offers, "campaign_id long, targeted_interests array<long>, targeting_location_id long, appeal double"
+        ),
     )
     candidates = set(tuples(found, "user_id", "campaign_id"))
     for user, interests, home, depth in users:

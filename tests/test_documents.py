@@ -36,7 +36,7 @@ def test_a_user_has_one_row_with_sessions_by_id_and_impressions_by_time(exports)
         for session in row.sessions:
             times = [impression.ts for impression in session.impressions]
             assert times == sorted(times) and session.start_time == times[0]
-            assert {f"{impression.device}_{impression.ts.date()}" for impression in session.impressions} == {session.session_id}
+            assert {f"{shown.device}_{shown.ts.date()}" for shown in session.impressions} == {session.session_id}
 
 
 def test_long_documents_are_paged_without_loss(exports, odd_dir):
@@ -64,7 +64,8 @@ def test_a_user_missing_from_the_later_user_export_keeps_the_stored_profile(expo
 
 def test_bounded_hourly_clicks_stop_at_the_anchor_and_keep_days_apart(spark):
     times = ["2024-11-12 03:01:36", "2024-11-12 03:01:37", "2024-11-13 03:01:37", "2024-11-13 03:01:38"]
-    raw = frame(spark, RAW_EVENTS, [dict(user_id=1, device="TV", event_time=time, was_clicked="true") for time in times])
+    click = dict(user_id=1, device="TV", was_clicked="true")
+    raw = frame(spark, RAW_EVENTS, [{**click, "event_time": time} for time in times])
     impressions, anchor = documents.exported_impressions(raw), datetime(2024, 11, 13, 3, 1, 37)
     assert tuples(behavior.hourly_campaign_clicks(impressions, anchor), "hour_of_day", "clicks") == [(3, 3)]
     bounded = tuples(behavior.hourly_campaign_clicks(impressions, anchor, bounded=True), "hour", "clicks")

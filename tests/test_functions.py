@@ -53,7 +53,7 @@ def test_times_must_be_real_and_complete(spark):
         "2024-11-01 10:00:00\n",
         " 2024-11-01 10:00:00",
     ]
-    readable = {"2024-02-29T23:59:59": datetime(2024, 2, 29, 23, 59, 59), "2024-10-06 02:30:00": datetime(2024, 10, 6, 2, 30)}
+    readable = {text: datetime.fromisoformat(text) for text in ("2024-02-29T23:59:59", "2024-10-06 02:30:00")}
     assert_gives(spark, parse_time("text"), {**readable, **dict.fromkeys(unreadable)})
 
 
@@ -64,7 +64,8 @@ def test_dates_must_be_real_and_complete(spark):
 
 def test_time_arithmetic_ignores_daylight_saving(spark):
     event = frame(spark, AD_EVENTS, [dict(ts="2024-10-06 02:30:00", click_ts="2024-10-06 03:30:00.5")])
-    assert event.select(start_of_hour("ts"), seconds_between("ts", "click_ts")).first() == (datetime(2024, 10, 6, 2), 3600.5)
+    hour, delay = event.select(start_of_hour("ts"), seconds_between("ts", "click_ts")).first()
+    assert (hour, delay) == (datetime(2024, 10, 6, 2), 3600.5)
 
 
 @pytest.mark.parametrize(("whole_last_day", "inside"), [(False, 2), (True, 4)])

@@ -15,11 +15,11 @@ from adtally import cli
 from adtally.functions.times import Period
 from adtally.operators import audit
 from adtally.operators import rollups as series
+from adtally.operators.validation import RejectedRowsError
 from adtally.plans import documents, reports, rollups, summaries, warehouse
 from adtally.plans.all_jobs import Settings, Workspace, run_jobs, stage_totals
 from adtally.sources.results import read_csv, read_json, read_tuples
 from adtally.sources.store import Store
-from adtally.operators.validation import RejectedRowsError
 from adtally.tables import (
     AD_EVENTS,
     AD_USERS,
@@ -98,7 +98,8 @@ def test_campaigns_are_numbered_in_file_order_and_resolve_known_countries(worksp
 def test_every_event_line_is_loaded_rejected_or_malformed(workspace):
     read = workspace.tables.read
     assert column(read(AD_EVENTS), "event_id") == [f"e{number:02d}" for number in range(1, 11)]
-    assert tuples(read(REJECTED_EVENTS), "event_id", "reasons") == [("e11", "unknown_campaign"), ("e12", "unknown_user")]
+    rejects = tuples(read(REJECTED_EVENTS), "event_id", "reasons")
+    assert rejects == [("e11", "unknown_campaign"), ("e12", "unknown_user")]
     assert column(read(MALFORMED_LINES), "fault") == ["bad_user_id"]
     assert tuples(stage_totals(workspace)) == [
         ("documents", 11, 4),
@@ -133,7 +134,11 @@ def test_behavior_answers(workspace):
     def answer(name: str, *columns: str) -> list[tuple]:
         return tuples(workspace.behavior.snapshot().read_export(name, read_json), *columns)
 
-    assert answer("clicks_last_24h") == [("Adv_A", "Camp_2", 3, 2), ("Adv_B", "Camp_3", 0, 1), ("Adv_X", "Camp_X", 0, 1)]
+    assert answer("clicks_last_24h") == [
+        ("Adv_A", "Camp_2", 3, 2),
+        ("Adv_B", "Camp_3", 0, 1),
+        ("Adv_X", "Camp_X", 0, 1),
+    ]
     documents.run_behavior_queries(workspace.behavior, workspace.tables.snapshot(), SETTINGS.anchor, 1, "Adv_A")
     assert answer("clicks_last_24h") == [("Adv_A", "Camp_2", 3, 2)]
     assert answer("ad_fatigue_users") == [(1, "Camp_1", 5, 0)]
@@ -170,7 +175,8 @@ def test_summaries_can_be_looked_up_from_the_command_line(loaded_folder, capsys)
 
 
 def test_summaries_can_be_limited_to_given_ids(workspace, store):
-    summaries.publish_entity_summaries(store, workspace.tables, campaign_ids=[3, 77], advertiser_ids=[-1], user_ids=[1, 3])
+    ids = dict(campaign_ids=[3, 77], advertiser_ids=[-1], user_ids=[1, 3])
+    summaries.publish_entity_summaries(store, workspace.tables, **ids)
     assert tuples(store.read(CAMPAIGN_PERFORMANCE)) == [(3, 1, 2, 0.5, 4), (77, 0, 0, 0, 0)]
     assert tuples(store.read(ADVERTISER_SPENDING)) == [(-1, 0)]
     assert column(store.read(USER_ENGAGEMENTS), "user_id") == [3]
@@ -193,8 +199,10 @@ def test_a_further_delivery_adds_only_what_is_absent_and_only_once(workspace, tm
     assert [(row[0], row[1], row[9]) for row in added["ad_events"]] == [("e20", 2, False), ("e21", 6, False)]
     assert [row[0] for row in added["campaigns"]] == [5, 6]
     assert added["advertisers"][0][0] > max(before["advertisers"])[0]
-    assert tuples(tables.read(REJECTED_EVENTS), "event_id", "reasons") == [("e01", "already_stored"), ("e21", "duplicate_id")]
-    assert audit.constraint_violations({table: tables.read(table) for table in WAREHOUSE}).where("violations > 0").isEmpty()
+    rejects = tuples(tables.read(REJECTED_EVENTS), "event_id", "reasons")
+    assert rejects == [("e01", "already_stored"), ("e21", "duplicate_id")]
+    violations = audit.constraint_violations({table: tables.read(table) for table in WAREHOUSE})
+    assert violations.where("violations > 0").isEmpty()
 
     assert warehouse.extend_warehouse(tables, later_delivery(tmp_path)) == warehouse.EventCounts(0, 4)
     assert contents(tables, WAREHOUSE) == after
@@ -221,7 +229,8 @@ def test_a_refresh_drops_days_that_lost_their_events(workspace):
 def test_a_restarted_rollup_load_completes_and_counts_nothing_twice(workspace, store, monkeypatch):
     user_daily = series.user_daily
     with monkeypatch.context() as patch:
-        patch.setattr(series, "user_daily", lambda events: user_daily(events).withColumn("clicks", F.raise_error("boom")))
+        boom = F.raise_error("boom")
+        patch.setattr(series, "user_daily", lambda events: user_daily(events).withColumn("clicks", boom))
         with pytest.raises(Exception, match="boom"):
             rollups.load_daily_rollups(store, workspace.tables)
     assert [table for table in ROLLUPS if not store.snapshot().exists(table)] == [USER_DAILY]

@@ -13,7 +13,7 @@ from adtally.queries import loading
 from adtally.queries.sql_parts import EXPORTED_CAMPAIGNS, EXPORTED_EVENTS, EXPORTED_USERS
 from adtally.sources.csv_exports import Exports
 from adtally.sources.folder import ParquetFolder
-from adtally.tables import ADVERTISERS, REJECTED_EVENTS
+from adtally.tables import ADVERTISERS
 from tests.builders import frame, tuples
 from tests.comparison import fetch
 
@@ -33,7 +33,8 @@ def test_new_names_get_fresh_ids_and_stored_ones_keep_theirs(spark, data_dir, qu
     mentioned = fetch(data_dir, f"WITH {EXPORTED_EVENTS}, {EXPORTED_USERS}, {EXPORTED_CAMPAIGNS} {mentions}")
     stored = {text: number for number, text in fetch(data_dir, f"SELECT * FROM {table}")}
     rows = tuples(query(spark, data_dir))
-    assert [row[0] for row in rows] == sorted({*stored, *[text for (text,) in mentioned if text and len(text) <= limit]})
+    acceptable = [text for (text,) in mentioned if text and len(text) <= limit]
+    assert [row[0] for row in rows] == sorted({*stored, *acceptable})
     assert len({row[1] for row in rows}) == len(rows)
     for text, number, stored_id, is_new in rows:
         assert (stored_id, is_new) == (stored.get(text), text not in stored)
@@ -53,7 +54,10 @@ def test_screened_events_add_up_to_the_export_with_their_raw_values(spark, store
     tables = ParquetFolder(spark, odd_dir)
     exports = Exports.from_tables(tables)
     screening.screen_events(store, exports, tables)
-    written = store.read(screening.ACCEPTED_EVENTS).union(store.read(REJECTED_EVENTS).drop("reasons"))
+    accepted = screening.read_outcome(store, screening.SCREENED_EVENTS, screening.ACCEPTED)
+    rejected = screening.read_outcome(store, screening.SCREENED_EVENTS, screening.REJECTED)
+    assert set(accepted.inputFiles()).isdisjoint(rejected.inputFiles())
+    written = accepted.union(rejected).drop("reasons", "outcome")
     assert tuples(written) == [tuple(None if value == "" else value for value in row) for row in tuples(exports.events)]
 
 

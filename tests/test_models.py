@@ -66,14 +66,17 @@ clicked AS (SELECT DISTINCT user_id, campaign_id FROM ad_events WHERE {PAST} AND
 SELECT user_id, campaign_id FROM (SELECT DISTINCT user_id FROM clicked) CROSS JOIN candidates
 ANTI JOIN clicked USING (user_id, campaign_id)
 """
-MOST_CLICKED_SQL = f"{ALLOWED_SQL} QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY clicks DESC, campaign_id) <= 5"
+MOST_CLICKED_SQL = f"""{ALLOWED_SQL}
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY clicks DESC, campaign_id) <= 5
+"""
 
 
 @on("medium", "large")
 def test_recommendations_hit_more_users_than_the_most_clicked_campaigns(spark, data_dir):
     later = set(fetch(data_dir, f"SELECT user_id, campaign_id FROM ad_events WHERE {LATER} AND was_clicked"))
     recommended = tuples(models.campaign_recommendations(spark, data_dir), "user_id", "campaign_id")
-    hits, baseline = ({user for user, _ in later & set(pairs)} for pairs in (recommended, fetch(data_dir, MOST_CLICKED_SQL)))
+    most_clicked = fetch(data_dir, MOST_CLICKED_SQL)
+    hits, baseline = ({user for user, _ in later & set(pairs)} for pairs in (recommended, most_clicked))
     assert len(hits) > len(baseline)
 
 
@@ -91,7 +94,8 @@ def other_future_dir(tmp_path_factory) -> str:
 
 def test_odd_events_all_get_a_probability_that_ignores_their_outcome(spark, odd_dir, other_future_dir):
     scored = tuples(models.click_prediction(spark, odd_dir))
-    assert_same_rows([row[:2] for row in scored], fetch(odd_dir, f"SELECT event_id, was_clicked FROM ad_events WHERE {LATER}"))
+    expected = fetch(odd_dir, f"SELECT event_id, was_clicked FROM ad_events WHERE {LATER}")
+    assert_same_rows([row[:2] for row in scored], expected)
     assert all(0 < probability < 1 for *_, probability in scored)
     other = tuples(models.click_prediction(spark, other_future_dir))
     assert [row[2] for row in other] == pytest.approx([row[2] for row in scored], rel=1e-4)
@@ -192,13 +196,15 @@ def shown(campaign_id: int, device: str | None, impressions: int, clicked: int)
 @pytest.mark.parametrize("few_devices", [adjustment.FEW_DEVICES, 1])
 def test_equal_campaigns_on_different_devices_get_equal_rates(spark, few_devices):
     events = shown(1, "TV", 55, 11) + shown(1, None, 40, 4) + shown(2, "TV", 45, 9) + shown(2, None, 60, 6)
-    adjusted = adjustment.adjusted_campaign_ctr(frame(spark, AD_EVENTS, events + shown(3, "Fridge", 100, 0)), few_devices)
+    events += shown(3, "Fridge", 100, 0)
+    adjusted = adjustment.adjusted_campaign_ctr(frame(spark, AD_EVENTS, events), few_devices)
     assert dict(tuples(adjusted, "campaign_id", "adjusted_ctr")) == pytest.approx({1: 10.0, 2: 10.0, 3: 0.0})
 
 
 def test_adjustment_settles_when_a_factor_has_to_tend_to_zero(spark):
     events = shown(1, "TV", 3, 1) + shown(1, "Mobile", 5, 0) + shown(2, "Mobile", 10, 2)
-    adjusted = dict(tuples(adjustment.adjusted_campaign_ctr(frame(spark, AD_EVENTS, events)), "campaign_id", "adjusted_ctr"))
+    result = adjustment.adjusted_campaign_ctr(frame(spark, AD_EVENTS, events))
+    adjusted = dict(tuples(result, "campaign_id", "adjusted_ctr"))
     assert adjusted[1] == pytest.approx(100 / 18, rel=1e-5)
     assert math.isfinite(adjusted[2])
 

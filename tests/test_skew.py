@@ -87,7 +87,8 @@ def test_queries_give_the_same_when_groups_are_split(spark, odd_dir, monkeypatch
 def test_shared_groups_equal_counting_every_pair(spark, tile_members):
     rng = random.Random(0)
     groups = [range(40), [1, 2, 3], [1, 2, 3], [5], *[rng.sample(range(-5, 50), rng.randrange(9)) for _ in range(40)]]
-    memberships = frame(spark, LINKS, [dict(a=group, b=member) for group, members in enumerate(groups) for member in members])
+    rows = [dict(a=group, b=member) for group, members in enumerate(groups) for member in members]
+    memberships = frame(spark, LINKS, rows)
     expected = Counter(pair for members in groups for pair in combinations(sorted(members), 2))
     found = tuples(graphs.shared_groups(memberships, ["a"], "b", tile_members))
     assert found == sorted((*pair, shared) for pair, shared in expected.items())
@@ -96,6 +97,7 @@ def test_shared_groups_equal_counting_every_pair(spark, tile_members):
 def test_components_of_a_long_chain_a_hub_a_cycle_and_a_pair(spark):
     nodes = random.Random(0).sample(range(-1000, 1000), 412)
     chain, hub, cycle, pair = nodes[:300], nodes[300:400], nodes[400:410], nodes[410:]
-    links = [*zip(chain, chain[1:]), *[(max(hub), node) for node in hub], *zip(cycle, cycle[1:] + cycle[:1]), pair, pair[::-1]]
+    links = [*zip(chain, chain[1:]), *zip(cycle, cycle[1:] + cycle[:1]), pair, pair[::-1]]
+    links += [(max(hub), node) for node in hub]
     found = graphs.connected_components(frame(spark, LINKS, [dict(a=a, b=b) for a, b in links]))
     assert tuples(found) == sorted((node, min(group)) for group in (chain, hub, cycle, pair) for node in group)

@@ -107,7 +107,8 @@ def test_budget_alerts_survive_stops(spark, store, odd_dir, tmp_path):
 def test_an_alert_is_raised_in_the_batch_that_passes_its_threshold(spark, store, tmp_path):
     store.replace(CAMPAIGNS, frame(spark, CAMPAIGNS, [dict(campaign_id=1, budget=10), dict(campaign_id=2, budget=0)]))
     for costs in ([8, -5, None], [1], [1], [4]):
-        deliver(tmp_path / "in", arrow_table(AD_EVENTS, [dict(campaign_id=c, ad_cost=cost) for cost in costs for c in (1, 2)]))
+        events = [dict(campaign_id=campaign, ad_cost=cost) for cost in costs for campaign in (1, 2)]
+        deliver(tmp_path / "in", arrow_table(AD_EVENTS, events))
     stream = arriving_files(spark, str(tmp_path / "in"), AD_EVENTS, files_per_batch=1)
     alerts.maintain_budget_alerts(store, stream, store).awaitTermination()
     assert tuples(store.read(alerts.BUDGET_ALERTS)) == [(1, 80, 10, 9), (1, 100, 10, 14)]
@@ -115,8 +116,10 @@ def test_an_alert_is_raised_in_the_batch_that_passes_its_threshold(spark, store,
 
 def test_a_pair_joins_the_suppression_list_and_leaves_it_for_good(spark, store, tmp_path):
     def listed_after(*clicks: bool) -> list[tuple]:
-        deliver(tmp_path / "in", arrow_table(AD_EVENTS, [dict(user_id=1, campaign_id=1, was_clicked=flag) for flag in clicks]))
-        users.maintain_suppression_list(store, arriving_files(spark, str(tmp_path / "in"), AD_EVENTS)).awaitTermination()
+        events = [dict(user_id=1, campaign_id=1, was_clicked=flag) for flag in clicks]
+        deliver(tmp_path / "in", arrow_table(AD_EVENTS, events))
+        stream = arriving_files(spark, str(tmp_path / "in"), AD_EVENTS)
+        users.maintain_suppression_list(store, stream).awaitTermination()
         return tuples(store.read(users.SUPPRESSION_LIST), "total_impressions")
 
     assert listed_after(*[False] * 4) == []

@@ -56,16 +56,19 @@ def test_rolling_reach(spark, data_dir):
 
 
 def test_stored_sketches_answer_any_range_of_days(spark, store, odd_dir):
-    store.replace(ADVERTISER_DAILY_REACH, sketches.daily_reach_sketches(*read_tables(spark, odd_dir, AD_EVENTS, CAMPAIGNS)))
+    events, campaigns = read_tables(spark, odd_dir, AD_EVENTS, CAMPAIGNS)
+    store.replace(ADVERTISER_DAILY_REACH, sketches.daily_reach_sketches(events, campaigns))
     october = store.read(ADVERTISER_DAILY_REACH, date(2024, 10, 1), date(2024, 10, 31))
-    statement = """SELECT advertiser_id, count(*), count(DISTINCT user_id) FROM ad_events JOIN campaigns USING (campaign_id)
+    statement = """SELECT advertiser_id, count(*), count(DISTINCT user_id)
+                   FROM ad_events JOIN campaigns USING (campaign_id)
                    WHERE month(ts) = 10 AND advertiser_id IS NOT NULL GROUP BY 1"""
     assert_reach_is_close(tuples(sketches.advertiser_reach(october)), fetch(odd_dir, statement))
 
 
 @on_both
 def test_click_delay_quantiles(spark, data_dir):
-    statement = "SELECT device, list(epoch(click_ts - ts)) FROM ad_events WHERE was_clicked AND click_ts >= ts GROUP BY 1"
+    statement = """SELECT device, list(epoch(click_ts - ts)) FROM ad_events
+                   WHERE was_clicked AND click_ts >= ts GROUP BY 1"""
     found = tuples(traffic.approx_click_delay_quantiles(spark, data_dir))
     assert_quantiles_are_close(found, fetch(data_dir, statement), [0.5, 0.9, 0.99], slack=0.005)
 
@@ -91,7 +94,8 @@ def click(user_id: int, slot: int) -> dict:
 
 def test_rings_with_crowded_slots_twins_and_chains_equal_brute_force(spark, tmp_path):
     rng = random.Random(0)
-    slots = {user: rng.sample(range(3), rng.randrange(3)) + rng.sample(range(3, 60), rng.randrange(5)) for user in range(150)}
+    crowded, quiet = range(3), range(3, 60)
+    slots = {user: rng.sample(crowded, rng.randrange(3)) + rng.sample(quiet, rng.randrange(5)) for user in range(150)}
     slots.update({user: [100, 101, 102, 102] for user in range(200, 230)})
     slots.update({user: [0, 1, 5, 6] for user in range(300, 304)})
     slots.update({400 + step: range(200 + 3 * step, 206 + 3 * step) for step in range(9)})
@@ -106,17 +110,19 @@ def test_planted_bots_score_above_every_person(spark):
 
     def visit(user_id: int, click_chance: float, delay: int, moment: datetime | None = None) -> dict:
         ts = moment or NOON + timedelta(days=rng.randrange(30), seconds=int(rng.gauss(7200, 15000)))
-        return dict(user_id=user_id, ts=ts, was_clicked=rng.random() < click_chance, click_ts=ts + timedelta(seconds=delay))
+        click_ts = ts + timedelta(seconds=delay)
+        return dict(user_id=user_id, ts=ts, was_clicked=rng.random() < click_chance, click_ts=click_ts)
 
     people = {user: (rng.choice([1, 3, 10, 40, 150]), rng.uniform(0.02, 0.2)) for user in range(200)}
-    events = [visit(user, chance, rng.randrange(1, 40)) for user, (count, chance) in people.items() for _ in range(count)]
+    events = [visit(user, rate, rng.randrange(1, 40)) for user, (count, rate) in people.items() for _ in range(count)]
     events += [visit(901, 1.0, 20) for _ in range(30)]
     events += [visit(902, 0.1, 0) for _ in range(150)]
     events += [visit(903, 0.0, 0, NOON) for _ in range(40)]
     events += [visit(904, 0.1, 20, datetime(2024, 11, day, 3)) for day in range(1, 31)]
     events += [dict(user_id=905), dict(user_id=5, was_clicked=True)]
     users = frame(spark, AD_USERS, [dict(user_id=user) for user in (*people, 900, 901, 902, 903, 904)])
-    scores = {row.user_id: row for row in fraud.invalid_traffic_scores(frame(spark, AD_EVENTS, events), users).collect()}
+    scored = fraud.invalid_traffic_scores(frame(spark, AD_EVENTS, events), users)
+    scores = {row.user_id: row for row in scored.collect()}
 
     assert {user: row.main_signal for user, row in scores.items() if row.suspect} == {
         901: "click_rate",

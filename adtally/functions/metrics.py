@@ -46,11 +46,11 @@ def rounded_ratio(
     Halves go away from zero, or to the even digit with ``half_even``. The decision rests on the
     exact remainder, because a quotient that is itself rounded can land on the wrong side of a half.
     """
-    scaled = f"(CAST(abs(`{numerator}`) AS decimal(22,2)) * {times * 10**places})"
+    # Adding half of the last digit and cutting off the rest takes halves up.
     divisor = f"CAST(abs(nullif(`{denominator}`, 0)) AS decimal(22,2))"
-    remainder = f"({scaled} % {divisor})"
-    units = f"CAST(({scaled} - {remainder}) / {divisor} AS decimal(28,0))"
-    half_goes_up = f"{units} % 2 = 1" if half_even else "true"
-    carry = f"CAST(2 * {remainder} > {divisor} OR (2 * {remainder} = {divisor} AND {half_goes_up}) AS int)"
+    raised = f"(CAST(abs(`{numerator}`) AS decimal(22,2)) * {times * 10**places} + 0.5 * {divisor})"
+    digits = f"CAST(({raised} - {raised} % {divisor}) / {divisor} AS decimal(28,0))"
+    if half_even:
+        digits += f" - CAST({raised} % (2 * {divisor}) = {divisor} AS int)"
     sign = f"IF((`{numerator}` < 0) = (`{denominator}` < 0), 1Y, -1Y)"
-    return F.expr(f"CAST({sign} * ({units} + {carry}) * 1E-{places}BD AS decimal(20,{places}))")
+    return F.expr(f"CAST({sign} * ({digits}) * 1E-{places}BD AS decimal(20,{places}))")

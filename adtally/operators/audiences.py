@@ -137,7 +137,7 @@ def frequent_interest_sets(user_interests: DataFrame, min_share: float = 0.005,
     miner = FPGrowth(
         minSupport=min((needed - 0.5) / max(users, 1), 1.0), numPartitions=shuffle_partitions(baskets.sparkSession)
     )
-    sets = miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed)
+    sets = stash(miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed))
     shares = sets.where("size(items) = 1").selectExpr("items[0] AS member", f"freq / {users} AS share")
     return (
         sets.where("size(items) > 1")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.metrics import impressions, total, total_or_zero
 from adtally.operators.skew import lookup, running_totals, top_per_group
+from adtally.sources.scratch import stash
 from adtally.tables import TOTAL
 
 
@@ -68,7 +69,7 @@ def budget_reconciliation(events: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def advertiser_return_on_spend(events: DataFrame, campaigns: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Each advertiser's monthly spend, click revenue and their ratio, with the spend's trend and rank."""
-    months = (
+    months = stash(
         events.where("ts IS NOT NULL")
         .groupBy("campaign_id", F.trunc(F.to_date("ts"), "month").alias("month"))
         .agg(total("ad_cost").alias("spend"), total(F.expr("IF(was_clicked, ad_revenue, NULL)")).alias("revenue"))
@@ -94,6 +95,7 @@ def advertiser_return_on_spend(events: DataFrame, campaigns: DataFrame, advertis
 
 def rolling_top_advertisers(advertiser_days: DataFrame, days_back: int = 30, n: int = 5) -> DataFrame:
     """For every day with spend, the advertisers that spent most from ``days_back`` days before up to it."""
+    advertiser_days = stash(advertiser_days)
     windows = F.explode(F.sequence(F.lit(0), F.lit(days_back))).alias("days_later")
     active_days = advertiser_days.select(F.col("spend_date").alias("as_of")).distinct()
     # With an advertiser's days in one partition, the copies made for each window need no shuffle.

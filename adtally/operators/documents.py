@@ -15,7 +15,7 @@ from adtally.functions.sessions import in_a_session, session_id
 from adtally.functions.text import blanks_to_null, list_entries
 from adtally.functions.times import parse_date
 from adtally.operators.normalize import clean_events
-from adtally.operators.skew import RunningTotals, by_group_size, first_per_key, lookup
+from adtally.operators.skew import RunningTotals, by_group_size, first_per_key, lookup, salted_lookup
 from adtally.tables import IMPRESSION_FIELDS, USER_DOCUMENTS
 
 PAGE_SIZE = 10_000
@@ -33,9 +33,15 @@ def exported_impressions(raw_events: DataFrame) -> DataFrame:
     )
 
 
-def of_known_users(rows: DataFrame, raw_users: DataFrame) -> DataFrame:
-    """The rows whose user has a profile, and so can have a document."""
-    return lookup(rows, raw_users.select("user_id").distinct(), "user_id")
+def documented_impressions(raw_events: DataFrame, raw_users: DataFrame) -> DataFrame:
+    """The impressions that documents would hold, without building any: those of users with a profile."""
+    known = raw_users.select("user_id").distinct()
+    return salted_lookup(exported_impressions(raw_events), known, "user_id", "inner", "src_order", raw_events)
+
+
+def of_known_users(answers: DataFrame, raw_users: DataFrame) -> DataFrame:
+    """The answers about users with a profile. For a per-user question, this is the smaller join."""
+    return lookup(answers, raw_users.select("user_id").distinct(), "user_id")
 
 
 def profiles(raw_users: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def shared_groups(memberships: DataFrame, group: list[str], member: str, tile_me
     are spread over the cluster, so no task holds more than two tiles of it at a time.
     """
     sizes = memberships.groupBy(*group).count().where("count > 1")
-    tiles = (
+    tiles = stash(
         lookup(memberships, sizes.select(*group, F.ceil(F.col("count") / tile_members).alias("tiles")), group)
         .groupBy(*group, "tiles", F.pmod(F.xxhash64(member), "tiles").alias("tile"))
         .agg(F.sort_array(F.collect_list(member)).alias("members"))

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from adtally.functions.metrics import clicks, ctr_percent, impressions, sums, total
 from adtally.operators.skew import first_per_key, top_per_group
 
+# The columns of an event that campaign_daily uses.
+CAMPAIGN_DAILY_INPUT = ("campaign_id", "ts", "was_clicked", "ad_cost")
+
 
 def campaign_daily(events: DataFrame) -> DataFrame:
     """Impressions, clicks, click rate in percent and spend per campaign and day."""

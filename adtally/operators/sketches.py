@@ -83,13 +83,14 @@ def heavy_hitters(events: DataFrame, min_share: float = 0.002) -> DataFrame:
     A first pass counts events in a fixed number of hash buckets. Only an id in a bucket that reaches
     the share can reach it itself, so the second pass shuffles few ids, and its counts are exact.
     """
-    bucket = F.pmod(F.xxhash64("kind", "entity_id"), F.lit(math.ceil(2 * BUCKETS_PER_HITTER / min_share)))
+    bucket = f"pmod(xxhash64(kind, entity_id), {math.ceil(2 * BUCKETS_PER_HITTER / min_share)})"
     ids = events.selectExpr("user_id AS user", "campaign_id AS campaign").unpivot([], None, "kind", "entity_id")
-    sizes = ids.groupBy(bucket.alias("bucket")).count().toArrow().to_pandas()
+    sizes = ids.groupBy(F.expr(bucket).alias("bucket")).count().toArrow().to_pandas()
     all_events = int(sizes["count"].sum()) // 2
     needed = min_share * all_events * (1 - 1e-12)
+    heavy = ", ".join(map(str, sizes.loc[sizes["count"] >= needed, "bucket"]))
     return (
-        ids.where(bucket.isin(sizes.loc[sizes["count"] >= needed, "bucket"].tolist()))
+        ids.where(f"{bucket} IN ({heavy or 'NULL'})")
         .groupBy("kind", "entity_id")
         .agg(impressions())
         .where(F.col("impressions") >= needed)

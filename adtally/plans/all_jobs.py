@@ -72,7 +72,7 @@ def run_jobs(
     needs_exports = not set(only).isdisjoint(STEPS[0])
     if needs_exports and (files is None or ("warehouse" in only and not files.campaigns)):
         raise ValueError("loading needs the event and user exports, and the warehouse also the campaign export")
-    exports = Exports.from_csv(workspace.spark, files) if needs_exports else None
+    exports = Exports.from_csv(workspace.spark, files) if set(only).issuperset(STEPS[0]) else files
     jobs = _jobs(workspace, exports, settings)
     for step in STEPS:
         chosen = [name for name in step if name in only]
@@ -104,7 +104,7 @@ def stage_totals(workspace: Workspace) -> DataFrame:
     return reduce(DataFrame.union, stages)
 
 
-def _jobs(workspace: Workspace, exports: Exports | None, settings: Settings) -> dict[str, Callable[[], object]]:
+def _jobs(workspace: Workspace, exports: ExportFiles | Exports | None, settings: Settings) -> dict[str, Callable]:
     tables = workspace.tables
     jobs = {
         "warehouse": lambda: warehouse.load_warehouse(tables, exports, settings.strict),

@@ -12,8 +12,8 @@ from adtally.operators import behavior, documents
 from adtally.operators.documents import PAGE_SIZE
 from adtally.sources.csv_exports import ExportFiles, Exports
 from adtally.sources.results import write_json
-from adtally.sources.store import Snapshot, Store
-from adtally.tables import USER_DOCUMENTS, Table, user_documents_with
+from adtally.sources.store import Snapshot, Store, Transaction
+from adtally.tables import MALFORMED_LINES, USER_DOCUMENTS, Table, user_documents_with
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +25,10 @@ def load_user_documents(store: Store, delivery: ExportFiles | Exports, page_size
 
     Documents show what users saw, so they keep events that the warehouse would reject.
     """
-    exports = Exports.of(store.spark, delivery)
-    impressions = documents.exported_impressions(exports.events)
-    store.replace(USER_DOCUMENTS, documents.build_documents(impressions, documents.profiles(exports.users), page_size))
+    with store.transaction() as changes:
+        exports = _parsed(changes, delivery)
+        impressions, profiles = documents.exported_impressions(exports.events), documents.profiles(exports.users)
+        changes.replace(USER_DOCUMENTS, documents.build_documents(impressions, profiles, page_size))
 
 
 def upsert_user_documents(
@@ -43,7 +44,7 @@ def upsert_user_documents(
         if name in applied:
             log.info("delivery %s is in the documents already", name)
             return False
-        exports = Exports.of(store.spark, delivery)
+        exports = _parsed(changes, delivery)
         profiles = documents.profiles(exports.users)
         changes.merge(
             USER_DOCUMENTS,
@@ -79,3 +80,11 @@ def run_behavior_queries(
         "top_categories": behavior.user_top_campaigns(documents.unfold(of_user(click_campaigns))),
     }
     store.export_all(answers, write_json)
+
+
+def _parsed(changes: Transaction, delivery: ExportFiles | Exports) -> Exports:
+    """The delivery's rows. If they are parsed here, the lines that are no records are quarantined here too."""
+    if isinstance(delivery, ExportFiles):
+        delivery = Exports.from_csv(changes.spark, delivery)
+        changes.replace(MALFORMED_LINES, delivery.malformed)
+    return delivery

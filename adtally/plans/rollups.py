@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -16,7 +16,7 @@ from adtally.sources.folder import TableSource
 from adtally.sources.layout import NO_DAY
 from adtally.sources.results import write_tuples
 from adtally.sources.scratch import stash
-from adtally.sources.store import Store, Transaction
+from adtally.sources.store import Store
 from adtally.tables import (
     AD_EVENTS,
     ADVERTISER_DAILY,
@@ -31,7 +31,7 @@ from adtally.tables import (
 )
 
 DEFAULT_LOOKBACK = timedelta(days=30)
-_BUILT_FROM = "event_folders"
+_BUILT_FROM = "newest_event_folders"
 
 
 def load_daily_rollups(store: Store, warehouse: TableSource, tables: Sequence[Table] = ROLLUPS) -> None:
@@ -56,7 +56,7 @@ def refresh_rollups(store: Store) -> list[date]:
     follows what was loaded since, late events included, and not the length of the history.
     """
     with store.transaction() as changes:
-        current = {day: folders for day, folders in changes.folders(AD_EVENTS).items() if day != NO_DAY}
+        current = {day: folders[-1] for day, folders in changes.folders(AD_EVENTS).items() if day != NO_DAY}
         seen = changes.note(CAMPAIGN_DAILY, _BUILT_FROM)
         if seen is None:
             seen = {}
@@ -64,26 +64,26 @@ def refresh_rollups(store: Store) -> list[date]:
                 changes.clear(table)
         days = sorted(as_day(day) for day in {*current, *seen} if current.get(day) != seen.get(day))
         if days:
-            replace_days(changes, changes.read_partitions(AD_EVENTS, days), changes, days)
+            contents = _rollups_of(changes.read_partitions(AD_EVENTS, days), changes, ROLLUPS)
+            run_together(store.spark, [partial(changes.replace_partitions, *new, days) for new in contents.items()])
         changes.set_note(CAMPAIGN_DAILY, _BUILT_FROM, current)
     return days
 
 
-def replace_days(
-    changes: Transaction,
-    events: DataFrame,
-    warehouse: TableSource,
-    days: Collection[date],
-    tables: Sequence[Table] = ROLLUPS,
-) -> None:
-    """Compute ``days`` afresh from ``events``, which must hold all of theirs. Other days keep their files."""
-    contents = _rollups_of(events.where(F.to_date("ts").isin(list(days))), warehouse, tables)
-    run_together(changes.spark, [partial(changes.replace_partitions, *content, days) for content in contents.items()])
-
+def refresh_campaign_days(store: Store, warehouse: TableSource, raw_events: DataFrame) -> list[date]:
+    """Show an export in the campaign days before it is loaded; returns the days redone.
 
-def days_of(events: DataFrame) -> list[date]:
-    """The calendar days on which there are events."""
-    return sorted(day for (day,) in events.select(F.to_date("ts")).distinct().collect() if day)
+    Each day with an event that the warehouse lacks is counted afresh from the warehouse and the
+    export together, so a repeat counts nothing twice. Other days keep their files.
+    """
+    stored = warehouse.read(AD_EVENTS)
+    exported = normalize.timed_campaign_events(raw_events, warehouse.read(CAMPAIGNS))
+    new = stash(normalize.first_absent(exported, stored, "event_id").select(*rollups.CAMPAIGN_DAILY_INPUT))
+    days = sorted(day for (day,) in new.select(F.to_date("ts")).distinct().collect())
+    events = stored.where(F.to_date("ts").isin(days)).select(new.columns).union(new)
+    with store.transaction() as changes:
+        changes.replace_partitions(CAMPAIGN_DAILY, rollups.campaign_daily(events), days)
+    return days
 
 
 def upsert_engagement_history(store: Store, raw_events: DataFrame, campaigns: DataFrame) -> DataFrame:

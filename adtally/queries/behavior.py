@@ -70,8 +70,7 @@ RECENT_SESSIONS_SQL = f"WITH {DOCUMENTED} SELECT * EXCLUDE (impressions) FROM ({
 
 def hourly_campaign_clicks(spark: SparkSession, data_dir: str, anchor: datetime = CLICKS_ANCHOR) -> DataFrame:
     """Known users' clicks per advertiser, campaign and hour of day, from 24 hours before the anchor."""
-    raw_events, raw_users = read_tables(spark, data_dir, RAW_EVENTS, RAW_USERS)
-    impressions = documents.of_known_users(documents.exported_impressions(raw_events), raw_users)
+    impressions = documents.documented_impressions(*read_tables(spark, data_dir, RAW_EVENTS, RAW_USERS))
     return behavior.hourly_campaign_clicks(impressions, anchor)
 
 

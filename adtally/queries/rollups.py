@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import total_or_zero
-from adtally.operators import normalize, rollups
+from adtally.operators import rollups
 from adtally.operators.audit import label_changes
 from adtally.plans import rollups as jobs
 from adtally.queries.defaults import DASHBOARD_CUTOFF
 from adtally.queries.sql_parts import CAMPAIGN_IDS, CLICKS, EXPORTED_EVENTS
 from adtally.sources.folder import ParquetFolder, read_table, read_tables
 from adtally.sources.results import read_tuples
-from adtally.sources.scratch import stash
 from adtally.sources.store import Store
 from adtally.tables import (
     AD_EVENTS,
@@ -95,7 +94,7 @@ WHERE ts IS NOT NULL AND advertiser_id IS NOT NULL GROUP BY 1, 2, 3
 
 def load_daily_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all five time series, and give the rows and the summed measure of each stored day."""
-    store = _stored(spark, data_dir, *ROLLUPS)
+    written = _stored(spark, data_dir, *ROLLUPS).read_all(*ROLLUPS)
     measures = {
         CAMPAIGN_DAILY: F.col("impressions"),
         ADVERTISER_DAILY: F.col("total_spend"),
@@ -104,7 +103,7 @@ def load_daily_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
         REGION_DAILY: F.col("total_spend"),
     }
     days = [
-        store.read(table)
+        written[table]
         .groupBy(F.lit(table.name).alias("table_name"), F.to_date(table.day_of).alias("day"))
         .agg(F.count("*").alias("row_count"), total_or_zero(measure).alias("total"))
         for table, measure in measures.items()
@@ -128,12 +127,7 @@ GROUP BY 1, 2
 def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the campaign days, then redo only those on which the event export brings something new."""
     store, tables = _stored(spark, data_dir, CAMPAIGN_DAILY), ParquetFolder(spark, data_dir)
-    events, raw_events, campaigns = map(tables.read, (AD_EVENTS, RAW_EVENTS, CAMPAIGNS))
-    new = normalize.first_absent(normalize.timed_campaign_events(raw_events, campaigns), events, "event_id")
-    new = stash(new.select("campaign_id", "ts", "was_clicked", "ad_cost"))
-    days = jobs.days_of(new)
-    with store.transaction() as changes:
-        jobs.replace_days(changes, events.select(new.columns).union(new), tables, days, [CAMPAIGN_DAILY])
+    days = jobs.refresh_campaign_days(store, tables, tables.read(RAW_EVENTS))
     return store.read(CAMPAIGN_DAILY).withColumn("refreshed", F.col("event_date").isin(days))
 
 

@@ -40,7 +40,7 @@ class FileSystem:
         finally:
             stream.close()
         if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+            raise FileExistsError(path) if self.exists(path) else OSError(f"could not create {path}")
 
     def new_temporary_folder(self, parent: str) -> str:
         """Make a folder with a fresh name under ``parent``; it is removed when the application ends."""

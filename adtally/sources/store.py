@@ -17,7 +17,7 @@ import json
 import threading
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime, timezone
 from functools import partial
@@ -40,7 +40,7 @@ class MissingTableError(LookupError):
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer got in first. Nothing was committed, so the job can simply be run again."""
+    """Another writer changed the same table first. Nothing was committed, so the job can simply be run again."""
 
 
 @dataclass
@@ -247,6 +247,11 @@ class Store:
         """The table's rows as of the latest commit, optionally only those of a range of days."""
         return self.snapshot().read(table, first_day, last_day)
 
+    def read_all(self, *tables: Table) -> dict[Table, DataFrame]:
+        """Several whole tables as of one commit, with their files listed side by side."""
+        snapshot = self.snapshot()
+        return dict(zip(tables, run_together(self.spark, [partial(snapshot.read, table) for table in tables])))
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, in a commit of its own."""
         with self.transaction() as changes:
@@ -286,18 +291,16 @@ class Store:
 
     def _commit(self, before: dict[str, _Entry], after: dict[str, _Entry]) -> None:
         changed = {name: entry for name, entry in after.items() if entry != before.get(name)}
-        if not changed:
-            return
-        with self._lock:
-            current = self.snapshot()._entries
-            contested = [name for name in changed if current.get(name) != before.get(name)]
-            if contested:
-                raise ConcurrentWriteError(f"another job changed {', '.join(contested)} in {self.root}")
-            entries = {name: asdict(entry) for name, entry in {**current, **changed}.items()}
-            try:
+        while changed:
+            # If another process takes the next number first, look at its commit and try the one after.
+            with self._lock, suppress(FileExistsError):
+                current = self.snapshot()._entries
+                contested = [name for name in changed if current.get(name) != before.get(name)]
+                if contested:
+                    raise ConcurrentWriteError(f"another job changed {', '.join(contested)} in {self.root}")
+                entries = {name: asdict(entry) for name, entry in {**current, **changed}.items()}
                 self._files.create_text(self._commit_path(self._version + 1), json.dumps(entries))
-            except FileExistsError as error:
-                raise ConcurrentWriteError(f"another job committed to {self.root} first") from error
+                return
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last without listing them all."""

@@ -12,7 +12,7 @@ from adtally.functions.metrics import total
 from adtally.sources.folder import TableSource
 from adtally.sources.scratch import cached
 from adtally.sources.store import Store, Transaction
-from adtally.streaming.sink import maintain
+from adtally.streaming.sink import append_batch, maintain
 from adtally.tables import BUDGET, CAMPAIGNS, TOTAL, Table
 
 LIVE_CAMPAIGN_SPEND = Table(
@@ -50,7 +50,7 @@ def maintain_budget_alerts(
                 .withColumnRenamed("spend", "spend_at_alert")
             )
             raised = changes.read_around(BUDGET_ALERTS, added)
-            changes.append(BUDGET_ALERTS, due.join(raised, list(BUDGET_ALERTS.key), "left_anti"))
+            append_batch(changes, BUDGET_ALERTS, due.join(raised, list(BUDGET_ALERTS.key), "left_anti"))
 
     costs = events.where("ad_cost > 0").selectExpr("campaign_id", "ad_cost AS spend")
     return maintain(store, BUDGET_ALERTS, costs, apply, every)

@@ -13,7 +13,7 @@ from adtally.session import run_together
 from adtally.sources.folder import TableSource
 from adtally.sources.scratch import cached
 from adtally.sources.store import Store, Transaction
-from adtally.streaming.sink import maintain
+from adtally.streaming.sink import append_batch, maintain
 from adtally.tables import AD_EVENTS, AD_USERS, CAMPAIGNS, REJECTED_EVENTS, Table
 
 QUARANTINED_EVENTS = Table("quarantined_events", REJECTED_EVENTS.columns)
@@ -37,13 +37,11 @@ def ingest_events(
             users, stored = warehouse.read(AD_USERS), _stored_ids(changes, batch)
             checked = validation.check_events(batch, campaign_ids, users, stored)
             with cached(checked):
-                run_together(
-                    store.spark,
-                    [
-                        partial(changes.append, AD_EVENTS, normalize.clean_events(validation.accepted(checked))),
-                        partial(changes.append, QUARANTINED_EVENTS, validation.rejected(checked)),
-                    ],
-                )
+                parts = {
+                    AD_EVENTS: normalize.clean_events(validation.accepted(checked)),
+                    QUARANTINED_EVENTS: validation.rejected(checked),
+                }
+                run_together(store.spark, [partial(append_batch, changes, *part) for part in parts.items()])
 
     return maintain(store, AD_EVENTS, raw_events, apply, every)
 

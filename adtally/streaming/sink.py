@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.sources.store import Store, Transaction
 from adtally.tables import Table
 
+MAX_FOLDERS_PER_PARTITION = 100
 _LAST_BATCH = "last_batch"
 
 
@@ -30,7 +31,8 @@ def maintain(
 
     The batch's number is committed with its changes, so a batch that Spark replays after a stop is
     skipped. The query's checkpoint lies in the store, which keeps the two in step. It looks for new
-    data ``every`` so often, such as ``"1 minute"``; by default it catches up and then ends.
+    data ``every`` so often, such as ``"1 minute"``; by default it catches up and then ends. Spark
+    cannot prune columns through ``apply``, so ``stream`` should have only those that are needed.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
@@ -47,3 +49,11 @@ def maintain(
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_streams/{table.name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.foreachBatch(apply_once).trigger(**trigger).start()
+
+
+def append_batch(changes: Transaction, table: Table, rows: DataFrame) -> None:
+    """Append ``rows``, and rewrite any partition that many small batches have left in too many folders."""
+    changes.append(table, rows)
+    scattered = [name for name, folders in changes.folders(table).items() if len(folders) > MAX_FOLDERS_PER_PARTITION]
+    if scattered:
+        changes.replace_partitions(table, changes.read_partitions(table, scattered), scattered)

@@ -47,9 +47,6 @@ LIVE_CLICK_WINDOWS = Table(
     day_of="window_end",
 )
 
-# Spark cannot prune columns from inside a batch function, so each job selects its own beforehand.
-_SPEND_COLUMNS = ("campaign_id", "ts", "was_clicked", "ad_cost")
-
 
 def maintain_campaign_daily(store: Store, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep impressions, clicks, click rate and spend per campaign and day."""
@@ -62,7 +59,7 @@ def maintain_campaign_daily(store: Store, events: DataFrame, every: str | None =
     def apply(changes: Transaction, batch: DataFrame) -> None:
         _fold_in(changes, LIVE_CAMPAIGN_DAILY, rollups.campaign_daily(batch), merged)
 
-    return maintain(store, LIVE_CAMPAIGN_DAILY, events.select(*_SPEND_COLUMNS), apply, every)
+    return maintain(store, LIVE_CAMPAIGN_DAILY, events.select(*rollups.CAMPAIGN_DAILY_INPUT), apply, every)
 
 
 def maintain_region_spend(
@@ -75,7 +72,7 @@ def maintain_region_spend(
         spend = rollups.region_daily(rollups.campaign_daily(batch), campaigns, locations)
         _fold_in(changes, LIVE_REGION_SPEND, spend, [total("total_spend").alias("total_spend")])
 
-    return maintain(store, LIVE_REGION_SPEND, events.select(*_SPEND_COLUMNS), apply, every)
+    return maintain(store, LIVE_REGION_SPEND, events.select(*rollups.CAMPAIGN_DAILY_INPUT), apply, every)
 
 
 def maintain_sessions(store: Store, events: DataFrame, every: str | None = None) -> StreamingQuery:

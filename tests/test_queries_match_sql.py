@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import inspect
 import pkgutil
 
 import pytest
@@ -14,7 +15,7 @@ MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules
 STATED = [
     pytest.param(function, vars(module)[f"{name.upper()}_SQL"], id=name)
     for module in MODULES
-    for name, function in vars(module).items()
+    for name, function in inspect.getmembers(module, inspect.isfunction)
     if f"{name.upper()}_SQL" in vars(module)
 ]
 

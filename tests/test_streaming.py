@@ -12,10 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from adtally import cli
 from adtally.queries import streams
 from adtally.sources.folder import ParquetFolder
 from adtally.sources.store import Store
-from adtally.streaming import alerts, ingest, totals, users
+from adtally.streaming import alerts, ingest, sink, totals, users
 from adtally.streaming.sink import arriving_files
 from adtally.tables import AD_EVENTS, CAMPAIGNS, RAW_EVENTS, Table
 from tests.builders import arrow_table, frame, tuples
@@ -126,3 +127,20 @@ def test_a_pair_joins_the_suppression_list_and_leaves_it_for_good(spark, store,
     assert listed_after(False) == [(5,)]
     assert listed_after(True) == []
     assert listed_after(*[False] * 6) == []
+
+
+def test_many_small_appends_are_gathered_into_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(sink, "MAX_FOLDERS_PER_PARTITION", 2)
+    with store.transaction() as changes:
+        for user in range(4):
+            sink.append_batch(changes, AD_EVENTS, frame(spark, AD_EVENTS, [dict(user_id=user, ts="2024-11-01")]))
+    assert tuples(store.read(AD_EVENTS), "user_id") == [(0,), (1,), (2,), (3,)]
+    assert len(store.snapshot().all_folders()) == 2
+
+
+def test_a_stream_can_be_started_from_the_command_line(spark, tmp_path, capsys):
+    deliver(tmp_path / "in", arrow_table(AD_EVENTS, [dict(user_id=1, device="TV", ts="2024-11-01 10:00:00")]))
+    assert cli.main(["stream", str(tmp_path / "ads"), "sessions", str(tmp_path / "in")]) == 0
+    assert cli.main(["folders", str(tmp_path / "ads" / "tables")]) == 0
+    [folder] = capsys.readouterr().out.splitlines()
+    assert tuples(spark.read.parquet(folder), "session_id", "impressions") == [("TV_2024-11-01", 1)]

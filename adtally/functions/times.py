@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 DATE_FORMAT = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_FORMAT = DATE_FORMAT + "[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
 
+MINUTES_PER_DAY = 24 * 60
+
 
 def parse_date(column: str) -> Column:
     """The date in a text column, or null unless it is a real ``yyyy-MM-dd``."""
@@ -38,7 +40,7 @@ def start_of_hour(column: str) -> Column:
 
 def epoch_minute(column: str) -> Column:
     """The number of a time's calendar minute, counted from 1970."""
-    return F.expr(f"unix_date(to_date(`{column}`)) * 1440L + hour(`{column}`) * 60 + minute(`{column}`)")
+    return F.unix_date(F.to_date(column)).cast("long") * MINUTES_PER_DAY + F.hour(column) * 60 + F.minute(column)
 
 
 def seconds_between(start: str, end: str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.metrics import clicks, impressions
 from adtally.functions.times import time_literal
-from adtally.operators.skew import lookup, running_totals, top_per_group
+from adtally.operators.skew import lookup, running_totals, spread, top_per_group
 from adtally.operators.targeting import with_interests
 from adtally.session import run_together
 from adtally.sources.scratch import stash
@@ -74,7 +74,8 @@ def shelf_tops(users: DataFrame, offers: DataFrame) -> DataFrame:
     ranked = running_totals(stash(shelved), ["shelf"], [F.desc("appeal"), "campaign_id"], {"rank": F.lit(1)})
     # Ranks are listed block by block, so that a user who clicked everything builds no huge list.
     wanted = (
-        users.withColumn("shelf", _shelves("interests", "location_id"))
+        spread(users, "user_id")
+        .withColumn("shelf", _shelves("interests", "location_id"))
         .selectExpr("*", f"explode(sequence(1L, depth, {_RANKS_PER_BLOCK})) AS block")
         .selectExpr("*", f"explode(sequence(block, least(depth, block + {_RANKS_PER_BLOCK - 1}))) AS rank")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import impressions, total, total_or_zero
-from adtally.operators.skew import lookup, running_totals, top_per_group
+from adtally.operators.skew import lookup, running_totals, spread, top_per_group
 from adtally.sources.scratch import stash
 from adtally.tables import TOTAL
 
@@ -100,7 +100,7 @@ def rolling_top_advertisers(advertiser_days: DataFrame, days_back: int = 30, n:
     active_days = advertiser_days.select(F.col("spend_date").alias("as_of")).distinct()
     # With an advertiser's days in one partition, the copies made for each window need no shuffle.
     spend = (
-        advertiser_days.repartition("advertiser_id")
+        spread(advertiser_days, "advertiser_id")
         .select("*", windows)
         .groupBy("advertiser_id", F.date_add("spend_date", "days_later").alias("as_of"))
         .agg(total_or_zero("total_spend").alias("total_spend"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import clicks, impressions, sums
-from adtally.functions.times import epoch_minute, seconds_between
+from adtally.functions.times import MINUTES_PER_DAY, epoch_minute, seconds_between, start_of_hour
 from adtally.operators.graphs import connected_components, shared_groups
 from adtally.operators.skew import lookup, top_per_group
 from adtally.sources.scratch import stash
@@ -17,11 +17,16 @@ from adtally.sources.scratch import stash
 SIGNALS = {
     "click_rate": ("clicks", "impressions"),
     "instant_clicks": ("instant_clicks", "timed_clicks"),
+    "concerted_clicks": ("concerted_clicks", "clicked_slots"),
     "bursts": ("burst_impressions", "timed_impressions"),
-    "night_activity": ("night_impressions", "timed_impressions"),
+    "night_activity": ("night_hours", "active_hours"),
 }
 HUMAN_REACTION_SECONDS = 2
 NIGHT_ENDS_AT_HOUR = 6
+# A click is concerted if its slot holds more other users than chance brings even in a busy minute,
+# which has several times the day's average, by this many standard deviations of a Poisson count.
+BUSY_MINUTE_FACTOR = 3
+SURGE_DEVIATIONS = 4
 # People differ, so no history says more about one person's rate than this many independent events.
 MAX_EFFECTIVE_EVENTS = 20
 # Evidence is a log-likelihood ratio. A score of 0.5 means odds of 100,000 to 1 against a typical user.
@@ -36,10 +41,8 @@ def click_rings(events: DataFrame, min_shared: int = 3) -> DataFrame:
     and a ring is all users connected through links. Users with the very same slots, as in a bot
     farm, are treated as one with a weight, so a farm costs no more than a single account.
     """
-    slot = F.struct("campaign_id", epoch_minute("ts").alias("minute")).alias("slot")
-    visits = events.where("was_clicked AND ts IS NOT NULL").select("user_id", slot).distinct()
-    crowds = visits.groupBy("slot").agg(F.count("user_id").alias("crowd")).where("crowd > 1")
-    visits = stash(lookup(visits, crowds, "slot"))
+    visits = _visits(events)
+    visits = stash(lookup(visits, _crowds(visits).where("crowd > 1"), "slot"))
     users = stash(_with_twins(visits, min_shared))
     leaders = users.where("user_id = leader").select("leader", "twins")
     links = stash(_links(visits.join(leaders.selectExpr("leader AS user_id"), "user_id"), min_shared))
@@ -61,12 +64,12 @@ def click_rings(events: DataFrame, min_shared: int = 3) -> DataFrame:
 def invalid_traffic_scores(events: DataFrame, users: DataFrame) -> DataFrame:
     """Score every user from 0 towards 1 by how unlike a typical person their traffic is.
 
-    Evidence adds up from clicking too often, clicking faster than anyone can react, several ads in
-    one moment, activity at night, sheer volume, and traffic without an account or before signup.
+    Evidence adds up from clicking too often, too fast or in concert with others, from several ads in
+    one moment, activity at night and sheer volume, and from traffic without an account or before signup.
     What is typical is measured on the data itself. ``main_signal`` names the strongest evidence,
     and ``suspect`` marks scores from 0.5 on. Users without events score 0.
     """
-    habits = stash(_habits(events))
+    habits = stash(_habits(events).join(_concerted_clicks(_visits(events)), "user_id", "left"))
     volume = F.log("impressions")
     typical = habits.agg(
         *[F.avg(F.try_divide(odd, possible)).alias(signal) for signal, (odd, possible) in SIGNALS.items()],
@@ -95,6 +98,16 @@ def invalid_traffic_scores(events: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def _visits(events: DataFrame) -> DataFrame:
+    """Each user with each ``slot``, a campaign and a minute, in which the user clicked."""
+    slot = F.struct("campaign_id", epoch_minute("ts").alias("minute")).alias("slot")
+    return events.where("was_clicked AND ts IS NOT NULL").select("user_id", slot).distinct()
+
+
+def _crowds(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("slot").agg(F.count("user_id").alias("crowd"))
+
+
 def _with_twins(visits: DataFrame, min_shared: int) -> DataFrame:
     """The users with enough slots, each with the ``leader`` and number of ``twins`` of its set of slots.
 
@@ -140,12 +153,30 @@ def _habits(events: DataFrame) -> DataFrame:
         F.count(delay).alias("timed_clicks"),
         F.count_if(delay < HUMAN_REACTION_SECONDS).alias("instant_clicks"),
     )
-    return moments.groupBy("user_id").agg(
-        *sums("impressions", "clicks", "timed_clicks", "instant_clicks"),
-        F.expr("sum(IF(ts IS NULL, 0, impressions)) AS timed_impressions"),
-        F.expr("sum(IF(ts IS NULL, 0, impressions - 1)) AS burst_impressions"),
-        F.expr(f"sum(IF(hour(ts) < {NIGHT_ENDS_AT_HOUR}, impressions, 0)) AS night_impressions"),
-        F.min("ts").alias("first_seen"),
+    counts = sums("impressions", "clicks", "timed_clicks", "instant_clicks")
+    # Night is judged by active hours, so that one long late sitting does not count as many oddities.
+    hours = moments.groupBy("user_id", start_of_hour("ts").alias("hour")).agg(*counts, F.count("ts").alias("moments"))
+    return hours.groupBy("user_id").agg(
+        *counts,
+        F.expr("sum(impressions) FILTER (WHERE hour IS NOT NULL) AS timed_impressions"),
+        F.expr("sum(impressions - moments) FILTER (WHERE hour IS NOT NULL) AS burst_impressions"),
+        F.count("hour").alias("active_hours"),
+        F.count_if(F.hour("hour") < NIGHT_ENDS_AT_HOUR).alias("night_hours"),
+        F.min("hour").alias("first_seen"),
+    )
+
+
+def _concerted_clicks(visits: DataFrame) -> DataFrame:
+    crowds = _crowds(visits).selectExpr("*", "slot.campaign_id", f"slot.minute div {MINUTES_PER_DAY} AS day")
+    by_chance = (BUSY_MINUTE_FACTOR * F.sum("crowd") / MINUTES_PER_DAY).alias("by_chance")
+    days = crowds.groupBy("campaign_id", "day").agg(by_chance)
+    surges = lookup(crowds.where("crowd > 1"), days, ["campaign_id", "day"]).where(
+        F.col("crowd") - 1 > F.col("by_chance") + SURGE_DEVIATIONS * F.sqrt("by_chance")
+    )
+    return (
+        lookup(visits, surges, "slot", "left")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("clicked_slots"), F.count("crowd").alias("concerted_clicks"))
     )
 
 

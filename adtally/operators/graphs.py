@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.skew import lookup
-from adtally.session import shuffle_partitions
+from adtally.operators.skew import lookup, spread
 from adtally.sources.scratch import stash
 
 TILE_MEMBERS = 256
@@ -37,8 +36,7 @@ def shared_groups(memberships: DataFrame, group: list[str], member: str, tile_me
     return (
         combinations.groupBy("these", "those")
         .count()
-        # Few bytes stand for many pairs here, so the partitions must not be merged by size.
-        .repartition(shuffle_partitions(memberships.sparkSession))
+        .transform(spread)
         .selectExpr("count", "explode(these) AS a", "coalesce(those, these) AS others", "those IS NULL AS same_tile")
         .selectExpr("count", "a", "explode(others) AS b", "same_tile")
         .where("a < b OR NOT same_tile")

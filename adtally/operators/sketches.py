@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from adtally.functions.metrics import impressions, sums
 from adtally.functions.times import seconds_between
 from adtally.operators.skew import salted_lookup
+from adtally.sources.scratch import stash
 
 # 2**14 registers give HyperLogLog a standard error of 0.8%; small sets are kept almost exactly.
 REACH_PRECISION = 14
@@ -83,14 +85,14 @@ def heavy_hitters(events: DataFrame, min_share: float = 0.002) -> DataFrame:
     A first pass counts events in a fixed number of hash buckets. Only an id in a bucket that reaches
     the share can reach it itself, so the second pass shuffles few ids, and its counts are exact.
     """
-    bucket = f"pmod(xxhash64(kind, entity_id), {math.ceil(2 * BUCKETS_PER_HITTER / min_share)})"
     ids = events.selectExpr("user_id AS user", "campaign_id AS campaign").unpivot([], None, "kind", "entity_id")
-    sizes = ids.groupBy(F.expr(bucket).alias("bucket")).count().toArrow().to_pandas()
-    all_events = int(sizes["count"].sum()) // 2
-    needed = min_share * all_events * (1 - 1e-12)
-    heavy = ", ".join(map(str, sizes.loc[sizes["count"] >= needed, "bucket"]))
+    buckets = math.ceil(2 * BUCKETS_PER_HITTER / min_share)
+    ids = ids.withColumn("bucket", F.pmod(F.xxhash64("kind", "entity_id"), F.lit(buckets)))
+    sizes = stash(ids.groupBy("bucket").count())
+    all_events = (sizes.agg(F.sum("count")).first()[0] or 0) // 2
+    needed = math.ceil(Fraction(str(min_share)) * all_events)
     return (
-        ids.where(f"{bucket} IN ({heavy or 'NULL'})")
+        ids.join(sizes.where(F.col("count") >= needed), "bucket", "left_semi")
         .groupBy("kind", "entity_id")
         .agg(impressions())
         .where(F.col("impressions") >= needed)

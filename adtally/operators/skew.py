@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
@@ -36,6 +37,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_group(rows, keys, order, 1).drop("position")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over all shuffle partitions before a step that multiplies them.
+
+    Spark would otherwise merge the partitions by their present size and leave that step to few tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def lookup(rows: DataFrame, derived: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where one key may be very common, to a table that was grouped by that key.
 
@@ -58,10 +67,9 @@ def salted_lookup(
         return events.join(table, key, how)
     key_type = events.schema[key].dataType
     table = table.withColumn(key, F.col(key).cast(key_type))
-    hot = _in_hot_bucket(events if measure is None else measure, [key])
-    if hot is None:
+    salts = _pieces_needed(events if measure is None else measure, [key])
+    if salts is None:
         return lookup(events, table, key, how)
-    salts = F.when(hot, shuffle_partitions(events.sparkSession)).otherwise(1)
     salted = events.withColumn("_salt", F.pmod(F.hash(unique), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
@@ -85,8 +93,8 @@ def by_group_size(
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups that are too large for one task; the second result is None if none is."""
-    hot = _in_hot_bucket(rows, keys)
-    return (rows, None) if hot is None else (rows.where(~hot), rows.where(hot))
+    pieces = _pieces_needed(rows, keys)
+    return (rows, None) if pieces is None else (rows.where(pieces == 1), rows.where(pieces > 1))
 
 
 def window_totals(
@@ -159,8 +167,8 @@ def number_runs(
     )
 
 
-def _in_hot_bucket(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for every hot group, or None if there is none.
+def _pieces_needed(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces a row's group must be cut to fit a task, or None if no group is hot.
 
     Rows are counted per hash bucket rather than per group, which shuffles almost nothing. A small
     group that shares a bucket with a hot one is merely treated as hot too.
@@ -169,5 +177,6 @@ def _in_hot_bucket(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
     sizes = dict(rows.groupBy(bucket).count().collect())
     limit = max(HOT_GROUP_ROWS, HOT_BUCKET_FACTOR * sum(sizes.values()) / buckets)
-    crowded = [number for number, size in sizes.items() if size > limit]
-    return bucket.isin(crowded) if crowded else None
+    pieces = [math.ceil(sizes.get(number, 1) / limit) for number in range(buckets)]
+    # As text, the list reaches Spark in one call instead of one per bucket; it is parsed once.
+    return F.split(F.lit(",".join(map(str, pieces))), ",").cast("array<int>")[bucket] if max(pieces) > 1 else None

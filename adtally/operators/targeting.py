@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import impressions, sums, total, total_or_zero
-from adtally.operators.skew import lookup
+from adtally.operators.skew import lookup, spread
 from adtally.sources.scratch import stash
 
 # Campaigns with up to this many interests are sized by inclusion and exclusion.
@@ -109,7 +109,7 @@ def _by_inclusion_and_exclusion(targets: DataFrame, cohorts: DataFrame) -> DataF
     )
     terms = targets.withColumn("subset", F.explode(F.expr(subsets)))
     wanted = terms.select("subset").distinct()
-    held = cohorts.withColumn("subset", F.array().cast("array<bigint>"))
+    held = spread(cohorts).withColumn("subset", F.array().cast("array<bigint>"))
     for size in range(FEW_INTERESTS):
         further = f"filter(interests, id -> size(subset) = {size} AND (id > array_max(subset)) IS NOT FALSE)"
         grown = f"concat(array(subset), transform({further}, id -> array_append(subset, id)))"

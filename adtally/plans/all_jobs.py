@@ -84,7 +84,7 @@ def run_jobs(
 def stage_totals(workspace: Workspace) -> DataFrame:
     """The impressions and clicks in each stage's written output, to show where rows drop out.
 
-    ``raw`` adds up the loaded and the rejected events, which after a full load is the whole export.
+    ``raw`` adds up the loaded and the rejected events, which after a full load are all exported records.
     """
     tables = workspace.tables.snapshot()
     loaded = tables.read(AD_EVENTS).select("was_clicked")

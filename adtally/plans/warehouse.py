@@ -58,7 +58,7 @@ def load_warehouse(store: Store, delivery: ExportFiles | Exports, strict: bool =
     with store.transaction() as warehouse:
         for table in WAREHOUSE:
             warehouse.clear(table)
-        return _load(warehouse, Exports.of(store.spark, delivery), strict)
+        return _load(warehouse, delivery, strict)
 
 
 def extend_warehouse(store: Store, delivery: ExportFiles | Exports, strict: bool = False) -> EventCounts:
@@ -69,7 +69,7 @@ def extend_warehouse(store: Store, delivery: ExportFiles | Exports, strict: bool
     with store.transaction() as warehouse:
         for table in WAREHOUSE:
             warehouse.create(table)
-        return _load(warehouse, Exports.of(store.spark, delivery), strict)
+        return _load(warehouse, delivery, strict)
 
 
 def copy_tables(source: TableSource, store: Store, *tables: Table) -> None:
@@ -147,8 +147,12 @@ def add_events(warehouse: Transaction, raw_events: DataFrame) -> EventCounts:
     return EventCounts(*counts)
 
 
-def _load(warehouse: Transaction, exports: Exports, strict: bool) -> EventCounts:
+def _load(warehouse: Transaction, exports: ExportFiles | Exports, strict: bool) -> EventCounts:
     """Names first, then the users and campaigns that point to them, then what points to those."""
+    if isinstance(exports, ExportFiles):
+        if not exports.campaigns:
+            raise ValueError("a warehouse load needs the campaign export")
+        exports = Exports.from_csv(warehouse.spark, exports)
     events, users, campaigns = exports.events, exports.users, exports.campaigns
     run_together(
         warehouse.spark,

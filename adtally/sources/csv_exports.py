@@ -1,6 +1,6 @@
 """Readers for the three CSV exports: events, users and campaigns.
 
-Each turns a file or a folder of files into the matching ``RAW_`` table. ``src_order`` numbers the
+Each turns a file or a tree of folders into the matching ``RAW_`` table. ``src_order`` numbers the
 records by file name and place in the file, because the loads let the first or last row of a key
 win. Empty lines are skipped and the fields missing from a short line are null. A line with too many
 fields, an unclosed quote or a bad number is set apart as malformed instead of failing the read.
@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators.skew import number_runs
@@ -89,11 +89,6 @@ class Exports:
     campaigns: DataFrame
     malformed: DataFrame
 
-    @classmethod
-    def of(cls, spark: SparkSession, delivery: ExportFiles | Exports) -> Exports:
-        """A delivery as rows, whether it is given as files or was parsed before."""
-        return cls.from_csv(spark, delivery) if isinstance(delivery, ExportFiles) else delivery
-
     @classmethod
     def from_csv(cls, spark: SparkSession, files: ExportFiles) -> Exports:
         """Parse the CSV files once, however many jobs go on to use them."""
@@ -131,7 +126,7 @@ def _fields(spark: SparkSession, paths: list[str], columns: list[str], multiline
     """Each line's origin, its text, its fields as text, and its ``fault`` if it does not split properly."""
     schema = ", ".join(f"{name} string" for name in columns)
     if multiline:
-        records = spark.read.csv(paths, f"{schema}, _excess string", header=True, multiLine=True, **DIALECT)
+        records = _reader(spark).csv(paths, f"{schema}, _excess string", header=True, multiLine=True, **DIALECT)
         line = F.to_csv(F.struct(*records.columns), DIALECT).alias("line_text")
         fault = F.when(F.isnotnull("_excess"), "too_many_fields").alias("fault")
         return records.select(*_origin(), line, fault, *columns)
@@ -143,7 +138,7 @@ def _fields(spark: SparkSession, paths: list[str], columns: list[str], multiline
         .otherwise("unclosed_quote")
     )
     fields = F.from_csv(line, schema, DIALECT).alias("fields")
-    lines = spark.read.text(paths).select(*_origin(), line.alias("line_text"), fault.alias("fault"), fields)
+    lines = _reader(spark).text(paths).select(*_origin(), line.alias("line_text"), fault.alias("fault"), fields)
     return lines.select("*", "fields.*").drop("fields")
 
 
@@ -164,7 +159,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     """The non-empty files under ``path``, grouped by the names in their first line."""
     literal_path = F.regexp_replace(_decoded_path(), GLOB_CHARACTER, r"\\$0")
     first_lines = (
-        spark.read.text(path)
+        _reader(spark).text(path)
         .select(*_origin(), "value")
         .where("_block = 0 AND value <> ''")
         .withColumn("line", F.monotonically_increasing_id())
@@ -207,6 +202,10 @@ def _number(name: str, kind: str) -> Column:
     return F.when(text.rlike(PLAIN_DECIMAL if kind.startswith("decimal") else INTEGER), text.try_cast(kind))
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", True)
+
+
 def _origin() -> list[Column]:
     """The URI of a line's file, and the offset of the split that it was read from."""
     return [F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block")]

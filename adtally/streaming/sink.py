@@ -37,12 +37,15 @@ def maintain(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         with store.transaction() as changes:
-            if number > changes.note(table, _LAST_BATCH, -1):
+            last = changes.note(table, _LAST_BATCH, -1)
+            if number > last:
                 apply(changes, batch)
                 changes.set_note(table, _LAST_BATCH, number)
-            else:
+            elif number == last:
                 # Stateful operators save their state only if the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
+            else:
+                raise RuntimeError(f"{table.name} holds batch {last}, but its checkpoint is back at batch {number}")
 
     with store.transaction() as changes:
         changes.create(table)

@@ -17,6 +17,7 @@ from adtally.functions.metrics import clicks, impressions, sums, total, total_or
 from adtally.functions.sessions import in_a_session, session_id
 from adtally.functions.times import start_of_hour
 from adtally.operators import rollups
+from adtally.operators.skew import spread
 from adtally.sources.folder import TableSource
 from adtally.sources.store import Store, Transaction
 from adtally.streaming.sink import maintain
@@ -101,13 +102,11 @@ def maintain_click_windows(store: Store, events: DataFrame, every: str | None =
         windows = (
             batch.groupBy("campaign_id", start_of_hour("ts").alias("hour"))
             .count()
+            # With a campaign's hours in one partition, the copies made for each window need no shuffle.
+            .transform(spread, "campaign_id")
             .selectExpr("*", "explode(sequence(1, 24)) AS hours_later")
-            .selectExpr(
-                "campaign_id",
-                "hour + make_dt_interval(0, hours_later) AS window_end",
-                "count AS clicks_24h",
-                "IF(hours_later = 1, count, 0) AS clicks_last_hour",
-            )
+            .groupBy("campaign_id", F.expr("hour + make_dt_interval(0, hours_later)").alias("window_end"))
+            .agg(F.sum("count").alias("clicks_24h"), F.expr("sum(IF(hours_later = 1, count, 0)) AS clicks_last_hour"))
         )
         _fold_in(changes, LIVE_CLICK_WINDOWS, windows, sums("clicks_24h", "clicks_last_hour"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators import graphs, skew
-from adtally.queries import audiences, behavior, budgets
+from adtally.queries import audiences, behavior, budgets, loading, quality
 from adtally.tables import Table
 from tests.builders import frame, tuples
 from tests.comparison import assert_matches_sql
@@ -67,6 +67,17 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark, configure):
     assert "skew=true" in final_plan(skew.lookup(one_hot_key(spark, 60_000), derived, "key", "left"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_equals_a_join_but_spreads_the_hot_key(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    events = one_hot_key(spark, 300_000).fillna(7)
+    table = spark.range(4000).selectExpr("int(id) AS key", "-id AS value")
+    salted = skew.salted_lookup(events, table, "key", how, unique="id")
+    fingerprint = ["count(1)", "bit_xor(xxhash64(id, key, value))"]
+    assert tuples(salted, *fingerprint) == tuples(events.join(table, "key", how), *fingerprint)
+    assert len(tuples(salted.where("key = 7").select(F.spark_partition_id()).distinct())) > 1
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -74,12 +85,16 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark, configure):
         (budgets.frequency_cap_excess, budgets.FREQUENCY_CAP_EXCESS_SQL),
         (budgets.advertiser_return_on_spend, budgets.ADVERTISER_RETURN_ON_SPEND_SQL),
         (behavior.user_interactions, behavior.USER_INTERACTIONS_SQL),
+        (behavior.hourly_campaign_clicks, behavior.HOURLY_CAMPAIGN_CLICKS_SQL),
+        (loading.fact_events, loading.FACT_EVENTS_SQL),
+        (loading.append_new_events, loading.APPEND_NEW_EVENTS_SQL),
+        (quality.validate_events, quality.VALIDATE_EVENTS_SQL),
     ],
-    ids=["exposure", "frequency_cap", "spend_rank", "documents"],
+    ids=["exposure", "frequency_cap", "spend_rank", "documents", "hourly_clicks", "resolve", "append", "validate"],
 )
 def test_queries_give_the_same_when_groups_are_split(spark, odd_dir, monkeypatch, configure, query, sql):
     monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 3)
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
 
 

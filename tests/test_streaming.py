@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
@@ -144,3 +145,13 @@ def test_a_stream_can_be_started_from_the_command_line(spark, tmp_path, capsys):
     assert cli.main(["folders", str(tmp_path / "ads" / "tables")]) == 0
     [folder] = capsys.readouterr().out.splitlines()
     assert tuples(spark.read.parquet(folder), "session_id", "impressions") == [("TV_2024-11-01", 1)]
+
+
+def test_a_lost_checkpoint_fails_the_query_instead_of_skipping_batches(spark, store, tmp_path):
+    for user in (1, 2):
+        deliver(tmp_path / "in", arrow_table(AD_EVENTS, [dict(user_id=user, was_clicked=True)]))
+    stream = arriving_files(spark, str(tmp_path / "in"), AD_EVENTS, files_per_batch=1)
+    users.maintain_recent_clicks(store, stream).awaitTermination()
+    copy = shutil.copytree(store.root, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(StreamingQueryException, match="checkpoint is back at batch 0"):
+        users.maintain_recent_clicks(Store(spark, str(copy)), stream).awaitTermination()

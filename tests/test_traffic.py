@@ -133,3 +133,18 @@ def test_planted_bots_score_above_every_person(spark):
     assert (scores[900].score, scores[900].impressions, scores[900].main_signal) == (0, 0, None)
     assert scores[905].main_signal == "no_account"
     assert len(scores) == 206 and all(0 <= row.score < 1 for row in scores.values())
+
+
+@pytest.mark.parametrize("data_dir", ["odd", "empty"], indirect=True)
+def test_every_known_or_seen_user_gets_one_score(spark, data_dir):
+    scored = tuples(traffic.invalid_traffic_scores(spark, data_dir), "user_id", "impressions", "score")
+    counts = "SELECT user_id, count(event_id) FROM ad_users FULL JOIN ad_events USING (user_id) GROUP BY 1 ORDER BY 1"
+    assert [row[:2] for row in scored] == fetch(data_dir, counts)
+    assert all(0 <= score < 1 for *_, score in scored)
+
+
+def test_most_ring_members_are_suspects_and_few_others_are(spark, large_dir):
+    members = {row[0] for row in fetch(large_dir, traffic.CLICK_RINGS_SQL)}
+    suspect = dict(tuples(traffic.invalid_traffic_scores(spark, large_dir), "user_id", "suspect"))
+    assert sum(suspect[user] for user in members) > 0.7 * len(members)
+    assert sum(flag for user, flag in suspect.items() if user not in members) < 0.005 * len(suspect)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from adtally.functions.times import Period, as_day
@@ -15,7 +17,7 @@ from adtally.plans import all_jobs, summaries
 from adtally.plans.rollups import DEFAULT_LOOKBACK
 from adtally.session import build_session
 from adtally.sources.csv_exports import ExportFiles
-from adtally.sources.store import Store
+from adtally.sources.store import ConcurrentWriteError, MissingTableError, Store
 from adtally.streaming import alerts, ingest, totals, users
 from adtally.streaming.sink import arriving_files
 from adtally.tables import AD_EVENTS, RAW_EVENTS
@@ -38,7 +40,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("adtally").setLevel(logging.INFO)
-    return options.command(build_session(), options)
+    try:
+        return options.command(build_session(), options)
+    except (AnalysisException, ConcurrentWriteError, MissingTableError, ValueError) as error:
+        print(f"adtally: {error}", file=sys.stderr)
+        return 1
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -86,6 +92,13 @@ def _folders(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _day(text: str) -> date:
+    try:
+        return as_day(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _json_value(value: object) -> object:
     return value.isoformat() if isinstance(value, date) else float(value)
 
@@ -103,11 +116,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--multiline", action="store_true", help="quoted values may hold line breaks")
     run.add_argument("--merge-as", metavar="NAME", help="add the exports to what is stored, as the delivery NAME")
     run.add_argument("--strict", action="store_true", help="fail the warehouse load if any row is rejected")
-    run.add_argument("--first-day", type=as_day, help="start of the reporting period (30 days before its end)")
-    run.add_argument("--last-day", type=as_day, default=date.today(), help="end of the period, at 00:00 (today)")
+    run.add_argument("--first-day", type=_day, help="start of the reporting period (30 days before its end)")
+    run.add_argument("--last-day", type=_day, default=date.today(), help="end of the period, at 00:00 (today)")
     run.add_argument("--whole-last-day", action="store_true", help="let the period take in all of its last day")
     run.add_argument("--anchor", type=datetime.fromisoformat, default=datetime.now(), help="end of the 24 hours (now)")
-    run.add_argument("--cutoff", type=as_day, help="first day of the dashboard rankings (30 days ago)")
+    run.add_argument("--cutoff", type=_day, help="first day of the dashboard rankings (30 days ago)")
     run.add_argument("--region", default="USA", help="the targeted country of the regional ranking (USA)")
     run.add_argument("--user", type=int, help="answer the per-user questions for this user only")
     run.add_argument("--advertiser", help="count hourly clicks for this advertiser only")

@@ -84,7 +84,7 @@ def run_jobs(
 def stage_totals(workspace: Workspace) -> DataFrame:
     """The impressions and clicks in each stage's written output, to show where rows drop out.
 
-    ``raw`` adds up the loaded and the rejected events, which after a full load are all exported records.
+    ``raw`` adds up the loaded and the rejected events, which together are all exported records.
     """
     tables = workspace.tables.snapshot()
     loaded = tables.read(AD_EVENTS).select("was_clicked")
@@ -119,7 +119,7 @@ def _jobs(workspace: Workspace, exports: ExportFiles | Exports | None, settings:
             workspace.dashboard, tables.snapshot(), settings.cutoff, settings.region, settings.user_id
         ),
     }
-    if settings.delivery_name:
-        jobs["warehouse"] = lambda: warehouse.extend_warehouse(tables, exports, settings.strict)
-        jobs["documents"] = lambda: documents.upsert_user_documents(tables, exports, settings.delivery_name)
+    if name := settings.delivery_name:
+        jobs["warehouse"] = lambda: warehouse.extend_warehouse(tables, exports, name, settings.strict)
+        jobs["documents"] = lambda: documents.upsert_user_documents(tables, exports, name)
     return jobs

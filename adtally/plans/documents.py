@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,14 +9,13 @@ from pyspark.sql import functions as F
 
 from adtally.operators import behavior, documents
 from adtally.operators.documents import PAGE_SIZE
+from adtally.plans.deliveries import claim_delivery
 from adtally.sources.csv_exports import ExportFiles, Exports
 from adtally.sources.results import write_json
 from adtally.sources.store import Snapshot, Store, Transaction
 from adtally.tables import MALFORMED_LINES, USER_DOCUMENTS, Table, user_documents_with
 
-log = logging.getLogger(__name__)
-
-_DELIVERIES = "deliveries"
+MALFORMED_DOCUMENT_LINES = Table("malformed_document_lines", MALFORMED_LINES.columns)
 
 
 def load_user_documents(store: Store, delivery: ExportFiles | Exports, page_size: int = PAGE_SIZE) -> None:
@@ -40,9 +38,7 @@ def upsert_user_documents(
     Its ``name`` is therefore committed with the documents, and a known name is skipped.
     """
     with store.transaction() as changes:
-        applied = changes.note(USER_DOCUMENTS, _DELIVERIES, [])
-        if name in applied:
-            log.info("delivery %s is in the documents already", name)
+        if not claim_delivery(changes, USER_DOCUMENTS, name):
             return False
         exports = _parsed(changes, delivery)
         profiles = documents.profiles(exports.users)
@@ -51,7 +47,6 @@ def upsert_user_documents(
             documents.exported_impressions(exports.events),
             lambda stored, impressions: documents.merge_impressions(stored, impressions, profiles, page_size),
         )
-        changes.set_note(USER_DOCUMENTS, _DELIVERIES, [*applied, name])
     return True
 
 
@@ -86,5 +81,5 @@ def _parsed(changes: Transaction, delivery: ExportFiles | Exports) -> Exports:
     """The delivery's rows. If they are parsed here, the lines that are no records are quarantined here too."""
     if isinstance(delivery, ExportFiles):
         delivery = Exports.from_csv(changes.spark, delivery)
-        changes.replace(MALFORMED_LINES, delivery.malformed)
+        changes.replace(MALFORMED_DOCUMENT_LINES, delivery.malformed)
     return delivery

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators import normalize, validation
 from adtally.operators.validation import accepted, rejected
+from adtally.plans.deliveries import claim_delivery
 from adtally.session import run_together
 from adtally.sources.csv_exports import ExportFiles, Exports
 from adtally.sources.folder import TableSource
@@ -33,6 +34,7 @@ from adtally.tables import (
     REJECTED_CAMPAIGNS,
     REJECTED_EVENTS,
     REJECTED_USERS,
+    SET_ASIDE,
     USER_INTERESTS,
     WAREHOUSE,
     Table,
@@ -56,17 +58,25 @@ def load_warehouse(store: Store, delivery: ExportFiles | Exports, strict: bool =
     records to ``malformed_lines``. With ``strict``, either fails the load and nothing is committed.
     """
     with store.transaction() as warehouse:
-        for table in WAREHOUSE:
+        for table in (*WAREHOUSE, *SET_ASIDE):
             warehouse.clear(table)
         return _load(warehouse, delivery, strict)
 
 
-def extend_warehouse(store: Store, delivery: ExportFiles | Exports, strict: bool = False) -> EventCounts:
+def extend_warehouse(
+    store: Store, delivery: ExportFiles | Exports, name: str | None = None, strict: bool = False
+) -> EventCounts:
     """Add what is absent from a further delivery. Stored rows and ids never change.
 
-    The tables of rejected rows and malformed lines always describe the latest load.
+    A delivery with a ``name`` is taken in only once, and what it sets aside joins that of earlier
+    loads. Without a name, a repeat cannot be recognised, so its rejects replace the earlier ones.
     """
     with store.transaction() as warehouse:
+        if name is None:
+            for table in SET_ASIDE:
+                warehouse.clear(table)
+        elif not claim_delivery(warehouse, AD_EVENTS, name):
+            return EventCounts(inserted=0, skipped=0)
         for table in WAREHOUSE:
             warehouse.create(table)
         return _load(warehouse, delivery, strict)
@@ -97,7 +107,7 @@ def add_users(warehouse: Transaction, raw_users: DataFrame) -> None:
     users = normalize.user_rows(accepted(checked), warehouse.read(LOCATIONS))
     run_together(
         warehouse.spark,
-        [partial(warehouse.append, AD_USERS, users), partial(warehouse.replace, REJECTED_USERS, rejected(checked))],
+        [partial(warehouse.append, AD_USERS, users), partial(warehouse.append, REJECTED_USERS, rejected(checked))],
     )
 
 
@@ -117,7 +127,7 @@ def add_campaigns(warehouse: Transaction, raw_campaigns: DataFrame) -> DataFrame
         warehouse.spark,
         [
             partial(warehouse.append, CAMPAIGNS, campaigns),
-            partial(warehouse.replace, REJECTED_CAMPAIGNS, rejected(checked)),
+            partial(warehouse.append, REJECTED_CAMPAIGNS, rejected(checked)),
         ],
     )
     return numbered
@@ -140,7 +150,7 @@ def add_events(warehouse: Transaction, raw_events: DataFrame) -> EventCounts:
         [
             checked.agg(F.expr("count_if(reasons = '')"), F.expr("count_if(reasons <> '')")).first,
             partial(warehouse.append, AD_EVENTS, normalize.clean_events(accepted(checked))),
-            partial(warehouse.replace, REJECTED_EVENTS, rejected(checked)),
+            partial(warehouse.append, REJECTED_EVENTS, rejected(checked)),
         ],
     )
     log.info("%d events inserted, %d skipped", *counts)
@@ -160,7 +170,7 @@ def _load(warehouse: Transaction, exports: ExportFiles | Exports, strict: bool)
             partial(add_names, warehouse, ADVERTISERS, normalize.advertiser_names(events, campaigns)),
             partial(add_names, warehouse, LOCATIONS, normalize.location_names(events, users)),
             partial(add_names, warehouse, INTERESTS, normalize.interest_names(users, campaigns)),
-            partial(warehouse.replace, MALFORMED_LINES, exports.malformed),
+            partial(warehouse.append, MALFORMED_LINES, exports.malformed),
         ],
     )
     new_campaigns, _ = run_together(
@@ -177,5 +187,5 @@ def _load(warehouse: Transaction, exports: ExportFiles | Exports, strict: bool)
     if strict:
         validation.refuse_rejects(exports.malformed.withColumnRenamed("fault", "reasons"), MALFORMED_LINES.name)
         for table in (REJECTED_USERS, REJECTED_CAMPAIGNS, REJECTED_EVENTS):
-            validation.refuse_rejects(warehouse.read(table), table.name)
+            validation.refuse_rejects(warehouse.written_since(warehouse.base, table), table.name)
     return counts

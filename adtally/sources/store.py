@@ -140,6 +140,7 @@ class Transaction(Snapshot):
 
     def __init__(self, base: Snapshot, files: FileSystem, buckets: int) -> None:
         super().__init__(base.spark, base.root, copy.deepcopy(base._entries))
+        self.base = base
         self._files = files
         self._buckets = buckets
 
@@ -281,6 +282,8 @@ class Store:
         They can be deleted once no job is writing and no reader holds an older snapshot.
         """
         used = set(self.snapshot().all_folders())
+        if not self._version:
+            raise MissingTableError(f"{self.root} is no store: nothing has been committed to it")
         partly_used = {folder.rpartition("/")[0] for folder in used}
         tables = [folder for folder in self._files.subfolders(self.root) if not folder.startswith(f"{self.root}/_")]
         unused = []

@@ -178,6 +178,7 @@ REJECTED_EVENTS = Table("rejected_events", {**RAW_EVENTS.columns, "reasons": "st
 REJECTED_USERS = Table("rejected_users", {**RAW_USERS.columns, "reasons": "string"})
 REJECTED_CAMPAIGNS = Table("rejected_campaigns", {**RAW_CAMPAIGNS.columns, "reasons": "string"})
 MALFORMED_LINES = Table("malformed_lines", {"file_name": "string", "line_text": "string", "fault": "string"})
+SET_ASIDE = (REJECTED_EVENTS, REJECTED_USERS, REJECTED_CAMPAIGNS, MALFORMED_LINES)
 
 # Time series, one partition per day.
 

@@ -208,6 +208,14 @@ def test_a_further_delivery_adds_only_what_is_absent_and_only_once(workspace, tm
     assert contents(tables, WAREHOUSE) == after
 
 
+def test_a_named_delivery_is_taken_in_once_and_all_records_stay_accounted_for(workspace, tmp_path):
+    merging = replace(SETTINGS, delivery_name="later")
+    for _ in range(2):
+        run_jobs(workspace, later_delivery(tmp_path), merging, only=["warehouse", "documents"])
+    totals = {stage: impressions for stage, impressions, _ in tuples(stage_totals(workspace))}
+    assert (totals["raw"], totals["warehouse"], totals["documents"]) == (12 + 4, 10 + 2, 11 + 4)
+
+
 def test_a_refresh_redoes_only_days_with_new_events(workspace, store, tmp_path):
     tables = workspace.tables
     files_before = set(tables.read(USER_DAILY).inputFiles())
@@ -256,3 +264,8 @@ def test_a_strict_load_commits_nothing_if_a_line_is_bad(store, tmp_path):
 def test_missing_files_and_unknown_jobs_are_refused(workspace, only):
     with pytest.raises(ValueError):
         run_jobs(workspace, None, SETTINGS, only)
+
+
+def test_the_command_line_reports_a_missing_table_in_one_line(spark, tmp_path, capsys):
+    assert cli.main(["look-up", str(tmp_path), "user", "1"]) == 1
+    assert capsys.readouterr().err == f"adtally: user_engagements has not been written to {tmp_path}/tables\n"

@@ -128,6 +128,12 @@ def test_unused_folders_are_listed_but_stay(spark, store):
     assert len(unused) == 2 and all(Path(folder).exists() for folder in unused)
 
 
+def test_the_folder_around_a_store_has_no_unused_folders_to_offer(spark, store):
+    store.replace(PLAIN, labelled(spark, "live", 1))
+    with pytest.raises(MissingTableError):
+        Store(spark, str(Path(store.root).parent)).unused_folders()
+
+
 def test_stashed_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stash(spark.range(3)).inputFiles())
 

@@ -15,7 +15,9 @@ from pyspark.sql import SparkSession
 from adtally.functions.times import Period, as_day
 from adtally.plans import all_jobs, summaries
 from adtally.plans.rollups import DEFAULT_LOOKBACK
+from adtally.queries.catalog import all_queries
 from adtally.session import build_session
+from adtally.sources import results
 from adtally.sources.csv_exports import ExportFiles
 from adtally.sources.store import ConcurrentWriteError, MissingTableError, Store
 from adtally.streaming import alerts, ingest, totals, users
@@ -33,6 +35,7 @@ STREAMS = {
     "recent-clicks": (users.maintain_recent_clicks, AD_EVENTS, False),
     "budget-alerts": (alerts.maintain_budget_alerts, AD_EVENTS, True),
 }
+WRITERS = {"csv": results.write_csv, "json": results.write_json, "text": results.write_tuples}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -66,6 +69,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> int:
+    result = all_queries()[options.name](spark, options.tables)
+    if options.out:
+        WRITERS[options.format](result, options.out)
+    else:
+        result.show(truncate=False)
+    return 0
+
+
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> int:
     all_jobs.stage_totals(all_jobs.Workspace(spark, options.workspace)).show()
     return 0
@@ -125,6 +137,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--user", type=int, help="answer the per-user questions for this user only")
     run.add_argument("--advertiser", help="count hourly clicks for this advertiser only")
 
+    purposes = {name: function.__doc__.splitlines()[0] for name, function in all_queries().items()}
+    query = commands.add_parser(
+        "query",
+        help="run a ready-made query",
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+        epilog="queries:\n" + "\n".join(f"  {name}: {purpose}" for name, purpose in purposes.items()),
+    )
+    query.set_defaults(command=_query)
+    query.add_argument("tables", help="a store such as <workspace>/tables, or a folder of <table>.parquet")
+    query.add_argument("name", choices=purposes, metavar="name", help="one of the queries below")
+    query.add_argument("--out", help="a new folder for the whole result (show the first rows)")
+    query.add_argument("--format", choices=WRITERS, default="csv")
+
     reconcile = commands.add_parser("reconcile", help="show the impressions and clicks that each stage holds")
     reconcile.set_defaults(command=_reconcile)
     reconcile.add_argument("workspace")

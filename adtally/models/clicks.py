@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 import numpy as np
@@ -15,6 +15,7 @@ from adtally.functions.times import time_literal
 from adtally.models.rates import RateModel
 from adtally.operators.skew import running_totals, salted_lookup
 from adtally.sources.store import Store
+from adtally.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,7 @@ CLICK_MODEL = RateModel(
     context=("device", "part_of_day", "age_band", "shares_interest", "exposure_band"),
     entities={"campaign_id": 60, "user_id": 50},
 )
+CLICK_SCORES = Table("click_scores", {"event_id": "string", "was_clicked": "boolean", "click_probability": "double"})
 SCORE_BINS_PER_LOG_ODDS = 1000
 
 
@@ -59,24 +61,30 @@ def train_click_model(store: Store, features: DataFrame, before: date) -> None:
     CLICK_MODEL.train(store, past.withColumn("rate", F.col("was_clicked").cast("double")))
 
 
-def predict_clicks(store: Store, features: DataFrame, since: date) -> DataFrame:
-    """Score the events shown from a day on with the stored model."""
-    scored = CLICK_MODEL.predict(store.snapshot(), features.where(F.col("ts") >= time_literal(since)))
-    return scored.selectExpr("event_id", "was_clicked", "predicted_rate AS click_probability")
+def score_clicks(store: Store, features: DataFrame, since: date) -> ClickQuality:
+    """Score the events shown from a day on with the stored model, and store the scores.
+
+    Their quality is logged, returned, and kept with them as the note ``quality``.
+    """
+    with store.transaction() as changes:
+        scored = CLICK_MODEL.predict(changes, features.where(F.col("ts") >= time_literal(since)))
+        changes.replace(CLICK_SCORES, scored.withColumnRenamed("predicted_rate", "click_probability"))
+        quality = click_quality(changes.read(CLICK_SCORES))
+        changes.set_note(CLICK_SCORES, "quality", asdict(quality))
+    log.info("%s", quality)
+    return quality
 
 
 def click_quality(scored: DataFrame) -> ClickQuality:
-    """Measure and log the quality of scored events, from a fine histogram of their bounded log-odds."""
+    """The quality of scored events, from a fine histogram of their bounded log-odds."""
     score_bin = F.expr(f"floor({SCORE_BINS_PER_LOG_ODDS} * ln(click_probability / (1 - click_probability)))")
     expected = F.sum("click_probability").alias("expected")
     histogram = scored.groupBy(score_bin.alias("bin")).agg(impressions(), clicks(), expected)
     bins = histogram.toArrow().sort_by("bin").to_pandas().astype(float)
     clicked, ignored = bins["clicks"], bins["impressions"] - bins["clicks"]
     pairs = clicked.sum() * ignored.sum()
-    quality = ClickQuality(
+    return ClickQuality(
         events=int(bins["impressions"].sum()),
         area_under_roc=float(np.dot(clicked, ignored.cumsum() - ignored / 2) / pairs) if pairs else None,
         predicted_per_actual_click=float(bins["expected"].sum() / clicked.sum()) if clicked.sum() else None,
     )
-    log.info("%s", quality)
-    return quality

@@ -46,6 +46,8 @@ class RateModel:
         cells = stash(examples.groupBy(*self.context).agg(F.count("*").alias("events"), F.sum("rate").alias("hits")))
         regression = self._fit_context(cells)
         scored = self._with_context_log_odds(examples, regression)
+        if len(self.entities) > 1:
+            scored = stash(scored.drop(*self.context))
         with store.transaction() as changes:
             changes.export(self.name, cells, lambda _, path: regression.save(path))
             for column, prior_events in self.entities.items():

@@ -72,11 +72,11 @@ def shelf_tops(users: DataFrame, offers: DataFrame) -> DataFrame:
     """Pair each user with the ``depth`` most appealing offers on each shelf that concerns the user."""
     shelved = offers.withColumn("shelf", _shelves("targeted_interests", "targeting_location_id"))
     ranked = running_totals(stash(shelved), ["shelf"], [F.desc("appeal"), "campaign_id"], {"rank": F.lit(1)})
-    # Ranks are listed block by block, so that a user who clicked everything builds no huge list.
+    # Ranks are listed block by block, so that a user who clicked everything is spread over tasks.
     wanted = (
-        spread(users, "user_id")
+        users.selectExpr("*", f"explode(sequence(1L, depth, {_RANKS_PER_BLOCK})) AS block")
+        .transform(spread, "user_id", "block")
         .withColumn("shelf", _shelves("interests", "location_id"))
-        .selectExpr("*", f"explode(sequence(1L, depth, {_RANKS_PER_BLOCK})) AS block")
         .selectExpr("*", f"explode(sequence(block, least(depth, block + {_RANKS_PER_BLOCK - 1}))) AS rank")
     )
     deepest = users.agg(F.max("depth")).first()[0] or 0

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where tables are kept."""
+"""Transformations from DataFrames to DataFrames.
+
+They read and write no tables. Most are lazy; those that look for hot keys or use an intermediate
+result twice run Spark jobs when called, and keep such results in scratch space.
+"""

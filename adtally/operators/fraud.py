@@ -45,7 +45,7 @@ def click_rings(events: DataFrame, min_shared: int = 3) -> DataFrame:
     visits = stash(lookup(visits, _crowds(visits).where("crowd > 1"), "slot"))
     users = stash(_with_twins(visits, min_shared))
     leaders = users.where("user_id = leader").select("leader", "twins")
-    links = stash(_links(visits.join(leaders.selectExpr("leader AS user_id"), "user_id"), min_shared))
+    links = stash(_links(visits, leaders.selectExpr("leader AS user_id"), min_shared))
 
     both_ways = links.selectExpr("a AS node", "b AS leader").union(links.select("b", "a"))
     neighbours = both_ways.join(leaders, "leader").groupBy("node").agg(F.sum("twins").alias("neighbours"))
@@ -123,14 +123,15 @@ def _with_twins(visits: DataFrame, min_shared: int) -> DataFrame:
     return lookup(users, sets, "signature").drop("signature")
 
 
-def _links(visits: DataFrame, min_shared: int) -> DataFrame:
-    """The users ``a`` < ``b`` who share ``min_shared`` slots, by prefix filtering.
+def _links(visits: DataFrame, users: DataFrame, min_shared: int) -> DataFrame:
+    """The ``users`` ``a`` < ``b`` who share ``min_shared`` slots, by prefix filtering.
 
     Such users must share a slot outside the ``min_shared - 1`` most crowded ones of either. Crowded
     slots therefore never bring up candidates; they are only looked up to settle close cases.
     """
     crowded = top_per_group(visits, ["user_id"], [F.desc("crowd"), "slot"], min_shared - 1)
-    visits = stash(visits.join(crowded.select("user_id", "slot", "position"), ["user_id", "slot"], "left"))
+    ranked = visits.join(crowded.select("user_id", "slot", "position"), ["user_id", "slot"], "left")
+    visits = stash(ranked.join(users, "user_id"))
     candidates = stash(shared_groups(visits.where("position IS NULL"), ["slot"], "user_id"))
     either_way = "inline(array(struct(a AS user_id, b AS other), struct(b AS user_id, a AS other)))"
     settled = (

@@ -54,7 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").where("node <> root")
     while True:
-        edges = stash(_link_lower_neighbours(stash(_link_higher_neighbours(edges))))
+        edges = stash(_link_lower_neighbours(_link_higher_neighbours(edges)))
         if _only_stars(edges):
             return edges.union(edges.select("root", "root").distinct())
 

@@ -1,7 +1,8 @@
 """The limits of the warehouse tables, applied to exported rows.
 
 A check keeps every row and adds ``reasons``: the rules it breaks, joined by commas, or empty text
-if it is acceptable. As in SQL, null passes every rule that does not demand a value.
+if it is acceptable. As in SQL, null passes every rule that does not demand a value. A row is called
+sound if it breaks no rule by itself; it may still lose its key to a stored or an earlier row.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from adtally.functions import targeting
 from adtally.functions.text import blanks_to_null
 from adtally.functions.times import parse_date, parse_time
 from adtally.operators.skew import lookup, salted_lookup
+from adtally.sources.scratch import stash
 
 # The limits on stored values: text lengths in characters, ages in years, and the genders.
 MAX_LENGTH = {
@@ -85,7 +87,8 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def check_users(raw_users: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Check exported users. Of each id, only the first sound row is accepted, unless it is ``stored``."""
-    return _flag_repeats(check_user_values(raw_users), raw_users, "user_id", stored)
+    checked = check_user_values(raw_users)
+    return _flag_repeats(checked, _contested_keys(checked, "user_id", stored), "user_id", raw_users)
 
 
 def check_user_values(raw_users: DataFrame) -> DataFrame:
@@ -111,12 +114,17 @@ def check_campaigns(raw_campaigns: DataFrame, stored: DataFrame | None = None) -
 
 
 def check_events(
-    raw_events: DataFrame, campaigns: DataFrame, users: DataFrame, stored: DataFrame | None = None
+    raw_events: DataFrame,
+    campaigns: DataFrame,
+    users: DataFrame,
+    stored: DataFrame | None = None,
+    use_scratch: bool = True,
 ) -> DataFrame:
     """Check exported events. Of each id, only the first sound row is accepted, unless it is ``stored``.
 
     ``campaigns`` has one row per known ``campaign_name``; its other columns, such as an id, are
-    added to the events. ``users`` has one row per known ``user_id``.
+    added to the events. ``users`` has one row per known ``user_id``. A stream should turn off
+    ``use_scratch``, because scratch space is only freed when the application ends.
     """
     events = exported = blanks_to_null(raw_events)
     known = {
@@ -134,7 +142,10 @@ def check_events(
         "bad_time": _unreadable("event_time", parse_time),
         "negative_amount": negative_amount(),
     }
-    return _flag_repeats(with_reasons(events, rules).drop("_campaign", "_user"), exported, "event_id", stored)
+    checked = with_reasons(events, rules).drop("_campaign", "_user")
+    contested = _contested_keys(checked, "event_id", stored)
+    # Once written, these keys have a known size, usually small enough to spare the wide rows a shuffle.
+    return _flag_repeats(checked, stash(contested) if use_scratch else contested, "event_id", exported)
 
 
 def refuse_rejects(checked: DataFrame, source: str) -> None:
@@ -146,19 +157,22 @@ def refuse_rejects(checked: DataFrame, source: str) -> None:
         raise RejectedRowsError(f"{source} break rules: {found}")
 
 
-def _flag_repeats(checked: DataFrame, exported: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
-    """Enforce a unique ``key`` among sound rows: a ``stored`` row wins, then the first by ``src_order``.
+def _contested_keys(checked: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
+    """The keys that several sound rows have or that are ``stored``, each with its first sound row.
 
-    Winners are found by aggregation, so any number of copies of one key is harmless. Only contested
-    keys are joined back, and they are usually few enough to spare the wide rows a shuffle.
+    They are found by aggregation, so any number of copies of one key is harmless.
     """
-    sound = F.col("reasons") == ""
-    keys = checked.where(sound).groupBy(key).agg(F.min("src_order").alias("_first"), F.count("*").alias("_rows"))
+    keys = accepted(checked).groupBy(key).agg(F.min("src_order").alias("_first"), F.count("*").alias("_rows"))
     if stored is None:
         keys = keys.withColumn("_stored", F.lit(False))
     else:
         keys = keys.join(stored.select(key, F.lit(True).alias("_stored")), key, "left")
-    contested = keys.where("_rows > 1 OR _stored").drop("_rows")
+    return keys.where("_rows > 1 OR _stored").drop("_rows")
+
+
+def _flag_repeats(checked: DataFrame, contested: DataFrame, key: str, exported: DataFrame) -> DataFrame:
+    """Make ``key`` unique among sound rows: a stored row wins, then the first by ``src_order``."""
+    sound = F.col("reasons") == ""
     reasons = (
         F.when(sound & F.col("_stored"), ALREADY_STORED)
         .when(sound & (F.col("src_order") > F.col("_first")), DUPLICATE)

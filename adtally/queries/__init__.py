@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of Parquet tables.
+"""Ready-made queries over a store, or over a folder with one ``<table>.parquet`` per table.
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. A query that stores
 something does so in scratch space and never changes ``data_dir``. Where a result can be stated in

@@ -16,7 +16,7 @@ from adtally.plans import documents as jobs
 from adtally.queries.defaults import CLICKS_ANCHOR, LAST_DOCUMENT_LOAD
 from adtally.queries.sql_parts import CLICKS, DOCUMENTED, EXPORTED_EVENTS
 from adtally.sources.csv_exports import Exports
-from adtally.sources.folder import ParquetFolder, read_table, read_tables
+from adtally.sources.folder import open_tables, read_table, read_tables
 from adtally.sources.results import read_json
 from adtally.sources.store import Store
 from adtally.tables import RAW_EVENTS, RAW_USERS, USER_DOCUMENTS, user_documents_with
@@ -148,7 +148,7 @@ FROM (
 
 def upsert_user_documents(spark: SparkSession, data_dir: str, last_load: datetime = LAST_DOCUMENT_LOAD) -> DataFrame:
     """Store the documents as of the last load, merge in the impressions since, and say how each changed."""
-    store, exports = Store.temporary(spark), Exports.from_tables(ParquetFolder(spark, data_dir))
+    store, exports = Store.temporary(spark), Exports.from_tables(open_tables(spark, data_dir))
     is_newer = parse_time("event_time") >= time_literal(last_load)
     newer = replace(exports, events=exports.events.where(is_newer))
     jobs.load_user_documents(store, replace(exports, events=exports.events.where(~is_newer)))
@@ -173,5 +173,5 @@ FROM documented GROUP BY 1
 
 def _stored_documents(spark: SparkSession, data_dir: str) -> Store:
     store = Store.temporary(spark)
-    jobs.load_user_documents(store, Exports.from_tables(ParquetFolder(spark, data_dir)))
+    jobs.load_user_documents(store, Exports.from_tables(open_tables(spark, data_dir)))
     return store

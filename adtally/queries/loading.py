@@ -9,7 +9,7 @@ from adtally.operators import normalize, validation
 from adtally.plans import screening, warehouse
 from adtally.queries.sql_parts import CAMPAIGN_IDS, EXPORTED_CAMPAIGNS, EXPORTED_EVENTS, EXPORTED_USERS
 from adtally.sources.csv_exports import Exports
-from adtally.sources.folder import ParquetFolder, read_table, read_tables
+from adtally.sources.folder import open_tables, read_table, read_tables
 from adtally.sources.store import Store
 from adtally.tables import (
     AD_EVENTS,
@@ -201,7 +201,7 @@ def load_warehouse_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exports into a copy of the warehouse, and count each table's rows before and added."""
     store = _copy_of(spark, data_dir, *WAREHOUSE)
     before = store.snapshot()
-    warehouse.extend_warehouse(store, Exports.from_tables(ParquetFolder(spark, data_dir)))
+    warehouse.extend_warehouse(store, Exports.from_tables(open_tables(spark, data_dir)))
     after = store.snapshot()
     added = warehouse.row_counts({table: after.written_since(before, table) for table in WAREHOUSE})
     stored = warehouse.row_counts({table: before.read(table) for table in WAREHOUSE})
@@ -243,7 +243,7 @@ WHERE sound AND event_id NOT IN (SELECT event_id FROM ad_events)
 
 def _copy_of(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     store = Store.temporary(spark)
-    warehouse.copy_tables(ParquetFolder(spark, data_dir), store, *tables)
+    warehouse.copy_tables(open_tables(spark, data_dir), store, *tables)
     return store
 
 

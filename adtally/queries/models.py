@@ -17,14 +17,13 @@ from adtally.tables import AD_EVENTS, AD_USERS, CAMPAIGN_INTERESTS, CAMPAIGNS, U
 
 
 def click_prediction(spark: SparkSession, data_dir: str, training_end: date = TRAINING_END) -> DataFrame:
-    """Learn the chance of a click, score later impressions with the stored model, and log its quality."""
+    """Learn the chance of a click, score later impressions with the stored model, and report its quality."""
     store = Store.temporary(spark)
     events = read_table(spark, data_dir, AD_EVENTS)
     features = stash(clicks.click_features(events, *targets_and_traits(spark, data_dir)))
     clicks.train_click_model(store, features, before=training_end)
-    scored = stash(clicks.predict_clicks(store, features, since=training_end))
-    clicks.click_quality(scored)
-    return scored
+    clicks.score_clicks(store, features, since=training_end)
+    return store.read(clicks.CLICK_SCORES)
 
 
 def ad_cost_prediction(spark: SparkSession, data_dir: str, training_end: date = TRAINING_END) -> DataFrame:

@@ -8,14 +8,14 @@ from adtally.operators import audit
 from adtally.plans import screening
 from adtally.queries.sql_parts import EXPORTED_CAMPAIGNS, EXPORTED_EVENTS, EXPORTED_USERS
 from adtally.sources.csv_exports import Exports
-from adtally.sources.folder import ParquetFolder, read_table, read_tables
+from adtally.sources.folder import open_tables, read_table, read_tables
 from adtally.sources.store import Store
 from adtally.tables import RAW_CAMPAIGNS, RAW_EVENTS, RAW_USERS, WAREHOUSE
 
 
 def validate_events(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Write accepted and rejected events apart, and list each rejected one with its reasons."""
-    store, tables = Store.temporary(spark), ParquetFolder(spark, data_dir)
+    store, tables = Store.temporary(spark), open_tables(spark, data_dir)
     screening.screen_events(store, Exports.from_tables(tables), tables, strict)
     rejects = screening.read_outcome(store, screening.SCREENED_EVENTS, screening.REJECTED)
     return rejects.select("src_order", "event_id", "reasons")

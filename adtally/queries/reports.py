@@ -9,7 +9,7 @@ from adtally.operators import reports
 from adtally.plans import reports as jobs
 from adtally.queries.defaults import REPORT_PERIOD
 from adtally.queries.sql_parts import CLICKS, in_cents
-from adtally.sources.folder import ParquetFolder, read_table, read_tables
+from adtally.sources.folder import open_tables, read_table, read_tables
 from adtally.sources.store import Store
 from adtally.tables import AD_EVENTS, AD_USERS, ADVERTISERS, CAMPAIGNS
 
@@ -107,7 +107,7 @@ SELECT device, count(*) AS impressions, {CLICKS} AS clicks, {_CTR} AS ctr_percen
 def run_reports(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """Export all seven reports as CSV, and list the subject and measure of every written line."""
     store = Store.temporary(spark)
-    jobs.run_reports(store, ParquetFolder(spark, data_dir), period)
+    jobs.run_reports(store, open_tables(spark, data_dir), period)
     return jobs.report_lines(store)
 
 

@@ -14,7 +14,7 @@ from adtally.operators.audit import label_changes
 from adtally.plans import rollups as jobs
 from adtally.queries.defaults import DASHBOARD_CUTOFF
 from adtally.queries.sql_parts import CAMPAIGN_IDS, CLICKS, EXPORTED_EVENTS
-from adtally.sources.folder import ParquetFolder, read_table, read_tables
+from adtally.sources.folder import open_tables, read_table, read_tables
 from adtally.sources.results import read_tuples
 from adtally.sources.store import Store
 from adtally.tables import (
@@ -126,7 +126,7 @@ GROUP BY 1, 2
 
 def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the campaign days, then redo only those on which the event export brings something new."""
-    store, tables = _stored(spark, data_dir, CAMPAIGN_DAILY), ParquetFolder(spark, data_dir)
+    store, tables = _stored(spark, data_dir, CAMPAIGN_DAILY), open_tables(spark, data_dir)
     days = jobs.refresh_campaign_days(store, tables, tables.read(RAW_EVENTS))
     return store.read(CAMPAIGN_DAILY).withColumn("refreshed", F.col("event_date").isin(days))
 
@@ -265,5 +265,5 @@ FROM ({TOP_ADVERTISERS_IN_REGION_SQL}) WHERE region_name = 'USA'
 
 def _stored(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     store = Store.temporary(spark)
-    jobs.load_daily_rollups(store, ParquetFolder(spark, data_dir), tables)
+    jobs.load_daily_rollups(store, open_tables(spark, data_dir), tables)
     return store

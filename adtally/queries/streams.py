@@ -1,4 +1,8 @@
-"""The streaming jobs, each started on an empty store and run until it has caught up with the tables."""
+"""The streaming jobs, each started on an empty store and run until it has caught up with the tables.
+
+Files that are already there are taken in one batch: they hold events of all days, so every further
+batch would rewrite the whole table.
+"""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.operators import summaries
 from adtally.plans import summaries as jobs
 from adtally.queries.sql_parts import CLICKS
-from adtally.sources.folder import ParquetFolder, read_table, read_tables
+from adtally.sources.folder import open_tables, read_table, read_tables
 from adtally.sources.store import Store
 from adtally.tables import (
     AD_EVENTS,
@@ -64,7 +64,7 @@ FROM ad_events WHERE was_clicked QUALIFY position <= 10
 def publish_entity_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three lookup tables, and list every published record."""
     store = Store.temporary(spark)
-    jobs.publish_entity_summaries(store, ParquetFolder(spark, data_dir))
+    jobs.publish_entity_summaries(store, open_tables(spark, data_dir))
     campaigns = store.read(CAMPAIGN_PERFORMANCE).selectExpr(
         "'campaign' AS entity", "campaign_id AS entity_id", "impressions", "clicks", "ctr", "spend"
     )

@@ -1,4 +1,4 @@
-"""Tables that lie side by side in a folder, as ``<name>.parquet``."""
+"""Reading declared tables from a folder, whether a job or another tool put them there."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.sources.store import Store
 from adtally.tables import Table
 
 
@@ -41,11 +42,17 @@ class ParquetFolder:
         return self.spark.readStream.schema(table.schema).parquet(pattern)
 
 
+def open_tables(spark: SparkSession, folder: str) -> TableSource:
+    """The tables in ``folder``, which may be a store or hold one ``<name>.parquet`` per table."""
+    store = Store(spark, folder)
+    return store.snapshot() if store.has_commits() else ParquetFolder(spark, folder)
+
+
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Several whole tables of a folder, in the order asked for."""
-    return [read_table(spark, folder, table) for table in tables]
+    return list(map(open_tables(spark, folder).read, tables))
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """One whole table of a folder."""
-    return ParquetFolder(spark, folder).read(table)
+    return open_tables(spark, folder).read(table)

@@ -234,6 +234,10 @@ class Store:
         """An empty store in scratch space, which lasts as long as the application."""
         return cls(spark, scratch_path(spark, "store"))
 
+    def has_commits(self) -> bool:
+        """Whether anything has ever been committed here."""
+        return self._files.exists(self._commit_path(1))
+
     def snapshot(self) -> Snapshot:
         """The tables as of the latest commit."""
         with self._lock:
@@ -281,9 +285,9 @@ class Store:
 
         They can be deleted once no job is writing and no reader holds an older snapshot.
         """
+        if not self.has_commits():
+            raise MissingTableError(f"{self.root} is not a store: nothing has been committed to it")
         used = set(self.snapshot().all_folders())
-        if not self._version:
-            raise MissingTableError(f"{self.root} is no store: nothing has been committed to it")
         partly_used = {folder.rpartition("/")[0] for folder in used}
         tables = [folder for folder in self._files.subfolders(self.root) if not folder.startswith(f"{self.root}/_")]
         unused = []

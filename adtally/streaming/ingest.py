@@ -35,7 +35,7 @@ def ingest_events(
         with cached(batch):
             campaign_ids = normalize.campaign_ids_by_name(warehouse.read(CAMPAIGNS))
             users, stored = warehouse.read(AD_USERS), _stored_ids(changes, batch)
-            checked = validation.check_events(batch, campaign_ids, users, stored)
+            checked = validation.check_events(batch, campaign_ids, users, stored, use_scratch=False)
             with cached(checked):
                 parts = {
                     AD_EVENTS: normalize.clean_events(validation.accepted(checked)),

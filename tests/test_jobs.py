@@ -174,6 +174,11 @@ def test_summaries_can_be_looked_up_from_the_command_line(loaded_folder, capsys)
     assert look_up("user", 1) == (1, None)
 
 
+def test_a_ready_made_query_runs_on_the_loaded_warehouse(spark, loaded_folder, tmp_path):
+    assert cli.main(["query", str(loaded_folder / "tables"), "top_users_by_clicks", "--out", str(tmp_path / "o")]) == 0
+    assert tuples(spark.read.csv(str(tmp_path / "o"), header=True)) == [("2", "2"), ("3", "1")]
+
+
 def test_summaries_can_be_limited_to_given_ids(workspace, store):
     ids = dict(campaign_ids=[3, 77], advertiser_ids=[-1], user_ids=[1, 3])
     summaries.publish_entity_summaries(store, workspace.tables, **ids)

@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
-import pkgutil
 
 import pytest
 
-from adtally import queries
+from adtally.queries.catalog import all_queries
 from tests.comparison import assert_matches_sql
 
-MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, "adtally.queries.")]
-STATED = [
-    pytest.param(function, vars(module)[f"{name.upper()}_SQL"], id=name)
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if f"{name.upper()}_SQL" in vars(module)
-]
+QUERIES = all_queries()
+STATEMENTS = {
+    constant.removesuffix("_SQL").lower(): statement
+    for query in QUERIES.values()
+    for constant, statement in vars(inspect.getmodule(query)).items()
+    if constant.endswith("_SQL")
+}
 
 
 @pytest.mark.parametrize("data_dir", ["small", "odd"], indirect=True)
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_query_matches_its_sql(spark, query, sql, data_dir):
-    result = query(spark, data_dir)
-    assert_matches_sql(result, sql, data_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]

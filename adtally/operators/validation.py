@@ -114,17 +114,12 @@ def check_campaigns(raw_campaigns: DataFrame, stored: DataFrame | None = None) -
 
 
 def check_events(
-    raw_events: DataFrame,
-    campaigns: DataFrame,
-    users: DataFrame,
-    stored: DataFrame | None = None,
-    use_scratch: bool = True,
+    raw_events: DataFrame, campaigns: DataFrame, users: DataFrame, stored: DataFrame | None = None
 ) -> DataFrame:
     """Check exported events. Of each id, only the first sound row is accepted, unless it is ``stored``.
 
     ``campaigns`` has one row per known ``campaign_name``; its other columns, such as an id, are
-    added to the events. ``users`` has one row per known ``user_id``. A stream should turn off
-    ``use_scratch``, because scratch space is only freed when the application ends.
+    added to the events. ``users`` has one row per known ``user_id``.
     """
     events = exported = blanks_to_null(raw_events)
     known = {
@@ -145,7 +140,7 @@ def check_events(
     checked = with_reasons(events, rules).drop("_campaign", "_user")
     contested = _contested_keys(checked, "event_id", stored)
     # Once written, these keys have a known size, usually small enough to spare the wide rows a shuffle.
-    return _flag_repeats(checked, stash(contested) if use_scratch else contested, "event_id", exported)
+    return _flag_repeats(checked, stash(contested), "event_id", exported)
 
 
 def refuse_rejects(checked: DataFrame, source: str) -> None:

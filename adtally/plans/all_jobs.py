@@ -19,6 +19,7 @@ from adtally.plans import documents, reports, rollups, summaries, warehouse
 from adtally.session import run_together
 from adtally.sources.csv_exports import ExportFiles, Exports
 from adtally.sources.results import read_csv
+from adtally.sources.scratch import scratch_scope
 from adtally.sources.store import Store
 from adtally.tables import AD_EVENTS, CAMPAIGN_DAILY, CAMPAIGN_PERFORMANCE, REJECTED_EVENTS, user_documents_with
 
@@ -72,13 +73,14 @@ def run_jobs(
     needs_exports = not set(only).isdisjoint(STEPS[0])
     if needs_exports and (files is None or ("warehouse" in only and not files.campaigns)):
         raise ValueError("loading needs the event and user exports, and the warehouse also the campaign export")
-    exports = Exports.from_csv(workspace.spark, files) if set(only).issuperset(STEPS[0]) else files
-    jobs = _jobs(workspace, exports, settings)
-    for step in STEPS:
-        chosen = [name for name in step if name in only]
-        if chosen:
-            log.info("running %s", ", ".join(chosen))
-            run_together(workspace.spark, [jobs[name] for name in chosen])
+    with scratch_scope(workspace.spark):
+        # If both loads run, they share one parse of the files.
+        exports = Exports.from_csv(workspace.spark, files) if set(only).issuperset(STEPS[0]) else files
+        jobs = _jobs(workspace, exports, settings)
+        for step in STEPS:
+            if chosen := [name for name in step if name in only]:
+                log.info("running %s", ", ".join(chosen))
+                run_together(workspace.spark, [jobs[name] for name in chosen])
 
 
 def stage_totals(workspace: Workspace) -> DataFrame:

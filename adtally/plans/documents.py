@@ -12,6 +12,7 @@ from adtally.operators.documents import PAGE_SIZE
 from adtally.plans.deliveries import claim_delivery
 from adtally.sources.csv_exports import ExportFiles, Exports
 from adtally.sources.results import write_json
+from adtally.sources.scratch import scratch_scope
 from adtally.sources.store import Snapshot, Store, Transaction
 from adtally.tables import MALFORMED_LINES, USER_DOCUMENTS, Table, user_documents_with
 
@@ -23,7 +24,7 @@ def load_user_documents(store: Store, delivery: ExportFiles | Exports, page_size
 
     Documents show what users saw, so they keep events that the warehouse would reject.
     """
-    with store.transaction() as changes:
+    with scratch_scope(store.spark), store.transaction() as changes:
         exports = _parsed(changes, delivery)
         impressions, profiles = documents.exported_impressions(exports.events), documents.profiles(exports.users)
         changes.replace(USER_DOCUMENTS, documents.build_documents(impressions, profiles, page_size))
@@ -37,7 +38,7 @@ def upsert_user_documents(
     Documents keep repeated events, so content cannot tell a delivery sent twice from real repeats.
     Its ``name`` is therefore committed with the documents, and a known name is skipped.
     """
-    with store.transaction() as changes:
+    with scratch_scope(store.spark), store.transaction() as changes:
         if not claim_delivery(changes, USER_DOCUMENTS, name):
             return False
         exports = _parsed(changes, delivery)

@@ -15,7 +15,7 @@ from adtally.session import run_together
 from adtally.sources.folder import TableSource
 from adtally.sources.layout import NO_DAY
 from adtally.sources.results import write_tuples
-from adtally.sources.scratch import stash
+from adtally.sources.scratch import scratch_scope, stash
 from adtally.sources.store import Store
 from adtally.tables import (
     AD_EVENTS,
@@ -45,8 +45,9 @@ def load_daily_rollups(store: Store, warehouse: TableSource, tables: Sequence[Ta
         with store.transaction() as changes:
             changes.upsert(table, rows)
 
-    contents = _rollups_of(warehouse.read(AD_EVENTS), warehouse, tables)
-    run_together(store.spark, [partial(upsert, *content) for content in contents.items()])
+    with scratch_scope(store.spark):
+        contents = _rollups_of(warehouse.read(AD_EVENTS), warehouse, tables)
+        run_together(store.spark, [partial(upsert, *content) for content in contents.items()])
 
 
 def refresh_rollups(store: Store) -> list[date]:
@@ -55,7 +56,7 @@ def refresh_rollups(store: Store) -> list[date]:
     A day is redone if its event files differ from those that the last refresh saw, so the work
     follows what was loaded since, late events included, and not the length of the history.
     """
-    with store.transaction() as changes:
+    with scratch_scope(store.spark), store.transaction() as changes:
         current = {day: folders[-1] for day, folders in changes.folders(AD_EVENTS).items() if day != NO_DAY}
         seen = changes.note(CAMPAIGN_DAILY, _BUILT_FROM)
         if seen is None:

@@ -20,7 +20,7 @@ from adtally.plans.deliveries import claim_delivery
 from adtally.session import run_together
 from adtally.sources.csv_exports import ExportFiles, Exports
 from adtally.sources.folder import TableSource
-from adtally.sources.scratch import stash
+from adtally.sources.scratch import scratch_scope, stash
 from adtally.sources.store import Store, Transaction
 from adtally.tables import (
     AD_EVENTS,
@@ -57,7 +57,7 @@ def load_warehouse(store: Store, delivery: ExportFiles | Exports, strict: bool =
     Rows that break a rule go to the ``rejected_`` tables with their reasons, and lines that are no
     records to ``malformed_lines``. With ``strict``, either fails the load and nothing is committed.
     """
-    with store.transaction() as warehouse:
+    with scratch_scope(store.spark), store.transaction() as warehouse:
         for table in (*WAREHOUSE, *SET_ASIDE):
             warehouse.clear(table)
         return _load(warehouse, delivery, strict)
@@ -71,7 +71,7 @@ def extend_warehouse(
     A delivery with a ``name`` is taken in only once, and what it sets aside joins that of earlier
     loads. Without a name, a repeat cannot be recognised, so its rejects replace the earlier ones.
     """
-    with store.transaction() as warehouse:
+    with scratch_scope(store.spark), store.transaction() as warehouse:
         if name is None:
             for table in SET_ASIDE:
                 warehouse.clear(table)

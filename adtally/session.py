@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Rows take about this many times more room in a shuffle than in a Parquet file.
+SHUFFLE_EXPANSION = 3
+
 
 def build_session(name: str = "adtally", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the recommended settings, overridden by ``settings``."""
@@ -37,7 +41,8 @@ def fits_one_task(rows: DataFrame) -> bool:
     """Whether even the whole input of ``rows`` is within the size that the session aims at for a task."""
     spark = rows.sparkSession
     advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return _input_bytes(rows) <= spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
+    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
+    return SHUFFLE_EXPANSION * _input_bytes(rows) <= task_bytes
 
 
 def small_enough_to_broadcast(rows: DataFrame) -> bool:
@@ -52,7 +57,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     """
     actions = list(actions)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        # Each action keeps the caller's job group and scratch scope.
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 
 

@@ -42,9 +42,18 @@ class FileSystem:
         if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
             raise FileExistsError(path) if self.exists(path) else OSError(f"could not create {path}")
 
-    def new_temporary_folder(self, parent: str) -> str:
-        """Make a folder with a fresh name under ``parent``; it is removed when the application ends."""
-        folder = f"{parent.rstrip('/')}/adtally-{uuid.uuid4().hex}"
-        self._hadoop.mkdirs(self._path(folder))
-        self._hadoop.deleteOnExit(self._path(folder))
-        return folder
+
+class TemporaryFolder(FileSystem):
+    """A new folder with a fresh name under ``parent``. It goes away when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/adtally-{uuid.uuid4().hex}"
+        self._made = self._path(self.path)
+        self._hadoop.mkdirs(self._made)
+        self._hadoop.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._hadoop.delete(self._made, True)
+        self._hadoop.cancelDeleteOnExit(self._made)

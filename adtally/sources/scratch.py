@@ -1,7 +1,7 @@
 """Intermediate results that outlive any executor.
 
 They are written under the shared folder that the cluster names in ``spark.checkpoint.dir``, in a
-subfolder that this application makes for itself and that goes away when the application ends.
+subfolder that this application makes for itself and removes when the job or the application ends.
 """
 
 from __future__ import annotations
@@ -10,16 +10,32 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.sources.files import FileSystem
+from adtally.sources.files import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in scratch space."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    folder = _scope.get() or _application_folder(spark, shared_folder(spark))
+    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space used in a block when it ends. This is for jobs that store all their results."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def stash(rows: DataFrame) -> DataFrame:
@@ -56,5 +72,5 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @lru_cache(maxsize=16)
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    return FileSystem(spark, parent).new_temporary_folder(parent)
+def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.operators import normalize, validation
 from adtally.session import run_together
 from adtally.sources.folder import TableSource
-from adtally.sources.scratch import cached
+from adtally.sources.scratch import stash
 from adtally.sources.store import Store, Transaction
 from adtally.streaming.sink import append_batch, maintain
 from adtally.tables import AD_EVENTS, AD_USERS, CAMPAIGNS, REJECTED_EVENTS, Table
@@ -32,16 +32,16 @@ def ingest_events(
     """
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        with cached(batch):
-            campaign_ids = normalize.campaign_ids_by_name(warehouse.read(CAMPAIGNS))
-            users, stored = warehouse.read(AD_USERS), _stored_ids(changes, batch)
-            checked = validation.check_events(batch, campaign_ids, users, stored, use_scratch=False)
-            with cached(checked):
-                parts = {
-                    AD_EVENTS: normalize.clean_events(validation.accepted(checked)),
-                    QUARANTINED_EVENTS: validation.rejected(checked),
-                }
-                run_together(store.spark, [partial(append_batch, changes, *part) for part in parts.items()])
+        # Unlike the batch itself, its written copy can be read one column at a time.
+        arrived = stash(batch)
+        campaign_ids = normalize.campaign_ids_by_name(warehouse.read(CAMPAIGNS))
+        users, stored = warehouse.read(AD_USERS), _stored_ids(changes, arrived)
+        checked = stash(validation.check_events(arrived, campaign_ids, users, stored))
+        parts = {
+            AD_EVENTS: normalize.clean_events(validation.accepted(checked)),
+            QUARANTINED_EVENTS: validation.rejected(checked),
+        }
+        run_together(store.spark, [partial(append_batch, changes, *part) for part in parts.items()])
 
     return maintain(store, AD_EVENTS, raw_events, apply, every)
 

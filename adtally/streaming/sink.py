@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from adtally.sources.scratch import scratch_scope
 from adtally.sources.store import Store, Transaction
 from adtally.tables import Table
 
@@ -36,7 +37,7 @@ def maintain(
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        with store.transaction() as changes:
+        with scratch_scope(store.spark), store.transaction() as changes:
             last = changes.note(table, _LAST_BATCH, -1)
             if number > last:
                 apply(changes, batch)

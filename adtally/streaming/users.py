@@ -61,7 +61,8 @@ def maintain_recent_clicks(
     """Keep each user's ``n`` latest clicks. A late click takes its place by time, not by arrival."""
 
     def revise(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_clicks(stored.unionByName(new), n)
+        outdated = stored.join(new, "user_id", "left_semi")
+        return stored.join(new, "user_id", "left_anti").unionByName(latest_clicks(outdated.unionByName(new), n))
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
         changes.merge(LIVE_RECENT_CLICKS, user_recent_clicks(batch, n), revise)

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from adtally.sources.scratch import shared_folder, stash
+from adtally.session import run_together
+from adtally.sources.scratch import scratch_scope, shared_folder, stash
 from adtally.sources.store import ConcurrentWriteError, MissingTableError, Store
 from adtally.tables import Table
 from tests.builders import frame, tuples
@@ -138,6 +139,16 @@ def test_stashed_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stash(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_what_was_stashed_in_it_and_nothing_else(spark):
+    kept = stash(spark.range(3))
+    with scratch_scope(spark):
+        [files] = run_together(spark, [lambda: stash(spark.range(3)).inputFiles()])
+        paths = [Path(file.removeprefix("file://")) for file in files]
+        assert all(path.exists() for path in paths)
+    assert not any(path.exists() for path in paths)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

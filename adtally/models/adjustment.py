@@ -3,6 +3,7 @@
 An event's expected clicks are the product of a campaign, a device and an hour factor. Iterative
 proportional fitting rescales each in turn until expected and observed clicks agree for every
 campaign, device and hour. It runs on counts per campaign, device and hour, never on the events.
+A *context* is a device and an hour together.
 """
 
 from __future__ import annotations

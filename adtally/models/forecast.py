@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from adtally.functions.metrics import sums, total_or_zero
 from adtally.sources.scratch import stash
 
 HISTORY_DAYS = 28
-# A day counts this much less than the day after it.
+# The weight of a day relative to the day after it.
 DAILY_DECAY = 0.95
 # The even spending plan of a campaign counts like this many observed days.
 PLAN_WEIGHT = 0.5
@@ -42,9 +43,10 @@ def advertiser_spend_forecast(
         .groupBy("advertiser_id", "day")
         .agg(*sums("spend_rate", "impression_rate"))
     )
-    # The median has the least absolute error, and for few impressions it lies well below the mean.
+    # The median has the least absolute error. For a Poisson count it is 0 up to a mean of ln 2,
+    # and on average 1/6 below the mean from there on.
     mean_impressions = F.col("impression_rate") * weekday_factors[F.weekday("day")]
-    median_impressions = F.when(mean_impressions > 0.7, mean_impressions - 1 / 6).otherwise(0.0)
+    median_impressions = F.when(mean_impressions > math.log(2), mean_impressions - 1 / 6).otherwise(0.0)
     forecast = F.greatest(median_impressions * F.try_divide("spend_rate", "impression_rate"), F.lit(0.0))
     by_day = campaign_days.groupBy("advertiser_id", F.col("event_date").alias("day"))
     actual = by_day.agg(total_or_zero("spend").alias("spend"))

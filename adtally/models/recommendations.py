@@ -23,6 +23,7 @@ from adtally.operators.targeting import with_interests
 from adtally.session import run_together
 from adtally.sources.scratch import stash
 
+# A campaign's pace over the recent days is taken to last over the horizon, or until it ends.
 RECENT_DAYS = 21
 HORIZON_DAYS = 21
 # A campaign's own click rate is trusted halfway once this many clicks were to be expected.
@@ -42,16 +43,16 @@ def recommend_campaigns(
     Only earlier events are used. A campaign qualifies if it has one and has not ended by ``as_of``.
     """
     past = events.where(F.col("ts") < time_literal(as_of))
-    clicked, delivered = run_together(
+    clicked, shown = run_together(
         events.sparkSession,
         [
             lambda: stash(past.where("was_clicked").select("user_id", "campaign_id").distinct()),
-            lambda: stash(_delivery(past, as_of).join(targets, "campaign_id")),
+            lambda: stash(_track_record(past, as_of).join(targets, "campaign_id")),
         ],
     )
     clickers = clicked.groupBy("user_id").count().join(users.select("user_id", "location_id"), "user_id", "left")
     clickers = stash(with_interests(clickers, user_interests, "user_id", "interests"))
-    campaigns = stash(_with_audience_shares(delivered, clickers))
+    campaigns = stash(_with_audience_shares(shown, clickers))
     lifts = _learn_lifts(clicked.join(clickers, "user_id").join(campaigns, "campaign_id"))
     offers = _with_appeal(campaigns, lifts, as_of)
     score = F.col("appeal")
@@ -90,7 +91,8 @@ def _shelves(interests: str, location: str) -> Column:
     return F.explode(F.expr(f"flatten(transform(array_append({interests}, NULL), interest -> {shelves}))"))
 
 
-def _delivery(past: DataFrame, as_of: date) -> DataFrame:
+def _track_record(past: DataFrame, as_of: date) -> DataFrame:
+    """Each campaign's impressions and clicks so far, and its recent pace, which is never quite zero."""
     ago = F.datediff(F.lit(as_of), F.to_date("ts"))
     per_day = (F.count_if(ago <= RECENT_DAYS) + 0.5) / F.least(F.max(ago), F.lit(RECENT_DAYS))
     return past.groupBy("campaign_id").agg(impressions(), clicks(), per_day.alias("impressions_per_day"))

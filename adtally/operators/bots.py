@@ -1,4 +1,4 @@
-"""Finding traffic that should be kept out of rankings and bills."""
+"""Scoring users by how much they behave like bots, to keep those out of rankings and bills."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import clicks, impressions, sums
-from adtally.functions.times import MINUTES_PER_DAY, epoch_minute, seconds_between, start_of_hour
-from adtally.operators.graphs import connected_components, shared_groups
-from adtally.operators.skew import lookup, top_per_group
+from adtally.functions.times import MINUTES_PER_DAY, seconds_between, start_of_hour
+from adtally.operators.rings import slot_crowds, slot_visits
+from adtally.operators.skew import lookup
 from adtally.sources.scratch import stash
 
 # Each signal is a count of odd events out of the events that could have been odd.
@@ -34,33 +34,6 @@ EVIDENCE_AT_HALF = math.log(100_000)
 NO_ACCOUNT_EVIDENCE = math.log(20)
 
 
-def click_rings(events: DataFrame, min_shared: int = 3) -> DataFrame:
-    """Groups of accounts that click the same campaigns in the same minutes.
-
-    A slot is a campaign and a minute. Two users are linked if both clicked in ``min_shared`` slots,
-    and a ring is all users connected through links. Users with the very same slots, as in a bot
-    farm, are treated as one with a weight, so a farm costs no more than a single account.
-    """
-    visits = _visits(events)
-    visits = stash(lookup(visits, _crowds(visits).where("crowd > 1"), "slot"))
-    users = stash(_with_twins(visits, min_shared))
-    leaders = users.where("user_id = leader").select("leader", "twins")
-    links = stash(_links(visits, leaders.selectExpr("leader AS user_id"), min_shared))
-
-    both_ways = links.selectExpr("a AS node", "b AS leader").union(links.select("b", "a"))
-    neighbours = both_ways.join(leaders, "leader").groupBy("node").agg(F.sum("twins").alias("neighbours"))
-    linked = (
-        leaders.withColumnRenamed("leader", "node")
-        .join(neighbours, "node", "left")
-        .join(connected_components(links), "node", "left")
-        .withColumn("links", F.col("twins") - 1 + F.zeroifnull("neighbours"))
-        .where("links > 0")
-        .selectExpr("node AS leader", "coalesce(root, node) AS ring_id", "twins", "links")
-    )
-    rings = lookup(linked, linked.groupBy("ring_id").agg(F.sum("twins").alias("ring_size")), "ring_id")
-    return users.join(rings, "leader").select("user_id", "ring_id", "ring_size", "links")
-
-
 def invalid_traffic_scores(events: DataFrame, users: DataFrame) -> DataFrame:
     """Score every user from 0 towards 1 by how unlike a typical person their traffic is.
 
@@ -69,7 +42,7 @@ def invalid_traffic_scores(events: DataFrame, users: DataFrame) -> DataFrame:
     What is typical is measured on the data itself. ``main_signal`` names the strongest evidence,
     and ``suspect`` marks scores from 0.5 on. Users without events score 0.
     """
-    habits = stash(_habits(events).join(_concerted_clicks(_visits(events)), "user_id", "left"))
+    habits = stash(_habits(events).join(_concerted_clicks(slot_visits(events)), "user_id", "left"))
     volume = F.log("impressions")
     typical = habits.agg(
         *[F.avg(F.try_divide(odd, possible)).alias(signal) for signal, (odd, possible) in SIGNALS.items()],
@@ -98,55 +71,8 @@ def invalid_traffic_scores(events: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _visits(events: DataFrame) -> DataFrame:
-    """Each user with each ``slot``, a campaign and a minute, in which the user clicked."""
-    slot = F.struct("campaign_id", epoch_minute("ts").alias("minute")).alias("slot")
-    return events.where("was_clicked AND ts IS NOT NULL").select("user_id", slot).distinct()
-
-
-def _crowds(visits: DataFrame) -> DataFrame:
-    return visits.groupBy("slot").agg(F.count("user_id").alias("crowd"))
-
-
-def _with_twins(visits: DataFrame, min_shared: int) -> DataFrame:
-    """The users with enough slots, each with the ``leader`` and number of ``twins`` of its set of slots.
-
-    A set is recognised by its size and a 128-bit hash, which unlike a list has a fixed size.
-    """
-    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "slot")).alias(f"hash_{seed}") for seed in range(2)]
-    users = (
-        visits.groupBy("user_id")
-        .agg(F.struct(F.count("*").alias("slots"), *hashes).alias("signature"))
-        .where(F.col("signature.slots") >= min_shared)
-    )
-    sets = users.groupBy("signature").agg(F.min("user_id").alias("leader"), F.count("*").alias("twins"))
-    return lookup(users, sets, "signature").drop("signature")
-
-
-def _links(visits: DataFrame, users: DataFrame, min_shared: int) -> DataFrame:
-    """The ``users`` ``a`` < ``b`` who share ``min_shared`` slots, by prefix filtering.
-
-    Such users must share a slot outside the ``min_shared - 1`` most crowded ones of either. Crowded
-    slots therefore never bring up candidates; they are only looked up to settle close cases.
-    """
-    crowded = top_per_group(visits, ["user_id"], [F.desc("crowd"), "slot"], min_shared - 1)
-    ranked = visits.join(crowded.select("user_id", "slot", "position"), ["user_id", "slot"], "left")
-    visits = stash(ranked.join(users, "user_id"))
-    candidates = stash(shared_groups(visits.where("position IS NULL"), ["slot"], "user_id"))
-    either_way = "inline(array(struct(a AS user_id, b AS other), struct(b AS user_id, a AS other)))"
-    settled = (
-        candidates.where(F.col("shared") < min_shared)
-        .selectExpr("a", "b", "shared", either_way)
-        .join(visits.where("position IS NOT NULL"), "user_id")
-        .join(visits.selectExpr("user_id AS other", "slot"), ["other", "slot"], "left_semi")
-        .groupBy("a", "b", "shared")
-        .agg(F.size(F.collect_set("slot")).alias("crowded_shared"))
-        .where(F.col("shared") + F.col("crowded_shared") >= min_shared)
-    )
-    return candidates.where(F.col("shared") >= min_shared).select("a", "b").union(settled.select("a", "b"))
-
-
 def _habits(events: DataFrame) -> DataFrame:
+    """Per user, the counts behind every signal that needs no other user's events."""
     delay = F.when(F.col("was_clicked"), seconds_between("ts", "click_ts"))
     moments = events.groupBy("user_id", "ts").agg(
         impressions(),
@@ -168,7 +94,8 @@ def _habits(events: DataFrame) -> DataFrame:
 
 
 def _concerted_clicks(visits: DataFrame) -> DataFrame:
-    crowds = _crowds(visits).selectExpr("*", "slot.campaign_id", f"slot.minute div {MINUTES_PER_DAY} AS day")
+    """Per user, the slots clicked in, and how many of them were more crowded than chance explains."""
+    crowds = slot_crowds(visits).selectExpr("*", "slot.campaign_id", f"slot.minute div {MINUTES_PER_DAY} AS day")
     by_chance = (BUSY_MINUTE_FACTOR * F.sum("crowd") / MINUTES_PER_DAY).alias("by_chance")
     days = crowds.groupBy("campaign_id", "day").agg(by_chance)
     surges = lookup(crowds.where("crowd > 1"), days, ["campaign_id", "day"]).where(

@@ -52,17 +52,21 @@ def in_interest() -> Column:
     return F.expr("size(targeted_interests) = 0 OR arrays_overlap(targeted_interests, interests)")
 
 
+def on_target() -> Column:
+    """Whether a user meets all three restrictions of a campaign."""
+    return in_age() & in_location() & in_interest()
+
+
 def targeting_compliance(events: DataFrame, targets: DataFrame, traits: DataFrame) -> DataFrame:
     """Per campaign, the impressions that met each restriction and all three, and what the rest cost."""
-    on_target = in_age() & in_location() & in_interest()
-    tests = {"in_age": in_age(), "in_location": in_location(), "in_interest": in_interest(), "on_target": on_target}
+    tests = {"in_age": in_age(), "in_location": in_location(), "in_interest": in_interest(), "on_target": on_target()}
     return (
         _contacts(events, targets, traits)
         .groupBy("campaign_id")
         .agg(
             *sums("impressions"),
             *[F.sum(F.when(passed, F.col("impressions")).otherwise(0)).alias(name) for name, passed in tests.items()],
-            total_or_zero(F.when(~on_target, F.col("spend"))).alias("off_target_spend"),
+            total_or_zero(F.when(~on_target(), F.col("spend"))).alias("off_target_spend"),
         )
     )
 
@@ -70,29 +74,36 @@ def targeting_compliance(events: DataFrame, targets: DataFrame, traits: DataFram
 def campaign_audience_size(events: DataFrame, targets: DataFrame, traits: DataFrame) -> DataFrame:
     """Per campaign, the exact number of users that its targeting admits, and how many of them saw it.
 
-    Campaigns are never matched with single users: users are first counted per cohort of equal age,
-    location and interests, once under their own location and once under "anywhere".
+    Single campaigns are never matched with single users. Campaigns are reduced to their distinct
+    audiences, and users are counted per cohort of equal age, location and interests. The two meet on
+    a ``scope``: a cohort is listed both under its own location and under "anywhere".
     """
-    scope = F.struct(F.isnull("targeting_location_id").alias("anywhere"), F.col("targeting_location_id").alias("id"))
-    targets = stash(targets.select("campaign_id", targets.colRegex("`target.*`"), scope.alias("scope")))
+    anywhere = F.isnull("targeting_location_id").alias("anywhere")
+    scope = F.struct(anywhere, F.col("targeting_location_id").alias("id")).alias("scope")
+    audience = F.struct(scope, "targeting_age_min", "targeting_age_max", "targeted_interests")
+    targets = stash(targets.withColumn("audience", audience))
+    audiences = targets.select("audience").distinct().select("audience", "audience.*")
     own_scopes = "array(named_struct('anywhere', true, 'id', NULL), named_struct('anywhere', false, 'id', location_id))"
-    cohorts = (
+    cohorts = spread(
         traits.select("age", "interests", F.explode(F.expr(own_scopes)).alias("scope"))
         .groupBy("scope", "age", "interests")
         .agg(F.count("*").alias("users"))
     )
     few = F.size("targeted_interests") <= FEW_INTERESTS
-    eligible = _by_inclusion_and_exclusion(targets.where(few), cohorts).union(
-        _by_first_shared_interest(targets.where(~few), cohorts)
+    eligible = (
+        _by_inclusion_and_exclusion(audiences.where(few), cohorts)
+        .union(_by_first_shared_interest(audiences.where(~few), cohorts))
+        .groupBy("audience")
+        .agg(F.sum("users").alias("eligible_users"))
     )
-    reached = _contacts(events, targets, traits).where(in_age() & in_location() & in_interest())
-    return (
-        targets.selectExpr("campaign_id", "0L AS eligible_users", "0L AS reached_users")
-        .union(eligible.selectExpr("campaign_id", "users", "0L"))
-        .union(reached.selectExpr("campaign_id", "0L", "1L"))
+    reached = (
+        _contacts(events, targets, traits)
+        .where(on_target())
         .groupBy("campaign_id")
-        .agg(*sums("eligible_users", "reached_users"))
+        .agg(F.count("*").alias("reached_users"))
     )
+    sizes = lookup(targets, eligible, "audience", "left").join(reached, "campaign_id", "left")
+    return sizes.select("campaign_id", "eligible_users", "reached_users").fillna(0)
 
 
 def _contacts(events: DataFrame, targets: DataFrame, traits: DataFrame) -> DataFrame:
@@ -101,15 +112,16 @@ def _contacts(events: DataFrame, targets: DataFrame, traits: DataFrame) -> DataF
     return lookup(lookup(pairs, targets, "campaign_id"), traits, "user_id")
 
 
-def _by_inclusion_and_exclusion(targets: DataFrame, cohorts: DataFrame) -> DataFrame:
+def _by_inclusion_and_exclusion(audiences: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Signed counts: the users with A or B are those with A, plus those with B, minus those with both."""
     subsets = (
         "transform(sequence(0, shiftleft(1, size(targeted_interests)) - 1),"
         " mask -> filter(targeted_interests, (interest, place) -> getbit(mask, place) = 1))"
     )
-    terms = targets.withColumn("subset", F.explode(F.expr(subsets)))
+    terms = audiences.withColumn("subset", F.explode(F.expr(subsets)))
     wanted = terms.select("subset").distinct()
-    held = spread(cohorts).withColumn("subset", F.array().cast("array<bigint>"))
+    # The subsets that a cohort holds grow by one interest at a time, as long as some audience wants them.
+    held = cohorts.withColumn("subset", F.array().cast("array<bigint>"))
     for size in range(FEW_INTERESTS):
         further = f"filter(interests, id -> size(subset) = {size} AND (id > array_max(subset)) IS NOT FALSE)"
         grown = f"concat(array(subset), transform({further}, id -> array_append(subset, id)))"
@@ -119,15 +131,15 @@ def _by_inclusion_and_exclusion(targets: DataFrame, cohorts: DataFrame) -> DataF
         terms.where("size(subset) > 0 OR size(targeted_interests) = 0")
         .join(holders, ["scope", "subset"])
         .where(in_age())
-        .selectExpr("campaign_id", "IF(size(subset) > 0 AND size(subset) % 2 = 0, -users, users) AS users")
+        .selectExpr("audience", "IF(size(subset) > 0 AND size(subset) % 2 = 0, -users, users) AS users")
     )
 
 
-def _by_first_shared_interest(targets: DataFrame, cohorts: DataFrame) -> DataFrame:
+def _by_first_shared_interest(audiences: DataFrame, cohorts: DataFrame) -> DataFrame:
     """For long lists, which have too many subsets: a cohort counts under the lowest interest it shares."""
     return (
-        targets.withColumn("interest_id", F.explode("targeted_interests"))
+        audiences.withColumn("interest_id", F.explode("targeted_interests"))
         .join(cohorts.withColumn("interest_id", F.explode("interests")), ["scope", "interest_id"])
         .where(in_age() & F.expr("interest_id = array_min(array_intersect(targeted_interests, interests))"))
-        .select("campaign_id", "users")
+        .select("audience", "users")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.operators import fraud, sketches
+from adtally.operators import bots, rings, sketches
 from adtally.sources.folder import read_table, read_tables
 from adtally.sources.store import Store
 from adtally.tables import AD_EVENTS, AD_USERS, ADVERTISER_DAILY_REACH, CAMPAIGNS
@@ -48,7 +48,7 @@ WHERE 500 * impressions >= (SELECT count(*) FROM ad_events)
 
 def click_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that repeatedly click the same campaigns in the same minute."""
-    return fraud.click_rings(read_table(spark, data_dir, AD_EVENTS))
+    return rings.click_rings(read_table(spark, data_dir, AD_EVENTS))
 
 
 CLICK_RINGS_SQL = """
@@ -67,4 +67,4 @@ FROM reachable JOIN (SELECT user_id, count(*) AS links FROM linked GROUP BY 1) U
 
 def invalid_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user scored by how unlike a person their viewing and clicking is."""
-    return fraud.invalid_traffic_scores(*read_tables(spark, data_dir, AD_EVENTS, AD_USERS))
+    return bots.invalid_traffic_scores(*read_tables(spark, data_dir, AD_EVENTS, AD_USERS))

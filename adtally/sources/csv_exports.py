@@ -126,6 +126,7 @@ def _fields(spark: SparkSession, paths: list[str], columns: list[str], multiline
     """Each line's origin, its text, its fields as text, and its ``fault`` if it does not split properly."""
     schema = ", ".join(f"{name} string" for name in columns)
     if multiline:
+        # A spare column catches what a record has beyond its last field.
         records = _reader(spark).csv(paths, f"{schema}, _excess string", header=True, multiLine=True, **DIALECT)
         line = F.to_csv(F.struct(*records.columns), DIALECT).alias("line_text")
         fault = F.when(F.isnotnull("_excess"), "too_many_fields").alias("fault")
@@ -157,9 +158,11 @@ def _fields_by_header(spark: SparkSession, path: str, header: Mapping[str, str],
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The non-empty files under ``path``, grouped by the names in their first line."""
+    # Spark takes every path for a pattern, so a file's own special characters are escaped.
     literal_path = F.regexp_replace(_decoded_path(), GLOB_CHARACTER, r"\\$0")
     first_lines = (
-        _reader(spark).text(path)
+        _reader(spark)
+        .text(path)
         .select(*_origin(), "value")
         .where("_block = 0 AND value <> ''")
         .withColumn("line", F.monotonically_increasing_id())
@@ -170,6 +173,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     files = defaultdict(list)
     for file, line in first_lines.collect():
         files[tuple(next(csv.reader([line])))].append(file)
+    # If all files agree, the folder itself is much quicker to list than each of them.
     return {names: [path] if len(files) == 1 else paths for names, paths in files.items()}
 
 

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from adtally.operators import fraud, sketches
+from adtally.operators import bots, sketches
 from adtally.queries import traffic
 from adtally.sources.folder import read_tables
 from adtally.tables import AD_EVENTS, AD_USERS, ADVERTISER_DAILY_REACH, CAMPAIGNS
@@ -121,7 +121,7 @@ def test_planted_bots_score_above_every_person(spark):
     events += [visit(904, 0.1, 20, datetime(2024, 11, day, 3)) for day in range(1, 31)]
     events += [dict(user_id=905), dict(user_id=5, was_clicked=True)]
     users = frame(spark, AD_USERS, [dict(user_id=user) for user in (*people, 900, 901, 902, 903, 904)])
-    scored = fraud.invalid_traffic_scores(frame(spark, AD_EVENTS, events), users)
+    scored = bots.invalid_traffic_scores(frame(spark, AD_EVENTS, events), users)
     scores = {row.user_id: row for row in scored.collect()}
 
     assert {user: row.main_signal for user, row in scores.items() if row.suspect} == {

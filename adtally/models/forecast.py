@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from datetime import date, timedelta
+from statistics import fmean, median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,24 @@ HISTORY_DAYS = 28
 DAILY_DECAY = 0.95
 # The even spending plan of a campaign counts like this many observed days.
 PLAN_WEIGHT = 0.5
+# A day with this many times the median traffic, such as a bot attack, says nothing about next week.
+SPIKE_FACTOR = 3
+
+
+@dataclass(frozen=True)
+class _Market:
+    """What all campaigns together show about the history.
+
+    That is which days were ordinary, counted back from the first forecast day, the traffic of each
+    weekday relative to an average day, and the usual cost of an impression.
+    """
+
+    ordinary_days_ago: list[int]
+    weekday_levels: list[float]
+    usual_cost: float
+
+    def level_on(self, day: Column) -> Column:
+        return F.lit(self.weekday_levels)[F.weekday(day)]
 
 
 def advertiser_spend_forecast(
@@ -33,11 +53,10 @@ def advertiser_spend_forecast(
         .where(F.col("ago").between(1 - days, max(HISTORY_DAYS, active_within)))
         .join(campaigns.select("campaign_id", "advertiser_id"), "campaign_id")
     )
-    history = campaign_days.where(F.col("ago").between(1, HISTORY_DAYS))
-    weekday_factors, usual_cost = _weekly_pattern(history)
+    market = _study_market(campaign_days.where(F.col("ago").between(1, HISTORY_DAYS)))
     horizon = F.explode(F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1))))
     expected = (
-        _daily_rates(history, campaigns, first_day, weekday_factors, usual_cost)
+        _daily_rates(campaign_days, campaigns, first_day, market)
         .withColumn("day", horizon)
         .where(_runs_on(F.col("day")))
         .groupBy("advertiser_id", "day")
@@ -45,7 +64,7 @@ def advertiser_spend_forecast(
     )
     # The median has the least absolute error. For a Poisson count it is 0 up to a mean of ln 2,
     # and on average 1/6 below the mean from there on.
-    mean_impressions = F.col("impression_rate") * weekday_factors[F.weekday("day")]
+    mean_impressions = F.col("impression_rate") * market.level_on(F.col("day"))
     median_impressions = F.when(mean_impressions > math.log(2), mean_impressions - 1 / 6).otherwise(0.0)
     forecast = F.greatest(median_impressions * F.try_divide("spend_rate", "impression_rate"), F.lit(0.0))
     by_day = campaign_days.groupBy("advertiser_id", F.col("event_date").alias("day"))
@@ -61,37 +80,42 @@ def advertiser_spend_forecast(
     )
 
 
-def _weekly_pattern(history: DataFrame) -> tuple[Column, float]:
-    """The traffic of each weekday relative to an average day, and the usual cost of an impression."""
-    weekdays = history.groupBy(F.weekday("event_date").alias("weekday")).agg(*sums("impressions", "spend")).collect()
-    impressions = {row.weekday: row.impressions for row in weekdays}
-    spend, shown = float(sum(row.spend or 0 for row in weekdays)), sum(impressions.values())
-    factors = [7 * (impressions.get(weekday, 0) + 1) / (shown + 7) for weekday in range(7)]
-    return F.lit(factors), spend / shown if spend > 0 else 1.0
+def _study_market(history: DataFrame) -> _Market:
+    days = history.groupBy("ago", "event_date").agg(*sums("impressions", "spend")).collect()
+    spike = SPIKE_FACTOR * median([day.impressions for day in days] or [0])
+    spikes_ago = {day.ago for day in days if day.impressions > spike}
+    ordinary = [day for day in days if day.ago not in spikes_ago]
+    average = fmean([day.impressions for day in ordinary] or [1])
+    by_weekday = [[day.impressions for day in ordinary if day.event_date.weekday() == weekday] for weekday in range(7)]
+    spend = float(sum(day.spend or 0 for day in ordinary))
+    return _Market(
+        ordinary_days_ago=[ago for ago in range(1, HISTORY_DAYS + 1) if ago not in spikes_ago],
+        weekday_levels=[fmean(traffic or [average]) / average for traffic in by_weekday],
+        usual_cost=spend / (average * len(ordinary)) if spend > 0 else 1.0,
+    )
 
 
-def _daily_rates(
-    history: DataFrame, campaigns: DataFrame, first_day: date, weekday_factors: Column, usual_cost: float
-) -> DataFrame:
+def _daily_rates(campaign_days: DataFrame, campaigns: DataFrame, first_day: date, market: _Market) -> DataFrame:
     """Each campaign's spend and impressions on an average running day."""
     recency = F.pow(F.lit(DAILY_DECAY), "ago")
-    observed = history.groupBy("campaign_id").agg(
-        F.sum(recency * F.col("spend")).alias("spend"), F.sum(recency * F.col("impressions")).alias("impressions")
+    observed = (
+        campaign_days.where(F.col("ago").isin(market.ordinary_days_ago))
+        .groupBy("campaign_id")
+        .agg(*[F.sum(recency * F.col(measure)).alias(measure) for measure in ("spend", "impressions")])
     )
 
     def add_day(weight: Column, ago: Column) -> Column:
         day = F.date_sub(F.lit(first_day), ago)
-        day_weight = F.pow(F.lit(DAILY_DECAY), ago) * weekday_factors[F.weekday(day)]
-        return weight + F.when(_runs_on(day), day_weight).otherwise(0.0)
+        return weight + F.when(_runs_on(day), F.pow(F.lit(DAILY_DECAY), ago) * market.level_on(day)).otherwise(0.0)
 
-    running_days = F.aggregate(F.sequence(F.lit(1), F.lit(HISTORY_DAYS)), F.lit(PLAN_WEIGHT), add_day)
+    running_days = F.aggregate(F.lit(market.ordinary_days_ago), F.lit(PLAN_WEIGHT), add_day)
     planned = PLAN_WEIGHT * F.expr("greatest(try_divide(double(budget), datediff(end_date, start_date) + 1), 0D)")
     return campaigns.join(observed, "campaign_id", "left").select(
         "advertiser_id",
         "start_date",
         "end_date",
         ((F.zeroifnull("spend") + planned) / running_days).alias("spend_rate"),
-        ((F.zeroifnull("impressions") + planned / usual_cost) / running_days).alias("impression_rate"),
+        ((F.zeroifnull("impressions") + planned / market.usual_cost) / running_days).alias("impression_rate"),
     )
 
 

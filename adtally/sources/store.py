@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from functools import partial
 from itertools import chain
 from typing import Any
@@ -165,7 +165,7 @@ class Transaction(Snapshot):
         """Drop the given days or buckets and add ``rows``. Other partitions keep their files."""
         self.create(table)
         entry = self._entries[table.name]
-        folder = self._new_folder(table.name)
+        folder = _new_folder(table.name)
         write_files(table, rows, f"{self.root}/{folder}", entry.buckets)
         written = {WHOLE_TABLE: folder}
         if table.day_of or table.bucket_of or table.part_of:
@@ -198,7 +198,7 @@ class Transaction(Snapshot):
 
     def export(self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
         """Replace the export ``name`` with the files that ``write(rows, new folder)`` makes."""
-        folder = self._new_folder(name)
+        folder = _new_folder(name)
         write(rows, f"{self.root}/{folder}")
         self._entries[name] = _Entry(1, {WHOLE_TABLE: [folder]}, {"schema": rows.schema.jsonValue()})
 
@@ -207,10 +207,6 @@ class Transaction(Snapshot):
         self.create(table)
         self._entries[table.name].notes[name] = value
 
-    @staticmethod
-    def _new_folder(name: str) -> str:
-        return f"{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-
 
 class Store:
     """A folder of tables and exports on any file system that Spark can write to.
@@ -280,18 +276,22 @@ class Store:
         yield changes
         self._commit(base._entries, changes._entries)
 
-    def unused_folders(self) -> list[str]:
+    def unused_folders(self, min_age: timedelta = timedelta(days=1)) -> list[str]:
         """The folders that replaced or failed writes left behind. The store itself removes nothing.
 
-        They can be deleted once no job is writing and no reader holds an older snapshot.
+        They can be deleted once no reader holds an older snapshot. Writes begun less than ``min_age``
+        ago are left out, because their job may still be running.
         """
         if not self.has_commits():
             raise MissingTableError(f"{self.root} is not a store: nothing has been committed to it")
         used = set(self.snapshot().all_folders())
         partly_used = {folder.rpartition("/")[0] for folder in used}
         tables = [folder for folder in self._files.subfolders(self.root) if not folder.startswith(f"{self.root}/_")]
+        newest = _time_stamp(ago=min_age)
         unused = []
         for write in chain(*map(self._files.subfolders, tables)):
+            if write.rpartition("/")[2].partition("-")[0] > newest:
+                continue
             folders = self._files.subfolders(write) if write in partly_used else [write]
             unused += [folder for folder in folders if folder not in used]
         return sorted(unused)
@@ -321,3 +321,11 @@ class Store:
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
+
+
+def _new_folder(name: str) -> str:
+    return f"{name}/{_time_stamp()}-{uuid.uuid4().hex[:12]}"
+
+
+def _time_stamp(ago: timedelta = timedelta()) -> str:
+    return f"{datetime.now(timezone.utc) - ago:%Y%m%dT%H%M%S}"

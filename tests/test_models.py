@@ -58,6 +58,18 @@ def test_forecast_beats_repeating_last_week(spark, data_dir):
     assert sum(abs(float(row.actual_spend) - row.forecast_spend) for row in rows) < baseline
 
 
+def test_forecast_follows_campaign_dates_and_is_not_misled_by_a_spike(spark, tmp_path):
+    traffic = {day: 900 if day == 27 else 20 for day in range(1, 31)}
+    events = [dict(campaign_id=1, ts=f"2024-11-{day:02d}", ad_cost=1) for day, n in traffic.items() for _ in range(n)]
+    campaigns = [
+        dict(campaign_id=1, advertiser_id=1, end_date="2024-12-02"),
+        dict(campaign_id=2, advertiser_id=1, start_date="2024-12-06", end_date="2024-12-15", budget=500),
+    ]
+    folder = write_folder(tmp_path, {AD_EVENTS: events, CAMPAIGNS: campaigns})
+    forecast = [row[3] for row in tuples(models.advertiser_spend_forecast(spark, folder))]
+    assert forecast == pytest.approx([20, 20, 0, 0, 0, 50, 50], rel=0.05)
+
+
 ALLOWED_SQL = f"""
 WITH candidates AS (
     SELECT campaign_id, count(*) FILTER (WHERE was_clicked) AS clicks FROM ad_events JOIN campaigns USING (campaign_id)

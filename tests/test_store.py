@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -124,7 +124,8 @@ def test_unused_folders_are_listed_but_stay(spark, store):
     with store.transaction() as changes:
         changes.upsert(DAILY, labelled(spark, "new", 2))
         changes.replace(PLAIN, labelled(spark, "new", 1))
-    unused = store.unused_folders()
+    assert store.unused_folders() == []
+    unused = store.unused_folders(min_age=timedelta())
     assert unused == sorted(set(before) - set(store.snapshot().all_folders()))
     assert len(unused) == 2 and all(Path(folder).exists() for folder in unused)
 

@@ -48,10 +48,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def lookup(rows: DataFrame, derived: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where one key may be very common, to a table that was grouped by that key.
 
-    Spark broadcasts the table if it is small. Otherwise it can split a hot key's partition, but only
-    if both sides come straight from a shuffle; rebalancing the table sees to that.
+    The table is broadcast if all that it was computed from is small. Otherwise Spark can split a hot
+    key's partition, but only if both sides come straight from a shuffle; rebalancing sees to that.
     """
-    return rows.join(derived if small_enough_to_broadcast(derived) else derived.hint("rebalance"), on, how)
+    return rows.join(F.broadcast(derived) if small_enough_to_broadcast(derived) else derived.hint("rebalance"), on, how)
 
 
 def salted_lookup(
@@ -64,7 +64,7 @@ def salted_lookup(
     ``measure`` if that holds the same keys more cheaply, and only their table rows are copied.
     """
     if small_enough_to_broadcast(table):
-        return events.join(table, key, how)
+        return events.join(F.broadcast(table), key, how)
     key_type = events.schema[key].dataType
     table = table.withColumn(key, F.col(key).cast(key_type))
     salts = _pieces_needed(events if measure is None else measure, [key])

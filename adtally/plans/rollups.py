@@ -30,6 +30,10 @@ from adtally.tables import (
     Table,
 )
 
+PENDING_EVENTS = Table(
+    "pending_events",
+    {"src_order": "bigint", **{name: AD_EVENTS.columns[name] for name in ("event_id", *rollups.CAMPAIGN_DAILY_INPUT)}},
+)
 DEFAULT_LOOKBACK = timedelta(days=30)
 _BUILT_FROM = "newest_event_folders"
 
@@ -72,17 +76,24 @@ def refresh_rollups(store: Store) -> list[date]:
 
 
 def refresh_campaign_days(store: Store, warehouse: TableSource, raw_events: DataFrame) -> list[date]:
-    """Show an export in the campaign days before it is loaded; returns the days redone.
+    """Count an export's new and late events into the campaign days ahead of a load; returns the days redone.
 
-    Each day with an event that the warehouse lacks is counted afresh from the warehouse and the
-    export together, so a repeat counts nothing twice. Other days keep their files.
+    Events that the warehouse lacks are kept as pending, in the same commit. Each day that gains one
+    is counted afresh from stored and pending events together, so nothing is ever counted twice.
+    Other days keep their files.
     """
     stored = warehouse.read(AD_EVENTS)
     exported = normalize.timed_campaign_events(raw_events, warehouse.read(CAMPAIGNS))
-    new = stash(normalize.first_absent(exported, stored, "event_id").select(*rollups.CAMPAIGN_DAILY_INPUT))
-    days = sorted(day for (day,) in new.select(F.to_date("ts")).distinct().collect())
-    events = stored.where(F.to_date("ts").isin(days)).select(new.columns).union(new)
     with store.transaction() as changes:
+        changes.create(PENDING_EVENTS)
+        # Without a src_order, an event that is pending already sorts ahead of its exported repeats.
+        earlier = changes.read(PENDING_EVENTS).withColumn("src_order", F.lit(None))
+        candidates = earlier.union(PENDING_EVENTS.conform(exported))
+        changes.replace(PENDING_EVENTS, normalize.first_absent(candidates, stored, "event_id"))
+        pending = changes.read(PENDING_EVENTS)
+        arrived = pending.where("src_order IS NOT NULL")
+        days = sorted(day for (day,) in arrived.select(F.to_date("ts")).distinct().collect())
+        events = stored.unionByName(pending, allowMissingColumns=True).where(F.to_date("ts").isin(days))
         changes.replace_partitions(CAMPAIGN_DAILY, rollups.campaign_daily(events), days)
     return days
 

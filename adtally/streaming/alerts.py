@@ -1,4 +1,4 @@
-"""Budget alerts from a stream of stored-form events."""
+"""Budget alerts from a stream of ``ad_events`` rows."""
 
 from __future__ import annotations
 

@@ -16,7 +16,9 @@ from adtally.sources.store import Store, Transaction
 from adtally.streaming.sink import append_batch, maintain
 from adtally.tables import AD_EVENTS, AD_USERS, CAMPAIGNS, REJECTED_EVENTS, Table
 
-QUARANTINED_EVENTS = Table("quarantined_events", REJECTED_EVENTS.columns)
+QUARANTINED_EVENTS = Table(
+    "quarantined_events", {**REJECTED_EVENTS.columns, "quarantined_on": "date"}, day_of="quarantined_on"
+)
 
 # At 36 characters each, this many ids are about 100 MB as a broadcast table.
 MAX_BROADCAST_IDS = 1_000_000
@@ -39,7 +41,7 @@ def ingest_events(
         checked = stash(validation.check_events(arrived, campaign_ids, users, stored))
         parts = {
             AD_EVENTS: normalize.clean_events(validation.accepted(checked)),
-            QUARANTINED_EVENTS: validation.rejected(checked),
+            QUARANTINED_EVENTS: validation.rejected(checked).withColumn("quarantined_on", F.current_date()),
         }
         run_together(store.spark, [partial(append_batch, changes, *part) for part in parts.items()])
 

@@ -1,4 +1,4 @@
-"""Tables of running totals by day, kept current from a stream of stored-form events.
+"""Tables of running totals by day, kept current from a stream of ``ad_events`` rows.
 
 Late events count in full, so no watermark could ever release state. The stored table is the state
 instead: a batch is summed by itself and folded into just the days that it touches. Executors hold

@@ -1,4 +1,4 @@
-"""Per-user lists for ad serving, kept current from a stream of stored-form events."""
+"""Per-user lists for ad serving, kept current from a stream of ``ad_events`` rows."""
 
 from __future__ import annotations
 

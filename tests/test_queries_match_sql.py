@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -18,10 +19,26 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("data_dir", ["small", "odd"], indirect=True)
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, name, data_dir):
+def compare(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, STATEMENTS[name], data_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, small_dir, odd_dir) -> dict[tuple[str, str], Future]:
+    """The selected comparisons, run side by side because each alone leaves most cores idle."""
+    folders = {"small": small_dir, "odd": odd_dir}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (case["name"], case["tables"]): pool.submit(compare, spark, case["name"], folders[case["tables"]])
+            for case in selected
+        }
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(outcomes, name, tables):
+    outcomes[name, tables].result()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.skew import lookup, spread
-from adtally.sources.scratch import stash
+from adtally.sources.scratch import release, stash
 
 TILE_MEMBERS = 256
 
@@ -54,7 +54,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").where("node <> root")
     while True:
-        edges = stash(_link_lower_neighbours(_link_higher_neighbours(edges)))
+        earlier, edges = edges, stash(_link_lower_neighbours(_link_higher_neighbours(edges)))
+        release(earlier)
         if _only_stars(edges):
             return edges.union(edges.select("root", "root").distinct())
 

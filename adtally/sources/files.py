@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -31,12 +32,12 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create(self, path: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._hadoop.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
@@ -53,6 +54,11 @@ class TemporaryFolder(FileSystem):
         self._hadoop.mkdirs(self._made)
         self._hadoop.deleteOnExit(self._made)
 
+    def subfolder(self, label: str) -> tuple[str, Callable[[], object]]:
+        """A fresh path inside the folder, and a function that removes what was written there."""
+        path = f"{self.path}/{label}-{uuid.uuid4().hex}"
+        return path, lambda: self._hadoop.delete(self._path(path), True)
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._hadoop.delete(self._made, True)

@@ -7,23 +7,23 @@ subfolder that this application makes for itself and removes when the job or the
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.sources.files import TemporaryFolder
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in scratch space."""
-    folder = _scope.get() or _application_folder(spark, shared_folder(spark))
-    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
+    return _current_folder(spark).subfolder(label)[0]
 
 
 @contextmanager
@@ -44,9 +44,21 @@ def stash(rows: DataFrame) -> DataFrame:
     This cuts the lineage, so the rows are computed once and stay the same if executors are lost.
     Unlike a checkpoint, the result has prunable columns and a true size for choosing joins.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stash_in(_current_folder(rows.sparkSession), rows)
+
+
+def stash_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stash what ``compute`` returns, and free all other scratch space that it used on the way."""
+    outer = _current_folder(spark)
+    with scratch_scope(spark):
+        return _stash_in(outer, compute())
+
+
+def release(*stashed: DataFrame) -> None:
+    """Free the space of stashed rows that nothing will read again. Other DataFrames are left alone."""
+    for rows in stashed:
+        if remove := _removers.pop(rows, None):
+            remove()
 
 
 @contextmanager
@@ -71,6 +83,18 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def _stash_in(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
+    path, remove = folder.subfolder("rows")
+    rows.write.parquet(path)
+    stashed = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _removers[stashed] = remove
+    return stashed
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope.get() or _application_folder(spark, shared_folder(spark))
+
+
 @lru_cache(maxsize=16)
 def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
     return TemporaryFolder(spark, parent)

@@ -306,7 +306,7 @@ class Store:
                 if contested:
                     raise ConcurrentWriteError(f"another job changed {', '.join(contested)} in {self.root}")
                 entries = {name: asdict(entry) for name, entry in {**current, **changed}.items()}
-                self._files.create_text(self._commit_path(self._version + 1), json.dumps(entries))
+                self._files.create(self._commit_path(self._version + 1), json.dumps(entries).encode())
                 return
 
     def _latest_version(self) -> int:

@@ -1,6 +1,6 @@
 """Ready-made runs of the corpus operators over a folder with one ``<table>.parquet`` per table.
 
-They report counts and digests rather than texts and ids, so that two runs are cheap to compare.
+Most report counts and digests rather than texts and ids, so that two runs are cheap to compare.
 """
 
 from __future__ import annotations
@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm import byte_pairs, packing, simhash, substrings, suffix_dedup
+from adtally.llm import byte_pairs, line_templates, packing, simhash, substrings, suffix_dedup, toxicity
 from adtally.llm.documents import covered, text_or_empty
+from adtally.llm.neighbours import PartitionIndex
 from adtally.llm.vocabularies import BytePairRanks, JsonTokenizer, tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -28,6 +29,12 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packing.assign_sequences(digests)
 
 
+def line_template_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines whose template recurs across documents, and how many those were."""
+    cleaned = line_templates.remove_recurring_lines(read_table(spark, folder).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", F.size("removed").cast("bigint").alias("n_removed"), "text")
+
+
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again, with digests of the ids and the bytes."""
     ranks = BytePairRanks.read(spark, tokenizer_file(BYTE_RANKS))
@@ -83,5 +90,27 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the five nearest embeddings by cosine for every one whose id is divisible by 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return PartitionIndex.build(vectors).search(vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model of the folder's labelled documents, without the quarter that is held out for testing it."""
+    return toxicity.fit(read_table(spark, folder), read_table(spark, folder, "labels").where(~_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, and tell which were held out from training."""
+    scored = toxicity.score(read_table(spark, folder).select("doc_id", "text"), toxicity_model(spark, folder))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)

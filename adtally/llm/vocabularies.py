@@ -44,6 +44,10 @@ class JsonTokenizer:
         """A function from UTF-8 text to its ids as little-endian 32-bit integers, with no special tokens added."""
         return _json_encoder(self.definition)
 
+    def count(self, text: bytes) -> int:
+        """The number of tokens in a UTF-8 text."""
+        return len(self.encoder()(text)) // ID_BYTES
+
 
 @dataclass(frozen=True)
 class BytePairRanks:
@@ -61,6 +65,10 @@ class BytePairRanks:
         """A function that merges the bytes of each pre-token of a text by rank, and returns the ids."""
         return _rank_encoder(self.lines, self.pattern)
 
+    def count(self, text: bytes) -> int:
+        """The number of tokens in a UTF-8 text."""
+        return len(self.encoder()(text.decode(errors="replace")))
+
     def tokens(self) -> dict[int, bytes]:
         """The raw bytes of each id."""
         return _tokens(self.lines)

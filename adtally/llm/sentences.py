@@ -19,7 +19,10 @@ SPACED_CHARACTERS = 4
 
 @dataclass(frozen=True)
 class Sentences:
-    """For each word its entry in ``vocabulary`` and its ``sentence``, and for each sentence its ``text``."""
+    """For each word its entry in ``vocabulary`` and its ``sentence``, and for each sentence its ``text``.
+
+    A word is listed once per sentence, so that repeating a harmless one does not add up to an insult.
+    """
 
     vocabulary: np.ndarray
     word: np.ndarray
@@ -45,7 +48,9 @@ class Sentences:
         closes = pc.match_substring_regex(tokens.dictionary, "[.!?]$").to_numpy(zero_copy_only=False)
         opens = run_starts(text) | np.roll(closes[token], 1)
         opens = (np.arange(len(word)) - np.flatnonzero(opens)[opens.cumsum() - 1]) % SENTENCE_WORDS == 0
-        return cls(np.array(vocabulary, object), word, opens.cumsum() - 1, text[opens], len(texts))
+        pairs = np.sort(((opens.cumsum() - 1) << 32) + word)
+        sentence, word = np.divmod(pairs[run_starts(pairs)], 1 << 32)
+        return cls(np.array(vocabulary, object), word, sentence, text[opens], len(texts))
 
     def sums(self, per_word: np.ndarray) -> np.ndarray:
         """For each sentence, the sum of values that are given per vocabulary entry."""

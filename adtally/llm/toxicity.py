@@ -66,8 +66,9 @@ def fit(
     """Learn from the sentences or longer texts in ``docs`` that ``labels`` marks as ``toxic`` (1) or clean (0).
 
     Of each label, a fixed pseudo-random sample of at most ``sample_rows`` whole texts and
-    ``sample_bytes`` bytes is used. Null ids and labels are ignored, and an id that is labelled both ways
-    is toxic. Without examples of both labels, every text gets about the share of toxic ones, or 0.
+    ``sample_bytes`` bytes is used, in which no text takes more than an eighth. Null ids and labels are
+    ignored, and an id that is labelled both ways is toxic. Without examples of both labels, every text
+    gets about the share of toxic ones, or 0.
     """
     marks = labels.selectExpr("doc_id", "CAST(toxic AS boolean) AS toxic").dropna()
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -123,7 +124,7 @@ def _draw_sample(docs: DataFrame, marks: DataFrame, rows: int, size: int) -> pa.
 def _blamed_words(sentences: Sentences, toxic: np.ndarray, kernel: SubsequenceKernel) -> np.ndarray:
     """The vocabulary entries that best explain why texts are toxic, the most common first.
 
-    A rare word is judged mostly by its most telling subsequence, which it may share with related words.
+    A rare word is judged mostly by its most telling subsequence of each gap pattern, which related words share.
     """
     size = len(sentences.vocabulary)
     text, word = np.divmod(np.unique(sentences.text[sentences.sentence] * size + sentences.word), max(size, 1))
@@ -132,16 +133,18 @@ def _blamed_words(sentences: Sentences, toxic: np.ndarray, kernel: SubsequenceKe
     def cells() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         return ((entry, names % _CELLS) for entry, names, _ in kernel.occurrences(sentences.vocabulary))
 
-    hits, uses, prior = np.zeros(_CELLS), np.zeros(_CELLS), np.zeros(size)
+    hits, uses = np.zeros(_CELLS), np.zeros(_CELLS)
     for entry, cell in cells():
         np.add.at(hits, cell, in_toxic[entry])
         np.add.at(uses, cell, in_any[entry])
     usual = in_toxic.sum() / max(in_any.sum(), 1)
+    rates, patterns = np.zeros(size), np.zeros(size)
     for entry, cell in cells():
-        np.maximum.at(prior, entry, (hits[cell] + _SUBSEQUENCE_PRIOR * usual) / (uses[cell] + _SUBSEQUENCE_PRIOR))
+        best = _highest(entry, (hits[cell] + _SUBSEQUENCE_PRIOR * usual) / (uses[cell] + _SUBSEQUENCE_PRIOR), size)
+        rates, patterns = rates + best, patterns + (best > 0)
+    prior = rates / np.maximum(patterns, 1)
     suspicion = np.maximum(prior - usual, 0) * (in_toxic + _WORD_PRIOR * prior) / (in_any + _WORD_PRIOR)
-    top = np.zeros(len(toxic))
-    np.maximum.at(top, text, suspicion[word])
+    top = _highest(text, suspicion[word], len(toxic))
     least = np.maximum(_SHARE_OF_OWN_TOP * top, _SHARE_OF_USUAL_TOP * np.median(top[toxic]))
     blamed = np.unique(word[toxic[text] & (suspicion[word] > least[text])])
     return blamed[np.argsort(-in_toxic[blamed], kind="stable")]
@@ -180,8 +183,7 @@ def _evidence(sentences: Sentences, word_margins: KernelExpansion | None, offset
     """Per text: a constant, how far its worst sentence and all together fall short of clean, and its length."""
     per_word = word_margins(sentences.vocabulary) if word_margins else np.zeros(len(sentences.vocabulary))
     excess = np.maximum(sentences.sums(per_word) + offset + 1, 0)
-    worst = np.zeros(sentences.texts)
-    np.maximum.at(worst, sentences.text, excess)
+    worst = _highest(sentences.text, excess, sentences.texts)
     total = np.bincount(sentences.text, np.minimum(excess, 2) ** 2, sentences.texts)
     words = np.bincount(sentences.text[sentences.sentence], None, sentences.texts)
     return np.column_stack([np.ones(sentences.texts), *np.log1p([worst, total, words / 100])])
@@ -197,5 +199,11 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) ->
     return curve
 
 
+def _highest(group: np.ndarray, values: np.ndarray, groups: int) -> np.ndarray:
+    highest = np.zeros(groups)
+    np.maximum.at(highest, group, values)
+    return highest
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.documents import text_or_empty
+from adtally.llm.documents import valid_text
 from adtally.llm.runtime import prepare_workers
 from adtally.llm.sentences import Sentences
 from adtally.llm.string_kernel import KernelExpansion, Nystroem, SubsequenceKernel, fit_svm
@@ -88,12 +88,12 @@ def fit(
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each text's ``score`` from 0 to 1. Null counts as empty, and every row is scored by itself."""
-    return docs.withColumn("score", _scorer(docs.sparkSession, model)(F.make_valid_utf8(text_or_empty())))
+    return docs.withColumn("score", _scorer(docs.sparkSession, model)(valid_text()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that ``score`` under ``threshold``, unchanged."""
-    return docs.where(_scorer(docs.sparkSession, model)(F.make_valid_utf8(text_or_empty())) < threshold)
+    return docs.where(_scorer(docs.sparkSession, model)(valid_text()) < threshold)
 
 
 def _scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
@@ -110,7 +110,7 @@ def _draw_sample(docs: DataFrame, marks: DataFrame, rows: int, size: int) -> pa.
     toxic, clean = (marks.where(F.col("toxic") == label).orderBy(*draw).limit(rows) for label in (True, False))
     so_far = Window.partitionBy("toxic").orderBy(*draw, "text")
     return (
-        docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
+        docs.select("doc_id", valid_text())
         .join(F.broadcast(toxic.union(clean)), "doc_id")
         .where(F.octet_length("text") <= size // 8)
         .distinct()
@@ -180,11 +180,15 @@ def _fit_sentences(
 
 
 def _evidence(sentences: Sentences, word_margins: KernelExpansion | None, offset: float) -> np.ndarray:
-    """Per text: a constant, how far its worst sentence and all together fall short of clean, and its length."""
+    """Per text: a constant, how far its worst sentence and all together fall short of clean, and its length.
+
+    Sentences with the same margin count once, so that a doubtful one does not gain weight by repetition.
+    """
     per_word = word_margins(sentences.vocabulary) if word_margins else np.zeros(len(sentences.vocabulary))
-    excess = np.maximum(sentences.sums(per_word) + offset + 1, 0)
-    worst = _highest(sentences.text, excess, sentences.texts)
-    total = np.bincount(sentences.text, np.minimum(excess, 2) ** 2, sentences.texts)
+    excess = sentences.sums(per_word) + offset + 1
+    text, excess = np.unique([sentences.text[excess > 0], excess[excess > 0].round(6)], axis=1)
+    worst = _highest(text.astype(int), excess, sentences.texts)
+    total = np.bincount(text.astype(int), np.minimum(excess, 2) ** 2, sentences.texts)
     words = np.bincount(sentences.text[sentences.sentence], None, sentences.texts)
     return np.column_stack([np.ones(sentences.texts), *np.log1p([worst, total, words / 100])])
 

@@ -164,13 +164,16 @@ def _fit_sentences(
     margins = space.expansion(space.features(chosen).sum(axis=0))(vocabulary)
     confusable = margins * np.log1p(np.bincount(sentences.word, None, len(vocabulary)))
     confusable[insults] = 0
-    space = Nystroem(kernel, np.append(chosen, vocabulary[np.argsort(-confusable)[: landmarks - len(chosen)]]))
+    harmless = vocabulary[np.setdiff1d(np.argsort(-confusable)[: landmarks - len(chosen)], insults)]
+    space = Nystroem(kernel, np.append(chosen, harmless))
 
     blamed = toxic[sentences.text] & (sentences.sums(np.isin(np.arange(len(vocabulary)), insults)) > 0)
     examples = sentences.select(random.permutation(np.flatnonzero(blamed))[:SENTENCES_PER_ROUND])
     disguised = [f"{word[:cut]}*{word[cut:]}" for word in chosen for cut in random.permutation(len(word) - 1)[:4] + 1]
     features = np.vstack([space.features(*examples), space.features([*chosen, *disguised])])
     positives, unused = len(features), np.flatnonzero(~toxic[sentences.text])
+    # Empty sentences teach the machine that words it has never met are clean.
+    features = np.vstack([features, space.features([*harmless, *[""] * landmarks])])
     for _ in range(MINING_ROUNDS):
         hardest, unused = np.split(unused[np.argsort(-sentences.sums(margins)[unused])], [SENTENCES_PER_ROUND])
         features = np.vstack([features, space.features(*sentences.select(hardest))])

@@ -75,7 +75,8 @@ def link_fingerprints(prints: DataFrame, radius: int = RADIUS, bucket_members: i
     links, pending = [], prints.select(F.lit(0).cast("bigint").alias("mask"), "fingerprint")
     while True:
         hashed = map_batches(spread(pending), partial(_cover, radius=radius), "mask bigint, fingerprint bigint")
-        hashed = hashed.withColumn("masked", F.expr("fingerprint & mask"))
+        # From the second round on, different buckets can lead to the same mask.
+        hashed = (hashed.distinct() if links else hashed).withColumn("masked", F.expr("fingerprint & mask"))
         sizes = hashed.groupBy("mask", "masked").count().where("count > 1")
         members = stash(lookup(hashed, sizes, ["mask", "masked"]))
         small = members.where(F.col("count") <= bucket_members).groupBy("mask", "masked")

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.documents import KEY_TYPE, document_key, text_or_empty
+from adtally.llm.documents import KEY_TYPE, document_key, valid_text
 from adtally.llm.runtime import Columns, map_batches
 from adtally.llm.vocabularies import BytePairRanks
 from adtally.operators.skew import spread
@@ -43,7 +43,7 @@ def encode(
     """
     if not UNSURE_CHARS < overlap_chars <= chunk_chars:
         raise ValueError(f"overlap_chars must be above {UNSURE_CHARS} and at most chunk_chars")
-    texts = docs.select(document_key(), F.make_valid_utf8(text_or_empty()).alias("text"))
+    texts = docs.select(document_key(), valid_text())
     is_long = F.octet_length("text") > chunk_chars + overlap_chars
     chunks = spread(_cut_chunks(texts.where(is_long), chunk_chars, overlap_chars), "key", "number")
     seams = _find_seams(_pre_tokenise(chunks, ranks.pattern, chunk_chars, overlap_chars))

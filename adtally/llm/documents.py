@@ -26,6 +26,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def valid_text() -> Column:
+    """The text, with null as empty and U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def text_bytes() -> Column:
     """The text as UTF-8 bytes, with null as empty."""
     return text_or_empty().cast("binary").alias("text")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.documents import document_id, text_bytes
+from adtally.llm.documents import document_id, valid_text
 from adtally.llm.runtime import Columns, map_batches
 from adtally.llm.vocabularies import ID_BYTES, JsonTokenizer
 
@@ -50,9 +50,9 @@ def decompose(
     ending = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
-        encode, pieces = tokenizer.encoder(), []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            ids = encode(text) + ending
+        pieces = []
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"]).to_pylist()):
+            ids += ending
             start, total = 0, len(ids) // ID_BYTES
             for length in binary_lengths(total, max_length):
                 pieces.append((doc_id, start, length, total, ids[start * ID_BYTES : (start + length) * ID_BYTES]))
@@ -60,7 +60,7 @@ def decompose(
         yield dict(zip(_PIECE, zip(*pieces)))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in _PIECE.items())
-    return map_batches(docs.select(document_id(), text_bytes()), cut, schema)
+    return map_batches(docs.select(document_id(), valid_text()), cut, schema)
 
 
 def binary_lengths(tokens: int, max_length: int) -> list[int]:

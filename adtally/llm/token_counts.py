@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.documents import document_id, text_bytes
+from adtally.llm.documents import document_id, valid_text
 from adtally.llm.runtime import Columns, map_batches
 from adtally.llm.vocabularies import BytePairRanks, JsonTokenizer
 from adtally.sources.store import Store
@@ -38,12 +38,12 @@ def count_tokens(docs: DataFrame, tokenizers: Mapping[str, JsonTokenizer | ByteP
     """
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
-        texts = batch["text"].to_pylist()
-        same = {name: batch[name] for name in ("doc_id", "source", "lang")} | {"n_bytes": pc.binary_length(batch["text"])}
+        texts = batch["text"]
+        same = {name: batch[name] for name in ("doc_id", "source", "lang")} | {"n_bytes": pc.binary_length(texts)}
         for version, tokenizer in tokenizers.items():
-            yield same | {"tokenizer_version": [version] * len(texts), "n_tokens": list(map(tokenizer.count, texts))}
+            yield same | {"tokenizer_version": [version] * len(texts), "n_tokens": tokenizer.count(texts)}
 
-    rows = docs.select(document_id(), F.col("source").cast("string"), F.col("lang").cast("string"), text_bytes())
+    rows = docs.select(document_id(), F.col("source").cast("string"), F.col("lang").cast("string"), valid_text())
     schema = "doc_id bigint, source string, lang string, tokenizer_version string, n_tokens bigint, n_bytes bigint"
     return map_batches(rows, count, schema)
 

@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from adtally.llm.word_merges import PLAIN_CHARACTER, PLAIN_WORD, WordMerges
 from adtally.sources.files import FileSystem
 
 # How byte-level BPE cuts a text into pre-tokens: English endings, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 500_000
-LONGEST_REMEMBERED_WORD = 64
-_SPACING_PROBE = " It's  42,\tnaïve?\r\n\nYes: - 'd \x0b\x0c7 ".encode()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,13 +43,13 @@ class JsonTokenizer:
         """Read it from any file system that Spark can reach."""
         return cls(FileSystem(spark, path).read_text(path))
 
-    def encoder(self) -> Callable[[bytes], bytes]:
-        """A function from UTF-8 text to its ids as little-endian 32-bit integers, with no special tokens added."""
-        return _json_encoder(self.definition)
+    def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
+        """The ids of each text as little-endian 32-bit integers, with no special tokens added."""
+        return _json_encoder(self.definition)(texts)
 
-    def count(self, text: bytes) -> int:
-        """The number of tokens in a UTF-8 text."""
-        return len(self.encoder()(text)) // ID_BYTES
+    def count(self, texts: pa.StringArray) -> np.ndarray:
+        """The number of tokens in each text."""
+        return pc.binary_length(self.encode(texts)).to_numpy() // ID_BYTES
 
 
 @dataclass(frozen=True)
@@ -65,33 +68,45 @@ class BytePairRanks:
         """A function that merges the bytes of each pre-token of a text by rank, and returns the ids."""
         return _rank_encoder(self.lines, self.pattern)
 
-    def count(self, text: bytes) -> int:
-        """The number of tokens in a UTF-8 text."""
-        return len(self.encoder()(text.decode(errors="replace")))
+    def count(self, texts: pa.StringArray) -> np.ndarray:
+        """The number of tokens in each text."""
+        return np.fromiter(map(len, map(self.encoder(), texts.to_pylist())), np.int64)
 
     def tokens(self) -> dict[int, bytes]:
         """The raw bytes of each id."""
         return _tokens(self.lines)
 
 
-@lru_cache(maxsize=1)
-def _json_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """If the tokenizer drops white space, a text's ids are those of its words, which are worth remembering."""
-    tokenizer = Tokenizer.from_str(definition)
+@lru_cache(maxsize=2)
+def _json_encoder(definition: str) -> Callable[[pa.StringArray], pa.BinaryArray]:
+    """If a tokenizer drops white space, a text's ids are those of its words, and each distinct word is encoded once.
+
+    That way is taken only if it agrees with the library on a probe with all kinds of spacing and plain characters.
+    """
+    tokenizer, model = Tokenizer.from_str(definition), json.loads(definition)["model"]
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    remembered = lru_cache(REMEMBERED_WORDS)(encode)
-
-    def encode_by_word(text: bytes) -> bytes:
-        words = text.split()
-        return b"".join([remembered(word) if len(word) <= LONGEST_REMEMBERED_WORD else encode(word) for word in words])
-
-    return encode_by_word if encode_by_word(_SPACING_PROBE) == encode(_SPACING_PROBE) else encode
+    def by_library(texts: pa.StringArray) -> pa.BinaryArray:
+        encoded = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        return pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in encoded], pa.binary())
+
+    if not model.get("end_of_word_suffix") or "ByteLevel" not in str(tokenizer.pre_tokenizer):
+        return by_library
+    merges = WordMerges(model)
+
+    def by_word(texts: pa.StringArray) -> pa.BinaryArray:
+        lists = pc.ascii_split_whitespace(texts)
+        words = lists.values.dictionary_encode()
+        plain = pc.match_substring_regex(words.dictionary, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = [by_library(words.dictionary.filter(~plain)), merges.encode(words.dictionary.filter(plain))]
+        places = np.where(plain, len(parts[0]) + plain.cumsum(), (~plain).cumsum()) - 1
+        ids = pa.concat_arrays(parts).take(places[words.indices.to_numpy()])
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b"")
+
+    characters = re.findall(PLAIN_CHARACTER, "".join(map(chr, range(0x800))))
+    probe = pa.array([" It's  42,\tno?\r\n\nYes \v\f", *[f"{c} {c}{c} a{c}b 1{c}2 .{c}." for c in characters]])
+    return by_word if by_word(probe).equals(by_library(probe)) else by_library
 
 
 @lru_cache(maxsize=2)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -45,6 +47,14 @@ def test_odd_rows_get_the_ids_of_their_whole_texts(spark, name):
     assert all(row.offset == 0 and row.length == 2**row.bucket for row in packed)
 
 
+def test_random_words_are_merged_as_the_library_merges_them(tokenizer):
+    draw, library = random.Random(0), Tokenizer.from_str(tokenizer.definition)
+    alphabets = ["aeht ", "aA.!1's< \n", "".join(map(chr, range(0x180))) + " " * 60, "ЖжИİıΣß-́ "]
+    texts = ["".join(draw.choices(alphabet, k=draw.randrange(200))) for alphabet in alphabets for _ in range(300)]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(pa.array(texts)).to_pylist()]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_ids_order_sequences_by_bucket_however_the_input_is_split(spark, tokenizer):
     docs = documents(spark, [(number, prose(number, number)) for number in range(60)])
     packed = packing.pack(docs, tokenizer, 64).orderBy("sequence_id").collect()

@@ -60,6 +60,14 @@ def test_levels_merge_like_a_binary_counter_and_matches_span_them(spark):
     assert not spark.catalog.listTables(pattern="suffix_level_*")
 
 
+def test_levels_are_scanned_against_each_other_without_a_shuffle(spark, plans_behind):
+    with closing(SuffixIndex(spark, buckets=2, length=30, depth=8)) as index:
+        for seed in (1, 2):
+            index.add(documents(spark, patchwork(seed, 20)))
+        plans = plans_behind(index.seeds())
+    assert "SortMergeJoin" in plans and "Exchange" not in plans
+
+
 @pytest.mark.parametrize("crowded", [0, 2])
 def test_crowded_seeds_give_the_same_spans(spark, crowded):
     rows = patchwork(2, 150)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -35,6 +36,7 @@ STREAMS = {
     "recent-clicks": (users.maintain_recent_clicks, AD_EVENTS, False),
     "budget-alerts": (alerts.maintain_budget_alerts, AD_EVENTS, True),
 }
+QUERY_ARGUMENTS = ("anchor", "cutoff", "region", "user_id", "advertiser")
 WRITERS = {"csv": results.write_csv, "json": results.write_json, "text": results.write_tuples}
 
 
@@ -54,13 +56,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     files = None
     if options.events and options.users:
         files = ExportFiles(options.events, options.users, options.campaigns, options.multiline)
-    first_day = options.first_day or options.last_day - DEFAULT_LOOKBACK
     settings = all_jobs.Settings(
-        period=Period(first_day, options.last_day, options.whole_last_day),
-        anchor=options.anchor,
+        period=_period(options),
+        anchor=options.anchor or datetime.now(),
         cutoff=options.cutoff,
-        region=options.region,
-        user_id=options.user,
+        region=options.region or "USA",
+        user_id=options.user_id,
         advertiser=options.advertiser,
         delivery_name=options.merge_as,
         strict=options.strict,
@@ -70,7 +71,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
-    result = all_queries()[options.name](spark, options.tables)
+    query = all_queries()[options.name]
+    given = {name: value for name in QUERY_ARGUMENTS if (value := getattr(options, name)) is not None}
+    if options.first_day or options.last_day or options.whole_last_day:
+        given["period"] = _period(options)
+    if unused := sorted(set(given).difference(inspect.signature(query).parameters)):
+        raise ValueError(f"{options.name} takes no {', '.join(unused)}")
+    result = query(spark, options.tables, **given)
     if options.out:
         WRITERS[options.format](result, options.out)
     else:
@@ -91,9 +98,10 @@ def _look_up(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     start, table, uses_warehouse = STREAMS[options.job]
-    store = all_jobs.Workspace(spark, options.workspace).tables
+    workspace = all_jobs.Workspace(spark, options.workspace)
     events = arriving_files(spark, options.folder, table, options.files_per_batch)
-    start(store, events, *([store] if uses_warehouse else []), every=options.every).awaitTermination()
+    warehouse = [workspace.tables] if uses_warehouse else []
+    start(workspace.live(options.job), events, *warehouse, every=options.every).awaitTermination()
     return 0
 
 
@@ -104,6 +112,11 @@ def _folders(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _period(options: argparse.Namespace) -> Period:
+    last_day = options.last_day or date.today()
+    return Period(options.first_day or last_day - DEFAULT_LOOKBACK, last_day, options.whole_last_day)
+
+
 def _day(text: str) -> date:
     try:
         return as_day(text)
@@ -115,11 +128,23 @@ def _json_value(value: object) -> object:
     return value.isoformat() if isinstance(value, date) else float(value)
 
 
+def _add_question_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--first-day", type=_day, help="start of the reporting period (30 days before its end)")
+    command.add_argument("--last-day", type=_day, help="end of the period, at 00:00")
+    command.add_argument("--whole-last-day", action="store_true", help="let the period take in all of its last day")
+    command.add_argument("--anchor", type=datetime.fromisoformat, help="end of the 24 hours of the hourly clicks")
+    command.add_argument("--cutoff", type=_day, help="first day of the dashboard rankings")
+    command.add_argument("--region", help="the targeted country of the regional ranking")
+    command.add_argument("--user", type=int, dest="user_id", help="answer the per-user questions for this user only")
+    command.add_argument("--advertiser", help="count hourly clicks for this advertiser only")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adtally", description="Advertising analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="run all batch jobs, or some")
+    defaults = "By default the period ends today, the anchor is now, the cutoff is 30 days ago and the region is USA."
+    run = commands.add_parser("run", help="run all batch jobs, or some", epilog=defaults)
     run.set_defaults(command=_run)
     run.add_argument("workspace", help="the folder for all tables and exports")
     run.add_argument("--only", nargs="+", choices=all_jobs.JOBS, default=all_jobs.JOBS, help="the jobs to run")
@@ -128,14 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--multiline", action="store_true", help="quoted values may hold line breaks")
     run.add_argument("--merge-as", metavar="NAME", help="add the exports to what is stored, as the delivery NAME")
     run.add_argument("--strict", action="store_true", help="fail the warehouse load if any row is rejected")
-    run.add_argument("--first-day", type=_day, help="start of the reporting period (30 days before its end)")
-    run.add_argument("--last-day", type=_day, default=date.today(), help="end of the period, at 00:00 (today)")
-    run.add_argument("--whole-last-day", action="store_true", help="let the period take in all of its last day")
-    run.add_argument("--anchor", type=datetime.fromisoformat, default=datetime.now(), help="end of the 24 hours (now)")
-    run.add_argument("--cutoff", type=_day, help="first day of the dashboard rankings (30 days ago)")
-    run.add_argument("--region", default="USA", help="the targeted country of the regional ranking (USA)")
-    run.add_argument("--user", type=int, help="answer the per-user questions for this user only")
-    run.add_argument("--advertiser", help="count hourly clicks for this advertiser only")
+    _add_question_options(run)
 
     purposes = {name: function.__doc__.splitlines()[0] for name, function in all_queries().items()}
     query = commands.add_parser(
@@ -149,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=purposes, metavar="name", help="one of the queries below")
     query.add_argument("--out", help="a new folder for the whole result (show the first rows)")
     query.add_argument("--format", choices=WRITERS, default="csv")
+    _add_question_options(query)
 
     reconcile = commands.add_parser("reconcile", help="show the impressions and clicks that each stage holds")
     reconcile.set_defaults(command=_reconcile)
@@ -160,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     look_up.add_argument("entity", choices=summaries.LOOKUP_TABLES)
     look_up.add_argument("id", type=int)
 
-    stream = commands.add_parser("stream", help="keep a table current from arriving Parquet files")
+    stream = commands.add_parser("stream", help="keep a table in <workspace>/live/<job> current from Parquet files")
     stream.set_defaults(command=_stream)
     stream.add_argument("workspace")
     stream.add_argument("job", choices=STREAMS)

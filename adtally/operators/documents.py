@@ -2,7 +2,8 @@
 
 A row cannot be spread over tasks, and a bot's history would not fit in one. A document with more
 than ``PAGE_SIZE`` impressions therefore continues in further rows, numbered by ``page``, each with
-the profile. A session may span pages; its ``first_position`` says where each piece begins.
+the profile. A session may span pages. Every piece has the start time of the whole session, and its
+``first_position`` says where the piece begins.
 """
 
 from __future__ import annotations
@@ -54,22 +55,28 @@ def profiles(raw_users: DataFrame) -> DataFrame:
     )
 
 
-def build_documents(impressions: DataFrame, user_profiles: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def build_documents(
+    impressions: DataFrame, user_profiles: DataFrame, page_size: int = PAGE_SIZE, measure: DataFrame | None = None
+) -> DataFrame:
     """The documents of the users who have both a profile and impressions.
 
-    Sessions are ordered by id, and impressions by time, event id and file order.
+    Sessions are ordered by id, and impressions by time, event id and file order. Hot users are looked for
+    in ``measure`` if that has their ids more cheaply, such as the export before its times are parsed.
     """
     in_time = ["ts", "event_id", "src_order"]
     impression = F.struct("position", F.struct(*IMPRESSION_FIELDS).alias("fields"))
     session = F.struct("session_id", "start_time", "device", "first_position", "impressions")
+    midnight = "CAST(to_date(ts) AS timestamp_ntz)"
+    start_second = F.expr(f"IF(position = 1, CAST(ts - {midnight} AS decimal(11,6)), 0)")
 
     def nest(rows: DataFrame, running_totals: RunningTotals) -> DataFrame:
         rows = running_totals(rows, ["user_id"], ["session_id", *in_time], {"serial": F.lit(1)})
         rows = running_totals(rows, ["user_id", "session_id"], in_time, {"position": F.lit(1)})
+        rows = running_totals(rows, ["user_id", "session_id"], in_time, {"start_second": start_second})
         return (
             rows.groupBy("user_id", F.expr(f"(serial - 1) div {page_size:d}").alias("page"), "session_id", "device")
             .agg(
-                F.min("ts").alias("start_time"),
+                F.expr(f"min({midnight} + make_dt_interval(0, 0, 0, start_second)) AS start_time"),
                 F.min("position").alias("first_position"),
                 F.sort_array(F.collect_list(impression))["fields"].alias("impressions"),
             )
@@ -77,24 +84,22 @@ def build_documents(impressions: DataFrame, user_profiles: DataFrame, page_size:
             .agg(F.sort_array(F.collect_list(session)).alias("sessions"))
         )
 
-    pages = by_group_size(impressions, ["user_id"], nest)
+    pages = by_group_size(impressions, ["user_id"], nest, measure)
     return lookup(pages, user_profiles, "user_id").select(*USER_DOCUMENTS.columns)
 
 
-def merge_impressions(
+def revised_documents(
     documents: DataFrame, impressions: DataFrame, user_profiles: DataFrame, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Add later ``impressions`` to ``documents``, with the same outcome as building all afresh.
+    """The documents of the users with later ``impressions``, just as building all afresh would make them.
 
-    Only the documents of active users are taken apart. Such a user gets the profile in
-    ``user_profiles`` and, failing that, keeps the stored one.
+    Such a user gets the profile in ``user_profiles`` and, failing that, keeps the stored one.
     """
     active = impressions.select("user_id").distinct()
     outdated = lookup(documents, active, "user_id", "left_semi")
     earlier = unfold(outdated).withColumn("src_order", F.col("position") + _BEFORE_ANY_EXPORT).drop("position")
     stored_profiles = outdated.where("page = 0").select(*PROFILE).join(user_profiles, "user_id", "left_anti")
-    rebuilt = build_documents(earlier.unionByName(impressions), user_profiles.unionByName(stored_profiles), page_size)
-    return lookup(documents, active, "user_id", "left_anti").unionByName(rebuilt)
+    return build_documents(earlier.unionByName(impressions), user_profiles.unionByName(stored_profiles), page_size)
 
 
 def interactions(documents: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ RunningTotals = Callable[[DataFrame, Sequence[str], Order, Mapping[str, Column]]
 HOT_GROUP_ROWS = 20_000
 HOT_BUCKET_FACTOR = 4
 MIN_HASH_BUCKETS = 256
-MAX_BROADCAST_RUNS = 2_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFrame:
@@ -65,7 +65,7 @@ def salted_lookup(
     """
     if small_enough_to_broadcast(table):
         return events.join(F.broadcast(table), key, how)
-    key_type = events.schema[key].dataType
+    key_type = events.schema[key].dataType.simpleString()
     table = table.withColumn(key, F.col(key).cast(key_type))
     salts = _pieces_needed(events if measure is None else measure, [key])
     if salts is None:
@@ -83,17 +83,25 @@ def running_totals(
 
 
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, RunningTotals], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame, RunningTotals], DataFrame],
+    measure: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``compute`` to ordinary and to hot groups, each with the running totals that suit them."""
-    ordinary, hot = split_hot_groups(rows, keys)
+    ordinary, hot = split_hot_groups(rows, keys, measure)
     result = compute(ordinary, window_totals)
     return result if hot is None else result.unionByName(compute(hot, sliced_totals))
 
 
-def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the groups that are too large for one task; the second result is None if none is."""
-    pieces = _pieces_needed(rows, keys)
+def split_hot_groups(
+    rows: DataFrame, keys: Sequence[str], measure: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Separate the groups that are too large for one task; the second result is None if none is.
+
+    Groups are counted in ``measure`` if that holds the same keys more cheaply.
+    """
+    pieces = _pieces_needed(rows if measure is None else measure, keys)
     return (rows, None) if pieces is None else (rows.where(pieces == 1), rows.where(pieces > 1))
 
 
@@ -158,7 +166,7 @@ def number_runs(
     through = sizes.groupby(restart_for)["_rows"].cumsum() if restart_for else sizes["_rows"].cumsum()
     shift = pa.array(through - sizes["_rows"] - sizes["_first"] + 1, pa.int64())
     shifts = rows.sparkSession.createDataFrame(runs.append_column("_shift", shift))
-    if len(runs) <= MAX_BROADCAST_RUNS:
+    if runs.nbytes <= MAX_BROADCAST_BYTES:
         shifts = F.broadcast(shifts)
     return (
         counted.join(shifts, run)

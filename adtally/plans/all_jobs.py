@@ -31,15 +31,20 @@ JOBS = tuple(job for step in STEPS for job in step)
 
 
 class Workspace:
-    """The output folder of the chain: a store of tables, and one store for each kind of export."""
+    """The output folder of the chain: a store of tables, and one for each kind of export and each stream."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
+        self.root = root
         self.tables = Store(spark, f"{root}/tables")
         self.reports = Store(spark, f"{root}/reports")
         self.behavior = Store(spark, f"{root}/behavior")
         self.dashboard = Store(spark, f"{root}/dashboard")
 
+    def live(self, job: str) -> Store:
+        """The store that a streaming job has to itself, so that it can run beside all others."""
+        return Store(self.spark, f"{self.root}/live/{job}")
+
 
 @dataclass(frozen=True)
 class Settings:

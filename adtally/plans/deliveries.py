@@ -1,9 +1,13 @@
-"""Remembering which named deliveries a table has taken in, so that sending one again changes nothing."""
+"""Remembering which deliveries a table has taken in, so that sending one again changes nothing."""
 
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
+from pyspark.sql import DataFrame
+
+from adtally.sources.csv_exports import Exports
 from adtally.sources.store import Transaction
 from adtally.tables import Table
 
@@ -20,3 +24,10 @@ def claim_delivery(changes: Transaction, table: Table, name: str) -> bool:
         return False
     changes.set_note(table, _DELIVERIES, [*applied, name])
     return True
+
+
+def content_name(exports: Exports) -> str:
+    """A name for a delivery that has none, from the number and the hashes of its rows."""
+    parts = (exports.events, exports.users, exports.campaigns, exports.malformed.drop("file_name"))
+    hashes = reduce(DataFrame.union, [part.selectExpr("CAST(xxhash64(*) AS decimal(20,0)) AS hash") for part in parts])
+    return "unnamed {} {}".format(*hashes.selectExpr("count(1)", "sum(hash)").first())

@@ -12,12 +12,21 @@ from adtally.operators.documents import PAGE_SIZE
 from adtally.plans.deliveries import claim_delivery
 from adtally.sources.csv_exports import ExportFiles, Exports
 from adtally.sources.results import write_json
-from adtally.sources.scratch import scratch_scope
+from adtally.sources.scratch import scratch_scope, stash
 from adtally.sources.store import Snapshot, Store, Transaction
-from adtally.tables import MALFORMED_LINES, USER_DOCUMENTS, Table, user_documents_with
+from adtally.tables import IMPRESSION_FIELDS, MALFORMED_LINES, USER_DOCUMENTS, Table, user_documents_with
 
 MALFORMED_DOCUMENT_LINES = Table("malformed_document_lines", MALFORMED_LINES.columns)
 
+# The behaviour questions, each with the fields of an impression that its answer needs.
+QUESTIONS = {
+    "all_interactions": tuple(IMPRESSION_FIELDS),
+    "last_5_sessions": ("ts", "was_clicked"),
+    "clicks_last_24h": ("ts", "campaign_name", "advertiser_name", "was_clicked"),
+    "ad_fatigue_users": ("campaign_name", "was_clicked"),
+    "top_categories": ("campaign_name", "was_clicked"),
+}
+
 
 def load_user_documents(store: Store, delivery: ExportFiles | Exports, page_size: int = PAGE_SIZE) -> None:
     """Replace all documents with those of a delivery of events and users.
@@ -25,15 +34,16 @@ def load_user_documents(store: Store, delivery: ExportFiles | Exports, page_size
     Documents show what users saw, so they keep events that the warehouse would reject.
     """
     with scratch_scope(store.spark), store.transaction() as changes:
+        changes.clear(MALFORMED_DOCUMENT_LINES)
         exports = _parsed(changes, delivery)
         impressions, profiles = documents.exported_impressions(exports.events), documents.profiles(exports.users)
-        changes.replace(USER_DOCUMENTS, documents.build_documents(impressions, profiles, page_size))
+        changes.replace(USER_DOCUMENTS, documents.build_documents(impressions, profiles, page_size, exports.events))
 
 
 def upsert_user_documents(
     store: Store, delivery: ExportFiles | Exports, name: str, page_size: int = PAGE_SIZE
 ) -> bool:
-    """Merge a further delivery into the documents of its active users; returns whether it was new.
+    """Write new documents for the active users of a further delivery; returns whether it was new.
 
     Documents keep repeated events, so content cannot tell a delivery sent twice from real repeats.
     Its ``name`` is therefore committed with the documents, and a known name is skipped.
@@ -42,39 +52,56 @@ def upsert_user_documents(
         if not claim_delivery(changes, USER_DOCUMENTS, name):
             return False
         exports = _parsed(changes, delivery)
-        profiles = documents.profiles(exports.users)
-        changes.merge(
-            USER_DOCUMENTS,
-            documents.exported_impressions(exports.events),
-            lambda stored, impressions: documents.merge_impressions(stored, impressions, profiles, page_size),
-        )
+        impressions, profiles = stash(documents.exported_impressions(exports.events)), documents.profiles(exports.users)
+        stored = changes.read_around(USER_DOCUMENTS, impressions)
+        changes.revise(USER_DOCUMENTS, documents.revised_documents(stored, impressions, profiles, page_size))
     return True
 
 
-def run_behavior_queries(
-    store: Store, stored: Snapshot, anchor: datetime, user_id: int | None = None, advertiser: str | None = None
-) -> None:
-    """Answer the five behaviour questions from ``stored`` documents and export them as JSON.
+def read_document(stored: Snapshot, user_id: int) -> DataFrame:
+    """The pages of one user's document, in order; none if the user is unknown."""
+    return stored.find(USER_DOCUMENTS, user_id).orderBy("page")
 
-    ``user_id`` narrows the three questions about single users, which then read one bucket, and
-    ``advertiser`` narrows the hourly clicks. Ad fatigue always covers everyone.
-    """
 
-    def of_user(table: Table) -> DataFrame:
-        return stored.read(table) if user_id is None else stored.find(table, user_id)
+def ask(
+    stored: Snapshot,
+    question: str,
+    user_id: int | None = None,
+    advertiser: str | None = None,
+    anchor: datetime | None = None,
+) -> DataFrame:
+    """Answer one of the ``QUESTIONS`` from ``stored`` documents, about everyone or about one user or advertiser.
 
-    click_times = user_documents_with("ts", "was_clicked")
-    click_campaigns = user_documents_with("campaign_name", "was_clicked")
-    shown = documents.unfold(stored.read(user_documents_with("ts", "campaign_name", "advertiser_name", "was_clicked")))
+    A question about a user reads one bucket. An unknown user or advertiser gives an empty answer.
+    ``clicks_last_24h`` counts from 24 hours before ``anchor``, by default now.
+    """
+    if question not in QUESTIONS:
+        raise ValueError(f"no such question: {question}")
+    table = user_documents_with(*QUESTIONS[question])
+    shown = documents.interactions(stored.read(table) if user_id is None else stored.find(table, user_id))
     if advertiser is not None:
-        shown = shown.where(F.col("advertiser_name") == advertiser)
+        shown = shown.where(F.col("impression.advertiser_name") == advertiser)
+    flat = shown.select("user_id", "session_id", "impression.*")
     answers = {
-        "all_interactions": documents.interactions(of_user(USER_DOCUMENTS)),
-        "last_5_sessions": behavior.recent_sessions(documents.unfold(of_user(click_times))),
-        "clicks_last_24h": behavior.hourly_campaign_clicks(shown, anchor),
-        "ad_fatigue_users": behavior.ad_fatigue(documents.unfold(stored.read(click_campaigns))),
-        "top_categories": behavior.user_top_campaigns(documents.unfold(of_user(click_campaigns))),
+        "all_interactions": lambda: shown,
+        "last_5_sessions": lambda: behavior.recent_sessions(flat),
+        "clicks_last_24h": lambda: behavior.hourly_campaign_clicks(flat, anchor or datetime.now()),
+        "ad_fatigue_users": lambda: behavior.ad_fatigue(flat),
+        "top_categories": lambda: behavior.user_top_campaigns(flat),
     }
+    return answers[question]()
+
+
+def run_behavior_queries(
+    store: Store, stored: Snapshot, anchor: datetime, user_id: int | None = None, advertiser: str | None = None
+) -> None:
+    """Answer the five behaviour questions from ``stored`` documents and export them as JSON.
+
+    ``user_id`` narrows the three questions about single users, and ``advertiser`` the hourly clicks.
+    Ad fatigue always covers everyone.
+    """
+    arguments = {"clicks_last_24h": {"advertiser": advertiser, "anchor": anchor}, "ad_fatigue_users": {}}
+    answers = {name: ask(stored, name, **arguments.get(name, {"user_id": user_id})) for name in QUESTIONS}
     store.export_all(answers, write_json)
 
 
@@ -82,5 +109,5 @@ def _parsed(changes: Transaction, delivery: ExportFiles | Exports) -> Exports:
     """The delivery's rows. If they are parsed here, the lines that are no records are quarantined here too."""
     if isinstance(delivery, ExportFiles):
         delivery = Exports.from_csv(changes.spark, delivery)
-        changes.replace(MALFORMED_DOCUMENT_LINES, delivery.malformed)
+        changes.append(MALFORMED_DOCUMENT_LINES, delivery.malformed)
     return delivery

@@ -34,6 +34,14 @@ PENDING_EVENTS = Table(
     "pending_events",
     {"src_order": "bigint", **{name: AD_EVENTS.columns[name] for name in ("event_id", *rollups.CAMPAIGN_DAILY_INPUT)}},
 )
+# The dashboard questions, each with the table that answers it.
+QUESTIONS = {
+    "ctr_per_campaign": CAMPAIGN_DAILY,
+    "top_advertisers": ADVERTISER_DAILY,
+    "user_engagement": ENGAGEMENT_HISTORY,
+    "top_users": USER_DAILY,
+    "top_advertisers_in_region": REGION_DAILY,
+}
 DEFAULT_LOOKBACK = timedelta(days=30)
 _BUILT_FROM = "newest_event_folders"
 
@@ -80,7 +88,7 @@ def refresh_campaign_days(store: Store, warehouse: TableSource, raw_events: Data
 
     Events that the warehouse lacks are kept as pending, in the same commit. Each day that gains one
     is counted afresh from stored and pending events together, so nothing is ever counted twice.
-    Other days keep their files.
+    Other days keep their files, and of their events only the ids are read.
     """
     stored = warehouse.read(AD_EVENTS)
     exported = normalize.timed_campaign_events(raw_events, warehouse.read(CAMPAIGNS))
@@ -93,7 +101,8 @@ def refresh_campaign_days(store: Store, warehouse: TableSource, raw_events: Data
         pending = changes.read(PENDING_EVENTS)
         arrived = pending.where("src_order IS NOT NULL")
         days = sorted(day for (day,) in arrived.select(F.to_date("ts")).distinct().collect())
-        events = stored.unionByName(pending, allowMissingColumns=True).where(F.to_date("ts").isin(days))
+        on_those_days = pending.where(F.to_date("ts").isin(days))
+        events = warehouse.read_days(AD_EVENTS, days).unionByName(on_those_days, allowMissingColumns=True)
         changes.replace_partitions(CAMPAIGN_DAILY, rollups.campaign_daily(events), days)
     return days
 
@@ -109,39 +118,50 @@ def upsert_engagement_history(store: Store, raw_events: DataFrame, campaigns: Da
     return entries
 
 
-def run_rollup_queries(
-    store: Store,
+def ask(
     stored: TableSource,
+    question: str,
     cutoff: date | str | None = None,
-    region: str = "USA",
+    region: str | None = None,
     user_id: int | None = None,
-) -> None:
-    """Answer the five dashboard questions from ``stored`` time series and export them as text tuples.
+) -> DataFrame:
+    """Answer one of the ``QUESTIONS`` from ``stored`` time series.
 
-    The rankings read only the days from ``cutoff`` on, by default 30 days ago. ``user_id`` narrows
-    the list of last ads seen to one user.
+    The rankings read only the days from ``cutoff`` on, by default 30 days ago. ``region`` narrows the
+    regional ranking and ``user_id`` the last ads seen; an unknown one gives an empty answer.
     """
-    since = date.today() - DEFAULT_LOOKBACK if cutoff is None else as_day(cutoff)
-    campaign_days, history, advertiser_days, user_days, region_days = run_together(
-        store.spark,
-        [
-            partial(stored.read, CAMPAIGN_DAILY),
-            partial(stored.read, ENGAGEMENT_HISTORY),
-            partial(stored.read, ADVERTISER_DAILY, since),
-            partial(stored.read, USER_DAILY, since),
-            partial(stored.read, REGION_DAILY, since),
-        ],
-    )
-    if user_id is not None:
-        history = history.where(F.col("user_id") == user_id)
-    in_region = rollups.top_advertisers_in_region(region_days.where(F.col("region_name") == region), since)
+    if question not in QUESTIONS:
+        raise ValueError(f"no such question: {question}")
+    table, since = QUESTIONS[question], date.today() - DEFAULT_LOOKBACK if cutoff is None else as_day(cutoff)
+
+    def only(rows: DataFrame, column: str, value: object) -> DataFrame:
+        return rows if value is None else rows.where(F.col(column) == value)
+
     answers = {
-        "ctr_per_campaign": rollups.daily_campaign_ctr(campaign_days),
-        "top_advertisers": rollups.top_advertisers_since(advertiser_days, since),
-        "user_engagement": rollups.last_ads_seen(history).drop("position"),
-        "top_users": rollups.top_users_since(user_days, since),
-        regional_export(region): in_region.orderBy("position").select("advertiser_id", "total_spend"),
+        "ctr_per_campaign": lambda: rollups.daily_campaign_ctr(stored.read(table)),
+        "top_advertisers": lambda: rollups.top_advertisers_since(stored.read(table, since), since),
+        "user_engagement": lambda: rollups.last_ads_seen(only(stored.read(table), "user_id", user_id)),
+        "top_users": lambda: rollups.top_users_since(stored.read(table, since), since),
+        "top_advertisers_in_region": lambda: rollups.top_advertisers_in_region(
+            only(stored.read(table, since), "region_name", region), since
+        ),
     }
+    return answers[question]()
+
+
+def run_rollup_queries(
+    store: Store,
+    stored: TableSource,
+    cutoff: date | str | None = None,
+    region: str = "USA",
+    user_id: int | None = None,
+) -> None:
+    """Answer the five dashboard questions as ``ask`` does, and export them as text tuples."""
+    asked = run_together(store.spark, [partial(ask, stored, name, cutoff, region, user_id) for name in QUESTIONS])
+    answers = dict(zip(QUESTIONS, asked))
+    answers["user_engagement"] = answers["user_engagement"].drop("position")
+    in_region = answers.pop("top_advertisers_in_region").orderBy("position")
+    answers[regional_export(region)] = in_region.select("advertiser_id", "total_spend")
     store.export_all(answers, write_tuples)
 
 

@@ -1,4 +1,4 @@
-"""The job that publishes the lookup tables for campaigns, advertisers and users."""
+"""Publishing the lookup tables for campaigns, advertisers and users, and looking ids up in them."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators import summaries
 from adtally.sources.folder import TableSource
-from adtally.sources.store import Store
+from adtally.sources.store import Snapshot, Store
 from adtally.tables import (
     AD_EVENTS,
     ADVERTISER_SPENDING,
@@ -50,10 +50,22 @@ def publish_entity_summaries(
     )
 
 
+def look_up_all(published: Snapshot, entity: str, ids: int | DataFrame) -> DataFrame:
+    """The published record of one ``campaign``, ``advertiser`` or ``user``, or of each id in a one-column table.
+
+    ``found`` tells whether there is one. If not, counts and amounts are 0 and a user's list is null.
+    """
+    table = LOOKUP_TABLES[entity]
+    ids = published.spark.range(1).select(F.lit(ids)) if isinstance(ids, int) else ids
+    wanted = ids.toDF(table.bucket_of).select(F.col(table.bucket_of).cast("bigint")).distinct()
+    records = published.read_around(table, wanted).withColumn("found", F.lit(True))
+    return wanted.join(records, table.bucket_of, "left").fillna(0).fillna(False)
+
+
 def look_up(store: Store, entity: str, entity_id: int) -> dict | None:
-    """The published record of one ``campaign``, ``advertiser`` or ``user``, or None if there is none."""
-    record = store.snapshot().find(LOOKUP_TABLES[entity], entity_id).first()
-    return record and record.asDict(recursive=True)
+    """One record of ``look_up_all``. An unknown campaign or advertiser has zeros; a user without clicks is None."""
+    record = look_up_all(store.snapshot(), entity, entity_id).first().asDict(recursive=True)
+    return record if record.pop("found") or entity != "user" else None
 
 
 def _only(rows: DataFrame, column: str, ids: Collection[int] | None) -> DataFrame:

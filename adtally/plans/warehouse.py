@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators import normalize, validation
+from adtally.operators.denormalize import wide_events
 from adtally.operators.validation import accepted, rejected
-from adtally.plans.deliveries import claim_delivery
+from adtally.plans.deliveries import claim_delivery, content_name
 from adtally.session import run_together
 from adtally.sources.csv_exports import ExportFiles, Exports
 from adtally.sources.folder import TableSource
@@ -37,6 +38,7 @@ from adtally.tables import (
     SET_ASIDE,
     USER_INTERESTS,
     WAREHOUSE,
+    WIDE_EVENTS,
     Table,
 )
 
@@ -60,7 +62,7 @@ def load_warehouse(store: Store, delivery: ExportFiles | Exports, strict: bool =
     with scratch_scope(store.spark), store.transaction() as warehouse:
         for table in (*WAREHOUSE, *SET_ASIDE):
             warehouse.clear(table)
-        return _load(warehouse, delivery, strict)
+        return _load(warehouse, _parsed(warehouse, delivery), strict)
 
 
 def extend_warehouse(
@@ -68,18 +70,20 @@ def extend_warehouse(
 ) -> EventCounts:
     """Add what is absent from a further delivery. Stored rows and ids never change.
 
-    A delivery with a ``name`` is taken in only once, and what it sets aside joins that of earlier
-    loads. Without a name, a repeat cannot be recognised, so its rejects replace the earlier ones.
+    What a delivery sets aside joins that of earlier loads, once. A delivery whose ``name`` is known is
+    skipped. One without a name is known by its content; it is offered again, as its unknown users and
+    campaigns may have come meanwhile, but its rejects are not written a second time.
     """
     with scratch_scope(store.spark), store.transaction() as warehouse:
-        if name is None:
-            for table in SET_ASIDE:
-                warehouse.clear(table)
-        elif not claim_delivery(warehouse, AD_EVENTS, name):
+        if name is not None and not claim_delivery(warehouse, AD_EVENTS, name):
             return EventCounts(inserted=0, skipped=0)
         for table in WAREHOUSE:
             warehouse.create(table)
-        return _load(warehouse, delivery, strict)
+        exports = _parsed(warehouse, delivery)
+        counts = _load(warehouse, exports, strict)
+        if name is None and not claim_delivery(warehouse, AD_EVENTS, content_name(exports)):
+            warehouse.revert(*SET_ASIDE)
+        return counts
 
 
 def copy_tables(source: TableSource, store: Store, *tables: Table) -> None:
@@ -87,6 +91,11 @@ def copy_tables(source: TableSource, store: Store, *tables: Table) -> None:
     store.replace_all({table: source.read(table) for table in tables})
 
 
+def publish_wide_events(store: Store, warehouse: TableSource) -> None:
+    """Replace the wide table with every stored event and the details of its campaign and user."""
+    store.replace(WIDE_EVENTS, wide_events({table: warehouse.read(table) for table in WAREHOUSE}))
+
+
 def row_counts(contents: Mapping[Table, DataFrame]) -> DataFrame:
     """The number of rows of each table."""
     counts = [
@@ -157,12 +166,16 @@ def add_events(warehouse: Transaction, raw_events: DataFrame) -> EventCounts:
     return EventCounts(*counts)
 
 
-def _load(warehouse: Transaction, exports: ExportFiles | Exports, strict: bool) -> EventCounts:
+def _parsed(warehouse: Transaction, delivery: ExportFiles | Exports) -> Exports:
+    if isinstance(delivery, Exports):
+        return delivery
+    if not delivery.campaigns:
+        raise ValueError("a warehouse load needs the campaign export")
+    return Exports.from_csv(warehouse.spark, delivery)
+
+
+def _load(warehouse: Transaction, exports: Exports, strict: bool) -> EventCounts:
     """Names first, then the users and campaigns that point to them, then what points to those."""
-    if isinstance(exports, ExportFiles):
-        if not exports.campaigns:
-            raise ValueError("a warehouse load needs the campaign export")
-        exports = Exports.from_csv(warehouse.spark, exports)
     events, users, campaigns = exports.events, exports.users, exports.campaigns
     run_together(
         warehouse.spark,

@@ -1,7 +1,11 @@
-"""Sessions, user documents and the five behaviour questions, all from the exported events."""
+"""Sessions, user documents and the five behaviour questions.
+
+The questions are answered from stored documents if the folder has them, and else from the exported events.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 from functools import reduce
@@ -9,16 +13,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions import metrics
 from adtally.functions.times import parse_time, time_literal
 from adtally.operators import behavior, documents
 from adtally.operators.audit import label_changes
 from adtally.plans import documents as jobs
+from adtally.queries.answers import answer_lines
 from adtally.queries.defaults import CLICKS_ANCHOR, LAST_DOCUMENT_LOAD
 from adtally.queries.sql_parts import CLICKS, DOCUMENTED, EXPORTED_EVENTS
 from adtally.sources.csv_exports import Exports
-from adtally.sources.folder import open_tables, read_table, read_tables
+from adtally.sources.folder import open_tables, read_table, read_tables, stored_with
 from adtally.sources.results import read_json
-from adtally.sources.store import Store
+from adtally.sources.store import Snapshot, Store
 from adtally.tables import RAW_EVENTS, RAW_USERS, USER_DOCUMENTS, user_documents_with
 
 
@@ -37,10 +43,10 @@ FROM exported_events WHERE user_id IS NOT NULL AND device IS NOT NULL AND ts IS
 """
 
 
-def user_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the user documents, and unfold them into every impression with its session."""
-    stored = _stored_documents(spark, data_dir).read(USER_DOCUMENTS)
-    return documents.unfold(stored).withColumn("position", F.col("position").cast("int"))
+def user_interactions(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
+    """Unfold the user documents into every impression with its session."""
+    answer = jobs.ask(_documents(spark, data_dir), "all_interactions", user_id)
+    return answer.select("user_id", "session_id", F.col("position").cast("int"), "impression.*")
 
 
 USER_INTERACTIONS_SQL = f"""
@@ -53,11 +59,9 @@ FROM documented
 """
 
 
-def recent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_sessions(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
     """Each known user's five latest sessions with their click counts."""
-    raw_events, raw_users = read_tables(spark, data_dir, RAW_EVENTS, RAW_USERS)
-    sessions = behavior.recent_sessions(documents.exported_impressions(raw_events)).drop("impressions")
-    return documents.of_known_users(sessions, raw_users)
+    return _about_users(spark, data_dir, user_id, "last_5_sessions", behavior.recent_sessions).drop("impressions")
 
 
 _LATEST_SESSIONS = f"""
@@ -68,10 +72,15 @@ FROM documented GROUP BY user_id, session_id QUALIFY position <= 5
 RECENT_SESSIONS_SQL = f"WITH {DOCUMENTED} SELECT * EXCLUDE (impressions) FROM ({_LATEST_SESSIONS})"
 
 
-def hourly_campaign_clicks(spark: SparkSession, data_dir: str, anchor: datetime = CLICKS_ANCHOR) -> DataFrame:
+def hourly_campaign_clicks(
+    spark: SparkSession, data_dir: str, anchor: datetime = CLICKS_ANCHOR, advertiser: str | None = None
+) -> DataFrame:
     """Known users' clicks per advertiser, campaign and hour of day, from 24 hours before the anchor."""
+    if stored := stored_with(spark, data_dir, USER_DOCUMENTS):
+        return jobs.ask(stored, "clicks_last_24h", advertiser=advertiser, anchor=anchor)
     impressions = documents.documented_impressions(*read_tables(spark, data_dir, RAW_EVENTS, RAW_USERS))
-    return behavior.hourly_campaign_clicks(impressions, anchor)
+    clicks = behavior.hourly_campaign_clicks(impressions, anchor)
+    return clicks if advertiser is None else clicks.where(F.col("advertiser_name") == advertiser)
 
 
 HOURLY_CAMPAIGN_CLICKS_SQL = f"""
@@ -81,10 +90,9 @@ FROM documented WHERE was_clicked AND ts >= TIMESTAMP '2024-11-12 03:01:37' GROU
 """
 
 
-def ad_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_fatigue(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
     """The known users who saw a campaign at least five times and never clicked it."""
-    raw_events, raw_users = read_tables(spark, data_dir, RAW_EVENTS, RAW_USERS)
-    return documents.of_known_users(behavior.ad_fatigue(documents.exported_impressions(raw_events)), raw_users)
+    return _about_users(spark, data_dir, user_id, "ad_fatigue_users", behavior.ad_fatigue)
 
 
 AD_FATIGUE_SQL = f"""
@@ -94,10 +102,9 @@ FROM documented GROUP BY 1, 2 HAVING total_impressions >= 5 AND total_clicks = 0
 """
 
 
-def user_top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_top_campaigns(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
     """Each known user's three most clicked campaigns."""
-    raw_events, raw_users = read_tables(spark, data_dir, RAW_EVENTS, RAW_USERS)
-    return documents.of_known_users(behavior.user_top_campaigns(documents.exported_impressions(raw_events)), raw_users)
+    return _about_users(spark, data_dir, user_id, "top_categories", behavior.user_top_campaigns)
 
 
 USER_TOP_CAMPAIGNS_SQL = f"""
@@ -109,10 +116,42 @@ FROM documented WHERE was_clicked GROUP BY user_id, campaign_name QUALIFY positi
 """
 
 
+def ask_documents(spark: SparkSession, data_dir: str, anchor: datetime = CLICKS_ANCHOR) -> DataFrame:
+    """Ask the documents, one question at a time, about the user and the advertiser with the most clicks."""
+    stored = _documents(spark, data_dir)
+    shown = documents.unfold(stored.read(user_documents_with("advertiser_name", "was_clicked")))
+    user_id, advertiser = _most_clicked(shown, "user_id", 0), _most_clicked(shown, "advertiser_name", "")
+    impression = ["impression.*", "impression.ts AS event_time", "bigint(impression.was_clicked) AS clicks"]
+    about_user = {
+        "all_interactions": ["session_id", *impression],
+        "last_5_sessions": ["session_id", "start_time AS event_time", "clicks"],
+        "top_categories": ["campaign_name", "clicks"],
+    }
+    answers = {(name, user_id): jobs.ask(stored, name, user_id).selectExpr(*kept) for name, kept in about_user.items()}
+    answers["clicks_last_24h", advertiser] = jobs.ask(stored, "clicks_last_24h", advertiser=advertiser, anchor=anchor)
+    return answer_lines(answers, "session_id", "event_id", "event_time", "campaign_name", "hour_of_day", "clicks")
+
+
+ASK_DOCUMENTS_SQL = f"""
+WITH {DOCUMENTED},
+chosen AS (SELECT user_id FROM documented GROUP BY 1 ORDER BY {CLICKS} DESC, 1 LIMIT 1)
+SELECT 'all_interactions' AS question, user_id::VARCHAR AS argument, session_id, event_id, ts AS event_time,
+       campaign_name, NULL::INTEGER AS hour_of_day, was_clicked::BIGINT AS clicks
+FROM documented JOIN chosen USING (user_id)
+UNION ALL SELECT 'last_5_sessions', user_id::VARCHAR, session_id, NULL, start_time, NULL, NULL, clicks
+FROM ({_LATEST_SESSIONS}) JOIN chosen USING (user_id)
+UNION ALL SELECT 'top_categories', user_id::VARCHAR, NULL, NULL, NULL, campaign_name, NULL, clicks
+FROM ({USER_TOP_CAMPAIGNS_SQL}) JOIN chosen USING (user_id)
+UNION ALL SELECT 'clicks_last_24h', advertiser_name, NULL, NULL, NULL, campaign_name, hour_of_day, clicks
+FROM ({HOURLY_CAMPAIGN_CLICKS_SQL}) WHERE advertiser_name = (
+    SELECT advertiser_name FROM documented WHERE advertiser_name <> '' GROUP BY 1 ORDER BY {CLICKS} DESC, 1 LIMIT 1)
+"""
+
+
 def run_behavior_queries(spark: SparkSession, data_dir: str, anchor: datetime = CLICKS_ANCHOR) -> DataFrame:
     """Export the five behaviour answers as JSON from stored documents, and count what each export holds."""
     answers = Store.temporary(spark)
-    jobs.run_behavior_queries(answers, _stored_documents(spark, data_dir).snapshot(), anchor)
+    jobs.run_behavior_queries(answers, _documents(spark, data_dir), anchor)
     impressions_and_clicks = {
         "all_interactions": ("1", "int(impression.was_clicked)"),
         "last_5_sessions": ("impressions", "clicks"),
@@ -171,7 +210,27 @@ FROM documented GROUP BY 1
 """
 
 
-def _stored_documents(spark: SparkSession, data_dir: str) -> Store:
+def _documents(spark: SparkSession, data_dir: str) -> Snapshot:
+    if stored := stored_with(spark, data_dir, USER_DOCUMENTS):
+        return stored
     store = Store.temporary(spark)
     jobs.load_user_documents(store, Exports.from_tables(open_tables(spark, data_dir)))
-    return store
+    return store.snapshot()
+
+
+def _about_users(
+    spark: SparkSession, data_dir: str, user_id: int | None, question: str, answer: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Without stored documents, ``answer`` is applied to the export, which is cheaper than nesting it first."""
+    if stored := stored_with(spark, data_dir, USER_DOCUMENTS):
+        return jobs.ask(stored, question, user_id)
+    raw_events, raw_users = read_tables(spark, data_dir, RAW_EVENTS, RAW_USERS)
+    if user_id is not None:
+        raw_events = raw_events.where(F.col("user_id") == user_id)
+    return documents.of_known_users(answer(documents.exported_impressions(raw_events)), raw_users)
+
+
+def _most_clicked(shown: DataFrame, column: str, default: int | str) -> int | str:
+    counts = shown.where(F.isnotnull(column)).groupBy(column).agg(metrics.clicks())
+    best = counts.orderBy(F.desc("clicks"), column).first()
+    return best[0] if best else default

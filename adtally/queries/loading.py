@@ -23,6 +23,7 @@ from adtally.tables import (
     RAW_USERS,
     USER_INTERESTS,
     WAREHOUSE,
+    WIDE_EVENTS,
     Table,
 )
 
@@ -241,6 +242,26 @@ WHERE sound AND event_id NOT IN (SELECT event_id FROM ad_events)
 """
 
 
+def denormalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one wide row per event, with the details and interests of its campaign and its user."""
+    store = Store.temporary(spark)
+    warehouse.publish_wide_events(store, open_tables(spark, data_dir))
+    return store.read(WIDE_EVENTS)
+
+
+_INTEREST_LIST = "SELECT coalesce(string_agg(DISTINCT interest_name, ',' ORDER BY interest_name), '') FROM interests"
+DENORMALIZE_EVENTS_SQL = f"""
+SELECT e.*, campaign_name, start_date, end_date, budget, remaining_budget, targeting_age_min, targeting_age_max,
+       ad_slot_size, advertiser_name, aim.location_name AS targeted_location, age, gender, signup_date,
+       home.location_name AS home_location,
+       ({_INTEREST_LIST} NATURAL JOIN campaign_interests p WHERE p.campaign_id = e.campaign_id) AS campaign_interest_list,
+       ({_INTEREST_LIST} NATURAL JOIN user_interests p WHERE p.user_id = e.user_id) AS user_interest_list
+FROM ad_events e LEFT JOIN campaigns USING (campaign_id) LEFT JOIN advertisers USING (advertiser_id)
+LEFT JOIN ad_users u USING (user_id) LEFT JOIN locations home ON home.location_id = u.location_id
+LEFT JOIN locations aim ON aim.location_id = targeting_location_id
+"""
+
+
 def _copy_of(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     store = Store.temporary(spark)
     warehouse.copy_tables(open_tables(spark, data_dir), store, *tables)

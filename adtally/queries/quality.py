@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.operators import audit
+from adtally.operators import audit, changes
 from adtally.plans import screening
 from adtally.queries.sql_parts import EXPORTED_CAMPAIGNS, EXPORTED_EVENTS, EXPORTED_USERS
 from adtally.sources.csv_exports import Exports
@@ -151,3 +151,32 @@ VALIDATE_CONSTRAINTS_SQL = "\nUNION ALL ".join(
         _unknown("ad_events", "user_id", "ad_users", "user_id"),
     ]
 )
+
+
+def detect_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the exports say differently about stored users, campaigns and events, field by field."""
+    tables = (*WAREHOUSE, RAW_USERS, RAW_CAMPAIGNS, RAW_EVENTS)
+    return changes.export_changes(dict(zip(tables, read_tables(spark, data_dir, *tables))))
+
+
+def _changed(source: str, key: str, field: str) -> str:
+    text = "strftime({}, '%Y-%m-%d %H:%M:%S')" if field in ("ts", "click_ts") else "nullif({}::VARCHAR, '')"
+    return f"""
+SELECT '{source}' AS source, src_order, '{field}' AS field, {key}::VARCHAR AS entity_key,
+       {text.format(f"s.{field}")} AS stored_value, {text.format(f"e.{field}")} AS exported_value
+FROM (FROM sent_{source} QUALIFY src_order = max(src_order) OVER (PARTITION BY {key})) e JOIN held_{source} s USING ({key})
+WHERE nullif(s.{field}::VARCHAR, '') IS DISTINCT FROM e.{field}::VARCHAR
+"""
+
+
+DETECT_EXPORT_CHANGES_SQL = f"""
+WITH {EXPORTED_USERS}, {EXPORTED_CAMPAIGNS}, {EXPORTED_EVENTS},
+sent_users AS (SELECT *, signup_day AS signup_date FROM exported_users),
+sent_campaigns AS (FROM exported_campaigns), sent_events AS (FROM exported_events),
+held_users AS (FROM ad_users LEFT JOIN locations USING (location_id)),
+held_campaigns AS (FROM campaigns LEFT JOIN advertisers USING (advertiser_id)
+                   QUALIFY campaign_id = max(campaign_id) OVER (PARTITION BY campaign_name)),
+held_events AS (FROM ad_events LEFT JOIN campaigns USING (campaign_id))
+""" + "UNION ALL".join(
+    _changed(source, key, field) for source, (key, fields) in changes.COMPARED.items() for field in fields
+)

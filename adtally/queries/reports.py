@@ -11,7 +11,7 @@ from adtally.queries.defaults import REPORT_PERIOD
 from adtally.queries.sql_parts import CLICKS, in_cents
 from adtally.sources.folder import open_tables, read_table, read_tables
 from adtally.sources.store import Store
-from adtally.tables import AD_EVENTS, AD_USERS, ADVERTISERS, CAMPAIGNS
+from adtally.tables import AD_EVENTS, AD_USERS, ADVERTISERS, CAMPAIGNS, Table
 
 _IN_PERIOD = "ts BETWEEN TIMESTAMP '2024-11-01 00:00:00' AND TIMESTAMP '2024-11-30 00:00:00'"
 _CTR = f"CAST({in_cents(f'100 * {CLICKS}', 'count(*)')} AS DECIMAL(5,2))"
@@ -19,7 +19,7 @@ _CTR = f"CAST({in_cents(f'100 * {CLICKS}', 'count(*)')} AS DECIMAL(5,2))"
 
 def top_campaigns_by_ctr(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """The five campaigns with the best click-through rate in the period."""
-    return reports.top_campaigns_by_ctr(*read_tables(spark, data_dir, AD_EVENTS, CAMPAIGNS, ADVERTISERS), period)
+    return reports.top_campaigns_by_ctr(*_in_period(spark, data_dir, period, CAMPAIGNS, ADVERTISERS), period)
 
 
 TOP_CAMPAIGNS_BY_CTR_SQL = f"""
@@ -33,7 +33,7 @@ GROUP BY 1, 2, 3 ORDER BY ctr_percent DESC, campaign_id LIMIT 5
 
 def top_advertisers_by_spend(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """The ten advertisers that spent most in the period."""
-    return reports.top_advertisers_by_spend(*read_tables(spark, data_dir, AD_EVENTS, CAMPAIGNS, ADVERTISERS), period)
+    return reports.top_advertisers_by_spend(*_in_period(spark, data_dir, period, CAMPAIGNS, ADVERTISERS), period)
 
 
 TOP_ADVERTISERS_BY_SPEND_SQL = f"""
@@ -46,7 +46,7 @@ GROUP BY 1 ORDER BY total_spend DESC NULLS LAST, advertiser_name LIMIT 10
 
 def campaign_cost_efficiency(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """Each campaign's cost per click and per thousand impressions in the period."""
-    return reports.campaign_cost_efficiency(*read_tables(spark, data_dir, AD_EVENTS, CAMPAIGNS), period)
+    return reports.campaign_cost_efficiency(*_in_period(spark, data_dir, period, CAMPAIGNS), period)
 
 
 CAMPAIGN_COST_EFFICIENCY_SQL = f"""
@@ -60,7 +60,7 @@ GROUP BY 1, 2
 
 def top_locations_by_revenue(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """The ten places where clicked ads earned most in the period."""
-    return reports.top_locations_by_revenue(read_table(spark, data_dir, AD_EVENTS), period)
+    return reports.top_locations_by_revenue(*_in_period(spark, data_dir, period), period)
 
 
 TOP_LOCATIONS_BY_REVENUE_SQL = f"""
@@ -130,3 +130,9 @@ RUN_REPORTS_SQL = "UNION ALL".join(
         _lines_sql("device_performance", DEVICE_CTR_SQL, "device", "ctr_percent"),
     ]
 )
+
+
+def _in_period(spark: SparkSession, data_dir: str, period: Period, *others: Table) -> list[DataFrame]:
+    """The events of the period's days, and then some whole tables."""
+    tables = open_tables(spark, data_dir)
+    return [tables.read(AD_EVENTS, period.first_day, period.last_day), *map(tables.read, others)]

@@ -1,7 +1,11 @@
-"""The five time series, the jobs that store and refresh them, and the dashboard questions."""
+"""The five time series, the jobs that store and refresh them, and the dashboard questions.
+
+The questions are answered from the folder's own time series if it has them; else those are built first.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -12,11 +16,14 @@ from adtally.functions.metrics import total_or_zero
 from adtally.operators import rollups
 from adtally.operators.audit import label_changes
 from adtally.plans import rollups as jobs
+from adtally.plans import warehouse
+from adtally.queries.answers import answer_lines
 from adtally.queries.defaults import DASHBOARD_CUTOFF
-from adtally.queries.sql_parts import CAMPAIGN_IDS, CLICKS, EXPORTED_EVENTS
-from adtally.sources.folder import open_tables, read_table, read_tables
+from adtally.queries.sql_parts import CAMPAIGN_IDS, CLICKS, EXPORTED_CAMPAIGNS, EXPORTED_EVENTS, EXPORTED_USERS
+from adtally.sources.csv_exports import Exports
+from adtally.sources.folder import open_tables, read_table, read_tables, stored_with
 from adtally.sources.results import read_tuples
-from adtally.sources.store import Store
+from adtally.sources.store import Snapshot, Store
 from adtally.tables import (
     AD_EVENTS,
     ADVERTISER_DAILY,
@@ -27,7 +34,9 @@ from adtally.tables import (
     RAW_EVENTS,
     REGION_DAILY,
     ROLLUPS,
+    TOTAL,
     USER_DAILY,
+    WAREHOUSE,
     Table,
 )
 
@@ -94,21 +103,7 @@ WHERE ts IS NOT NULL AND advertiser_id IS NOT NULL GROUP BY 1, 2, 3
 
 def load_daily_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all five time series, and give the rows and the summed measure of each stored day."""
-    written = _stored(spark, data_dir, *ROLLUPS).read_all(*ROLLUPS)
-    measures = {
-        CAMPAIGN_DAILY: F.col("impressions"),
-        ADVERTISER_DAILY: F.col("total_spend"),
-        ENGAGEMENT_HISTORY: F.col("ad_clicked").cast("int"),
-        USER_DAILY: F.col("clicks"),
-        REGION_DAILY: F.col("total_spend"),
-    }
-    days = [
-        written[table]
-        .groupBy(F.lit(table.name).alias("table_name"), F.to_date(table.day_of).alias("day"))
-        .agg(F.count("*").alias("row_count"), total_or_zero(measure).alias("total"))
-        for table, measure in measures.items()
-    ]
-    return reduce(DataFrame.union, days)
+    return _day_totals(_built(spark, data_dir, *ROLLUPS))
 
 
 LOAD_DAILY_ROLLUPS_SQL = f"""
@@ -124,9 +119,49 @@ GROUP BY 1, 2
 """
 
 
+def refresh_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports into a copy of the warehouse, and redo all five time series for the days that changed."""
+    store, tables = Store.temporary(spark), open_tables(spark, data_dir)
+    warehouse.copy_tables(tables, store, *WAREHOUSE)
+    jobs.refresh_rollups(store)
+    warehouse.extend_warehouse(store, Exports.from_tables(tables), "exports")
+    days = jobs.refresh_rollups(store)
+    return _day_totals(store).withColumn("refreshed", F.col("day").isin(days))
+
+
+# Only counts and sums are returned, so names and file positions can stand in for the ids that a load gives out.
+REFRESH_ROLLUPS_SQL = f"""
+WITH {EXPORTED_EVENTS}, {EXPORTED_USERS}, {EXPORTED_CAMPAIGNS},
+all_locations AS (
+    SELECT coalesce(location_id::VARCHAR, 'new ' || location_name) AS location_id, location_name
+    FROM (SELECT location_name FROM exported_events UNION SELECT location_name FROM exported_users)
+    FULL JOIN locations USING (location_name) WHERE location_id IS NOT NULL OR length(location_name) <= 100),
+all_campaigns AS (
+    SELECT campaign_id::HUGEINT AS campaign_id, campaign_name, advertiser_id::VARCHAR AS advertiser_id,
+           targeting_location_id::VARCHAR AS targeting_location_id FROM campaigns
+    UNION ALL
+    SELECT (1::HUGEINT << 65) + src_order, campaign_name,
+           coalesce(advertiser_id::VARCHAR, if(length(advertiser_name) <= 100, 'new ' || advertiser_name, NULL)),
+           location_id
+    FROM exported_campaigns LEFT JOIN advertisers USING (advertiser_name)
+    LEFT JOIN all_locations ON location_name = country
+    WHERE sound AND campaign_name NOT IN (SELECT campaign_name FROM campaigns)),
+added AS (
+    SELECT event_id, campaign_id, user_id, ts, ad_cost, was_clicked FROM exported_events
+    JOIN (SELECT campaign_name, max(campaign_id) AS campaign_id FROM all_campaigns GROUP BY 1) USING (campaign_name)
+    WHERE sound AND event_id NOT IN (SELECT event_id FROM ad_events)
+      AND user_id IN (SELECT user_id FROM ad_users UNION SELECT user_id FROM exported_users WHERE sound)
+    QUALIFY src_order = min(src_order) OVER (PARTITION BY event_id)),
+all_events AS (FROM added UNION ALL BY NAME FROM ad_events)
+SELECT *, day IN (SELECT ts::DATE FROM added WHERE ts IS NOT NULL) AS refreshed
+FROM (WITH ad_events AS (FROM all_events), campaigns AS (FROM all_campaigns), locations AS (FROM all_locations)
+      {LOAD_DAILY_ROLLUPS_SQL})
+"""
+
+
 def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the campaign days, then redo only those on which the event export brings something new."""
-    store, tables = _stored(spark, data_dir, CAMPAIGN_DAILY), open_tables(spark, data_dir)
+    store, tables = _built(spark, data_dir, CAMPAIGN_DAILY), open_tables(spark, data_dir)
     days = jobs.refresh_campaign_days(store, tables, tables.read(RAW_EVENTS))
     return store.read(CAMPAIGN_DAILY).withColumn("refreshed", F.col("event_date").isin(days))
 
@@ -148,7 +183,7 @@ FROM (
 
 def upsert_engagement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the engagement history, upsert the exported events into it, and say how each entry changed."""
-    store = _stored(spark, data_dir, ENGAGEMENT_HISTORY)
+    store = _built(spark, data_dir, ENGAGEMENT_HISTORY)
     before = store.read(ENGAGEMENT_HISTORY)
     incoming = jobs.upsert_engagement_history(store, *read_tables(spark, data_dir, RAW_EVENTS, CAMPAIGNS))
     return label_changes(store.read(ENGAGEMENT_HISTORY), before, incoming, ENGAGEMENT_HISTORY.key)
@@ -171,7 +206,7 @@ FROM history h FULL JOIN incoming i USING (user_id, event_time)
 
 def daily_campaign_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click rate of every campaign and day, from the stored campaign days."""
-    return rollups.daily_campaign_ctr(_stored(spark, data_dir, CAMPAIGN_DAILY).read(CAMPAIGN_DAILY))
+    return jobs.ask(_series(spark, data_dir, CAMPAIGN_DAILY), "ctr_per_campaign")
 
 
 DAILY_CAMPAIGN_CTR_SQL = f"SELECT campaign_id, event_date, ctr FROM ({ROLLUP_CAMPAIGN_DAILY_SQL})"
@@ -179,8 +214,7 @@ DAILY_CAMPAIGN_CTR_SQL = f"SELECT campaign_id, event_date, ctr FROM ({ROLLUP_CAM
 
 def top_advertisers_since(spark: SparkSession, data_dir: str, cutoff: date = DASHBOARD_CUTOFF) -> DataFrame:
     """The five advertisers that spent most since the cutoff, from those days of the stored table."""
-    days = _stored(spark, data_dir, ADVERTISER_DAILY).read(ADVERTISER_DAILY, cutoff)
-    return rollups.top_advertisers_since(days, cutoff)
+    return jobs.ask(_series(spark, data_dir, ADVERTISER_DAILY), "top_advertisers", cutoff)
 
 
 TOP_ADVERTISERS_SINCE_SQL = """
@@ -190,9 +224,12 @@ GROUP BY 1 ORDER BY total_spend DESC NULLS LAST, advertiser_id LIMIT 5
 """
 
 
-def last_ads_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_ads_seen(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
     """The last ten ads that each user saw, clicked or not."""
-    return rollups.last_ads_seen(engagement_history(spark, data_dir))
+    if stored := stored_with(spark, data_dir, ENGAGEMENT_HISTORY):
+        return jobs.ask(stored, "user_engagement", user_id=user_id)
+    latest = rollups.last_ads_seen(engagement_history(spark, data_dir))
+    return latest if user_id is None else latest.where(F.col("user_id") == user_id)
 
 
 LAST_ADS_SEEN_SQL = f"""
@@ -204,7 +241,7 @@ FROM ({ENGAGEMENT_HISTORY_SQL}) QUALIFY position <= 10
 
 def top_users_since(spark: SparkSession, data_dir: str, cutoff: date = DASHBOARD_CUTOFF) -> DataFrame:
     """The ten users with the most clicks since the cutoff, from those days of the stored table."""
-    return rollups.top_users_since(_stored(spark, data_dir, USER_DAILY).read(USER_DAILY, cutoff), cutoff)
+    return jobs.ask(_series(spark, data_dir, USER_DAILY), "top_users", cutoff)
 
 
 TOP_USERS_SINCE_SQL = f"""
@@ -213,10 +250,11 @@ GROUP BY 1 ORDER BY clicks DESC, user_id LIMIT 10
 """
 
 
-def top_advertisers_in_region(spark: SparkSession, data_dir: str, cutoff: date = DASHBOARD_CUTOFF) -> DataFrame:
+def top_advertisers_in_region(
+    spark: SparkSession, data_dir: str, cutoff: date = DASHBOARD_CUTOFF, region: str | None = None
+) -> DataFrame:
     """Each targeted country's five top advertisers since the cutoff, from those days of the stored table."""
-    days = _stored(spark, data_dir, REGION_DAILY).read(REGION_DAILY, cutoff)
-    return rollups.top_advertisers_in_region(days, cutoff)
+    return jobs.ask(_series(spark, data_dir, REGION_DAILY), "top_advertisers_in_region", cutoff, region)
 
 
 TOP_ADVERTISERS_IN_REGION_SQL = f"""
@@ -229,12 +267,52 @@ QUALIFY position <= 5
 """
 
 
+def ask_rollups(spark: SparkSession, data_dir: str, regions: Sequence[str] = ("USA", "Germany")) -> DataFrame:
+    """Ask the time series, one question at a time, about their last 30 days and the user who saw the most ads."""
+    stored = _series(spark, data_dir, ADVERTISER_DAILY, USER_DAILY, REGION_DAILY, ENGAGEMENT_HISTORY)
+    timed = read_table(spark, data_dir, AD_EVENTS).where("ts IS NOT NULL")
+    cutoff = (timed.agg(F.max(F.to_date("ts"))).first()[0] or date.today()) - jobs.DEFAULT_LOOKBACK
+    user_id, _ = timed.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").first() or (0, 0)
+    position = F.expr("row_number() OVER (ORDER BY value DESC, entity_id)")
+    answers = {
+        (name, cutoff): jobs.ask(stored, name, cutoff).toDF("entity_id", "value").withColumn("position", position)
+        for name in ("top_advertisers", "top_users")
+    }
+    for region in regions:
+        ranking = jobs.ask(stored, "top_advertisers_in_region", cutoff, region)
+        answers["top_advertisers_in_region", region] = ranking.toDF("region", "position", "entity_id", "value")
+    answers["user_engagement", user_id] = jobs.ask(stored, "user_engagement", user_id=user_id).selectExpr(
+        "position", "campaign_id AS entity_id", "int(ad_clicked) AS value", "event_time"
+    )
+    return answer_lines(answers, "position", "entity_id", f"CAST(value AS {TOTAL})", "event_time")
+
+
+ASK_ROLLUPS_SQL = f"""
+WITH since AS (SELECT *, max(ts::DATE) OVER () - 30 AS cutoff FROM ad_events QUALIFY ts >= cutoff),
+spent AS (FROM since JOIN campaigns USING (campaign_id) WHERE advertiser_id IS NOT NULL)
+SELECT question, argument,
+       row_number() OVER (PARTITION BY question, argument ORDER BY amount DESC NULLS LAST, id)::INTEGER AS position,
+       id AS entity_id, amount::DECIMAL(20,2) AS value, NULL::TIMESTAMP AS event_time
+FROM (
+    SELECT 'top_advertisers' AS question, cutoff::VARCHAR AS argument, advertiser_id AS id, sum(ad_cost) AS amount
+    FROM spent GROUP BY ALL
+    UNION ALL SELECT 'top_users', cutoff::VARCHAR, user_id, {CLICKS} FROM since GROUP BY ALL
+    UNION ALL SELECT 'top_advertisers_in_region', l.location_name, advertiser_id, sum(ad_cost)
+    FROM spent JOIN locations l ON location_id = targeting_location_id
+    WHERE l.location_name IN ('USA', 'Germany') GROUP BY ALL)
+QUALIFY position <= if(question = 'top_users', 10, 5)
+UNION ALL SELECT 'user_engagement', user_id::VARCHAR, position, campaign_id, ad_clicked::INTEGER, event_time
+FROM ({LAST_ADS_SEEN_SQL})
+WHERE user_id = (SELECT user_id FROM ad_events GROUP BY 1 ORDER BY count(ts) DESC, 1 LIMIT 1)
+"""
+
+
 def run_rollup_queries(
     spark: SparkSession, data_dir: str, cutoff: date | str = DASHBOARD_CUTOFF, region: str = "USA"
 ) -> DataFrame:
     """Export the five dashboard answers as text, and give the lines and summed measure of each file set."""
     answers = Store.temporary(spark)
-    jobs.run_rollup_queries(answers, _stored(spark, data_dir, *ROLLUPS).snapshot(), cutoff, region)
+    jobs.run_rollup_queries(answers, _series(spark, data_dir, *ROLLUPS), cutoff, region)
     measures = {
         "ctr_per_campaign": "ctr",
         "top_advertisers": "total_spend",
@@ -263,7 +341,29 @@ FROM ({TOP_ADVERTISERS_IN_REGION_SQL}) WHERE region_name = 'USA'
 """
 
 
-def _stored(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
+def _built(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     store = Store.temporary(spark)
     jobs.load_daily_rollups(store, open_tables(spark, data_dir), tables)
     return store
+
+
+def _series(spark: SparkSession, data_dir: str, *tables: Table) -> Snapshot:
+    return stored_with(spark, data_dir, *tables) or _built(spark, data_dir, *tables).snapshot()
+
+
+def _day_totals(store: Store) -> DataFrame:
+    written = store.read_all(*ROLLUPS)
+    measures = {
+        CAMPAIGN_DAILY: F.col("impressions"),
+        ADVERTISER_DAILY: F.col("total_spend"),
+        ENGAGEMENT_HISTORY: F.col("ad_clicked").cast("int"),
+        USER_DAILY: F.col("clicks"),
+        REGION_DAILY: F.col("total_spend"),
+    }
+    days = [
+        written[table]
+        .groupBy(F.lit(table.name).alias("table_name"), F.to_date(table.day_of).alias("day"))
+        .agg(F.count("*").alias("row_count"), total_or_zero(measure).alias("total"))
+        for table, measure in measures.items()
+    ]
+    return reduce(DataFrame.union, days)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import summaries
 from adtally.plans import summaries as jobs
 from adtally.queries.sql_parts import CLICKS
-from adtally.sources.folder import open_tables, read_table, read_tables
+from adtally.sources.folder import open_tables, read_table, read_tables, stored_with
+from adtally.sources.scratch import stash
 from adtally.sources.store import Store
 from adtally.tables import (
     AD_EVENTS,
+    AD_USERS,
     ADVERTISER_SPENDING,
     ADVERTISERS,
     CAMPAIGN_PERFORMANCE,
@@ -90,3 +94,38 @@ UNION ALL
 SELECT 'user', user_id, NULL, NULL, NULL, NULL, count(*)::INTEGER, arg_min(campaign_id, position)
 FROM ({USER_RECENT_CLICKS_SQL}) GROUP BY user_id
 """
+
+
+def lookup_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up every campaign, advertiser and user id as each of the three, in the published summaries."""
+    store, tables = Store.temporary(spark), open_tables(spark, data_dir)
+    published = stored_with(spark, data_dir, *jobs.LOOKUP_TABLES.values())
+    if not published:
+        jobs.publish_entity_summaries(store, tables)
+        published = store.snapshot()
+    known = [tables.read(table).select(*table.key) for table in (CAMPAIGNS, ADVERTISERS, AD_USERS)]
+    ids = stash(reduce(DataFrame.union, known))
+    shown = {
+        "campaign": ["impressions", "clicks", "ctr", "spend"],
+        "advertiser": ["total_spend AS spend"],
+        "user": ["array_join(engagements.campaign_id, ',') AS campaign_ids"],
+    }
+    answers = [
+        jobs.look_up_all(published, name, ids).selectExpr(f"'{name}' AS entity", f"{name}_id AS entity_id", "found", *own)
+        for name, own in shown.items()
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
+
+
+LOOKUP_SUMMARIES_SQL = f"""
+WITH ids AS (SELECT campaign_id AS id FROM campaigns UNION SELECT advertiser_id FROM advertisers
+             UNION SELECT user_id FROM ad_users)
+SELECT 'campaign' AS entity, id AS entity_id, campaign_id IS NOT NULL AS found, coalesce(impressions, 0) AS impressions,
+       coalesce(clicks, 0) AS clicks, coalesce(ctr, 0)::DECIMAL(5,4) AS ctr, coalesce(spend, 0) AS spend,
+       NULL::VARCHAR AS campaign_ids
+FROM ids LEFT JOIN ({CAMPAIGN_SUMMARY_SQL}) ON campaign_id = id
+UNION ALL SELECT 'advertiser', id, advertiser_id IS NOT NULL, NULL, NULL, NULL, coalesce(total_spend, 0), NULL
+FROM ids LEFT JOIN ({ADVERTISER_SUMMARY_SQL}) ON advertiser_id = id
+UNION ALL SELECT 'user', id, count(user_id) > 0, NULL, NULL, NULL, NULL, string_agg(campaign_id, ',' ORDER BY position)
+FROM ids LEFT JOIN ({USER_RECENT_CLICKS_SQL}) ON user_id = id GROUP BY id
+"""

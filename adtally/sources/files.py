@@ -24,6 +24,10 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(folder))
         return [f"{folder}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory()]
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under ``folder``."""
+        return self._hadoop.getContentSummary(self._path(folder)).getLength()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._hadoop.open(self._path(path))

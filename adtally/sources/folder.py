@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.sources.store import Store
+from adtally.sources.store import Snapshot, Store
 from adtally.tables import Table
 
 
@@ -18,6 +19,9 @@ class TableSource(Protocol):
     def read(self, table: Table, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The table's rows, optionally only those of a range of days, both ends inclusive."""
 
+    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
+        """The table's rows on the given days."""
+
 
 class ParquetFolder:
     """A read-only source of tables, each a Parquet file or a folder of them."""
@@ -35,6 +39,11 @@ class ParquetFolder:
             rows = rows.where(F.to_date(table.day_of) <= last_day)
         return rows
 
+    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
+        """The table's rows on the given days."""
+        rows = self.read(table, min(days, default=None), max(days, default=None))
+        return rows.where(F.to_date(table.day_of).isin(list(days)))
+
     def stream(self, table: Table) -> DataFrame:
         """The table as a stream of its files."""
         # A streaming source takes a plain path for a folder, but a pattern may match a single file.
@@ -42,12 +51,18 @@ class ParquetFolder:
         return self.spark.readStream.schema(table.schema).parquet(pattern)
 
 
-def open_tables(spark: SparkSession, folder: str) -> TableSource:
+def open_tables(spark: SparkSession, folder: str) -> Snapshot | ParquetFolder:
     """The tables in ``folder``, which may be a store or hold one ``<name>.parquet`` per table."""
     store = Store(spark, folder)
     return store.snapshot() if store.has_commits() else ParquetFolder(spark, folder)
 
 
+def stored_with(spark: SparkSession, folder: str, *tables: Table) -> Snapshot | None:
+    """The store in ``folder``, if it is one and a job has written all of ``tables`` to it."""
+    source = open_tables(spark, folder)
+    return source if isinstance(source, Snapshot) and all(map(source.exists, tables)) else None
+
+
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Several whole tables of a folder, in the order asked for."""
     return list(map(open_tables(spark, folder).read, tables))

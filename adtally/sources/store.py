@@ -7,7 +7,7 @@ to a new folder, and a small numbered JSON file says which folders make up each
     <root>/ad_events/<write id>/day=2024-11-01/part-*.parquet
 
 Publishing that file is the commit. Until then readers see the tables as they were, and a job that
-fails leaves only folders that nothing refers to.
+fails leaves only folders that nothing refers to. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,39 +17,44 @@ import json
 import threading
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
 from itertools import chain
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.session import run_together
+from adtally.sources import revisions
 from adtally.sources.files import FileSystem
 from adtally.sources.layout import NO_DAY, WHOLE_TABLE, partition_of, write_files
 from adtally.sources.scratch import cached, scratch_path
 from adtally.tables import Table
 
+BUCKET_BYTES = 128 << 20
+MAX_REVISION_FOLDERS = 32
+
 
 class MissingTableError(LookupError):
     """A table or export was read before any job had written it."""
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the same table first. Nothing was committed, so the job can simply be run again."""
+    """A second writer used the store. Nothing was committed, so the job can simply be run again."""
 
 
 @dataclass
 class _Entry:
-    """What a commit records of a table: the folders of each partition, and notes of its jobs."""
+    """What a commit records of a table: the folders of each partition and of its revisions, and notes of its jobs."""
 
     buckets: int
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    revisions: list[str] = field(default_factory=list)
 
 
 class Snapshot:
@@ -66,18 +71,31 @@ class Snapshot:
 
     def read(self, table: Table, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The table's rows. Given a range of days, other days' files are not even listed."""
-        partitions = self.folders(table)
-        if first_day or last_day:
-            if not table.day_of:
-                raise ValueError(f"{table.name} is not stored by day")
-            first, last = str(first_day or date.min), str(last_day or date.max)
-            partitions = [day for day in partitions if day != NO_DAY and first <= day <= last]
-        return self.read_partitions(table, partitions)
+        if not (first_day or last_day):
+            return self._revised(table, self._scan(table, list(chain(*self.folders(table).values()))), F.lit(True))
+        if not table.day_of:
+            raise ValueError(f"{table.name} is not stored by day")
+        first, last = str(first_day or date.min), str(last_day or date.max)
+        return self.read_days(table, [day for day in self.folders(table) if day != NO_DAY and first <= day <= last])
 
     def read_partitions(self, table: Table, partitions: Iterable[str | date]) -> DataFrame:
         """The rows of the given days or buckets."""
-        folders = self.folders(table)
-        return self._scan(table, [folder for name in partitions for folder in folders.get(str(name), ())])
+        entry, names = self._entry(table.name), list(map(str, partitions))
+        stored = self._scan(table, [folder for name in names for folder in entry.folders.get(name, ())])
+        if not entry.revisions:
+            return stored
+        return self._revised(table, stored, partition_of(table, entry.buckets).isin(names))
+
+    def read_days(self, table: Table, days: Iterable[str | date]) -> DataFrame:
+        """The rows of some days, from their files alone."""
+        return self.read_partitions(table, days)
+
+    def stream(self, table: Table) -> DataFrame:
+        """The table as a stream of the files that it has in this snapshot."""
+        if self._entry(table.name).revisions:
+            raise ValueError(f"{table.name} has revised rows, so its files cannot be streamed")
+        folders = ",".join(chain(*self.folders(table).values())) or f"{table.name}/nothing"
+        return self.spark.readStream.schema(table.schema).parquet(f"{self.root}/{{{folders}}}/*.parquet")
 
     def written_since(self, earlier: Snapshot, table: Table) -> DataFrame:
         """The rows in files that an ``earlier`` snapshot lacks: after appends, just what was added."""
@@ -94,12 +112,12 @@ class Snapshot:
         return self.read_around(table, wanted).where(F.col(table.bucket_of) == entity_id)
 
     def folders(self, table: Table) -> dict[str, list[str]]:
-        """The folders of each partition, relative to the root. They change whenever its rows do."""
+        """The folders of each partition, relative to the root. They change whenever it is written to."""
         return dict(self._entry(table.name).folders)
 
     def all_folders(self) -> list[str]:
         """The full path of every folder that holds current rows of a table or export."""
-        folders = chain(*[paths for entry in self._entries.values() for paths in entry.folders.values()])
+        folders = chain(*[chain(entry.revisions, *entry.folders.values()) for entry in self._entries.values()])
         return sorted(f"{self.root}/{folder}" for folder in folders)
 
     def note(self, table: Table, name: str, default: Any = None) -> Any:
@@ -115,6 +133,12 @@ class Snapshot:
         schema = StructType.fromJson(self._entry(name).notes["schema"])
         return read(self.spark, self.export_path(name), schema)
 
+    def _revised(self, table: Table, stored: DataFrame, concerned: Column) -> DataFrame:
+        folders = self._entry(table.name).revisions
+        if not folders:
+            return stored
+        return revisions.overlay(table, stored, self._scan(revisions.revisions_of(table), folders).where(concerned))
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
@@ -152,6 +176,10 @@ class Transaction(Snapshot):
         """Start the table afresh, without rows or notes."""
         self._entries[table.name] = _Entry(self._buckets)
 
+    def revert(self, *tables: Table) -> None:
+        """Take back this transaction's changes to tables that existed before it."""
+        self._entries.update({table.name: copy.deepcopy(self.base._entry(table.name)) for table in tables})
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self.clear(table)
@@ -196,6 +224,27 @@ class Transaction(Snapshot):
 
         self.merge(table, table.conform(rows), newer_wins)
 
+    def revise(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Let ``rows`` replace all stored rows with their ``revised_by`` keys, and drop the ``removed`` keys.
+
+        Only the change is written. Revisions are folded into the table once they amount to half of it,
+        so over time a row is rewritten a few times, not once per batch.
+        """
+        self.create(table)
+        entry, layout = self._entries[table.name], revisions.revisions_of(table)
+        if entry.revisions and 2 * self._size(entry.revisions) > (size := self._size(chain(*entry.folders.values()))):
+            current, replaced = self.read(table), list(entry.folders)
+            entry.buckets, entry.revisions = max(entry.buckets, size // BUCKET_BYTES), []
+            self.replace_partitions(table, current, replaced)
+        elif len(entry.revisions) >= MAX_REVISION_FOLDERS:
+            gathered = revisions.newest(table, self._scan(layout, entry.revisions)).withColumn("_revision", F.lit(0))
+            entry.revisions = [self._write_revision(layout, gathered)]
+        if not entry.folders:
+            self.append(table, rows)
+            return
+        revision = revisions.as_revision(rows, rows.limit(0) if removed is None else removed, len(entry.revisions))
+        entry.revisions.append(self._write_revision(layout, revision))
+
     def export(self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
         """Replace the export ``name`` with the files that ``write(rows, new folder)`` makes."""
         folder = _new_folder(name)
@@ -207,13 +256,21 @@ class Transaction(Snapshot):
         self.create(table)
         self._entries[table.name].notes[name] = value
 
+    def _write_revision(self, layout: Table, rows: DataFrame) -> str:
+        folder = _new_folder(layout.name)
+        write_files(layout, rows.hint("rebalance"), f"{self.root}/{folder}", 1)
+        return folder
+
+    def _size(self, folders: Iterable[str]) -> int:
+        return sum(self._files.size(f"{self.root}/{folder}") for folder in folders)
+
 
 class Store:
     """A folder of tables and exports on any file system that Spark can write to.
 
     ``buckets`` is the number of partitions that a bucketed table gets when it is created, by default
-    one per core of the cluster. Writers in several processes need a file system on which renaming
-    onto an existing file fails, such as HDFS; elsewhere let one process write at a time.
+    one per core of the cluster. Any number of processes may read, but only one ``Store`` may write to a
+    folder at a time. Its threads may commit different tables side by side.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
@@ -223,6 +280,7 @@ class Store:
         self._files = FileSystem(spark, self.root)
         self._lock = threading.RLock()
         self._version = 0
+        self._own_commits = 0
         self._entries: dict[str, _Entry] = {}
 
     @classmethod
@@ -248,6 +306,10 @@ class Store:
         """The table's rows as of the latest commit, optionally only those of a range of days."""
         return self.snapshot().read(table, first_day, last_day)
 
+    def read_days(self, table: Table, days: Iterable[date]) -> DataFrame:
+        """The rows of some days as of the latest commit."""
+        return self.snapshot().read_days(table, days)
+
     def read_all(self, *tables: Table) -> dict[Table, DataFrame]:
         """Several whole tables as of one commit, with their files listed side by side."""
         snapshot = self.snapshot()
@@ -271,10 +333,11 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit all changes of the block together when it ends, or none if it raises."""
-        base = self.snapshot()
+        with self._lock:
+            base, others_commits = self.snapshot(), self._version - self._own_commits
         changes = Transaction(base, self._files, self._buckets or self.spark.sparkContext.defaultParallelism)
         yield changes
-        self._commit(base._entries, changes._entries)
+        self._commit(base._entries, changes._entries, others_commits)
 
     def unused_folders(self, min_age: timedelta = timedelta(days=1)) -> list[str]:
         """The folders that replaced or failed writes left behind. The store itself removes nothing.
@@ -296,18 +359,18 @@ class Store:
             unused += [folder for folder in folders if folder not in used]
         return sorted(unused)
 
-    def _commit(self, before: dict[str, _Entry], after: dict[str, _Entry]) -> None:
+    def _commit(self, before: dict[str, _Entry], after: dict[str, _Entry], others_commits: int) -> None:
         changed = {name: entry for name, entry in after.items() if entry != before.get(name)}
-        while changed:
-            # If another process takes the next number first, look at its commit and try the one after.
-            with self._lock, suppress(FileExistsError):
-                current = self.snapshot()._entries
-                contested = [name for name in changed if current.get(name) != before.get(name)]
-                if contested:
-                    raise ConcurrentWriteError(f"another job changed {', '.join(contested)} in {self.root}")
-                entries = {name: asdict(entry) for name, entry in {**current, **changed}.items()}
-                self._files.create(self._commit_path(self._version + 1), json.dumps(entries).encode())
-                return
+        if not changed:
+            return
+        with self._lock:
+            current = self.snapshot()._entries
+            overtaken = any(current.get(name) != before.get(name) for name in changed)
+            if overtaken or self._version - self._own_commits != others_commits:
+                raise ConcurrentWriteError(f"another job wrote to {self.root} while this one was running")
+            entries = {name: asdict(entry) for name, entry in {**current, **changed}.items()}
+            self._files.create(self._commit_path(self._version + 1), json.dumps(entries).encode())
+            self._own_commits += 1
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last without listing them all."""

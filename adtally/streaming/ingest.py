@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adtally.functions.times import parse_time
 from adtally.operators import normalize, validation
 from adtally.session import run_together
 from adtally.sources.folder import TableSource
+from adtally.sources.layout import partition_of
 from adtally.sources.scratch import stash
 from adtally.sources.store import Store, Transaction
 from adtally.streaming.sink import append_batch, maintain
@@ -20,8 +22,7 @@ QUARANTINED_EVENTS = Table(
     "quarantined_events", {**REJECTED_EVENTS.columns, "quarantined_on": "date"}, day_of="quarantined_on"
 )
 
-# At 36 characters each, this many ids are about 100 MB as a broadcast table.
-MAX_BROADCAST_IDS = 1_000_000
+_DAYS_BEFORE = "days_before_the_stream"
 
 
 def ingest_events(
@@ -30,14 +31,23 @@ def ingest_events(
     """Append the first sound row of each event to ``ad_events``, and all other rows to a quarantine.
 
     The rules are those of the batch load, against the users and campaigns that ``warehouse`` has at
-    the time. Repeats are recognised from the fact table itself, however late they come.
+    the time. Spark's state store remembers how often and for which days each id has come. So a repeat
+    is recognised however late it is, and costs a look at those days only; new ids cost no look at all.
+    Days that the table held before the stream began are unknown to the state, and searched every time.
     """
+    sightings = (
+        raw_events.where(~validation.too_long("event_id"))
+        .withColumn("ts", parse_time("event_time"))
+        .groupBy("event_id")
+        .agg(F.count("*").alias("sightings"), F.collect_set(partition_of(AD_EVENTS, 1)).alias("days"))
+    )
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
         # Unlike the batch itself, its written copy can be read one column at a time.
-        arrived = stash(batch)
+        batch = stash(batch)
+        arrived = batch.where("sightings IS NULL").select(*raw_events.columns)
         campaign_ids = normalize.campaign_ids_by_name(warehouse.read(CAMPAIGNS))
-        users, stored = warehouse.read(AD_USERS), _stored_ids(changes, arrived)
+        users, stored = warehouse.read(AD_USERS), _stored_ids(changes, batch)
         checked = stash(validation.check_events(arrived, campaign_ids, users, stored))
         parts = {
             AD_EVENTS: normalize.clean_events(validation.accepted(checked)),
@@ -45,15 +55,18 @@ def ingest_events(
         }
         run_together(store.spark, [partial(append_batch, changes, *part) for part in parts.items()])
 
-    return maintain(store, AD_EVENTS, raw_events, apply, every)
+    return maintain(store, AD_EVENTS, raw_events.unionByName(sightings, allowMissingColumns=True), apply, every)
 
 
 def _stored_ids(changes: Transaction, batch: DataFrame) -> DataFrame | None:
-    """The stored ids that matter. A small batch goes to the fact table, which then needs no shuffle."""
+    """Which ids of a batch the fact table has. The batch holds the new rows, and for each id its ``sightings``."""
+    days_before = changes.note(AD_EVENTS, _DAYS_BEFORE, list(changes.folders(AD_EVENTS)))
+    changes.set_note(AD_EVENTS, _DAYS_BEFORE, days_before)
     if not changes.folders(AD_EVENTS):
         return None
-    stored = changes.read(AD_EVENTS).select("event_id")
-    arriving = batch.select("event_id").where(~validation.too_long("event_id"))
-    if arriving.count() > MAX_BROADCAST_IDS:
-        return stored
-    return stored.join(F.broadcast(arriving), "event_id", "left_semi")
+    ids = batch.groupBy("event_id").agg(
+        F.expr("max(sightings) >= count(1) AS came_before"), F.first("days", ignorenulls=True).alias("days")
+    )
+    suspects = stash(ids if days_before else ids.where("came_before"))
+    days = {day for (day,) in suspects.where("came_before").select(F.explode("days")).distinct().collect()}
+    return changes.read_days(AD_EVENTS, days.union(days_before)).select("event_id").join(suspects, "event_id", "left_semi")

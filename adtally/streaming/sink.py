@@ -31,22 +31,24 @@ def maintain(
     """Start a query that calls ``apply`` with each batch of ``stream``, in a transaction of its own.
 
     The batch's number is committed with its changes, so a batch that Spark replays after a stop is
-    skipped. The query's checkpoint lies in the store, which keeps the two in step. It looks for new
-    data ``every`` so often, such as ``"1 minute"``; by default it catches up and then ends. Spark
-    cannot prune columns through ``apply``, so ``stream`` should have only those that are needed.
+    skipped, and a missing one fails the query. The checkpoint lies in the store, which no other job may
+    write to meanwhile. The query looks for new data ``every`` so often, such as ``"1 minute"``; by
+    default it catches up and then ends. Spark cannot prune columns through ``apply``, so ``stream``
+    should have only those that are needed.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
         with scratch_scope(store.spark), store.transaction() as changes:
             last = changes.note(table, _LAST_BATCH, -1)
-            if number > last:
+            if number == last + 1:
                 apply(changes, batch)
                 changes.set_note(table, _LAST_BATCH, number)
             elif number == last:
                 # Stateful operators save their state only if the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
             else:
-                raise RuntimeError(f"{table.name} holds batch {last}, but its checkpoint is back at batch {number}")
+                place = "back" if number < last else "ahead"
+                raise RuntimeError(f"{table.name} holds batch {last}, but its checkpoint is {place} at batch {number}")
 
     with store.transaction() as changes:
         changes.create(table)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.operators.behavior import FATIGUE_IMPRESSIONS
 from adtally.operators.summaries import RECENT_CLICKS, latest_clicks, user_recent_clicks
+from adtally.sources.scratch import cached, stash
 from adtally.sources.store import Store, Transaction
 from adtally.streaming.sink import maintain
 from adtally.tables import TIME, Table
@@ -17,12 +18,14 @@ SUPPRESSION_LIST = Table(
     {"user_id": "bigint", "campaign_id": "bigint", "total_impressions": "bigint", "last_seen": TIME},
     key=("user_id", "campaign_id"),
     bucket_of="user_id",
+    revised_by=("user_id", "campaign_id"),
 )
 LIVE_RECENT_CLICKS = Table(
     "live_recent_clicks",
     {"user_id": "bigint", "position": "int", "event_id": "string", "campaign_id": "bigint", "event_time": TIME},
     key=("user_id", "position"),
     bucket_of="user_id",
+    revised_by=("user_id",),
 )
 
 
@@ -32,8 +35,8 @@ def maintain_suppression_list(
     """Keep the users who saw a campaign ``min_impressions`` times without a click; a click ends that for good.
 
     Every pair's count must be remembered, since it may reach the limit at any time. The counts live
-    in Spark's state store, where a batch touches only its own pairs, and the much shorter list is all
-    that gets rewritten. Use the RocksDB state store on a cluster, as ``build_session`` does.
+    in Spark's state store, where a batch touches only its own pairs, and only changes to the list are
+    written. Use the RocksDB state store on a cluster, as ``build_session`` does.
     """
     pair = list(SUPPRESSION_LIST.key)
     changed_pairs = (
@@ -46,11 +49,9 @@ def maintain_suppression_list(
         .where(F.col("total_impressions") >= min_impressions)
     )
 
-    def revise(listed: DataFrame, changed: DataFrame) -> DataFrame:
-        return listed.join(changed, pair, "left_anti").unionByName(changed.where("NOT clicked").drop("clicked"))
-
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        changes.merge(SUPPRESSION_LIST, batch, revise)
+        with cached(batch):
+            changes.revise(SUPPRESSION_LIST, batch.where("NOT clicked"), removed=batch.where("clicked"))
 
     return maintain(store, SUPPRESSION_LIST, changed_pairs, apply, every)
 
@@ -60,12 +61,11 @@ def maintain_recent_clicks(
 ) -> StreamingQuery:
     """Keep each user's ``n`` latest clicks. A late click takes its place by time, not by arrival."""
 
-    def revise(stored: DataFrame, new: DataFrame) -> DataFrame:
-        outdated = stored.join(new, "user_id", "left_semi")
-        return stored.join(new, "user_id", "left_anti").unionByName(latest_clicks(outdated.unionByName(new), n))
-
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        changes.merge(LIVE_RECENT_CLICKS, user_recent_clicks(batch, n), revise)
+        # Once written, a small batch has a known size and is sent to the table, which then needs no shuffle.
+        new = stash(user_recent_clicks(batch, n))
+        outdated = changes.read_around(LIVE_RECENT_CLICKS, new).join(new, "user_id", "left_semi")
+        changes.revise(LIVE_RECENT_CLICKS, latest_clicks(outdated.unionByName(new), n))
 
     clicked = events.where("was_clicked").select("user_id", "event_id", "campaign_id", "ts", "was_clicked")
     return maintain(store, LIVE_RECENT_CLICKS, clicked, apply, every)

@@ -19,7 +19,7 @@ class Table:
 
     ``key`` identifies a row and orders the rows of a file. A table is partitioned by the calendar
     day of the column ``day_of``, by a hash of the column ``bucket_of``, by the few names in the
-    column ``part_of``, or not at all.
+    column ``part_of``, or not at all. The rows that share the columns ``revised_by`` are replaced together.
     """
 
     name: str
@@ -28,6 +28,7 @@ class Table:
     day_of: str | None = None
     bucket_of: str | None = None
     part_of: str | None = None
+    revised_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -172,6 +173,21 @@ WAREHOUSE = (
     AD_EVENTS,
 )
 
+# The warehouse joined back together, for analysis without joins.
+
+WIDE_EVENTS = Table(
+    "wide_events",
+    {
+        **AD_EVENTS.columns,
+        **{name: kind for name, kind in CAMPAIGNS.columns.items() if not name.endswith("_id")},
+        **dict.fromkeys(["advertiser_name", "targeted_location"], "string"),
+        **{name: kind for name, kind in AD_USERS.columns.items() if not name.endswith("_id")},
+        **dict.fromkeys(["home_location", "campaign_interest_list", "user_interest_list"], "string"),
+    },
+    key=("event_id",),
+    day_of="ts",
+)
+
 # What a load sets aside: rows with their raw values and reasons, and lines that are no records.
 
 REJECTED_EVENTS = Table("rejected_events", {**RAW_EVENTS.columns, "reasons": "string"})
@@ -266,7 +282,7 @@ def user_documents_with(*impression_fields: str) -> Table:
         "interests": "array<string>",
         "sessions": list_of(session),
     }
-    return Table("user_documents", columns, key=("user_id", "page"), bucket_of="user_id")
+    return Table("user_documents", columns, key=("user_id", "page"), bucket_of="user_id", revised_by=("user_id",))
 
 
 USER_DOCUMENTS = user_documents_with(*IMPRESSION_FIELDS)

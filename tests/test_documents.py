@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from adtally.operators import behavior, documents
-from adtally.plans.documents import load_user_documents, upsert_user_documents
+from adtally.plans.documents import load_user_documents, read_document, upsert_user_documents
 from adtally.queries.behavior import USER_INTERACTIONS_SQL
 from adtally.sources.csv_exports import Exports
 from adtally.sources.folder import ParquetFolder
@@ -46,11 +46,24 @@ def test_long_documents_are_paged_without_loss(exports, odd_dir):
     assert tuples(documents.describe(paged)) == tuples(documents.describe(build(exports)))
 
 
+def test_every_piece_of_a_session_has_its_true_start_and_pages_come_in_order(exports, store):
+    load_user_documents(store, exports, page_size=4)
+    starts = ["user_id", "session_id", "start_time"]
+    pieces = store.read(USER_DOCUMENTS).selectExpr("user_id", "inline(sessions)")
+    whole = build(exports).selectExpr("user_id", "inline(sessions)")
+    assert set(tuples(pieces, *starts)) == set(tuples(whole, *starts))
+    user_id = pieces.where("start_time < impressions[0].ts").first().user_id
+    pages = [row.page for row in read_document(store.snapshot(), user_id).collect()]
+    assert len(pages) > 1 and pages == list(range(len(pages)))
+
+
 @pytest.mark.parametrize("page_size", [4, documents.PAGE_SIZE])
 def test_an_upsert_equals_a_rebuild_and_applies_once(exports, store, page_size):
     load_user_documents(store, replace(exports, events=exports.events.where("src_order < 2500")), page_size)
     later = replace(exports, events=exports.events.where("src_order >= 2500"))
+    files = store.snapshot().folders(USER_DOCUMENTS)
     assert upsert_user_documents(store, later, "later", page_size)
+    assert store.snapshot().folders(USER_DOCUMENTS) == files
     assert not upsert_user_documents(store, later, "later", page_size)
     assert tuples(store.read(USER_DOCUMENTS)) == tuples(build(exports, page_size))
 

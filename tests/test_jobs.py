@@ -18,6 +18,7 @@ from adtally.operators import rollups as series
 from adtally.operators.validation import RejectedRowsError
 from adtally.plans import documents, reports, rollups, summaries, warehouse
 from adtally.plans.all_jobs import Settings, Workspace, run_jobs, stage_totals
+from adtally.queries.catalog import all_queries
 from adtally.sources.results import read_csv, read_json, read_tuples
 from adtally.sources.store import Store
 from adtally.tables import (
@@ -172,6 +173,7 @@ def test_summaries_can_be_looked_up_from_the_command_line(loaded_folder, capsys)
     times = [engagement["event_time"] for engagement in look_up("user", 2)[1]["engagements"]]
     assert times == ["2024-11-20T03:30:00", "2024-11-12T03:01:37"]
     assert look_up("user", 1) == (1, None)
+    assert look_up("campaign", 77) == (0, {"campaign_id": 77, "clicks": 0, "impressions": 0, "ctr": 0, "spend": 0})
 
 
 def test_a_ready_made_query_runs_on_the_loaded_warehouse(spark, loaded_folder, tmp_path):
@@ -179,6 +181,43 @@ def test_a_ready_made_query_runs_on_the_loaded_warehouse(spark, loaded_folder, t
     assert tuples(spark.read.csv(str(tmp_path / "o"), header=True)) == [("2", "2"), ("3", "1")]
 
 
+@pytest.mark.parametrize(
+    ("command", "shown", "expected"),
+    [
+        ("user_interactions --user 2", "event_id", ["e06", "e07"]),
+        ("recent_sessions --user 1", "session_id", ["Mobile_2024-11-12", "Mobile_2024-11-13"]),
+        ("hourly_campaign_clicks --advertiser Adv_A --anchor 2024-11-20T12:00:00", "clicks", ["1"]),
+        ("ad_fatigue", "campaign_name", ["Camp_1"]),
+        ("user_top_campaigns --user 404", "campaign_name", []),
+        ("top_advertisers_since --cutoff 2024-11-21", "total_spend", ["0.50", "4.00"]),
+        ("top_advertisers_in_region --cutoff 2024-11-21 --region UK", "total_spend", ["4.00"]),
+        ("last_ads_seen --user 3", "campaign_id", ["1", "3"]),
+        ("top_users_since --cutoff 2024-11-21", "user_id", ["3"]),
+    ],
+)
+def test_single_questions_are_answered_from_stored_documents_and_series(workspace, tmp_path, command, shown, expected):
+    with workspace.tables.transaction() as changes:
+        changes.clear(AD_EVENTS)
+    assert cli.main(["query", workspace.tables.root, *command.split(), "--out", str(tmp_path / "out")]) == 0
+    assert column(workspace.spark.read.csv(str(tmp_path / "out"), header=True), shown) == expected
+
+
+def test_a_query_takes_a_period_but_refuses_arguments_that_it_would_ignore(spark, loaded_folder, tmp_path, capsys):
+    query = ["query", str(loaded_folder / "tables"), "top_locations_by_revenue"]
+    assert cli.main([*query, "--first-day", "2024-11-20", "--last-day", "2024-11-21", "--out", str(tmp_path / "o")]) == 0
+    assert tuples(spark.read.csv(str(tmp_path / "o"), header=True)) == [("UK", "4.00")]
+    assert cli.main([*query, "--user", "1"]) == 1
+    assert "takes no user_id" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    "name", ["top_campaigns_by_ctr", "top_advertisers_by_spend", "campaign_cost_efficiency", "top_locations_by_revenue"]
+)
+def test_a_report_reads_only_the_files_of_its_period(spark, loaded_folder, name):
+    report = all_queries()[name](spark, str(loaded_folder / "tables"), Period(date(2024, 11, 13), date(2024, 11, 21)))
+    assert {file.split("/")[-2] for file in report.inputFiles() if "/ad_events/" in file} == {"day=2024-11-20"}
+
+
 def test_summaries_can_be_limited_to_given_ids(workspace, store):
     ids = dict(campaign_ids=[3, 77], advertiser_ids=[-1], user_ids=[1, 3])
     summaries.publish_entity_summaries(store, workspace.tables, **ids)
@@ -205,12 +244,20 @@ def test_a_further_delivery_adds_only_what_is_absent_and_only_once(workspace, tm
     assert [row[0] for row in added["campaigns"]] == [5, 6]
     assert added["advertisers"][0][0] > max(before["advertisers"])[0]
     rejects = tuples(tables.read(REJECTED_EVENTS), "event_id", "reasons")
-    assert rejects == [("e01", "already_stored"), ("e21", "duplicate_id")]
+    earlier = [("e11", "unknown_campaign"), ("e12", "unknown_user")]
+    assert rejects == [("e01", "already_stored"), *earlier, ("e21", "duplicate_id")]
     violations = audit.constraint_violations({table: tables.read(table) for table in WAREHOUSE})
     assert violations.where("violations > 0").isEmpty()
 
     assert warehouse.extend_warehouse(tables, later_delivery(tmp_path)) == warehouse.EventCounts(0, 4)
     assert contents(tables, WAREHOUSE) == after
+    assert tuples(tables.read(REJECTED_EVENTS), "event_id", "reasons") == rejects
+
+
+def test_malformed_lines_of_earlier_document_loads_survive_an_upsert(store, tmp_path):
+    documents.load_user_documents(store, first_delivery(tmp_path))
+    documents.upsert_user_documents(store, later_delivery(tmp_path), "later")
+    assert column(store.read(documents.MALFORMED_DOCUMENT_LINES), "fault") == ["bad_user_id"]
 
 
 def test_a_named_delivery_is_taken_in_once_and_all_records_stay_accounted_for(workspace, tmp_path):

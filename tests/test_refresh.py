@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from adtally.operators import rollups
 from adtally.plans.rollups import load_daily_rollups, refresh_campaign_days, upsert_engagement_history
 from adtally.sources.store import Store
 from adtally.tables import AD_EVENTS, CAMPAIGN_DAILY, CAMPAIGNS, ENGAGEMENT_HISTORY, RAW_EVENTS
@@ -46,6 +47,13 @@ def test_successive_exports_each_count_once_and_spare_other_days(spark, loaded):
     assert loaded.read(CAMPAIGN_DAILY, last_day=date(2024, 11, 1)).inputFiles() == first_day_files
 
 
+def test_touched_days_are_recounted_from_their_own_files(spark, loaded, monkeypatch):
+    files, campaign_daily = [], rollups.campaign_daily
+    monkeypatch.setattr(rollups, "campaign_daily", lambda rows: files.extend(rows.inputFiles()) or campaign_daily(rows))
+    refresh_campaign_days(loaded, loaded, exported_clicks(spark, c=2))
+    assert {file.split("/")[-2] for file in files if "/ad_events/" in file} == {"day=2024-11-02"}
+
+
 def test_upserting_the_same_history_twice_changes_nothing(spark, loaded):
     for _ in range(2):
         upsert_engagement_history(loaded, exported_clicks(spark, c=2, d=3), loaded.read(CAMPAIGNS))

@@ -42,8 +42,10 @@ def test_running_totals_of_a_hot_group_equal_a_plain_window(spark):
     assert tuples(skew.running_totals(*arguments)) == tuples(skew.window_totals(*arguments))
 
 
-def test_rows_are_numbered_in_order_across_partitions(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
+def test_rows_are_numbered_in_order_across_partitions(spark, configure, monkeypatch, broadcast_bytes):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     numbered = skew.number_rows(spark.range(1000).select(F.xxhash64("id").alias("value")), ["value"], "number")
     assert [number for _, number in tuples(numbered)] == list(range(1, 1001))
 

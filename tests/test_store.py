@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.session import run_together
-from adtally.sources.scratch import scratch_scope, shared_folder, stash
+from adtally.sources.scratch import release, scratch_scope, shared_folder, stash, stash_result
 from adtally.sources.store import ConcurrentWriteError, MissingTableError, Store
 from adtally.tables import Table
 from tests.builders import frame, tuples
@@ -77,15 +78,46 @@ def test_a_snapshot_is_unmoved_by_later_commits(spark, store):
     assert tuples(store.snapshot().written_since(before, PLAIN), "id") == [(2,)]
 
 
-def test_writers_conflict_only_over_the_same_table(spark, store):
-    rival = Store(spark, store.root)
-    with store.transaction() as changes:
+@pytest.mark.parametrize("table", [PLAIN, DAILY], ids=["same table", "other table"])
+def test_a_second_writer_fails_the_transaction(spark, store, table):
+    with pytest.raises(ConcurrentWriteError), store.transaction() as changes:
         changes.replace(PLAIN, labelled(spark, "mine", 1))
-        rival.replace(DAILY, labelled(spark, "theirs", 1))
+        Store(spark, store.root).replace(table, labelled(spark, "theirs", 2))
+    assert tuples(store.read(table), "id", "label") == [(2, "theirs")]
+
+
+def test_one_writer_may_commit_different_tables_side_by_side(spark, store):
+    with store.transaction() as changes:
+        changes.replace(PLAIN, labelled(spark, "outer", 1))
+        store.replace(DAILY, labelled(spark, "inner", 1))
     with pytest.raises(ConcurrentWriteError), store.transaction() as changes:
-        changes.append(DAILY, labelled(spark, "mine", 2))
-        rival.replace(DAILY, labelled(spark, "theirs", 3))
-    assert tuples(store.read(PLAIN).union(store.read(DAILY)), "id", "label") == [(1, "mine"), (3, "theirs")]
+        changes.append(DAILY, labelled(spark, "outer", 2))
+        store.replace(DAILY, labelled(spark, "inner", 3))
+    assert tuples(store.read(PLAIN).union(store.read(DAILY)), "id", "label") == [(1, "outer"), (3, "inner")]
+
+
+def test_small_revisions_leave_the_table_alone_until_they_add_up(spark, store, monkeypatch):
+    monkeypatch.setattr("adtally.sources.store.MAX_REVISION_FOLDERS", 2)
+    table = replace(BUCKETED, revised_by=("id",))
+    many = spark.range(20_000).selectExpr("id", "NULL AS on", "md5(string(id)) AS label")
+    store.replace(table, many)
+    files = store.snapshot().folders(table)
+    with store.transaction() as changes:
+        changes.revise(table, labelled(spark, "first", 1, 2, 3, -1))
+        changes.revise(table, labelled(spark, "second", 2), removed=labelled(spark, "", 3, 4))
+        changes.revise(table, labelled(spark, "third", 4))
+    revised = store.snapshot()
+    assert revised.folders(table) == files
+    expected = [(-1, "first"), (1, "first"), (2, "second"), (4, "third")]
+    assert tuples(revised.read(table).where("id < 5 AND id <> 0"), "id", "label") == expected
+    assert (tuples(revised.find(table, 2), "label"), revised.find(table, 3).count()) == ([("second",)], 0)
+
+    with store.transaction() as changes:
+        changes.revise(table, many.where("id >= 5"))
+        changes.revise(table, labelled(spark, "last", 0))
+    assert len(store.snapshot().all_folders()) == len(files) + 1
+    assert tuples(store.read(table).where("id < 5"), "id", "label") == sorted([*expected, (0, "last")])
+    assert store.read(table).count() == 20_000
 
 
 def test_a_new_reader_finds_the_latest_of_many_commits(spark, store):
@@ -150,6 +182,18 @@ def test_a_scope_frees_what_was_stashed_in_it_and_nothing_else(spark):
     assert kept.count() == 3
 
 
+def test_only_stashed_rows_can_be_released_and_a_result_outlives_its_steps(spark, tmp_path):
+    def on_disk(rows) -> bool:
+        return all(Path(file.removeprefix("file://")).exists() for file in rows.inputFiles())
+
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, steps = spark.read.parquet(str(tmp_path / "given")), []
+    result = stash_result(spark, lambda: steps.append(stash(given)) or steps[0])
+    assert result.count() == 3 and not on_disk(steps[0])
+    release(given, result)
+    assert on_disk(given) and not on_disk(result)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -16,10 +16,10 @@ from pyspark.errors import StreamingQueryException
 from adtally import cli
 from adtally.queries import streams
 from adtally.sources.folder import ParquetFolder
-from adtally.sources.store import Store
+from adtally.sources.store import Snapshot, Store
 from adtally.streaming import alerts, ingest, sink, totals, users
 from adtally.streaming.sink import arriving_files
-from adtally.tables import AD_EVENTS, CAMPAIGNS, RAW_EVENTS, Table
+from adtally.tables import AD_EVENTS, AD_USERS, CAMPAIGNS, RAW_EVENTS, Table
 from tests.builders import arrow_table, frame, tuples
 from tests.comparison import assert_matches_sql, fetch
 
@@ -142,7 +142,7 @@ def test_many_small_appends_are_gathered_into_few_folders(spark, store, monkeypa
 def test_a_stream_can_be_started_from_the_command_line(spark, tmp_path, capsys):
     deliver(tmp_path / "in", arrow_table(AD_EVENTS, [dict(user_id=1, device="TV", ts="2024-11-01 10:00:00")]))
     assert cli.main(["stream", str(tmp_path / "ads"), "sessions", str(tmp_path / "in")]) == 0
-    assert cli.main(["folders", str(tmp_path / "ads" / "tables")]) == 0
+    assert cli.main(["folders", str(tmp_path / "ads" / "live" / "sessions")]) == 0
     [folder] = capsys.readouterr().out.splitlines()
     assert tuples(spark.read.parquet(folder), "session_id", "impressions") == [("TV_2024-11-01", 1)]
 
@@ -155,3 +155,56 @@ def test_a_lost_checkpoint_fails_the_query_instead_of_skipping_batches(spark, st
     copy = shutil.copytree(store.root, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
     with pytest.raises(StreamingQueryException, match="checkpoint is back at batch 0"):
         users.maintain_recent_clicks(Store(spark, str(copy)), stream).awaitTermination()
+
+
+def test_a_lost_commit_fails_the_query_instead_of_leaving_a_gap(spark, store, tmp_path):
+    def run_with(user: int) -> None:
+        deliver(tmp_path / "in", arrow_table(AD_EVENTS, [dict(user_id=user, was_clicked=True)]))
+        users.maintain_recent_clicks(store, arriving_files(spark, str(tmp_path / "in"), AD_EVENTS)).awaitTermination()
+
+    run_with(1)
+    with store.transaction() as changes:
+        changes.clear(users.LIVE_RECENT_CLICKS)
+    with pytest.raises(StreamingQueryException, match="checkpoint is ahead at batch 1"):
+        run_with(2)
+
+
+def test_a_loaded_warehouse_streams_all_its_events(spark, store, odd_dir):
+    store.replace(AD_EVENTS, ParquetFolder(spark, odd_dir).read(AD_EVENTS))
+    assert_matches_sql(streams.stream_ad_fatigue(spark, store.root), streams.STREAM_AD_FATIGUE_SQL, odd_dir)
+
+
+def test_a_small_batch_does_not_rewrite_the_live_lists(spark, store, tmp_path):
+    folders = []
+    for user_ids in (range(400), range(20)):
+        events = [dict(user_id=user, campaign_id=1, was_clicked=user % 2 == 0) for user in user_ids for _ in range(5)]
+        deliver(tmp_path / "in", arrow_table(AD_EVENTS, events))
+        for start in (users.maintain_suppression_list, users.maintain_recent_clicks):
+            start(store, arriving_files(spark, str(tmp_path / "in"), AD_EVENTS)).awaitTermination()
+        folders.append(list(map(store.snapshot().folders, (users.SUPPRESSION_LIST, users.LIVE_RECENT_CLICKS))))
+    assert folders[0] == folders[1]
+    assert tuples(store.read(users.SUPPRESSION_LIST).groupBy("total_impressions").count()) == [(5, 190), (10, 10)]
+    assert store.read(users.LIVE_RECENT_CLICKS).count() == 5 * 210
+
+
+def test_ingest_looks_only_at_the_days_on_which_an_id_came_before(spark, store, tmp_path, monkeypatch):
+    known = {CAMPAIGNS: [dict(campaign_id=1, campaign_name="Spring")], AD_USERS: [dict(user_id=1)]}
+    store.replace_all({table: frame(spark, table, rows) for table, rows in known.items()})
+    searched, read_days = [], Snapshot.read_days
+    monkeypatch.setattr(Snapshot, "read_days", lambda *call: searched.append(sorted(call[2])) or read_days(*call))
+
+    def ingest_on(target: Store, **days: int) -> list[tuple]:
+        event, folder = dict(campaign_name="Spring", user_id=1), Path(f"{target.root}-in")
+        rows = [dict(event, event_id=name, event_time=f"2024-11-0{day} 10:00:00") for name, day in days.items()]
+        deliver(folder, arrow_table(RAW_EVENTS, rows))
+        ingest.ingest_events(target, arriving_files(spark, str(folder), RAW_EVENTS), store).awaitTermination()
+        return tuples(target.read(AD_EVENTS), "event_id", "day(ts)")
+
+    ingest_on(store, a=1, b=2)
+    ingest_on(store, c=2)
+    assert ingest_on(store, a=3, d=4) == [("a", 1), ("b", 2), ("c", 2), ("d", 4)]
+    assert searched == [[], ["2024-11-01", "2024-11-03"]]
+
+    loaded = Store(spark, str(tmp_path / "loaded"))
+    loaded.replace(AD_EVENTS, store.read(AD_EVENTS).where("event_id = 'b'"))
+    assert ingest_on(loaded, a=5, b=5) == [("a", 5), ("b", 2)]

@@ -6,7 +6,7 @@ win. Empty lines are skipped and the fields missing from a short line are null.
 fields, an unclosed quote or a bad number is set apart as malformed instead of failing the read.
 
 Files are split over tasks at line breaks. Pass ``multiline=True`` if quoted values may hold line
-breaks; each file is then read by a single task.
+breaks; their lines are then joined first, which takes a few shuffles.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators.skew import number_runs
 from adtally.session import run_together
+from adtally.sources.csv_records import FIELD, join_quoted_lines
 from adtally.sources.folder import TableSource
 from adtally.tables import MALFORMED_LINES, RAW_CAMPAIGNS, RAW_EVENTS, RAW_USERS, Table
 
@@ -49,8 +50,7 @@ EVENT_FIELDS = [name for name in RAW_EVENTS.columns if name != "src_order"]
 # Inside a quoted field, a doubled quote stands for one. Spaces around a value belong to it.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# What a field and the two kinds of number look like. Spark's casts also take 1e3, NaN and padding.
-FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+# What the two kinds of number look like. Spark's casts also take 1e3, NaN and padding.
 INTEGER = r"\A[+-]?[0-9]+\z"
 PLAIN_DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 GLOB_CHARACTER = r"[\\*?\[\]{}]"
@@ -109,38 +109,33 @@ class Exports:
 
 def read_events_csv(spark: SparkSession, path: str, multiline: bool = False) -> ParsedCsv:
     """Read event files by field position. Their header names only 18 of the 20 fields and is discarded."""
-    return _typed(_fields(spark, [path], EVENT_FIELDS, multiline), RAW_EVENTS, multiline)
+    return _typed(_fields(spark, [path], EVENT_FIELDS, multiline), RAW_EVENTS)
 
 
 def read_users_csv(spark: SparkSession, path: str, multiline: bool = False) -> ParsedCsv:
     """Read user files by header name. Each file may have its own column order and extra columns."""
-    return _typed(_fields_by_header(spark, path, USER_HEADER, multiline), RAW_USERS, multiline)
+    return _typed(_fields_by_header(spark, path, USER_HEADER, multiline), RAW_USERS)
 
 
 def read_campaigns_csv(spark: SparkSession, path: str, multiline: bool = False) -> ParsedCsv:
     """Read campaign files by header name. Each file may have its own column order and extra columns."""
-    return _typed(_fields_by_header(spark, path, CAMPAIGN_HEADER, multiline), RAW_CAMPAIGNS, multiline)
+    return _typed(_fields_by_header(spark, path, CAMPAIGN_HEADER, multiline), RAW_CAMPAIGNS)
 
 
 def _fields(spark: SparkSession, paths: list[str], columns: list[str], multiline: bool) -> DataFrame:
     """Each line's origin, its text, its fields as text, and its ``fault`` if it does not split properly."""
     schema = ", ".join(f"{name} string" for name in columns)
-    if multiline:
-        # A spare column catches what a record has beyond its last field.
-        records = _reader(spark).csv(paths, f"{schema}, _excess string", header=True, multiLine=True, **DIALECT)
-        line = F.to_csv(F.struct(*records.columns), DIALECT).alias("line_text")
-        fault = F.when(F.isnotnull("_excess"), "too_many_fields").alias("fault")
-        return records.select(*_origin(), line, fault, *columns)
     # Lines are read as text first, because the file reader closes an unclosed quote without telling.
-    line = F.col("value")
+    lines = _reader(spark).text(paths, lineSep="\n" if multiline else None).select(*_origin(), "value")
+    records, line = join_quoted_lines(lines) if multiline else lines, F.col("value")
     fault = (
         F.when(line.rlike(rf"\A{FIELD}(?:,{FIELD}){{0,{len(columns) - 1}}}+\z"), None)
         .when(line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), "too_many_fields")
         .otherwise("unclosed_quote")
     )
     fields = F.from_csv(line, schema, DIALECT).alias("fields")
-    lines = _reader(spark).text(paths).select(*_origin(), line.alias("line_text"), fault.alias("fault"), fields)
-    return lines.select("*", "fields.*").drop("fields")
+    split = records.select("_path", "_block", line.alias("line_text"), fault.alias("fault"), fields)
+    return split.select("*", "fields.*").drop("fields")
 
 
 def _fields_by_header(spark: SparkSession, path: str, header: Mapping[str, str], multiline: bool) -> DataFrame:
@@ -177,7 +172,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     return {names: [path] if len(files) == 1 else paths for names, paths in files.items()}
 
 
-def _typed(fields: DataFrame, table: Table, headers_skipped: bool) -> ParsedCsv:
+def _typed(fields: DataFrame, table: Table) -> ParsedCsv:
     """Type the numbers, number the lines in file order, and part the records from the malformed lines."""
     kinds = {name: kind for name, kind in table.columns.items() if name != "src_order"}
     numbers = {name: _number(name, kind) for name, kind in kinds.items() if kind != "string"}
@@ -193,7 +188,7 @@ def _typed(fields: DataFrame, table: Table, headers_skipped: bool) -> ParsedCsv:
             *[f"_{name} AS {name}" if name in numbers else name for name in kinds],
         )
     )
-    headed = None if headers_skipped else F.col("_block") == 0
+    headed = F.col("_block") == 0
     lines = number_runs(lines, ["_path", "_block"], "src_order", headed=headed).withColumn("file_name", _decoded_path())
     return ParsedCsv(
         records=lines.where("fault IS NULL").select("file_name", *table.columns),

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pytest
 
+from adtally.operators import skew
 from adtally.plans.screening import screen_event_files
 from adtally.sources.csv_exports import EVENT_FIELDS, USER_HEADER, MissingColumnError, read_events_csv, read_users_csv
 from adtally.tables import MALFORMED_LINES
@@ -78,6 +79,22 @@ def test_random_text_survives_a_round_trip_through_python_csv(spark, tmp_path, m
     assert [[value or "" for value in record] for record in records.collect()] == rows
 
 
+@pytest.mark.parametrize("ending", ["", "\r"])
+def test_an_unclosed_quote_swallows_nothing_when_values_may_span_lines(spark, tmp_path, configure, monkeypatch, ending):
+    configure({"spark.sql.files.maxPartitionBytes": 700})
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 50 if ending else skew.HOT_GROUP_ROWS)
+    good = [event_line(f"e{number}") for number in range(100)]
+    spanning = ['spans,"one', *["", "and, more"] * 40, 'two ""quoted""",Spring']
+    lines = ["header", 'open,"Acme', *good[:50], *spanning, event_line("long") + ",,x", 'last,"Bolt', *good[50:]]
+    write(tmp_path / "events.csv", *[line + ending for line in lines])
+    parsed = read_events_csv(spark, str(tmp_path), multiline=True)
+    records = parsed.records.orderBy("src_order").collect()
+    assert [record.event_id for record in records] == [line.split(",")[0] for line in (*good[:50], "spans", *good[50:])]
+    assert records[50].advertiser_name.split() == ["one", *["and,", "more"] * 40, "two", '"quoted"']
+    faults = [("last", "unclosed_quote"), ("long", "too_many_fields"), ("open", "unclosed_quote")]
+    assert tuples(parsed.malformed, "left(line_text, 4)", "fault") == faults
+
+
 def test_file_order_survives_splitting_packing_and_compression(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 10})
     ids = random.Random(0).sample(range(10**6), 900)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from adtally.functions.times import time_literal
 from adtally.tables import Table
 
+_PRIME = 1009
+
 
 class Database:
     """A source of tables behind a JDBC URL, usable wherever a job takes a ``TableSource``.
@@ -29,35 +31,36 @@ class Database:
         connections: int = 16,
     ) -> None:
         self.spark = spark
-        self._options = {"url": url, "preferTimestampNTZ": "true", "fetchsize": "10000", **(options or {})}
+        self._url = url
+        self._options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **(options or {})}
         self._relations = dict(relations or {})
         self._connections = connections
 
     def read(self, table: Table, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        """The table's rows, fetched in parallel by ranges of an id. The database applies the day filter."""
+        """The table's rows, fetched in parallel by the remainder of an id. The database applies the day filter."""
         relation = self._relations.get(table.name, table.name)
-        rows = self._load(dbtable=relation, **self._ranges(table, relation))
+        rows = self.spark.read.jdbc(self._url, relation, predicates=self._shares(table), properties=self._options)
         if first_day:
             rows = rows.where(F.col(table.day_of) >= time_literal(first_day))
         if last_day:
             rows = rows.where(F.col(table.day_of) < time_literal(last_day + timedelta(days=1)))
         return table.conform(rows)
 
+    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
+        """The table's rows on the given days."""
+        rows = self.read(table, min(days, default=None), max(days, default=None))
+        return rows.where(F.to_date(table.day_of).isin(list(days)))
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert ``rows`` in batches. Tasks commit separately, so only a primary key stops repeats."""
-        relation = self._relations.get(table.name, table.name)
-        options = {"batchsize": "10000", **self._options, "dbtable": relation, "numPartitions": self._connections}
-        table.conform(rows).write.format("jdbc").options(**options).mode("append").save()
+        options = {"batchsize": "10000", **self._options, "numPartitions": str(self._connections)}
+        table.conform(rows).write.jdbc(self._url, self._relations.get(table.name, table.name), "append", options)
+
+    def _shares(self, table: Table) -> list[str] | None:
+        """One condition per connection. Ranges would be uneven, because ids come in clumps and some are hot.
 
-    def _ranges(self, table: Table, relation: str) -> dict[str, object]:
+        Remainders by a prime spread ids that come in steps, and those of all id columns are added up.
+        """
         ids = [name for name, kind in table.columns.items() if kind == "bigint"]
-        if not ids:
-            return {}
-        column = "user_id" if "user_id" in ids else ids[0]
-        low, high = self._load(query=f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}").first()
-        if low is None:
-            return {}
-        return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self._connections}
-
-    def _load(self, **options: object) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options, **options).load()
+        mixed = " + ".join(f"ABS(MOD(COALESCE({name}, 0), {_PRIME}))" for name in ids)
+        return [f"MOD({mixed}, {self._connections}) = {share}" for share in range(self._connections)] if ids else None

@@ -1,37 +1,60 @@
-"""What is asked of a database. A stand-in answers, so no database is needed."""
+"""What is asked of a database. A stand-in for Spark's JDBC source answers, so no database is needed."""
 
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+
+import pytest
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
 from adtally.sources.jdbc import Database
 from adtally.tables import AD_EVENTS
 from tests.builders import frame, tuples
 
+# The address is made up for the test.
+URL = "jdbc:none://nowhere"
+
+
+class StandIn:
+    """Holds the relation "facts" as a DataFrame, and remembers what each connection of the last read got."""
 
-class StandIn(Database):
-    """Serves one DataFrame as the relation "facts", and records the options of every read."""
+    def __init__(self, spark) -> None:
+        self.facts, self.connections = AD_EVENTS.empty(spark), []
+        self.database = Database(spark, URL, relations={"ad_events": "facts"}, connections=4)
 
-    def __init__(self, spark, events: list[dict]) -> None:
-        # The address is made up for the test.
-        super().__init__(spark, "jdbc:none://nowhere", relations={"ad_events": "facts"}, connections=4)
-        self.facts = frame(spark, AD_EVENTS, events)
-        self.reads = []
+    def read(self, url, relation, predicates, properties):
+        assert (url, relation, properties["preferTimestampNTZ"]) == (URL, "facts", "true")
+        self.connections = list(map(self.facts.where, predicates))
+        return reduce(DataFrame.union, self.connections)
 
-    def _load(self, **options):
-        self.reads.append(options)
-        return self.spark.sql(options.get("query", "FROM facts").replace("facts", "{facts}"), facts=self.facts)
+    def write(self, rows, url, relation, mode, properties):
+        assert (url, relation, mode, properties["numPartitions"]) == (URL, "facts", "append", "4")
+        self.facts = self.facts.union(rows)
 
 
-def test_a_table_is_read_in_ranges_of_an_id_and_filtered_by_day(spark):
-    times = {3: "2024-10-31 23:59:59", 90: "2024-11-01 23:59:59", 40: "2024-11-02 00:00:00"}
-    database = StandIn(spark, [dict(user_id=user, ts=ts) for user, ts in times.items()])
-    assert tuples(database.read(AD_EVENTS, date(2024, 11, 1), date(2024, 11, 1)), "user_id") == [(90,)]
-    ranges = dict(partitionColumn="user_id", lowerBound=3, upperBound=90, numPartitions=4)
-    assert database.reads[-1] == {"dbtable": "facts", **ranges}
+@pytest.fixture
+def stand_in(spark, monkeypatch) -> StandIn:
+    stand_in = StandIn(spark)
+    monkeypatch.setattr(DataFrameReader, "jdbc", stand_in.read)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *arguments: stand_in.write(writer._df, *arguments))
+    return stand_in
 
 
-def test_an_empty_table_needs_no_ranges(spark):
-    database = StandIn(spark, [])
+def test_appended_rows_come_back_filtered_by_day(spark, stand_in):
+    times = {3: "2024-10-31 23:59:59", -90: "2024-11-01 23:59:59", None: "2024-11-02 00:00:00"}
+    events = frame(spark, AD_EVENTS, [dict(user_id=user, ts=ts) for user, ts in times.items()])
+    database = stand_in.database
     assert database.read(AD_EVENTS).isEmpty()
-    assert database.reads[-1] == {"dbtable": "facts"}
+    database.append(AD_EVENTS, events.select(*reversed(events.columns)))
+    assert tuples(database.read(AD_EVENTS)) == tuples(events)
+    assert tuples(database.read(AD_EVENTS, date(2024, 11, 1), date(2024, 11, 1)), "user_id") == [(-90,)]
+    assert tuples(database.read_days(AD_EVENTS, [date(2024, 10, 31), date(2024, 11, 2)]), "user_id") == [(None,), (3,)]
+
+
+def test_clumped_ids_and_a_hot_user_are_spread_over_all_connections(spark, stand_in):
+    users = [7] * 200 + [*range(0, 6400, 16), 2**62]
+    events = [dict(user_id=user, campaign_id=number // 3) for number, user in enumerate(users)]
+    stand_in.database.append(AD_EVENTS, frame(spark, AD_EVENTS, events))
+    assert stand_in.database.read(AD_EVENTS).count() == len(users)
+    assert max(part.count() for part in stand_in.connections) < 0.3 * len(users)

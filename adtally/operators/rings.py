@@ -15,18 +15,23 @@ from adtally.operators.graphs import connected_components, shared_groups
 from adtally.operators.skew import lookup, top_per_group
 from adtally.sources.scratch import stash
 
+# A user with so many slots has about 5,000 triples of them. The few users with more are probed slot by slot.
+ORDINARY_SLOTS = 32
 
-def click_rings(events: DataFrame, min_shared: int = 3) -> DataFrame:
+
+def click_rings(events: DataFrame, min_shared: int = 3, ordinary_slots: int = ORDINARY_SLOTS) -> DataFrame:
     """Each linked user, with the lowest user of the ring as its id, the ring's size and the user's own links.
 
     Two users are linked if they share ``min_shared`` slots. A ring is all users connected through
-    links, over chains of any length.
+    links, over chains of any length. The result does not depend on ``ordinary_slots``.
     """
     visits = slot_visits(events)
     visits = stash(lookup(visits, slot_crowds(visits).where("crowd > 1"), "slot"))
     users = stash(_with_twins(visits, min_shared))
-    leaders = users.where("user_id = leader").select("leader", "twins")
-    links = stash(_links(visits, leaders.selectExpr("leader AS user_id"), min_shared))
+    leaders = users.where("user_id = leader").select("leader", "twins", "slots")
+    visits = stash(visits.join(leaders.selectExpr("leader AS user_id", f"slots > {ordinary_slots:d} AS heavy"), "user_id"))
+    ordinary = shared_groups(shared_slot_sets(visits.where("NOT heavy"), min_shared), ["slots"], "user_id")
+    links = stash(ordinary.select("a", "b").union(_heavy_links(visits, min_shared)))
 
     both_ways = links.selectExpr("a AS node", "b AS leader").union(links.select("b", "a"))
     neighbours = both_ways.join(leaders, "leader").groupBy("node").agg(F.sum("twins").alias("neighbours"))
@@ -53,6 +58,25 @@ def slot_crowds(visits: DataFrame) -> DataFrame:
     return visits.groupBy("slot").agg(F.count("user_id").alias("crowd"))
 
 
+def shared_slot_sets(visits: DataFrame, size: int) -> DataFrame:
+    """Each user with every set of ``size`` own ``slots`` that another user has too.
+
+    All users of such a set are linked, so no pair of users is ever formed for a chance meeting. Sets
+    grow a slot at a time, and only those that are still shared grow further.
+    """
+    sets = visits.select("user_id", F.array("slot").alias("slots"))
+    for known in range(size - 1):
+        grown = (
+            sets.groupBy("user_id", F.slice("slots", 1, known).alias("stem"))
+            .agg(F.collect_list(F.col("slots")[known]).alias("ends"))
+            .selectExpr("*", "explode(ends) AS lower")
+            .selectExpr("*", "explode(filter(ends, slot -> slot > lower)) AS higher")
+            .selectExpr("user_id", "concat(stem, array(lower, higher)) AS slots")
+        )
+        sets = stash(lookup(grown, grown.groupBy("slots").count().where("count > 1"), "slots", "left_semi"))
+    return sets
+
+
 def _with_twins(visits: DataFrame, min_shared: int) -> DataFrame:
     """The users with enough slots, each with the ``leader`` and number of ``twins`` of its set of slots.
 
@@ -65,27 +89,25 @@ def _with_twins(visits: DataFrame, min_shared: int) -> DataFrame:
         .where(F.col("signature.slots") >= min_shared)
     )
     sets = users.groupBy("signature").agg(F.min("user_id").alias("leader"), F.count("*").alias("twins"))
-    return lookup(users, sets, "signature").drop("signature")
+    return lookup(users, sets, "signature").select("user_id", "leader", "twins", "signature.slots")
 
 
-def _links(visits: DataFrame, users: DataFrame, min_shared: int) -> DataFrame:
-    """The pairs ``a`` < ``b`` among ``users`` who share ``min_shared`` slots, by prefix filtering.
+def _heavy_links(visits: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs ``a`` < ``b`` with a ``heavy`` user who share ``min_shared`` slots, by prefix filtering.
 
-    Such a pair must share a slot outside the ``min_shared - 1`` most crowded ones of either. Those
-    slots of a user therefore bring up no candidates; they are only looked up to settle close cases.
+    Such a pair must share a slot outside the heavy user's ``min_shared - 1`` most crowded ones. Those
+    therefore bring up no candidates; they are only looked up to settle close cases.
     """
-    crowded = top_per_group(visits, ["user_id"], [F.desc("crowd"), "slot"], min_shared - 1)
-    ranked = visits.join(crowded.select("user_id", "slot", "position"), ["user_id", "slot"], "left")
-    visits = stash(ranked.join(users, "user_id"))
-    candidates = stash(shared_groups(visits.where("position IS NULL"), ["slot"], "user_id"))
-    either_way = "inline(array(struct(a AS user_id, b AS other), struct(b AS user_id, a AS other)))"
+    heavy, others = visits.where("heavy"), visits.selectExpr("user_id AS other", "slot")
+    crowded = top_per_group(heavy, ["user_id"], [F.desc("crowd"), "slot"], min_shared - 1)
+    met = heavy.join(crowded, ["user_id", "slot"], "left_anti").join(others, "slot").where("user_id <> other")
+    candidates = stash(met.groupBy("user_id", "other").agg(F.count("*").alias("shared")))
     settled = (
         candidates.where(F.col("shared") < min_shared)
-        .selectExpr("a", "b", "shared", either_way)
-        .join(visits.where("position IS NOT NULL"), "user_id")
-        .join(visits.selectExpr("user_id AS other", "slot"), ["other", "slot"], "left_semi")
-        .groupBy("a", "b", "shared")
-        .agg(F.size(F.collect_set("slot")).alias("crowded_shared"))
-        .where(F.col("shared") + F.col("crowded_shared") >= min_shared)
+        .join(crowded, "user_id")
+        .join(others, ["other", "slot"], "left_semi")
+        .groupBy("user_id", "other")
+        .agg((F.max("shared") + F.count("*")).alias("shared"))
     )
-    return candidates.where(F.col("shared") >= min_shared).select("a", "b").union(settled.select("a", "b"))
+    linked = candidates.union(settled).where(F.col("shared") >= min_shared)
+    return linked.selectExpr("least(user_id, other) AS a", "greatest(user_id, other) AS b").distinct()

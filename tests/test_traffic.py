@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from adtally.operators import bots, sketches
+from adtally.operators.rings import click_rings, shared_slot_sets, slot_visits
 from adtally.queries import traffic
 from adtally.sources.folder import read_tables
 from adtally.tables import AD_EVENTS, AD_USERS, ADVERTISER_DAILY_REACH, CAMPAIGNS
@@ -103,6 +104,17 @@ def test_rings_with_crowded_slots_twins_and_chains_equal_brute_force(spark, tmp_
     rings = traffic.click_rings(spark, folder)
     assert_matches_sql(rings, traffic.CLICK_RINGS_SQL, folder)
     assert {(229, 200, 30, 29), (408, 400, 9, 1)} <= set(tuples(rings))
+    [events] = read_tables(spark, folder, AD_EVENTS)
+    assert tuples(click_rings(events, ordinary_slots=4)) == tuples(rings)
+
+
+def test_chance_meetings_in_ordinary_traffic_form_no_pairs(spark, tmp_path):
+    rng = random.Random(0)
+    folder = write_folder(tmp_path, {AD_EVENTS: [click(rng.randrange(4000), rng.randrange(1440)) for _ in range(20_000)]})
+    [events] = read_tables(spark, folder, AD_EVENTS)
+    groups = shared_slot_sets(slot_visits(events), 3).groupBy("slots").count()
+    links = sum(row[3] for row in fetch(folder, traffic.CLICK_RINGS_SQL)) // 2
+    assert 0 < links <= sum(math.comb(users, 2) for (users,) in tuples(groups, "count")) <= 2 * links
 
 
 def test_planted_bots_score_above_every_person(spark):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.metrics import clicks, impressions
 from adtally.functions.times import time_literal
-from adtally.operators.skew import lookup, running_totals, spread, top_per_group
+from adtally.operators.skew import lookup, running_totals, salted_lookup, spread, top_per_group
 from adtally.operators.targeting import with_interests
 from adtally.session import run_together
 from adtally.sources.scratch import stash
@@ -81,7 +81,12 @@ def shelf_tops(users: DataFrame, offers: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(sequence(block, least(depth, block + {_RANKS_PER_BLOCK - 1}))) AS rank")
     )
     deepest = users.agg(F.max("depth")).first()[0] or 0
-    return wanted.join(ranked.where(F.col("rank") <= deepest), ["shelf", "rank"])
+    # Everyone wants the top of the general shelf, so those places are salted unless all offers can be broadcast.
+    wanted, offered = (
+        rows.withColumn("place", F.struct("shelf", "rank")).drop("shelf", "rank")
+        for rows in (wanted, ranked.where(F.col("rank") <= deepest))
+    )
+    return salted_lookup(wanted, stash(offered), "place", "inner", unique="user_id")
 
 
 def _shelves(interests: str, location: str) -> Column:

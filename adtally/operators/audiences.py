@@ -16,7 +16,7 @@ from adtally.functions.metrics import clicks, ctr_percent, impressions, sums, to
 from adtally.operators.graphs import shared_groups
 from adtally.operators.skew import lookup, top_per_group
 from adtally.session import shuffle_partitions
-from adtally.sources.scratch import stash
+from adtally.sources.scratch import release, stash
 
 # A user's membership in this many audiences fits the bits of one bigint.
 SHORTLIST = 63
@@ -49,7 +49,9 @@ def best_reach_campaigns(events: DataFrame, n: int = 10, shortlist: int = SHORTL
         picks.update(latest)
         if len(picks) < n:
             reached = unreached.where(F.col("campaign_id").isin(list(latest)))
-            unreached = stash(unreached.join(reached, "user_id", "left_anti"))
+            earlier, unreached = unreached, stash(unreached.join(reached, "user_id", "left_anti"))
+            release(earlier)
+    release(unreached)
     report = {
         "pick": pa.array(range(1, len(picks) + 1), pa.int32()),
         "campaign_id": pa.array(list(picks), pa.int64()),

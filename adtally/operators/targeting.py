@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import impressions, sums, total, total_or_zero
-from adtally.operators.skew import lookup, spread
+from adtally.operators.skew import lookup, number_rows, spread
 from adtally.sources.scratch import stash
 
 # Campaigns with up to this many interests are sized by inclusion and exclusion.
@@ -76,7 +76,8 @@ def campaign_audience_size(events: DataFrame, targets: DataFrame, traits: DataFr
 
     Single campaigns are never matched with single users. Campaigns are reduced to their distinct
     audiences, and users are counted per cohort of equal age, location and interests. The two meet on
-    a ``scope``: a cohort is listed both under its own location and under "anywhere".
+    a ``scope``: a cohort is listed both under its own location and under "anywhere". Audiences with
+    many interests are counted in bitmaps of the users instead.
     """
     anywhere = F.isnull("targeting_location_id").alias("anywhere")
     scope = F.struct(anywhere, F.col("targeting_location_id").alias("id")).alias("scope")
@@ -90,12 +91,10 @@ def campaign_audience_size(events: DataFrame, targets: DataFrame, traits: DataFr
         .agg(F.count("*").alias("users"))
     )
     few = F.size("targeted_interests") <= FEW_INTERESTS
-    eligible = (
-        _by_inclusion_and_exclusion(audiences.where(few), cohorts)
-        .union(_by_first_shared_interest(audiences.where(~few), cohorts))
-        .groupBy("audience")
-        .agg(F.sum("users").alias("eligible_users"))
-    )
+    counts = _by_inclusion_and_exclusion(audiences.where(few), cohorts)
+    if not targets.where(~few).isEmpty():
+        counts = counts.union(_by_bitmaps(audiences.where(~few), traits))
+    eligible = counts.groupBy("audience").agg(F.sum("users").alias("eligible_users"))
     reached = (
         _contacts(events, targets, traits)
         .where(on_target())
@@ -135,11 +134,37 @@ def _by_inclusion_and_exclusion(audiences: DataFrame, cohorts: DataFrame) -> Dat
     )
 
 
-def _by_first_shared_interest(audiences: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """For long lists, which have too many subsets: a cohort counts under the lowest interest it shares."""
+def _by_bitmaps(audiences: DataFrame, traits: DataFrame) -> DataFrame:
+    """For long lists, which have too many subsets: each age, location and interest is a bitmap of its users.
+
+    An audience is the union of the bitmaps that each restriction admits, intersected over all three.
+    Users are numbered densely, so one row stands for a block of 32,768, and blocks spread the work evenly.
+    """
+    users = number_rows(traits.select("user_id", "age", "location_id", "interests"), ["user_id"], "number")
+    users = users.withColumn("block", F.bitmap_bucket_number("number"))
+    blocks, ages = users.agg(F.max("block"), F.collect_set("age")).first()
+    bitmaps = (
+        users.withColumn("trait", _traits("array(NULL, age)", "array(NULL, location_id)", "interests"))
+        .groupBy("block", "trait")
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("users"))
+    )
+    within = "age BETWEEN coalesce(targeting_age_min, age) AND coalesce(targeting_age_max, age)"
+    admitted = f"IF(coalesce(targeting_age_min, targeting_age_max) IS NULL, array(NULL), filter(ages, age -> {within}))"
     return (
-        audiences.withColumn("interest_id", F.explode("targeted_interests"))
-        .join(cohorts.withColumn("interest_id", F.explode("interests")), ["scope", "interest_id"])
-        .where(in_age() & F.expr("interest_id = array_min(array_intersect(targeted_interests, interests))"))
-        .select("audience", "users")
+        spread(audiences)
+        .withColumn("ages", F.lit(ages).cast("array<int>"))
+        .select("audience", _traits(admitted, "array(scope.id)", "targeted_interests").alias("trait"))
+        .withColumn("block", F.expr(f"explode(sequence(1L, {blocks or 1}))"))
+        .join(bitmaps, ["block", "trait"])
+        .groupBy("audience", "block", "trait.kind")
+        .agg(F.bitmap_or_agg("users").alias("users"))
+        .groupBy("audience", "block")
+        .agg(F.expr("IF(count(1) = 3, bitmap_count(bitmap_and_agg(users)), 0) AS users"))
+        .drop("block")
     )
+
+
+def _traits(*lists: str) -> Column:
+    """One row for each value of each list, whose number is the ``kind``. Null stands for any value."""
+    tagged = [f"transform({values}, id -> struct({kind} AS kind, bigint(id) AS id))" for kind, values in enumerate(lists)]
+    return F.explode(F.concat(*map(F.expr, tagged)))

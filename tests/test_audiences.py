@@ -7,9 +7,9 @@ import random
 import pytest
 
 from adtally.models.recommendations import shelf_tops
-from adtally.operators import audiences
-from adtally.queries.audiences import BEST_REACH_CAMPAIGNS_SQL
-from adtally.tables import AD_EVENTS, USER_INTERESTS
+from adtally.operators import audiences, skew
+from adtally.queries.audiences import BEST_REACH_CAMPAIGNS_SQL, CAMPAIGN_AUDIENCE_SIZE_SQL, campaign_audience_size
+from adtally.tables import AD_EVENTS, AD_USERS, CAMPAIGN_INTERESTS, CAMPAIGNS, USER_INTERESTS
 from tests.builders import frame, tuples, write_folder
 from tests.comparison import assert_matches_sql
 
@@ -34,13 +34,39 @@ def test_a_set_exactly_at_the_minimum_share_is_frequent(spark):
     assert tuples(found) == [("2,10", 2, 7, pytest.approx(200))]
 
 
-def test_the_tops_of_the_shelves_hold_the_best_of_all_offers(spark):
+def test_audiences_with_long_interest_lists_equal_brute_force(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rng = random.Random(0)
+
+    def pairs(key: str, count: int, fewest: int, most: int) -> list[dict]:
+        held = [rng.sample(range(40), rng.randint(fewest, most)) for _ in range(count)]
+        return [{key: number, "interest_id": interest} for number in range(count) for interest in held[number]]
+
+    def some(**choices) -> dict:
+        return {name: rng.choice([None, *values]) for name, values in choices.items()}
+
+    aims = dict(targeting_age_min=[18, 30], targeting_age_max=[17, 30, 50], targeting_location_id=[1, 2, 9])
+    tables = {
+        AD_USERS: [dict(some(age=[18, 25, 30, 51], location_id=[1, 2, 3]), user_id=user) for user in range(34_000)],
+        CAMPAIGNS: [dict(some(**aims), campaign_id=campaign) for campaign in range(40)],
+        USER_INTERESTS: pairs("user_id", 34_000, 0, 4),
+        CAMPAIGN_INTERESTS: pairs("campaign_id", 40, 4, 20),
+    }
+    folder = write_folder(tmp_path, tables)
+    assert_matches_sql(campaign_audience_size(spark, folder), CAMPAIGN_AUDIENCE_SIZE_SQL, folder)
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_the_tops_of_the_shelves_hold_the_best_of_all_offers(spark, configure, monkeypatch, salted):
+    if salted:
+        configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+        monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 10)
     rng = random.Random(0)
 
     def traits() -> tuple:
         return rng.sample(range(6), rng.randrange(3)), rng.choice([None, 1, 2, 3])
 
-    users = [(user, *traits(), 3) for user in range(40)]
+    users = [(user, *traits(), 3 if user else 100) for user in range(40)]
     offers = [(campaign, *traits(), rng.random()) for campaign in range(120)]
     found = shelf_tops(
         spark.createDataFrame(users, "user_id long, interests array<long>, location_id long, depth long"),
@@ -56,3 +82,4 @@ def test_the_tops_of_the_shelves_hold_the_best_of_all_offers(spark):
         }
         assert {(user, campaign) for campaign in sorted(scores, key=scores.get)[-depth:]} <= candidates
     assert len(candidates) < len(users) * len(offers) / 8
+    assert ("_salt" in found._jdf.queryExecution().executedPlan().toString()) == salted

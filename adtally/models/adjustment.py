@@ -3,34 +3,47 @@
 An event's expected clicks are the product of a campaign, a device and an hour factor. Iterative
 proportional fitting rescales each in turn until expected and observed clicks agree for every
 campaign, device and hour. It runs on counts per campaign, device and hour, never on the events.
-A *context* is a device and an hour together.
+
+Those counts are written once. Each pass fits the campaign factors on the fly and writes one row per
+device; only the 24 hour factors and a few sums leave Spark. Anderson's extrapolation over the last
+passes saves most further ones, and settles even factors that have to tend to zero.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import clicks, impressions, sums
-from adtally.sources.scratch import stash
+from adtally.sources.scratch import release, stash
 
 HOURS = 24
 TOLERANCE = 1e-7
 MAX_PASSES = 500
-# With up to this many clicked devices, the device and hour factors are held in memory.
-FEW_DEVICES = 2000
-EXTRAPOLATION_DEPTH = 8
-
-_CONTEXT = ["device", "hour"]
+REMEMBERED_PASSES = 5
 
 
 class NotConvergedError(RuntimeError):
     """The factors did not reach the tolerance in the allowed number of passes."""
 
 
-def adjusted_campaign_ctr(events: DataFrame, few_devices: int = FEW_DEVICES) -> DataFrame:
+@dataclass(frozen=True)
+class _Factors:
+    """The ``log_factor`` of each clicked device, and the factor of each hour."""
+
+    devices: DataFrame
+    hours: np.ndarray
+
+    def exposures(self, cells: DataFrame) -> DataFrame:
+        """Add each cell's impressions times its device and hour factors; null for a device without clicks."""
+        exposure = F.col("impressions") * F.exp("log_factor") * F.lit(self.hours)[F.col("hour")]
+        return cells.join(self.devices.select("device", "log_factor"), "device", "left").withColumn("exposure", exposure)
+
+
+def adjusted_campaign_ctr(events: DataFrame) -> DataFrame:
     """Each campaign's click rate in percent, had it been shown on the overall mix of devices and hours."""
     # Wrapped in a struct, a null device joins like any other.
     cells = stash(
@@ -38,101 +51,74 @@ def adjusted_campaign_ctr(events: DataFrame, few_devices: int = FEW_DEVICES) ->
         .groupBy("campaign_id", F.struct("device").alias("device"), F.hour("ts").alias("hour"))
         .agg(impressions(), clicks())
     )
-    clicked = cells.where("clicks > 0").groupBy(*_CONTEXT).agg(*sums("clicks"))
-    by_device = clicked.groupBy("device").agg(F.map_from_entries(F.collect_list(F.struct("hour", "clicks"))))
-    devices = by_device.take(few_devices + 1)
-    if 0 < len(devices) <= few_devices:
-        factors = _fit_few_devices(cells, {device.device: hours for device, hours in devices})
-    else:
-        factors = _fit_many_devices(cells)
-    campaigns = stash(
-        cells.join(factors, _CONTEXT, "left")
-        .groupBy("campaign_id")
-        .agg(*sums("impressions", "clicks"), F.expr("sum(impressions * factor) AS exposure"))
-    )
+    campaigns = stash(_fit(cells).exposures(cells).groupBy("campaign_id").agg(*sums("impressions", "clicks", "exposure")))
     mean_factor = campaigns.agg(F.expr("sum(exposure) / sum(impressions)")).first()[0] or 0.0
     adjusted = F.zeroifnull(100 * mean_factor * F.try_divide("clicks", "exposure"))
     return campaigns.select("campaign_id", "impressions", "clicks", adjusted.alias("adjusted_ctr"))
 
 
-def _fit_few_devices(cells: DataFrame, clicks_by_hour: dict[str | None, dict[int, int]]) -> DataFrame:
-    """The product of device and hour factor per context, with one Spark job for each pass.
+def _fit(cells: DataFrame) -> _Factors:
+    """A *step* is the change of a log factor that would meet its margin, and a *target* is where that leads.
 
-    Spark fits the campaign factors and sums the expected clicks per context. That small matrix is
-    balanced in memory, and Anderson's extrapolation over the last passes saves most further ones.
+    Devices and hours keep those of the last passes, the newest first.
     """
-    devices = sorted(clicks_by_hour, key=repr)
-    observed = np.array([[clicks_by_hour[device].get(hour, 0) for hour in range(HOURS)] for device in devices], float)
-    wrapped = [{"device": name} for name in devices for _ in range(HOURS)]
-    contexts = {
-        "device": pa.array(wrapped, pa.struct({"device": pa.string()})),
-        "hour": np.tile(np.arange(HOURS, dtype=np.int32), len(devices)),
-        "place": np.arange(observed.size),
-    }
-    weight = F.col("impressions") * F.col("factor")
-    campaign = Window.partitionBy("campaign_id")
-    share_of_clicks = (weight * F.sum("clicks").over(campaign) / F.sum(weight).over(campaign)).alias("expected")
-
-    log_factors = np.zeros(len(devices) + HOURS)
-    history: list[tuple[np.ndarray, np.ndarray]] = []
+    by_hour = dict(cells.groupBy("hour").agg(*sums("clicks")).collect())
+    hour_clicks = np.array([by_hour.get(hour, 0) for hour in range(HOURS)], float)
+    blank = F.lit(np.zeros(REMEMBERED_PASSES))
+    devices = cells.where("clicks > 0").groupBy("device").agg(*sums("clicks"))
+    devices = passed = devices.withColumns({"log_factor": F.lit(0.0), "steps": blank, "targets": blank})
+    hour_logs, (steps, targets), depth = np.zeros(HOURS), np.zeros((2, REMEMBERED_PASSES, HOURS)), 0
     for _ in range(MAX_PASSES):
-        products = np.exp(np.add.outer(log_factors[:-HOURS], log_factors[-HOURS:])) * observed.any(axis=0)
-        factors = cells.sparkSession.createDataFrame(pa.table({**contexts, "factor": products.ravel()}))
-        factors = F.broadcast(factors.where("factor > 0"))
-        shares = cells.join(factors, _CONTEXT).select("place", share_of_clicks)
-        expected = np.zeros(observed.shape)
-        for place, total in shares.groupBy("place").sum("expected").collect():
-            expected.flat[place] = total
-        if max(np.abs(_log_gap(observed, expected, axis)).max() for axis in (0, 1)) <= TOLERANCE:
+        factors = _Factors(devices, np.exp(hour_logs) * (hour_clicks > 0))
+        earlier, passed = passed, stash(_step_devices(cells, factors))
+        largest_step, expected, products = _summarise(passed)
+        step = np.log(np.divide(hour_clicks, expected, out=np.ones(HOURS), where=hour_clicks > 0))
+        if max(largest_step, np.abs(step).max()) <= TOLERANCE:
             return factors
-        history.append((log_factors, _balance(observed, expected)))
-        log_factors = _extrapolate(history)
+        release(earlier)
+        steps, targets = np.vstack([step, steps[:-1]]), np.vstack([hour_logs + step, targets[:-1]])
+        products += steps @ steps.T
+        # History is forgotten when steps have grown.
+        depth = 1 if products[0, 0] > 4 * products[1, 1] else min(depth + 1, REMEMBERED_PASSES)
+        leap = _leap(products, depth)
+        hour_logs = targets[0] + np.clip(leap @ targets, -1, 1)
+        device_leap = _total(F.zip_with("targets", F.lit(leap), lambda target, weight: target * weight))
+        clipped = F.greatest(F.least(device_leap, F.lit(1.0)), F.lit(-1.0))
+        devices = passed.withColumn("log_factor", F.col("targets")[0] + clipped)
     raise NotConvergedError(f"the click factors are not settled after {MAX_PASSES} passes")
 
 
-def _fit_many_devices(cells: DataFrame) -> DataFrame:
-    """The same with every factor in Spark: slower, but free of any bound on the number of devices."""
-    fitted = cells.withColumns({"expected": F.col("impressions").cast("double"), "factor": F.lit(1.0)})
-    scale = F.expr("zeroifnull(try_divide(sum(clicks), sum(expected))) AS scale")
-    for _ in range(MAX_PASSES):
-        largest_gap = 0.0
-        for key in ("campaign_id", *_CONTEXT):
-            scales = stash(fitted.groupBy(key).agg(scale))
-            gap = scales.where("scale > 0").agg(F.expr("max(abs(ln(scale)))")).first()[0]
-            largest_gap = max(largest_gap, gap or 0.0)
-            names = ["expected", "factor"] if key in _CONTEXT else ["expected"]
-            scaled = {name: F.col(name) * F.col("scale") for name in names}
-            fitted = fitted.join(scales, key).withColumns(scaled).drop("scale")
-        fitted = stash(fitted)
-        if largest_gap <= TOLERANCE:
-            return fitted.groupBy(*_CONTEXT).agg(F.max("factor").alias("factor"))
-    raise NotConvergedError(f"the click factors are not settled after {MAX_PASSES} passes")
-
+def _step_devices(cells: DataFrame, factors: _Factors) -> DataFrame:
+    """Fit the campaigns and then the devices, and give the clicks that each device then has ``by_hour``."""
+    campaign = Window.partitionBy("campaign_id")
+    share = F.try_divide(F.col("exposure") * F.sum("clicks").over(campaign), F.sum("exposure").over(campaign))
+    by_hour = F.expr(f"array({', '.join(f'sum(IF(hour = {hour}, share, 0D))' for hour in range(HOURS))})")
+    expected = factors.exposures(cells).withColumn("share", F.zeroifnull(share)).groupBy("device")
+    expected = expected.agg(by_hour.alias("unscaled"), F.sum("share").alias("expected"))
+    return factors.devices.join(expected, "device").selectExpr(
+        "device",
+        "clicks",
+        "transform(unscaled, share -> share * clicks / expected) AS by_hour",
+        f"slice(array_prepend(steps, ln(clicks / expected)), 1, {REMEMBERED_PASSES}) AS steps",
+        f"slice(array_prepend(targets, log_factor + ln(clicks / expected)), 1, {REMEMBERED_PASSES}) AS targets",
+    )
 
-def _log_gap(observed: np.ndarray, expected: np.ndarray, axis: int) -> np.ndarray:
-    """log(observed / expected) of the sums along an axis; 0 where nothing was clicked."""
-    wanted = observed.sum(axis)
-    return np.log(np.divide(wanted, expected.sum(axis), out=np.ones_like(wanted), where=wanted > 0))
 
+def _summarise(devices: DataFrame) -> tuple[float, np.ndarray, np.ndarray]:
+    """The devices' largest step, the expected clicks per hour, and the dot products of the passes' steps."""
+    values = "concat(array(abs(steps[0])), by_hour, flatten(transform(steps, a -> transform(steps, b -> a * b))))"
+    found = devices.selectExpr(f"posexplode({values})").groupBy("pos").agg(F.expr("IF(pos = 0, max(col), sum(col))"))
+    flat = np.array([value for _, value in sorted(found.collect())] or np.zeros(1 + HOURS + REMEMBERED_PASSES**2))
+    return flat[0], flat[1 : 1 + HOURS], flat[1 + HOURS :].reshape(REMEMBERED_PASSES, -1)
 
-def _balance(observed: np.ndarray, expected: np.ndarray, sweeps: int = 50) -> np.ndarray:
-    """The changes to the log device and hour factors that give ``expected`` the margins of ``observed``."""
-    by_device, by_hour = np.zeros(len(observed)), np.zeros(HOURS)
-    for _ in range(sweeps):
-        by_device += _log_gap(observed, expected * np.exp(np.add.outer(by_device, by_hour)), axis=1)
-        by_hour += _log_gap(observed, expected * np.exp(np.add.outer(by_device, by_hour)), axis=0)
-    return np.concatenate([by_device, by_hour])
 
+def _leap(products: np.ndarray, depth: int) -> np.ndarray:
+    """Weights for the targets that lead from the newest to the mix of the last ``depth`` whose steps best cancel."""
+    ways = np.eye(REMEMBERED_PASSES)[1:depth] - np.eye(REMEMBERED_PASSES)[0]
+    lengths = np.sqrt(np.abs(np.diag(ways @ products @ ways.T)))
+    ways /= np.where(lengths > 0, lengths, 1)[:, None]
+    return np.linalg.lstsq(ways @ products @ ways.T, -ways @ products[0], rcond=1e-12)[0] @ ways
 
-def _extrapolate(history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The next point: the mix of recent points, each with its step, whose steps best cancel.
 
-    A leap is limited to a factor of e, and history is forgotten when steps have grown.
-    """
-    if len(history) > 1 and np.linalg.norm(history[-1][1]) > 2 * np.linalg.norm(history[-2][1]):
-        del history[:-1]
-    points, steps = (np.array(column) for column in zip(*history[-EXTRAPOLATION_DEPTH:]))
-    targets = points + steps
-    mix = np.linalg.lstsq(np.diff(steps, axis=0).T, steps[-1], rcond=1e-10)[0]
-    leap = -np.diff(targets, axis=0).T @ mix
-    return targets[-1] + leap / max(1.0, np.abs(leap).max())
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -1,4 +1,8 @@
-"""Predicting what an impression will cost. An auction charges at most the bid, so the model learns the share paid."""
+"""Predicting what an impression will cost, as a share of the bid plus a surcharge.
+
+An auction normally charges part of the bid. Whatever is charged beyond it, which is all of the cost
+if the bid was zero, is averaged per band of bids.
+"""
 
 from __future__ import annotations
 
@@ -11,10 +15,15 @@ from adtally.functions.times import time_literal
 from adtally.models.rates import RateModel
 from adtally.operators.skew import salted_lookup
 from adtally.sources.store import Store
+from adtally.tables import Table
 
 COST_MODEL = RateModel(
     "cost_model", context=("location_name", "hour", "ad_slot_size", "bid_band"), entities={"campaign_id": 2}
 )
+SURCHARGES = Table("cost_model_surcharges", {"bid_band": "bigint", "surcharge": "double"}, key=("bid_band",))
+
+# Bands are half an octave wide, and a cent lies in band -14.
+_NO_BID_BAND = -100
 
 
 def cost_features(events: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -29,17 +38,23 @@ def cost_features(events: DataFrame, campaigns: DataFrame) -> DataFrame:
         "location_name",
         "ad_slot_size",
         "hour(ts) AS hour",
-        "floor(2 * log2(bid_amount)) AS bid_band",
+        f"coalesce(floor(2 * log2(bid_amount)), {_NO_BID_BAND}) AS bid_band",
     )
 
 
 def train_cost_model(store: Store, features: DataFrame, before: date) -> None:
-    """Learn from the events shown before a day that have a cost and a positive bid, and store the model."""
-    past = features.where(F.col("ts") < time_literal(before)).where("ad_cost IS NOT NULL AND bid_amount > 0")
-    COST_MODEL.train(store, past.withColumn("rate", F.expr("least(greatest(double(ad_cost) / bid_amount, 0D), 1D)")))
+    """Learn from all events shown before a day that have a cost, and store the model."""
+    past = features.where(F.col("ts") < time_literal(before)).where("ad_cost IS NOT NULL")
+    share = F.expr("least(greatest(double(ad_cost) / bid_amount, 0D), 1D)")
+    surcharges = past.groupBy("bid_band").agg(F.expr("avg(greatest(ad_cost - greatest(bid_amount, 0), 0)) AS surcharge"))
+    COST_MODEL.train(store, past.where("bid_amount > 0").withColumn("rate", share), {SURCHARGES: surcharges})
 
 
 def predict_costs(store: Store, features: DataFrame, since: date) -> DataFrame:
     """Price the events shown from a day on with the stored model."""
-    scored = COST_MODEL.predict(store.snapshot(), features.where(F.col("ts") >= time_literal(since)))
-    return scored.selectExpr("event_id", "ad_cost", "greatest(predicted_rate * bid_amount, 0D) AS predicted_cost")
+    stored = store.snapshot()
+    scored = COST_MODEL.predict(stored, features.where(F.col("ts") >= time_literal(since)))
+    # The type of a bid allows for fewer than 70 bands.
+    return scored.join(F.broadcast(stored.read(SURCHARGES)), "bid_band", "left").selectExpr(
+        "event_id", "ad_cost", "greatest(predicted_rate * bid_amount, 0D) + zeroifnull(surcharge) AS predicted_cost"
+    )

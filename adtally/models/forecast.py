@@ -5,32 +5,32 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from datetime import date, timedelta
-from statistics import fmean, median
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import sums, total_or_zero
 from adtally.sources.scratch import stash
 
-HISTORY_DAYS = 28
 # The weight of a day relative to the day after it.
 DAILY_DECAY = 0.95
 # The even spending plan of a campaign counts like this many observed days.
 PLAN_WEIGHT = 0.5
-# A day with this many times the median traffic, such as a bot attack, says nothing about next week.
-SPIKE_FACTOR = 3
+# A day with this many times a campaign's usual traffic, such as a bot attack, counts like a usual day.
+SPIKE_FACTOR = 3.0
+# So many impressions are added to the usual traffic first, so that chance makes no spike in a tiny campaign.
+_CHANCE_IMPRESSIONS = 3
 
 
 @dataclass(frozen=True)
 class _Market:
     """What all campaigns together show about the history.
 
-    That is which days were ordinary, counted back from the first forecast day, the traffic of each
-    weekday relative to an average day, and the usual cost of an impression.
+    That is how many days it spans, the traffic of each weekday relative to an average day, and the
+    usual cost of an impression.
     """
 
-    ordinary_days_ago: list[int]
+    history_days: int
     weekday_levels: list[float]
     usual_cost: float
 
@@ -39,24 +39,34 @@ class _Market:
 
 
 def advertiser_spend_forecast(
-    campaign_days: DataFrame, campaigns: DataFrame, first_day: date, days: int = 7, active_within: int = 30
+    campaign_days: DataFrame,
+    campaigns: DataFrame,
+    first_day: date,
+    days: int = 7,
+    active_within: int = 30,
+    decay: float = DAILY_DECAY,
+    spike_factor: float = SPIKE_FACTOR,
 ) -> DataFrame:
     """Forecast ``days`` days from ``first_day`` for the advertisers with an event in the days just before.
 
-    Each campaign gets a daily rate from its recent running days, or from its budget if it has none
-    yet. The rates of the campaigns running on a day are added and scaled by the day of the week.
-    Spend from ``first_day`` on appears as ``actual_spend`` for comparison and informs nothing.
+    Each campaign gets a daily rate from all its running days, each weighing ``decay`` times the next,
+    or from its budget if it has none yet. The rates of the campaigns running on a day are added and
+    scaled by the day of the week. Spend from ``first_day`` on appears as ``actual_spend`` for
+    comparison and informs nothing.
     """
+    if not 0 < decay < 1:
+        raise ValueError("decay must lie between 0 and 1")
     campaigns = campaigns.where("advertiser_id IS NOT NULL")
     campaign_days = stash(
         campaign_days.withColumn("ago", F.datediff(F.lit(first_day), "event_date"))
-        .where(F.col("ago").between(1 - days, max(HISTORY_DAYS, active_within)))
+        .where(F.col("ago") > -days)
         .join(campaigns.select("campaign_id", "advertiser_id"), "campaign_id")
     )
-    market = _study_market(campaign_days.where(F.col("ago").between(1, HISTORY_DAYS)))
+    history = stash(_weighted(campaign_days.where("ago > 0"), decay, spike_factor))
+    market = _study_market(history, first_day, decay)
     horizon = F.explode(F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1))))
     expected = (
-        _daily_rates(campaign_days, campaigns, first_day, market)
+        _daily_rates(history, campaigns, first_day, market, decay)
         .withColumn("day", horizon)
         .where(_runs_on(F.col("day")))
         .groupBy("advertiser_id", "day")
@@ -80,35 +90,42 @@ def advertiser_spend_forecast(
     )
 
 
-def _study_market(history: DataFrame) -> _Market:
-    days = history.groupBy("ago", "event_date").agg(*sums("impressions", "spend")).collect()
-    spike = SPIKE_FACTOR * median([day.impressions for day in days] or [0])
-    spikes_ago = {day.ago for day in days if day.impressions > spike}
-    ordinary = [day for day in days if day.ago not in spikes_ago]
-    average = fmean([day.impressions for day in ordinary] or [1])
-    by_weekday = [[day.impressions for day in ordinary if day.event_date.weekday() == weekday] for weekday in range(7)]
-    spend = float(sum(day.spend or 0 for day in ordinary))
+def _weighted(past: DataFrame, decay: float, spike_factor: float) -> DataFrame:
+    """Each campaign day's impressions and spend, scaled by its age and, if it is a spike, down to the usual traffic."""
+    usual = F.median("impressions").over(Window.partitionBy("campaign_id"))
+    is_spike = F.col("impressions") > spike_factor * (usual + _CHANCE_IMPRESSIONS)
+    weight = F.pow(F.lit(decay), "ago") * F.when(is_spike, usual / F.col("impressions")).otherwise(1.0)
+    return past.select("campaign_id", "ago", *[(weight * F.col(name)).alias(name) for name in ("impressions", "spend")])
+
+
+def _study_market(history: DataFrame, first_day: date, decay: float) -> _Market:
+    days = history.groupBy("ago").agg(*sums("impressions", "spend"))
+    weekdays = days.groupBy(F.weekday(F.date_sub(F.lit(first_day), "ago")).alias("weekday")).agg(
+        *sums("impressions", "spend"), F.sum(F.pow(F.lit(decay), "ago")).alias("weight"), F.max("ago").alias("ago")
+    )
+    seen = weekdays.where("weight > 0").fillna(0).collect()
+    traffic = {day.weekday: day.impressions / day.weight for day in seen}
+    average, spend = sum(traffic.values()) / len(seen) if seen else 1.0, sum(day.spend for day in seen)
     return _Market(
-        ordinary_days_ago=[ago for ago in range(1, HISTORY_DAYS + 1) if ago not in spikes_ago],
-        weekday_levels=[fmean(traffic or [average]) / average for traffic in by_weekday],
-        usual_cost=spend / (average * len(ordinary)) if spend > 0 else 1.0,
+        history_days=max((day.ago for day in seen), default=0),
+        weekday_levels=[traffic.get(weekday, average) / average for weekday in range(7)],
+        usual_cost=spend / sum(day.impressions for day in seen) if spend > 0 else 1.0,
     )
 
 
-def _daily_rates(campaign_days: DataFrame, campaigns: DataFrame, first_day: date, market: _Market) -> DataFrame:
+def _daily_rates(history: DataFrame, campaigns: DataFrame, first_day: date, market: _Market, decay: float) -> DataFrame:
     """Each campaign's spend and impressions on an average running day."""
-    recency = F.pow(F.lit(DAILY_DECAY), "ago")
-    observed = (
-        campaign_days.where(F.col("ago").isin(market.ordinary_days_ago))
-        .groupBy("campaign_id")
-        .agg(*[F.sum(recency * F.col(measure)).alias(measure) for measure in ("spend", "impressions")])
-    )
+    observed = history.groupBy("campaign_id").agg(*sums("spend", "impressions"))
+    latest = F.greatest(F.datediff(F.lit(first_day), "end_date"), F.lit(1))
+    earliest = F.least(F.datediff(F.lit(first_day), "start_date"), F.lit(market.history_days))
 
-    def add_day(weight: Column, ago: Column) -> Column:
-        day = F.date_sub(F.lit(first_day), ago)
-        return weight + F.when(_runs_on(day), F.pow(F.lit(DAILY_DECAY), ago) * market.level_on(day)).otherwise(0.0)
+    def add_weekday(weight: Column, ago: Column) -> Column:
+        """The running days on one weekday form a geometric series."""
+        weeks = F.greatest(F.floor((earliest - ago) / 7) + 1, F.lit(0))
+        series = F.pow(F.lit(decay), ago) * (1 - F.pow(F.lit(decay**7), weeks)) / (1 - decay**7)
+        return weight + series * market.level_on(F.date_sub(F.lit(first_day), ago))
 
-    running_days = F.aggregate(F.lit(market.ordinary_days_ago), F.lit(PLAN_WEIGHT), add_day)
+    running_days = F.aggregate(F.sequence(latest, latest + 6), F.lit(PLAN_WEIGHT), add_weekday)
     planned = PLAN_WEIGHT * F.expr("greatest(try_divide(double(budget), datediff(end_date, start_date) + 1), 0D)")
     return campaigns.join(observed, "campaign_id", "left").select(
         "advertiser_id",

@@ -40,8 +40,8 @@ class RateModel:
     context: Sequence[str]
     entities: Mapping[str, float]
 
-    def train(self, store: Store, examples: DataFrame) -> None:
-        """Fit the model and replace the stored one, all parts in one commit."""
+    def train(self, store: Store, examples: DataFrame, companions: Mapping[Table, DataFrame] | None = None) -> None:
+        """Fit the model and replace the stored one. All its parts and its ``companions`` go into one commit."""
         examples = examples.select("event_id", "rate", *self.context, *self.entities)
         cells = stash(examples.groupBy(*self.context).agg(F.count("*").alias("events"), F.sum("rate").alias("hits")))
         regression = self._fit_context(cells)
@@ -50,6 +50,8 @@ class RateModel:
             scored = stash(scored.drop(*self.context))
         with store.transaction() as changes:
             changes.export(self.name, cells, lambda _, path: regression.save(path))
+            for table, rows in (companions or {}).items():
+                changes.replace(table, rows)
             for column, prior_events in self.entities.items():
                 changes.replace(self._offsets(column), _fit_offsets(scored, column, prior_events))
                 scored = _add_offsets(scored, changes.read(self._offsets(column)), column, examples)

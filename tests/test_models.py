@@ -70,6 +70,29 @@ def test_forecast_follows_campaign_dates_and_is_not_misled_by_a_spike(spark, tmp
     assert forecast == pytest.approx([20, 20, 0, 0, 0, 50, 50], rel=0.05)
 
 
+def test_forecast_remembers_old_days_and_keeps_one_campaigns_spike_to_itself(spark, tmp_path):
+    def days(campaign_id: int, month: int, impressions: dict[int, int]) -> list[dict]:
+        event = dict(campaign_id=campaign_id, ad_cost=1)
+        return [dict(event, ts=f"2024-{month}-{day:02d}") for day, n in impressions.items() for _ in range(n)]
+
+    october = dict.fromkeys(range(1, 32), 50)
+    events = days(1, 10, october) + days(1, 11, {1: 50})
+    events += days(2, 10, october) + days(2, 11, dict.fromkeys(range(1, 30), 50) | {30: 5000}) + days(3, 11, {30: 30})
+    campaigns = [dict(campaign_id=number, advertiser_id=number) for number in (1, 2, 3)]
+    campaigns[2]["start_date"] = "2024-11-30"
+    result = models.advertiser_spend_forecast(spark, write_folder(tmp_path, {AD_EVENTS: events, CAMPAIGNS: campaigns}))
+    forecast = dict(result.groupBy("advertiser_id").avg("forecast_spend").collect())
+    assert forecast == pytest.approx({1: 9.2, 2: 48.5, 3: 20}, rel=0.1)
+
+
+def test_costs_of_zero_bids_and_costs_above_the_bid_are_learned(spark, tmp_path):
+    prices = {0: "0.30", 1: "1.50", 4: "2.00"}
+    events = [dict(campaign_id=1, ts="2024-11-01", bid_amount=bid, ad_cost=cost) for bid, cost in prices.items()] * 900
+    events += [dict(campaign_id=1, ts="2024-12-01", bid_amount=bid) for bid in prices]
+    priced = tuples(models.ad_cost_prediction(spark, write_folder(tmp_path, {AD_EVENTS: events})))
+    assert [cost for *_, cost in priced] == pytest.approx([0.3, 1.5, 2], rel=0.05)
+
+
 ALLOWED_SQL = f"""
 WITH candidates AS (
     SELECT campaign_id, count(*) FILTER (WHERE was_clicked) AS clicks FROM ad_events JOIN campaigns USING (campaign_id)
@@ -205,19 +228,20 @@ def shown(campaign_id: int, device: str | None, impressions: int, clicked: int)
     return [{**event, "was_clicked": number < clicked} for number in range(impressions)]
 
 
-@pytest.mark.parametrize("few_devices", [adjustment.FEW_DEVICES, 1])
-def test_equal_campaigns_on_different_devices_get_equal_rates(spark, few_devices):
+def test_equal_campaigns_on_different_devices_get_equal_rates(spark):
     events = shown(1, "TV", 55, 11) + shown(1, None, 40, 4) + shown(2, "TV", 45, 9) + shown(2, None, 60, 6)
     events += shown(3, "Fridge", 100, 0)
-    adjusted = adjustment.adjusted_campaign_ctr(frame(spark, AD_EVENTS, events), few_devices)
+    adjusted = adjustment.adjusted_campaign_ctr(frame(spark, AD_EVENTS, events))
     assert dict(tuples(adjusted, "campaign_id", "adjusted_ctr")) == pytest.approx({1: 10.0, 2: 10.0, 3: 0.0})
 
 
-def test_adjustment_settles_when_a_factor_has_to_tend_to_zero(spark):
+@pytest.mark.parametrize("more_devices", [0, 2100])
+def test_adjustment_settles_when_a_factor_has_to_tend_to_zero(spark, more_devices):
     events = shown(1, "TV", 3, 1) + shown(1, "Mobile", 5, 0) + shown(2, "Mobile", 10, 2)
+    events += [event for number in range(more_devices) for event in shown(1, f"TV {number}", 3, 1)]
     result = adjustment.adjusted_campaign_ctr(frame(spark, AD_EVENTS, events))
     adjusted = dict(tuples(result, "campaign_id", "adjusted_ctr"))
-    assert adjusted[1] == pytest.approx(100 / 18, rel=1e-5)
+    assert adjusted[1] == pytest.approx(100 * (1 + more_devices) / len(events), rel=1e-5)
     assert math.isfinite(adjusted[2])
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import inspect
 from concurrent.futures import Future, ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from adtally.queries.catalog import all_queries
 from tests.comparison import assert_matches_sql
@@ -17,21 +19,34 @@ STATEMENTS = {
     for constant, statement in vars(inspect.getmodule(query)).items()
     if constant.endswith("_SQL")
 }
+SLOW_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
+
+
+def assert_plan_scales(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [step for step in SLOW_STEPS if step in plan]
 
 
 def compare(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, STATEMENTS[name], data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+    assert_plan_scales(result)
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, small_dir, odd_dir) -> dict[tuple[str, str], Future]:
-    """The selected comparisons, run side by side because each alone leaves most cores idle."""
-    folders = {"small": small_dir, "odd": odd_dir}
+    """The selected comparisons, run side by side because each alone leaves most cores idle.
+
+    Most work happens on the way to a table or to scratch space, so the plan of every such write is checked too.
+    """
+    folders, write_parquet = {"small": small_dir, "odd": odd_dir}, DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_plan_scales(writer._df)
+        write_parquet(writer, *arguments, **options)
+
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(6) as pool:
+    with patch.object(DataFrameWriter, "parquet", checked_write), ThreadPoolExecutor(6) as pool:
         return {
             (case["name"], case["tables"]): pool.submit(compare, spark, case["name"], folders[case["tables"]])
             for case in selected

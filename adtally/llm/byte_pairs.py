@@ -65,7 +65,8 @@ def decode(encoded: DataFrame, ranks: BytePairRanks) -> DataFrame:
 
     def join_bytes(batch: pa.RecordBatch) -> Iterator[Columns]:
         tokens, ids = ranks.tokens(), batch["ids"]
-        parts = pa.array(tokens.values(), pa.binary()).take(pc.index_in(ids.values, pa.array(tokens.keys(), pa.int32())))
+        places = pc.index_in(ids.values, pa.array(tokens.keys(), pa.int32()))
+        parts = pa.array(tokens.values(), pa.binary()).take(places)
         lists = pa.ListArray.from_arrays(ids.offsets, parts, mask=ids.is_null())
         yield {"doc_id": batch["doc_id"], "ids": ids, "decoded": pc.binary_join(lists, b"")}
 

@@ -12,7 +12,7 @@ than the most common one. Repeated rows count once; other rows should not share
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -39,6 +39,7 @@ BLOCK_VALUES = 1 << 20
 
 # Matrix products round differently from place to place; scores this close to the cut are computed again.
 _ROUNDING = 1e-12
+_FOUND = "query_id bigint, vec_id bigint, score double, partition int"
 
 
 @dataclass(frozen=True)
@@ -59,19 +60,21 @@ class PartitionIndex:
         sample = np.unique(_matrix(drawn["vector"], dimensions), axis=0)
         wanted = max(min(math.isqrt(count), len(sample) // 16), 1)
         router = Router.fit(sample, 1 << (wanted.bit_length() - 1))
-        return cls(router, stash(_routed(usable.distinct(), router, 1).sortWithinPartitions("partition")))
+        return cls(router, stash(_routed(usable.distinct(), router.home).sortWithinPartitions("partition")))
 
     def search(self, queries: DataFrame, k: int = NEIGHBOURS, probes: int | None = None) -> DataFrame:
         """Each query's ``k`` nearest rows in ``probes`` partitions: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         A row with the query's own id is no candidate, and ties go to the smaller id. Without
-        ``probes``, as many are visited as give ``TARGET_RECALL``.
+        ``probes``, as many are visited as give ``TARGET_RECALL``. A query whose partitions hold too few
+        rows goes on to further ones, so it gets ``k`` answers if there are that many.
         """
         candidates = self._candidates(k)
         if probes is None:
             probes = 1 + int(np.searchsorted(self._recall_curve(queries, candidates, k), TARGET_RECALL))
-        visits = _routed(self._fitting(queries), self.router, probes)
-        return self._rerank(visits, candidates, k).drop("partition")
+        sizes = self._sizes(candidates)
+        visits = _routed(self._fitting(queries), partial(self.router.visits, probes=probes, sizes=sizes, rows=k + 1))
+        return _rerank(visits, self._blocks(self._sizes(visits)), candidates, self._blocks(sizes), k).drop("partition")
 
     def recall_by_probes(self, queries: DataFrame, k: int = NEIGHBOURS) -> np.ndarray:
         """The share of true neighbours that 1, 2, 3 ... probes find, for up to ``TRIAL_QUERIES`` of the queries."""
@@ -88,32 +91,31 @@ class PartitionIndex:
         trial = self._fitting(queries).orderBy(F.hash("vec_id"), "vec_id").limit(TRIAL_QUERIES).toArrow()
         exact = map_batches(candidates, lambda rows: [_nearest(trial, rows, k)], _FOUND)
         truth = _best(exact, k).select("query_id", "partition").collect()
-        visited = self.router.route(_matrix(trial["vector"], len(self.router.weights)), self.router.partitions)
+        visited = self.router.ranking(_matrix(trial["vector"], len(self.router.weights)))
         turns = dict(zip(trial["vec_id"].to_pylist(), np.argsort(visited)))
         found = np.bincount([turns[query][partition] for query, partition in truth] or [0], None, visited.shape[1])
         return found.cumsum() / found.sum()
 
-    def _rerank(self, visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-        """Each partition's visitors and members are cut into blocks, and each pair of blocks is a small group."""
-        row_blocks, query_blocks = self._blocks(candidates), self._blocks(visits)
+    def _sizes(self, rows: DataFrame) -> np.ndarray:
+        counts = dict(rows.groupBy("partition").count().collect())
+        return np.array([counts.get(partition, 0) for partition in range(self.router.partitions)])
 
-        def dealt(rows: DataFrame, asks: bool, own: Column, others: Column) -> DataFrame:
-            blocks = [F.pmod(F.hash("vec_id"), own), F.col("other")]
-            cell = F.array("partition", *(blocks if asks else reversed(blocks)))
-            copies = rows.withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
-            return copies.select(cell.alias("cell"), F.lit(asks).alias("asks"), "vec_id", "vector", "partition")
+    def _blocks(self, sizes: np.ndarray) -> Column:
+        """Into how many blocks the rows of a row's partition must be cut."""
+        return F.lit((sizes * len(self.router.weights) // BLOCK_VALUES + 1).astype(np.int32))[F.col("partition")]
 
-        both = dealt(visits, True, query_blocks, row_blocks).union(dealt(candidates, False, row_blocks, query_blocks))
-        return _best(map_groups(spread(both, "cell"), "cell", partial(_search_cell, k=k), _FOUND), k)
 
-    def _blocks(self, rows: DataFrame) -> Column:
-        """Into how many blocks the rows of a row's partition must be cut."""
-        sizes = dict(rows.groupBy("partition").count().collect())
-        values = [sizes.get(partition, 1) * len(self.router.weights) for partition in range(self.router.partitions)]
-        return F.lit(np.ceil(np.array(values) / BLOCK_VALUES).astype(np.int32))[F.col("partition")]
+def _rerank(visits: DataFrame, query_blocks: Column, candidates: DataFrame, row_blocks: Column, k: int) -> DataFrame:
+    """Each partition's visitors and members are cut into blocks, and each pair of blocks is a small group."""
 
+    def dealt(rows: DataFrame, asks: bool, own: Column, others: Column) -> DataFrame:
+        blocks = [F.pmod(F.hash("vec_id"), own), F.col("other")]
+        cell = F.array("partition", *(blocks if asks else reversed(blocks)))
+        copies = rows.withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+        return copies.select(cell.alias("cell"), F.lit(asks).alias("asks"), "vec_id", "vector", "partition")
 
-_FOUND = "query_id bigint, vec_id bigint, score double, partition int"
+    both = dealt(visits, True, query_blocks, row_blocks).union(dealt(candidates, False, row_blocks, query_blocks))
+    return _best(map_groups(spread(both, "cell"), "cell", partial(_search_cell, k=k), _FOUND), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -122,10 +124,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & (squares > 0) & (squares < math.inf))
 
 
-def _routed(rows: DataFrame, router: Router, count: int) -> DataFrame:
+def _routed(rows: DataFrame, choose: Callable[[np.ndarray], Iterable[np.ndarray]]) -> DataFrame:
+    """Each row once for every ``partition`` that ``choose`` lists for its vector."""
+
     def route(batch: pa.RecordBatch) -> Iterator[Columns]:
-        partitions = router.route(_matrix(batch["vector"], len(router.weights)), count)
-        yield {"vec_id": batch["vec_id"], "vector": batch["vector"], "partitions": partitions.tolist()}
+        partitions = [chosen.tolist() for chosen in choose(_matrix(batch["vector"], len(batch["vector"][0])))]
+        yield {"vec_id": batch["vec_id"], "vector": batch["vector"], "partitions": partitions}
 
     routed = map_batches(rows, route, "vec_id bigint, vector array<double>, partitions array<int>")
     return routed.select("vec_id", "vector", F.explode("partitions").alias("partition"))
@@ -162,7 +166,8 @@ def _nearest(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> Colu
         best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
         found.append((query[best], row[best], scores[best]))
     query, row, scores = map(np.concatenate, zip(*found))
-    return {"query_id": query_ids[query], "vec_id": row_ids[row], "score": scores, "partition": rows["partition"].take(row)}
+    partitions = rows["partition"].take(row)
+    return {"query_id": query_ids[query], "vec_id": row_ids[row], "score": scores, "partition": partitions}
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:

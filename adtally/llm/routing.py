@@ -40,10 +40,20 @@ class Router:
         """The number of parts."""
         return len(self.offsets)
 
-    def route(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """Each vector's ``count`` most probable partitions, the best first."""
-        logits = unit_vectors(vectors) @ self.weights + self.offsets
-        return logits.argmax(axis=1, keepdims=True) if count == 1 else np.argsort(-logits, kind="stable")[:, :count]
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's most probable partition, as a column."""
+        return self._logits(vectors).argmax(axis=1, keepdims=True)
+
+    def ranking(self, vectors: np.ndarray) -> np.ndarray:
+        """All partitions for each vector, the most probable first."""
+        return np.argsort(-self._logits(vectors), kind="stable")
+
+    def visits(self, vectors: np.ndarray, probes: int, sizes: np.ndarray, rows: int) -> list[np.ndarray]:
+        """Each vector's first ``probes`` partitions, and further ones until their ``sizes`` add up to ``rows``."""
+        return [order[: max(probes, 1 + sizes[order].cumsum().searchsorted(rows))] for order in self.ranking(vectors)]
+
+    def _logits(self, vectors: np.ndarray) -> np.ndarray:
+        return unit_vectors(vectors) @ self.weights + self.offsets
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:

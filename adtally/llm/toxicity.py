@@ -71,7 +71,7 @@ def fit(
     gets about the share of toxic ones, or 0.
     """
     marks = labels.selectExpr("doc_id", "CAST(toxic AS boolean) AS toxic").dropna()
-    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs, "doc_id", "left_semi")
     totals = dict(marks.groupBy("toxic").count().collect())
     sample = _draw_sample(docs, marks, sample_rows, sample_bytes)
     sentences, toxic = Sentences.split(sample["text"].combine_chunks()), sample["toxic"].to_numpy()

@@ -14,6 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -26,6 +27,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ID_BYTES = 4
 
+# The splitter of tiktoken overflows its stack on a million white-space characters in a row.
+_LONGEST_FOR_TIKTOKEN = 500_000
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The address of a file in a local ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -118,4 +122,14 @@ def _tokens(lines: str) -> dict[int, bytes]:
 @lru_cache(maxsize=2)
 def _rank_encoder(lines: str, pattern: str) -> Callable[[str], list[int]]:
     ranks = {token: rank for rank, token in _tokens(lines).items()}
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    splitting, merging = (
+        tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        for split in (pattern, "(?s).+")
+    )
+
+    def encode(text: str) -> list[int]:
+        if len(text) <= _LONGEST_FOR_TIKTOKEN:
+            return splitting(text)
+        return [rank for pre_token in regex.finditer(pattern, text) for rank in merging(pre_token[0])]
+
+    return encode

@@ -21,7 +21,7 @@ GRAM_WORDS = 5
 WINDOW_GRAMS = 8
 
 # Runs of letters and digits. Chinese and Japanese have no spaces, so each of their characters is a word.
-WORD_PATTERN = r"[぀-鿿]|[\p{L}\p{M}\p{N}&&[^぀-鿿]]+"
+WORD_PATTERN = r"[\u3040-\u9fff]|[\p{L}\p{M}\p{N}&&[^\u3040-\u9fff]]+"
 
 # Appending to a Spark array copies it, so the hash is rolled through short blocks and started afresh for each.
 _ROLLING_BLOCK = 16
@@ -84,7 +84,7 @@ def _winnow(hashes: Column, window: int) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - (window - 1), F.lit(1)))
     minima = let(ranked, lambda values: F.transform(starts, lambda start: F.array_min(F.slice(values, start, window))))
     positions = F.transform(F.array_distinct(minima), lambda value: F.bitwise_not(value).bitwiseAND(_POSITION_BITS))
-    return F.transform(positions.cast("array<int>"), lambda at: F.struct(hashes[at].alias("hash"), at.alias("position")))
+    return F.transform(positions, lambda at: F.struct(hashes[at].alias("hash"), at.cast("int").alias("position")))
 
 
 def _rotate(value: Column, bits: int) -> Column:

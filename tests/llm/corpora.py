@@ -15,7 +15,7 @@ Document = tuple[int | None, str | None]
 SYLLABLES = ["ka", "ne", "mu", "ri", "ba", "zé", "fo", "ßa", "pe", "gu", "ña", "wi", "ha", "vo", "je", "ly"]
 
 # Names that the operators use on the way or for their results.
-CLASHING_COLUMNS = ["key", "row", "found", "edit", "start", "position", "count", "ids", "fingerprint", "score", "REMOVED"]
+CLASHING_COLUMNS = "key row found edit others start position count ids vector toxic fingerprint score REMOVED".split()
 
 
 def prose(seed: object, words: int) -> str:
@@ -52,7 +52,7 @@ def odd_documents() -> list[Document]:
         (None, prose("another text without an id", 60)),
         (-8, f"{prose(8, 20)}\t{passage}  {prose(9, 20)}"),
         (2**62 + 1, prose(5, 90)),
-        (10, "İ ΟΔΟΣ é ́ a b c\x85d\x1ce \x00 日本語 🙂🙂 <|endoftext|> it's 12345 we'll\n\n\n x"),
+        (10, "İ ΟΔΟΣ e\u0301 \u0301 a\u00a0b\u2003c\x85d\x1ce \x00 日本語 🙂🙂 <|endoftext|> it's 12345 we'll\n\n\n x"),
         (11, prose(11, 12_000)),
         (12, "a" * 20_000),
         (13, "again and " * 2_000),

@@ -13,7 +13,7 @@ from adtally.llm.vocabularies import BytePairRanks, JsonTokenizer, tokenizer_fil
 from tests.llm.corpora import documents, odd_documents, prose, stored_documents, unordered, with_clashing_columns
 
 # Fragments that make pre-token boundaries depend on where a scan starts and ends.
-FRAGMENTS = ["'", "'s", "'ll", "'re", "l", "s", " ", "  ", "\n", "\n\n", " ", "7", "é", "🙂", "!", "word", "x" * 30]
+FRAGMENTS = ["'", "'s", "'ll", "'re", "l", "s", " ", "  ", "\n", "\n\n", "\u00a0", "7", "é", "🙂", "!", "word", "x" * 30]
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +45,8 @@ def test_seams_never_change_the_ids(spark, ranks, encode_whole, chunk, overlap):
 
 
 def test_prose_is_encoded_in_pieces_and_an_endless_word_in_one(spark):
-    text = prose(1, 400)[:1000]
-    pieces = dict(byte_pairs.encode(documents(spark, [(1, text), (2, "x" * 1000)]), PieceLengths(""), 100, 30).collect())
+    docs = documents(spark, [(1, prose(1, 400)[:1000]), (2, "x" * 1000)])
+    pieces = dict(byte_pairs.encode(docs, PieceLengths(""), 100, 30).collect())
     assert len(pieces[1]) == 10 and sum(pieces[1]) == 1000
     assert pieces[2] == [1000]
 
@@ -59,6 +59,11 @@ def test_odd_rows_survive_a_round_trip(spark, ranks, encode_whole, chunk, overla
     assert unordered(byte_pairs.decode(encoded, ranks).collect()) == unordered(expected)
 
 
+def test_over_a_million_line_feeds_in_a_row_are_encoded(ranks, encode_whole):
+    text = "start" + "\n" * 1_100_001 + "end"
+    assert ranks.encoder()(text) == encode_whole(text)
+
+
 def test_decoding_keeps_half_characters_and_is_null_for_unknown_ids(spark, ranks, encode_whole):
     half = encode_whole("🙂")[:1]
     rows = [(1, half), (2, None), (3, [1, None]), (4, [60_000]), (5, [-1]), (6, [])]

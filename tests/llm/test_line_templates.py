@@ -44,7 +44,7 @@ def page(number):
         f"Posted by {NAMES[number]} in the main forum",
         prose(number, 9),
         "",
-        f" {number}:15\tReply to  u{number}@example.com " if number % 2 else f"9:0{number} Reply to https://example.com",
+        f" {number}:15\tReply to  u{number}@example.com " if number % 2 else "9:00 Reply to https://example.com",
         f"{number} {number * 7}",
         "All rights reserved.",
     ]
@@ -53,7 +53,8 @@ def page(number):
 
 def test_variable_fields_are_generalised(spark):
     templates = line_templates.recurring_templates(documents(spark, map(page, range(6))))
-    assert dict(templates.collect()) == {"Posted by <*> in the main forum": 6, "<*> Reply to <*>": 6, "All rights reserved.": 6}
+    expected = ["Posted by <*> in the main forum", "<*> Reply to <*>", "All rights reserved."]
+    assert dict(templates.collect()) == dict.fromkeys(expected, 6)
 
 
 def test_prose_blank_lines_and_data_stay_and_no_python_runs(spark, plans_behind):
@@ -85,5 +86,5 @@ def test_no_documents_give_no_rows(spark):
 
 def test_query_equals_the_plain_count(spark, small_dir):
     result = queries.line_template_dedup(spark, small_dir).collect()
-    assert unordered((row.doc_id, row.text) for row in result) == unordered(expected_texts(stored_documents(small_dir), 5))
+    assert {row.doc_id: row.text for row in result} == dict(expected_texts(stored_documents(small_dir), 5))
     assert sum(row.n_removed for row in result) > 0

@@ -62,6 +62,7 @@ def test_visiting_all_partitions_is_exact_with_a_hot_vector_and_tiny_blocks(spar
     index = PartitionIndex.build(table)
     found = index.search(table.where("vec_id % 10 = 0"), probes=index.router.partitions)
     assert sorted(map(tuple, found.collect())) == list(true_neighbours(points, range(0, 300, 10)))
+    assert index.search(table, k=60, probes=1).count() == 300 * 60
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):

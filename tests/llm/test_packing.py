@@ -49,7 +49,7 @@ def test_odd_rows_get_the_ids_of_their_whole_texts(spark, name):
 
 def test_random_words_are_merged_as_the_library_merges_them(tokenizer):
     draw, library = random.Random(0), Tokenizer.from_str(tokenizer.definition)
-    alphabets = ["aeht ", "aA.!1's< \n", "".join(map(chr, range(0x180))) + " " * 60, "ЖжИİıΣß-́ "]
+    alphabets = ["aeht ", "aA.!1's< \n", "".join(map(chr, range(0x180))) + " " * 60, "ЖжИİıΣß-\u0301 "]
     texts = ["".join(draw.choices(alphabet, k=draw.randrange(200))) for alphabet in alphabets for _ in range(300)]
     found = [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(pa.array(texts)).to_pylist()]
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]

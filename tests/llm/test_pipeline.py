@@ -23,7 +23,7 @@ QUOTING = {500: f"{prose(500, 40)}<{PASSAGE}>", 501: f"[{PASSAGE}]{prose(501, 40
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     folder, texts = tmp_path_factory.mktemp("corpus"), CLEAN | TOXIC | WITH_FOOTER | COPIES | QUOTING
-    rows = [dict(doc_id=number, text=text, lang="xx", source="web", n_chars=len(text)) for number, text in texts.items()]
+    rows = [dict(doc_id=key, text=text, lang="xx", source="web", n_chars=len(text)) for key, text in texts.items()]
     pq.write_table(pa.Table.from_pylist(rows), folder / "documents.parquet")
     marks = [dict(doc_id=number, toxic=int(number in TOXIC)) for number in CLEAN | TOXIC]
     pq.write_table(pa.Table.from_pylist(marks), folder / "labels.parquet")

@@ -80,5 +80,6 @@ def test_no_documents_give_no_groups(spark):
 
 
 def test_query_matches_all_pairs(spark, small_dir):
-    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in expected_groups(stored_documents(small_dir))]
+    groups = expected_groups(stored_documents(small_dir))
+    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in groups]
     assert unordered(queries.simhash_near_dedup(spark, small_dir).collect()) == unordered(expected)

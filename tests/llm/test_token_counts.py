@@ -38,8 +38,9 @@ def recount(rows, tokenizers):
 
 
 def test_inserts_revisions_and_deletes_of_odd_rows_equal_a_recount(store, counted, tokenizers):
-    stays = [(*row, ["web", None][place % 2], ["en", None, "de"][place % 3]) for place, row in enumerate(odd_documents())]
-    draft, final, gone = [(50, "first draft", "wiki", None)], [(50, "the final text", "wiki", "en")], [(51, "x", "old", "fr")]
+    stays = [(*row, ["web", None][at % 2], ["en", None, "de"][at % 3]) for at, row in enumerate(odd_documents())]
+    draft, final = [(50, "first draft", "wiki", None)], [(50, "the final text", "wiki", "en")]
+    gone = [(51, "x", "old", "fr")]
     apply_batch(store, "load", inserts(counted(stays + stays[:6] + draft + gone)))
     apply_batch(store, "tidy", revisions(counted(draft), counted(final)).union(deletes(counted(gone))))
     assert unordered(totals(store).collect()) == unordered(recount(stays + stays[:6] + final, tokenizers))

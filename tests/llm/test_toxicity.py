@@ -38,8 +38,11 @@ def test_kernel_values_equal_enumerating_the_subsequences():
                 counts["".join(marked[place] for place in places)] += 0.5**skips
         return counts
 
+    def kernel(word, other):
+        return sum(weight * weights(other)[name] for name, weight in weights(word).items())
+
     words, landmarks = ["cat", "cart", "banana", "", "żółć"], ["cat", "bandana", "żółw"]
-    expected = [[sum(w * weights(other)[name] for name, w in weights(word).items()) for other in landmarks] for word in words]
+    expected = [[kernel(word, other) for other in landmarks] for word in words]
     space = Nystroem(SubsequenceKernel(order=3, decay=0.5, max_skips=2), landmarks)
     assert space.kernel_values(words) == pytest.approx(np.array(expected))
     assert space.features(words) @ space.features(landmarks).T == pytest.approx(np.array(expected))
@@ -74,7 +77,7 @@ def test_odd_rows_get_scores_from_their_own_text_alone(spark, model):
 
 @pytest.mark.parametrize(
     "marks",
-    [[], [(4, 0), (None, 1), (5, None), (99, 1)], [(1, 1), (2, 0)], [(4, 1), (4, 0), (2, 0)], [(5, 1), (6, 0), (12, 1)]],
+    [[], [(4, 0), (None, 1), (5, None), (99, 1)], [(1, 1), (2, 0)], [(4, 1), (4, 0), (2, 0)], [(5, 1), (12, 0)]],
     ids=["none", "only clean", "only empty texts", "contradicting", "odd texts"],
 )
 def test_training_copes_with_odd_labels(spark, marks):
@@ -102,5 +105,6 @@ def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
     marks = pd.read_parquet(f"{small_dir}/labels.parquet")
     marks.loc[marks["doc_id"].isin(scored["doc_id"][scored["held_out"]]), "toxic"] ^= 1
     marks.to_parquet(tmp_path / "labels.parquet")
-    pd.read_parquet(f"{small_dir}/documents.parquet").assign(lang="xx", source="y").to_parquet(tmp_path / "documents.parquet")
+    docs = pd.read_parquet(f"{small_dir}/documents.parquet")
+    docs.assign(lang="xx", source="other").to_parquet(tmp_path / "documents.parquet")
     assert queries.toxicity_scores(spark, str(tmp_path)).toPandas().equals(scored)

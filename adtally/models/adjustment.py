@@ -40,7 +40,7 @@ class _Factors:
     def exposures(self, cells: DataFrame) -> DataFrame:
         """Add each cell's impressions times its device and hour factors; null for a device without clicks."""
         exposure = F.col("impressions") * F.exp("log_factor") * F.lit(self.hours)[F.col("hour")]
-        return cells.join(self.devices.select("device", "log_factor"), "device", "left").withColumn("exposure", exposure)
+        return cells.join(self.devices.drop("clicks"), "device", "left").withColumn("exposure", exposure)
 
 
 def adjusted_campaign_ctr(events: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def adjusted_campaign_ctr(events: DataFrame) -> DataFrame:
         .groupBy("campaign_id", F.struct("device").alias("device"), F.hour("ts").alias("hour"))
         .agg(impressions(), clicks())
     )
-    campaigns = stash(_fit(cells).exposures(cells).groupBy("campaign_id").agg(*sums("impressions", "clicks", "exposure")))
+    exposed = _fit(cells).exposures(cells)
+    campaigns = stash(exposed.groupBy("campaign_id").agg(*sums("impressions", "clicks", "exposure")))
     mean_factor = campaigns.agg(F.expr("sum(exposure) / sum(impressions)")).first()[0] or 0.0
     adjusted = F.zeroifnull(100 * mean_factor * F.try_divide("clicks", "exposure"))
     return campaigns.select("campaign_id", "impressions", "clicks", adjusted.alias("adjusted_ctr"))

@@ -46,7 +46,8 @@ def train_cost_model(store: Store, features: DataFrame, before: date) -> None:
     """Learn from all events shown before a day that have a cost, and store the model."""
     past = features.where(F.col("ts") < time_literal(before)).where("ad_cost IS NOT NULL")
     share = F.expr("least(greatest(double(ad_cost) / bid_amount, 0D), 1D)")
-    surcharges = past.groupBy("bid_band").agg(F.expr("avg(greatest(ad_cost - greatest(bid_amount, 0), 0)) AS surcharge"))
+    beyond_bid = F.expr("greatest(ad_cost - greatest(bid_amount, 0), 0)")
+    surcharges = past.groupBy("bid_band").agg(F.avg(beyond_bid).alias("surcharge"))
     COST_MODEL.train(store, past.where("bid_amount > 0").withColumn("rate", share), {SURCHARGES: surcharges})
 
 

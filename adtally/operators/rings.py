@@ -29,7 +29,8 @@ def click_rings(events: DataFrame, min_shared: int = 3, ordinary_slots: int = OR
     visits = stash(lookup(visits, slot_crowds(visits).where("crowd > 1"), "slot"))
     users = stash(_with_twins(visits, min_shared))
     leaders = users.where("user_id = leader").select("leader", "twins", "slots")
-    visits = stash(visits.join(leaders.selectExpr("leader AS user_id", f"slots > {ordinary_slots:d} AS heavy"), "user_id"))
+    weights = leaders.selectExpr("leader AS user_id", f"slots > {ordinary_slots:d} AS heavy")
+    visits = stash(visits.join(weights, "user_id"))
     ordinary = shared_groups(shared_slot_sets(visits.where("NOT heavy"), min_shared), ["slots"], "user_id")
     links = stash(ordinary.select("a", "b").union(_heavy_links(visits, min_shared)))
 

@@ -166,5 +166,5 @@ def _by_bitmaps(audiences: DataFrame, traits: DataFrame) -> DataFrame:
 
 def _traits(*lists: str) -> Column:
     """One row for each value of each list, whose number is the ``kind``. Null stands for any value."""
-    tagged = [f"transform({values}, id -> struct({kind} AS kind, bigint(id) AS id))" for kind, values in enumerate(lists)]
+    tagged = [f"transform({ids}, id -> struct({kind} AS kind, bigint(id) AS id))" for kind, ids in enumerate(lists)]
     return F.explode(F.concat(*map(F.expr, tagged)))

@@ -254,8 +254,8 @@ DENORMALIZE_EVENTS_SQL = f"""
 SELECT e.*, campaign_name, start_date, end_date, budget, remaining_budget, targeting_age_min, targeting_age_max,
        ad_slot_size, advertiser_name, aim.location_name AS targeted_location, age, gender, signup_date,
        home.location_name AS home_location,
-       ({_INTEREST_LIST} NATURAL JOIN campaign_interests p WHERE p.campaign_id = e.campaign_id) AS campaign_interest_list,
-       ({_INTEREST_LIST} NATURAL JOIN user_interests p WHERE p.user_id = e.user_id) AS user_interest_list
+       ({_INTEREST_LIST} NATURAL JOIN campaign_interests WHERE campaign_id = e.campaign_id) AS campaign_interest_list,
+       ({_INTEREST_LIST} NATURAL JOIN user_interests WHERE user_id = e.user_id) AS user_interest_list
 FROM ad_events e LEFT JOIN campaigns USING (campaign_id) LEFT JOIN advertisers USING (advertiser_id)
 LEFT JOIN ad_users u USING (user_id) LEFT JOIN locations home ON home.location_id = u.location_id
 LEFT JOIN locations aim ON aim.location_id = targeting_location_id

@@ -164,7 +164,8 @@ def _changed(source: str, key: str, field: str) -> str:
     return f"""
 SELECT '{source}' AS source, src_order, '{field}' AS field, {key}::VARCHAR AS entity_key,
        {text.format(f"s.{field}")} AS stored_value, {text.format(f"e.{field}")} AS exported_value
-FROM (FROM sent_{source} QUALIFY src_order = max(src_order) OVER (PARTITION BY {key})) e JOIN held_{source} s USING ({key})
+FROM (FROM sent_{source} QUALIFY src_order = max(src_order) OVER (PARTITION BY {key})) e
+JOIN held_{source} s USING ({key})
 WHERE nullif(s.{field}::VARCHAR, '') IS DISTINCT FROM e.{field}::VARCHAR
 """
 

@@ -111,8 +111,10 @@ def lookup_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
         "user": ["array_join(engagements.campaign_id, ',') AS campaign_ids"],
     }
     answers = [
-        jobs.look_up_all(published, name, ids).selectExpr(f"'{name}' AS entity", f"{name}_id AS entity_id", "found", *own)
-        for name, own in shown.items()
+        jobs.look_up_all(published, entity, ids).selectExpr(
+            f"'{entity}' AS entity", f"{entity}_id AS entity_id", "found", *columns
+        )
+        for entity, columns in shown.items()
     ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
 

@@ -69,4 +69,5 @@ def _stored_ids(changes: Transaction, batch: DataFrame) -> DataFrame | None:
     )
     suspects = stash(ids if days_before else ids.where("came_before"))
     days = {day for (day,) in suspects.where("came_before").select(F.explode("days")).distinct().collect()}
-    return changes.read_days(AD_EVENTS, days.union(days_before)).select("event_id").join(suspects, "event_id", "left_semi")
+    stored = changes.read_days(AD_EVENTS, days.union(days_before))
+    return stored.select("event_id").join(suspects, "event_id", "left_semi")

@@ -18,14 +18,16 @@ def answer(spark, tmp_path):
     """Run a query on tables that are given as their column names followed by their rows."""
 
     def run(name: str, *columns: str, **tables: list) -> list[tuple]:
-        contents = {TABLES[table]: [dict(zip(head.split(), row)) for row in rows] for table, (head, *rows) in tables.items()}
+        contents = {
+            TABLES[table]: [dict(zip(head.split(), row)) for row in rows] for table, (head, *rows) in tables.items()
+        }
         return tuples(all_queries()[name](spark, write_folder(tmp_path, contents)), *columns)
 
     return run
 
 
 def test_the_plan_is_zero_before_the_start_and_the_whole_budget_after_the_end(answer):
-    campaigns = ["campaign_id budget start_date end_date", (1, 40, "2024-11-02", "2024-11-05"), (2, 9, "2024-11-02", None)]
+    campaigns = ["campaign_id budget start_date end_date", (1, 40, "2024-11-02", "2024-11-05"), (2, 9, "2024-11-02")]
     days = [(1, "2024-11-01", 5), (1, "2024-11-02", None), (1, "2024-11-09", 45), (1, None, 7), (2, "2024-11-02", 1)]
     shown = ["campaign_id", "day(day)", "running_spend", "budget_left", "planned_spend", "pace"]
     assert answer("budget_pacing", *shown, campaigns=campaigns, ad_events=["campaign_id ts ad_cost", *days]) == [
@@ -124,7 +126,7 @@ def test_the_cube_tells_real_nulls_from_subtotals_and_counts_a_user_on_two_devic
 
 
 def test_a_week_turns_on_monday_and_idle_users_belong_to_their_cohort(answer):
-    events = [(1, "2024-11-03 23:59:59", True), (1, "2024-11-04", False), (1, "2024-11-10", False), (4, "2024-11-04", True)]
+    events = [(1, "2024-11-03 23:59:59", True), (1, "2024-11-04"), (1, "2024-11-10"), (4, "2024-11-04", True)]
     assert answer(
         "signup_cohort_activity",
         ad_users=["user_id signup_date", (1, "2024-11-30"), (2, "2024-11-01"), (3, "2024-10-31"), (4, None)],
@@ -144,10 +146,11 @@ def test_a_click_counts_for_each_known_interest_and_ties_go_to_the_lower_id(answ
 
 def test_copied_fields_are_held_against_the_last_campaign_row_and_two_nulls_agree(answer):
     head = "campaign_name advertiser_name ad_slot_size budget"
+    events = [("Spring", "Acme", "", "5.00"), ("Spring", None, None, 5), ("Spring", "acme", None, 6), ("Fall",)]
     assert answer(
         "event_campaign_mismatches",
         raw_campaigns=[head, ("Spring", "Old", "1x1", 1), ("Spring", "Acme", None, 5)],
-        raw_events=[head, ("Spring", "Acme", "", "5.00"), ("Spring", None, None, 5), ("Spring", "acme", None, 6), ("Fall",)],
+        raw_events=[head, *events],
     ) == [("Spring", "advertiser_name", 3, 2, 2), ("Spring", "budget", 3, 1, 3)]
 
 

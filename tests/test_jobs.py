@@ -204,7 +204,7 @@ def test_single_questions_are_answered_from_stored_documents_and_series(workspac
 
 def test_a_query_takes_a_period_but_refuses_arguments_that_it_would_ignore(spark, loaded_folder, tmp_path, capsys):
     query = ["query", str(loaded_folder / "tables"), "top_locations_by_revenue"]
-    assert cli.main([*query, "--first-day", "2024-11-20", "--last-day", "2024-11-21", "--out", str(tmp_path / "o")]) == 0
+    assert cli.main([*query, "--first-day=2024-11-20", "--last-day=2024-11-21", "--out", str(tmp_path / "o")]) == 0
     assert tuples(spark.read.csv(str(tmp_path / "o"), header=True)) == [("UK", "4.00")]
     assert cli.main([*query, "--user", "1"]) == 1
     assert "takes no user_id" in capsys.readouterr().err

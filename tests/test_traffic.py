@@ -110,7 +110,8 @@ def test_rings_with_crowded_slots_twins_and_chains_equal_brute_force(spark, tmp_
 
 def test_chance_meetings_in_ordinary_traffic_form_no_pairs(spark, tmp_path):
     rng = random.Random(0)
-    folder = write_folder(tmp_path, {AD_EVENTS: [click(rng.randrange(4000), rng.randrange(1440)) for _ in range(20_000)]})
+    clicks = [click(rng.randrange(4000), rng.randrange(1440)) for _ in range(20_000)]
+    folder = write_folder(tmp_path, {AD_EVENTS: clicks})
     [events] = read_tables(spark, folder, AD_EVENTS)
     groups = shared_slot_sets(slot_visits(events), 3).groupBy("slots").count()
     links = sum(row[3] for row in fetch(folder, traffic.CLICK_RINGS_SQL)) // 2

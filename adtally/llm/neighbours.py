@@ -11,6 +11,7 @@ than the most common one. Repeated rows count once; other rows should not share
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -24,9 +25,12 @@ from pyspark.sql import functions as F
 
 from adtally.llm.runtime import Columns, map_batches, map_groups
 from adtally.llm.routing import Router
+from adtally.llm.sampling import lowest_draws
 from adtally.operators.skew import spread, top_per_group
 from adtally.sources.scratch import stash
 
+log = logging.getLogger(__name__)
+
 NEIGHBOURS = 5
 TARGET_RECALL = 0.97
 
@@ -56,7 +60,7 @@ class PartitionIndex:
         common = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
         dimensions, count = common or (1, 0)
         usable = usable.where(F.size("vector") == dimensions)
-        drawn = usable.orderBy(F.xxhash64("vec_id"), "vector").limit(sample_rows).toArrow()
+        drawn = lowest_draws(usable, F.xxhash64("vec_id"), sample_rows, count).toArrow()
         sample = np.unique(_matrix(drawn["vector"], dimensions), axis=0)
         wanted = max(min(math.isqrt(count), len(sample) // 16), 1)
         router = Router.fit(sample, 1 << (wanted.bit_length() - 1))
@@ -69,26 +73,29 @@ class PartitionIndex:
         ``probes``, as many are visited as give ``TARGET_RECALL``. A query whose partitions hold too few
         rows goes on to further ones, so it gets ``k`` answers if there are that many.
         """
-        candidates = self._candidates(k)
+        asked, candidates = self._fitting(queries), self._candidates(k)
         if probes is None:
-            probes = 1 + int(np.searchsorted(self._recall_curve(queries, candidates, k), TARGET_RECALL))
+            recalls = self._recall_curve(asked, candidates, k)
+            probes = 1 + int(np.searchsorted(recalls, TARGET_RECALL))
+            log.info("%d of %d partitions give a recall of %.3f", probes, len(recalls), recalls[probes - 1])
         sizes = self._sizes(candidates)
-        visits = _routed(self._fitting(queries), partial(self.router.visits, probes=probes, sizes=sizes, rows=k + 1))
+        visits = _routed(asked, partial(self.router.visits, probes=probes, sizes=sizes, rows=k + 1))
         return _rerank(visits, self._blocks(self._sizes(visits)), candidates, self._blocks(sizes), k).drop("partition")
 
     def recall_by_probes(self, queries: DataFrame, k: int = NEIGHBOURS) -> np.ndarray:
         """The share of true neighbours that 1, 2, 3 ... probes find, for up to ``TRIAL_QUERIES`` of the queries."""
-        return self._recall_curve(queries, self._candidates(k), k)
+        return self._recall_curve(self._fitting(queries), self._candidates(k), k)
 
     def _fitting(self, queries: DataFrame) -> DataFrame:
-        return _usable(queries).where(F.size("vector") == len(self.router.weights)).distinct()
+        return stash(_usable(queries).where(F.size("vector") == len(self.router.weights)).distinct())
 
     def _candidates(self, k: int) -> DataFrame:
         """Among equal vectors ties go by id, so only the first ``k`` besides the query itself can ever win."""
         return stash(top_per_group(self.rows, ["vector"], ["vec_id"], k + 1).drop("position"))
 
-    def _recall_curve(self, queries: DataFrame, candidates: DataFrame, k: int) -> np.ndarray:
-        trial = self._fitting(queries).orderBy(F.hash("vec_id"), "vec_id").limit(TRIAL_QUERIES).toArrow()
+    def _recall_curve(self, asked: DataFrame, candidates: DataFrame, k: int) -> np.ndarray:
+        # Another hash than that of the router's sample, whose own vectors would flatter it.
+        trial = lowest_draws(asked, F.xxhash64("vec_id", F.lit("trial")), TRIAL_QUERIES, asked.count()).toArrow()
         exact = map_batches(candidates, lambda rows: [_nearest(trial, rows, k)], _FOUND)
         truth = _best(exact, k).select("query_id", "partition").collect()
         visited = self.router.ranking(_matrix(trial["vector"], len(self.router.weights)))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.documents import valid_text
 from adtally.llm.runtime import prepare_workers
+from adtally.llm.sampling import lowest_draws
 from adtally.llm.sentences import Sentences
 from adtally.llm.string_kernel import KernelExpansion, Nystroem, SubsequenceKernel, fit_svm
 
@@ -73,7 +74,7 @@ def fit(
     marks = labels.selectExpr("doc_id", "CAST(toxic AS boolean) AS toxic").dropna()
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs, "doc_id", "left_semi")
     totals = dict(marks.groupBy("toxic").count().collect())
-    sample = _draw_sample(docs, marks, sample_rows, sample_bytes)
+    sample = _draw_sample(docs, marks, totals, sample_rows, sample_bytes)
     sentences, toxic = Sentences.split(sample["text"].combine_chunks()), sample["toxic"].to_numpy()
     insults = _blamed_words(sentences, toxic, kernel) if 0 < toxic.sum() < len(toxic) else []
     if not len(insults):
@@ -104,11 +105,13 @@ def _scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Col
     return F.arrow_udf(run, "double")
 
 
-def _draw_sample(docs: DataFrame, marks: DataFrame, rows: int, size: int) -> pa.Table:
+def _draw_sample(docs: DataFrame, marks: DataFrame, totals: dict[bool, int], rows: int, size: int) -> pa.Table:
     """Ids are drawn before texts are touched, so that the corpus is read once and not shuffled."""
-    draw = [F.xxhash64("doc_id"), F.col("doc_id")]
-    toxic, clean = (marks.where(F.col("toxic") == label).orderBy(*draw).limit(rows) for label in (True, False))
-    so_far = Window.partitionBy("toxic").orderBy(*draw, "text")
+    draw = F.xxhash64("doc_id")
+    toxic, clean = (
+        lowest_draws(marks.where(F.col("toxic") == label), draw, rows, totals.get(label, 0)) for label in (True, False)
+    )
+    so_far = Window.partitionBy("toxic").orderBy(draw, "doc_id", "text")
     return (
         docs.select("doc_id", valid_text())
         .join(F.broadcast(toxic.union(clean)), "doc_id")

@@ -84,7 +84,8 @@ def build_documents(
             .agg(F.sort_array(F.collect_list(session)).alias("sessions"))
         )
 
-    pages = by_group_size(impressions, ["user_id"], nest, measure)
+    known = lookup(impressions, user_profiles, "user_id", "left_semi")
+    pages = by_group_size(known, ["user_id"], nest, impressions if measure is None else measure)
     return lookup(pages, user_profiles, "user_id").select(*USER_DOCUMENTS.columns)
 
 

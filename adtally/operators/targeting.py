@@ -118,7 +118,7 @@ def _by_inclusion_and_exclusion(audiences: DataFrame, cohorts: DataFrame) -> Dat
         " mask -> filter(targeted_interests, (interest, place) -> getbit(mask, place) = 1))"
     )
     terms = audiences.withColumn("subset", F.explode(F.expr(subsets)))
-    wanted = terms.select("subset").distinct()
+    wanted = stash(terms.select("subset").distinct())
     # The subsets that a cohort holds grow by one interest at a time, as long as some audience wants them.
     held = cohorts.withColumn("subset", F.array().cast("array<bigint>"))
     for size in range(FEW_INTERESTS):

@@ -12,6 +12,7 @@ class FileSystem:
     """Spark's Hadoop file system for the location of ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self.root = root
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -24,6 +25,11 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(folder))
         return [f"{folder}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory()]
 
+    def subfolder(self, label: str) -> tuple[str, Callable[[], object]]:
+        """A fresh path under the root, and a function that removes what was written there."""
+        path = f"{self.root}/{label}-{uuid.uuid4().hex}"
+        return path, lambda: self._hadoop.delete(self._path(path), True)
+
     def size(self, folder: str) -> int:
         """The bytes of all files under ``folder``."""
         return self._hadoop.getContentSummary(self._path(folder)).getLength()
@@ -52,17 +58,12 @@ class TemporaryFolder(FileSystem):
     """A new folder with a fresh name under ``parent``. It goes away when the application ends, at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, parent)
         self.path = f"{parent.rstrip('/')}/adtally-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._made = self._path(self.path)
         self._hadoop.mkdirs(self._made)
         self._hadoop.deleteOnExit(self._made)
 
-    def subfolder(self, label: str) -> tuple[str, Callable[[], object]]:
-        """A fresh path inside the folder, and a function that removes what was written there."""
-        path = f"{self.path}/{label}-{uuid.uuid4().hex}"
-        return path, lambda: self._hadoop.delete(self._path(path), True)
-
     def remove(self) -> None:
         """Remove the folder now."""
         self._hadoop.delete(self._made, True)

@@ -193,6 +193,8 @@ class Transaction(Snapshot):
         """Drop the given days or buckets and add ``rows``. Other partitions keep their files."""
         self.create(table)
         entry = self._entries[table.name]
+        if entry.revisions:
+            raise ValueError(f"{table.name} has revised rows, so it can only be revised further or replaced whole")
         folder = _new_folder(table.name)
         write_files(table, rows, f"{self.root}/{folder}", entry.buckets)
         written = {WHOLE_TABLE: folder}

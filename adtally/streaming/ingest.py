@@ -34,6 +34,7 @@ def ingest_events(
     the time. Spark's state store remembers how often and for which days each id has come. So a repeat
     is recognised however late it is, and costs a look at those days only; new ids cost no look at all.
     Days that the table held before the stream began are unknown to the state, and searched every time.
+    Use the RocksDB state store on a cluster, as ``build_session`` does.
     """
     sightings = (
         raw_events.where(~validation.too_long("event_id"))

@@ -73,11 +73,8 @@ def _parse(docs: DataFrame, min_documents: int, leading: int, similarity: float)
     """The lines of all leaves that are large enough, each with its ``template_id``, and the templates that recur."""
     if min_documents < 2 or leading < 1 or not 0 < similarity <= 1:
         raise ValueError("min_documents must be at least 2, leading_tokens at least 1, and similarity in (0, 1]")
-    lines = _shaped_lines(docs, leading)
-    places = stash(lines.drop("shape"))
-    busy = stash(places.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"))
-    in_busy_leaves = lines.select("leaf", "shape").join(busy.hint("merge"), "leaf", "left_semi")
-    shapes = stash(in_busy_leaves.groupBy("leaf", "shape").agg(F.count("*").alias("lines")))
+    places = stash(_placed_lines(docs, leading))
+    shapes = stash(_shapes_in_busy_leaves(docs, places, min_documents))
     templates = stash(_generalise(shapes, leading, similarity).withColumn("template_id", F.xxhash64("template")))
 
     parsed = stash(places.join(templates, "shape_id").select("key", "number", "template_id"))
@@ -89,20 +86,39 @@ def _parse(docs: DataFrame, min_documents: int, leading: int, similarity: float)
     return parsed, stash(recurring.join(templates.select("template_id", "template").distinct(), "template_id"))
 
 
-def _shaped_lines(docs: DataFrame, leading: int) -> DataFrame:
-    """The document ``key``, ``number``, ``shape`` and ``leaf`` of each line that is not blank."""
+def _placed_lines(docs: DataFrame, leading: int) -> DataFrame:
+    """The document ``key``, ``number``, ``leaf`` and ``shape_id`` of each line that is not blank."""
     lines = docs.select(document_key(), F.posexplode(F.split(text_or_empty(), "\n")).alias("number", "line"))
     shaped = lines.where(F.col("line").rlike(r"\S")).select("key", "number", _shape(F.col("line")).alias("shape"))
     spaces = F.octet_length("shape") - F.octet_length(F.replace("shape", F.lit(" ")))
     leaf = F.xxhash64(spaces, F.substring_index("shape", " ", leading))
-    return shaped.withColumns({"leaf": leaf, "shape_id": F.xxhash64("shape")})
+    return shaped.select("key", "number", leaf.alias("leaf"), F.xxhash64("shape").alias("shape_id"))
+
+
+def _shapes_in_busy_leaves(docs: DataFrame, places: DataFrame, min_lines: int) -> DataFrame:
+    """Each ``shape`` of the leaves with enough lines, with its own number of ``lines``.
+
+    Lines are counted by their hashes, and the tokens of a shape are then fetched from one example.
+    """
+    example = F.min(F.struct("key", "number")).alias("at")
+    counted = places.groupBy("leaf", "shape_id").agg(F.count("*").alias("lines"), example)
+    busy = places.groupBy("leaf").count().where(F.col("count") >= min_lines)
+    wanted = lookup(counted, busy, "leaf").groupBy("at.key")
+    wanted = wanted.agg(F.collect_list(F.struct("at.number", "leaf", "shape_id", "lines")).alias("wanted"))
+
+    def fetch(lines: Column) -> Column:
+        return F.transform("wanted", lambda shape: shape.withField("line", lines[shape["number"]]))
+
+    holders = docs.select(document_key(), text_or_empty()).join(wanted.hint("merge"), "key")
+    examples = holders.select(F.inline(let(F.split("text", "\n"), fetch))).distinct()
+    return examples.select("leaf", "shape_id", "lines", _shape(F.col("line")).alias("shape"))
 
 
 def _shape(line: Column) -> Column:
     """Tokens with single spaces between them. A line of nothing but variables, such as data, is not masked."""
     spaced = F.trim(F.regexp_replace(line, r"\s+", " "))
     masked = F.regexp_replace(spaced, rf"(?<!\S)(?=\S*?(?:{VARIABLE_SIGNS}))\S+", WILDCARD)
-    changed = let(masked, lambda shape: F.when(F.btrim(shape, F.lit(f"{WILDCARD} ")) == "", spaced).otherwise(shape))
+    changed = F.when(F.btrim(masked, F.lit(f"{WILDCARD} ")) == "", spaced).otherwise(masked)
     # Most lines are plain prose, which one cheap test spares the two replacements.
     plain = ~line.rlike(r"[0-9@/\t-\r]") & ~line.contains("  ")
     return F.when(plain, F.trim(line)).otherwise(changed)
@@ -110,9 +126,7 @@ def _shape(line: Column) -> Column:
 
 def _generalise(shapes: DataFrame, leading: int, similarity: float) -> DataFrame:
     """The ``template`` of each ``shape_id``. Tokens that are equally common stay or go together."""
-    tokens = shapes.select(
-        "leaf", "lines", F.xxhash64("shape").alias("shape_id"), F.split("shape", " ").alias("tokens")
-    ).select("leaf", "lines", "shape_id", F.posexplode("tokens").alias("position", "token"))
+    tokens = shapes.select("leaf", "lines", "shape_id", F.posexplode(F.split("shape", " ")).alias("position", "token"))
     slot = ["leaf", "position", "token"]
     voted = lookup(tokens, tokens.groupBy(*slot).agg(F.sum("lines").alias("votes")), slot)
     lines = voted.groupBy("shape_id").agg(F.expr("sort_array(collect_list(struct(position, token, votes))) AS tokens"))

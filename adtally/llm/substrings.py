@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from adtally.llm.arrays import has_equal_neighbour, merge_spans, outside, ranges, run_starts
 from adtally.llm.documents import SPANS_TYPE, document_key, rewrite, text_bytes
 from adtally.llm.runtime import Columns, frugally, map_batches, map_groups, per_row
+from adtally.session import shuffle_partitions
 from adtally.sources.scratch import stash
 
 WINDOW_WORDS = 13
@@ -67,11 +68,14 @@ def _repeated_starts(docs: DataFrame, size: int, passes: int) -> DataFrame:
     """For each document ``key`` with repeated windows, their starts as ``found``."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(document_key(), text_bytes()).select("key.*", "text")
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 1
-    buckets = passes * math.ceil(total / passes / TEXT_BYTES_PER_BUCKET)
+    buckets = math.ceil(total / passes / TEXT_BYTES_PER_BUCKET)
+    # A pass shuffles about twice as much as the texts would. Every task gets the same number of buckets.
+    tasks = min(buckets, 2 * shuffle_partitions(docs.sparkSession))
+    buckets = tasks * round(buckets / tasks)
     parts = []
     for turn in range(passes):
         deal = partial(_deal_windows, size=size, buckets=buckets, passes=passes, turn=turn)
-        dealt = map_batches(texts, deal, "bucket bigint, settled boolean, windows binary")
+        dealt = map_batches(texts, deal, "bucket int, settled boolean, windows binary").repartitionById(tasks, "bucket")
         parts.append(stash(map_groups(dealt, "bucket", _count_bucket, "doc_id bigint, checksum int, start int")))
     starts = reduce(DataFrame.union, parts).repartition("doc_id").groupBy("doc_id", "checksum")
     return starts.agg(F.collect_set("start").alias("found")).selectExpr("struct(doc_id, checksum) AS key", "found")
@@ -85,15 +89,17 @@ def _deal_windows(batch: pa.RecordBatch, size: int, buckets: int, passes: int, t
     spare = batch["doc_id"][0].as_py() % buckets
     yield {"bucket": [spare], "settled": [True], "windows": [windows.compress(repeated).tobytes()]}
     windows = windows.compress(~repeated)
-    windows = windows.take(np.argsort(windows["more_hash"] % buckets, kind="stable"))
-    bucket = windows["more_hash"] % buckets
+    bucket = windows["more_hash"] // passes % buckets
+    order = np.argsort(bucket, kind="stable")
+    windows, bucket = windows.take(order), bucket[order]
     firsts = np.flatnonzero(run_starts(bucket))
     packed = [part.tobytes() for part in np.split(windows, firsts)[1:]]
     yield {"bucket": bucket[firsts], "settled": [False] * len(packed), "windows": packed}
 
 
 def _hash_windows(batch: pa.RecordBatch, size: int) -> np.ndarray:
-    by_text = [np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64) for text in batch["text"].to_pylist()]
+    texts = batch["text"].to_pylist()
+    by_text = [np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
     words, lengths = np.concatenate(by_text), np.array(list(map(len, by_text)))
     counts, offsets = np.maximum(lengths - size + 1, 0), lengths.cumsum() - lengths
     within_one_text = ranges(offsets, counts)

@@ -72,7 +72,8 @@ def _repeated_starts(docs: DataFrame, size: int, passes: int) -> DataFrame:
     # A pass shuffles about twice as much as the texts would. Every task gets the same number of buckets.
     tasks = min(buckets, 2 * shuffle_partitions(docs.sparkSession))
     buckets = tasks * round(buckets / tasks)
-    parts = []
+    # Where a window is sent depends on its batch, so a task that is run again must form the same batches.
+    texts, parts = texts.sortWithinPartitions("doc_id", "checksum"), []
     for turn in range(passes):
         deal = partial(_deal_windows, size=size, buckets=buckets, passes=passes, turn=turn)
         dealt = map_batches(texts, deal, "bucket int, settled boolean, windows binary").repartitionById(tasks, "bucket")

@@ -104,7 +104,7 @@ def _shapes_in_busy_leaves(docs: DataFrame, places: DataFrame, min_lines: int) -
     counted = places.groupBy("leaf", "shape_id").agg(F.count("*").alias("lines"), example)
     busy = places.groupBy("leaf").count().where(F.col("count") >= min_lines)
     wanted = lookup(counted, busy, "leaf").groupBy("at.key")
-    wanted = wanted.agg(F.collect_list(F.struct("at.number", "leaf", "shape_id", "lines")).alias("wanted"))
+    wanted = stash(wanted.agg(F.collect_list(F.struct("at.number", "leaf", "shape_id", "lines")).alias("wanted")))
 
     def fetch(lines: Column) -> Column:
         return F.transform("wanted", lambda shape: shape.withField("line", lines[shape["number"]]))
@@ -125,19 +125,32 @@ def _shape(line: Column) -> Column:
 
 
 def _generalise(shapes: DataFrame, leading: int, similarity: float) -> DataFrame:
-    """The ``template`` of each ``shape_id``. Tokens that are equally common stay or go together."""
-    tokens = shapes.select("leaf", "lines", "shape_id", F.posexplode(F.split("shape", " ")).alias("position", "token"))
-    slot = ["leaf", "position", "token"]
-    voted = lookup(tokens, tokens.groupBy(*slot).agg(F.sum("lines").alias("votes")), slot)
-    lines = voted.groupBy("shape_id").agg(F.expr("sort_array(collect_list(struct(position, token, votes))) AS tokens"))
-    # The small margin keeps a share such as 1 - 0.9 of ten tokens from rounding down to none.
-    may_vary = F.floor(F.greatest(F.size("tokens") - leading, F.lit(0)) * (1 - similarity) + 1e-9)
-
-    def template(least: Column) -> Column:
-        return F.transform("tokens", lambda at: F.when(at["votes"] >= least, at["token"]).otherwise(WILDCARD))
-
-    least_votes = F.sort_array("tokens.votes")[may_vary]
-    return lines.select("shape_id", F.array_join(let(least_votes, template), " ").alias("template"))
+    """The ``template`` of each ``shape_id``. Tokens that are equally common stay or go together.
+
+    A token that no other shape shares has the fewest votes, so only the shared ones have to be ranked.
+    A shape with too few of those is its own template.
+    """
+    split = F.split("shape", " ")
+    tokens = shapes.select("leaf", "lines", "shape_id", F.posexplode(split).alias("position", "token"))
+    tokens = tokens.where(F.col("position") >= leading).withColumn("slot", F.xxhash64("leaf", "position", "token"))
+    shared = tokens.groupBy("slot").agg(F.sum("lines").alias("votes"), F.count("*").alias("shapes")).where("shapes > 1")
+    ranked = lookup(tokens, shared, "slot").groupBy("shape_id")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("votes", "position")), asc=False).alias("ranked"))
+
+    def template(least_votes: Column) -> Column:
+        kept = F.filter("ranked", lambda at: at["votes"] >= least_votes)["position"]
+        variable = F.array_except(F.sequence(F.lit(leading), F.size("tokens") - 1), kept)
+        fixed = F.concat(F.sequence(F.lit(0), F.lit(leading - 1)), kept)
+        parts = F.concat(
+            F.transform(fixed, lambda at: F.struct(at.alias("at"), F.col("tokens")[at].alias("token"))),
+            F.transform(variable, lambda at: F.struct(at.alias("at"), F.lit(WILDCARD).alias("token"))),
+        )
+        return F.when(least_votes.isNotNull(), F.array_join(F.sort_array(parts)["token"], " "))
+
+    # The small margin keeps a share such as 0.7 of ten tokens from rounding up to eight.
+    needed = F.ceil((F.size("tokens") - leading) * similarity - 1e-9).cast("int")
+    generalised = F.coalesce(let(F.get("ranked", needed - 1)["votes"], template), "shape").alias("template")
+    return shapes.join(ranked, "shape_id", "left").withColumn("tokens", split).select("shape_id", generalised)
 
 
 def _without_lines(text: Column, found: Column) -> Column:

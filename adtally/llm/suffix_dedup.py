@@ -24,13 +24,13 @@ from adtally.llm.arrays import has_equal_neighbour, merge_spans, outside
 from adtally.llm.documents import KEY_TYPE, SPANS_TYPE, document_key, rewrite, text_bytes
 from adtally.llm.runtime import Columns, frugally, map_batches, map_groups, per_row
 from adtally.llm.suffix_index import DEPTH_BYTES, MATCH_BYTES, SuffixIndex
-from adtally.operators.skew import lookup, spread
+from adtally.operators.skew import spread
 from adtally.session import shuffle_partitions
 from adtally.sources.scratch import stash
 
 BATCHES = 4
 CROWDED_STRETCHES = 1024
-STRETCHES_PER_SCAN = 8192
+STRETCHES_PER_SCAN = 4096
 
 _REACH = "digest binary, first int, last int"
 
@@ -71,7 +71,7 @@ def long_matches(index: SuffixIndex, docs: DataFrame, crowded: int = CROWDED_STR
     distinct = stretches.groupBy("digest", "lead", "stretch").agg(F.count("*").alias("copies"))
     distinct = stash(distinct.withColumn("seed", F.expr(f"xxhash64(substring(stretch, lead + 1, {depth:d}))")))
     crowds = stash(distinct.groupBy("seed").count().where(F.col("count") > crowded).select("seed"))
-    scans = max(math.ceil(distinct.count() / STRETCHES_PER_SCAN), 1)
+    scans = max(math.ceil(distinct.count() / STRETCHES_PER_SCAN), 2 * shuffle_partitions(index.spark))
     ordinary = distinct.join(crowds, "seed", "left_anti").withColumn("scan", F.pmod("seed", F.lit(scans)))
     reaches = map_groups(ordinary, "scan", partial(_extend_seeds, length=length, depth=depth), _REACH)
     if not crowds.isEmpty():
@@ -148,16 +148,23 @@ def _sort_with_lcp(suffixes: list[bytes], width: int) -> tuple[np.ndarray, np.nd
 
 
 def _compare_strings(stretches: DataFrame, length: int) -> DataFrame:
-    """What ``_extend_seeds`` finds, by grouping on a 128-bit digest of each string instead of on the seed."""
-    strings = (
+    """What ``_extend_seeds`` finds, by grouping on a 128-bit digest of each string instead of on the seed.
+
+    A string that occurs once has a single owner, which the count can carry along. All others are repeated.
+    """
+    starts = F.expr(f"sequence(0, length(stretch) - {length:d})")
+    unique = (
         spread(stretches)
-        .selectExpr("digest", "copies", "stretch", f"explode(sequence(0, length(stretch) - {length:d})) AS at")
-        .selectExpr("digest", "copies", "at", f"unhex(left(sha2(substr(stretch, at + 1, {length:d}), 256), 32)) AS string")
-        .transform(stash)
+        .withColumn("at", F.explode(starts))
+        .groupBy(F.expr(f"unhex(left(sha2(substr(stretch, at + 1, {length:d}), 256), 32))"))
+        .agg(F.sum("copies").alias("total"), F.first("digest").alias("digest"), F.first("at").alias("at"))
+        .where("total = 1")
+        .groupBy("digest")
+        .agg(F.collect_list("at").alias("unique"))
     )
-    repeated = strings.groupBy("string").agg(F.sum("copies").alias("total")).where("total > 1")
-    reach = [F.min("at").alias("first"), F.max("at").alias("last")]
-    return lookup(strings, repeated, "string", "left_semi").groupBy("digest").agg(*reach)
+    repeated = F.array_except(starts, F.coalesce("unique", F.array()))
+    reach = [F.array_min(repeated).alias("first"), F.array_max(repeated).alias("last")]
+    return stretches.join(unique, "digest", "left").select("digest", *reach).dropna()
 
 
 def _cut_bytes(text: bytes | None, starts: list[int] | None, ends: list[int] | None) -> tuple:

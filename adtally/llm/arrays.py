@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -23,11 +24,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (lengths.cumsum() - lengths), lengths)
 
 
-def merge_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+def merge_spans(starts: ArrayLike, ends: ArrayLike) -> list[tuple[int, int]]:
     """The maximal runs that some half-open spans cover, in order. Spans that touch form one run."""
     starts, ends = np.sort(starts), np.sort(ends)
-    gap = starts[1:] > ends[:-1]
-    return list(zip(starts[np.append(True, gap)].tolist(), ends[np.append(gap, True)].tolist()))
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    return list(zip(starts[opens].tolist(), ends[np.roll(opens, -1)].tolist()))
 
 
 def outside(text: bytes, spans: list[tuple[int, int]]) -> list[bytes]:

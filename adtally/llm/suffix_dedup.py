@@ -55,14 +55,18 @@ def remove_long_repeats(docs: DataFrame, length: int = MATCH_BYTES, batches: int
     return cut_spans(docs, frugally(spark, find))
 
 
-def long_matches(index: SuffixIndex, docs: DataFrame, crowded: int = CROWDED_STRETCHES) -> DataFrame:
+def long_matches(
+    index: SuffixIndex, docs: DataFrame, since_batch: int = 0, crowded: int = CROWDED_STRETCHES
+) -> DataFrame:
     """For each document ``key``, the spans of bytes ``found`` elsewhere too. ``docs`` are all that were indexed.
 
-    A seed with more than ``crowded`` different stretches, such as a common line, is too large to sort
-    in one task. Its strings are spread over the cluster one by one, with the same result.
+    Matches that involve only batches before ``since_batch`` may be left out. A seed with more than
+    ``crowded`` different stretches, such as a common line, is too large to sort in one task. Its strings
+    are spread over the cluster one by one, with the same result. That result outlives the index.
     """
-    length, depth = index.length, index.depth
-    places = index.seeds().groupBy("key").agg(F.collect_set(F.struct("start", "lead", "windows")).alias("places"))
+    length, depth, seeds = index.length, index.depth, index.seeds(since_batch)
+    seeds, settled = seeds.where("lead IS NOT NULL"), stash(seeds.where("lead IS NULL"))
+    places = seeds.groupBy("key").agg(F.collect_set(F.struct("start", "lead", "windows")).alias("places"))
     seeded = docs.select(document_key(), text_bytes()).join(places.hint("merge"), "key")
     seeded = seeded.select("key", "text", F.sort_array("places").alias("places"))
     schema = f"key {KEY_TYPE}, start int, digest binary, lead int, stretch binary"
@@ -77,8 +81,10 @@ def long_matches(index: SuffixIndex, docs: DataFrame, crowded: int = CROWDED_STR
     if not crowds.isEmpty():
         reaches = reaches.union(_compare_strings(distinct.join(crowds, "seed", "left_semi"), length))
 
+    repeated = stretches.join(reaches.hint("merge"), "digest").select("key", "start", "first", "last")
+    repeated = repeated.union(settled.selectExpr("key", "start", "0", "windows - 1"))
     span = F.expr(f"struct(start + first AS start, start + last + {length:d} AS end)")
-    return stretches.join(reaches.hint("merge"), "digest").groupBy("key").agg(F.collect_set(span).alias("found"))
+    return repeated.groupBy("key").agg(F.collect_set(span).alias("found"))
 
 
 def cut_spans(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -104,7 +110,7 @@ def _id_ranges(docs: DataFrame, count: int) -> list[DataFrame]:
 
 
 def _cut_stretches(batch: pa.RecordBatch, length: int) -> Iterator[Columns]:
-    """Stretches overlap, in a periodic text at every byte, so they are handed on a few at a time."""
+    """Stretches overlap and so take several times the room of their texts. They are handed on a few at a time."""
     texts, places = batch["text"].to_pylist(), batch["places"]
     seeds = zip(*[column.to_numpy() for column in (places.value_parent_indices(), *places.flatten().flatten())])
     while some := list(islice(seeds, STRETCHES_PER_SCAN)):
@@ -170,6 +176,6 @@ def _compare_strings(stretches: DataFrame, length: int) -> DataFrame:
 def _cut_bytes(text: bytes | None, starts: list[int] | None, ends: list[int] | None) -> tuple:
     if text is None:
         return None, 0, [], b""
-    spans = merge_spans(np.array(starts), np.array(ends)) if starts else []
+    spans = merge_spans(starts or [], ends or [])
     parts = outside(text, spans)
     return "".join(part.decode(errors="ignore") for part in parts), len(text), spans, b"".join(parts)

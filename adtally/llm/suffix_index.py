@@ -16,20 +16,23 @@ merge join that shuffles neither.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adtally.llm.arrays import has_equal_neighbour, run_starts
+from adtally.llm.arrays import has_equal_neighbour, merge_spans, run_starts
 from adtally.llm.documents import KEY_TYPE, document_key, text_bytes
 from adtally.llm.runtime import FRUGAL_SETTINGS, Columns, map_batches
 from adtally.session import overridden
-from adtally.sources.files import TemporaryFolder
+from adtally.sources.files import FileSystem, TemporaryFolder
 from adtally.sources.scratch import release, shared_folder, stash
 
 MATCH_BYTES = 200
@@ -39,9 +42,14 @@ DEPTH_BYTES = 32
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _POSITION_BITS = np.uint64(2**32 - 1)
 
+# A periodic text, such as a long rule of dashes, picks a suffix in every period. A text with this many times
+# the usual number of picks settles its own repeats before it is indexed.
+_PERIODIC_FACTOR = 2
+
 # A suffix is picked by ``windows`` consecutive strings. The first begins at ``start``, ``lead`` bytes before it.
 _PLACE = {"key": KEY_TYPE, "start": "int", "lead": "int", "windows": "int"}
 _PLACE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _PLACE.items())
+_LEVEL_SCHEMA = f"prefix binary, {_PLACE_SCHEMA}"
 
 # Read levels bucket by bucket, and trust the order that they were written in.
 _LEVEL_SETTINGS = {
@@ -52,25 +60,37 @@ _LEVEL_SETTINGS = {
 
 @dataclass(frozen=True)
 class _Level:
+    """A level's files can be removed only by the run that wrote them."""
+
     batches: int
     table: str
-    remove_files: Callable[[], object]
+    path: str
+    remove_files: Callable[[], object] = lambda: None
 
 
 class SuffixIndex:
-    """An index to which batches of documents are added, kept in the shared folder until it is closed.
+    """An index to which batches of documents are added. Batches should be of about equal size.
 
     ``buckets`` is the number of files per level and of tasks per scan; allow one for each gigabyte of
-    text that the index will hold. Batches should be of about equal size.
+    text that the index will hold. In a ``folder``, the index outlives the session and goes on from its
+    last complete batch. Without one, it lies in scratch space until it is closed.
     """
 
-    def __init__(self, spark: SparkSession, buckets: int, length: int = MATCH_BYTES, depth: int = DEPTH_BYTES) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        buckets: int,
+        length: int = MATCH_BYTES,
+        depth: int = DEPTH_BYTES,
+        folder: str | None = None,
+    ) -> None:
         if not 8 <= depth <= length:
             raise ValueError("depth must be at least 8 and at most length")
         self.spark, self.buckets, self.length, self.depth = spark, buckets, length, depth
-        self._folder = TemporaryFolder(spark, shared_folder(spark))
+        self._files = FileSystem(spark, folder) if folder else TemporaryFolder(spark, shared_folder(spark))
         self._levels: list[_Level] = []
         self._seed_paths: list[str] = []
+        self._resume()
 
     def level_sizes(self) -> list[int]:
         """How many batches each level holds, from the oldest to the newest."""
@@ -80,27 +100,37 @@ class SuffixIndex:
         """Index more documents, and note the suffixes that they share with each other or with earlier ones."""
         with overridden(self.spark, FRUGAL_SETTINGS | _LEVEL_SETTINGS):
             sort = partial(_sort_suffixes, length=self.length, depth=self.depth)
-            schema = f"prefix binary, {_PLACE_SCHEMA}, tied boolean, leads boolean"
+            schema = f"{_LEVEL_SCHEMA}, tied boolean, first boolean"
             runs = stash(map_batches(batch.select(document_key(), text_bytes()), sort, schema))
             # Ties within a run are seeds at once and need only one entry, so no prefix can crowd a bucket.
-            level = self._write_level(runs.where("leads").select("prefix", *_PLACE), 1)
-            seeds = [runs.where("tied"), *self._merge_scans(level)]
-            path, _ = self._folder.subfolder("seeds")
-            reduce(DataFrame.union, [found.select(*_PLACE) for found in seeds]).write.parquet(path)
+            level = self._write_level(runs.where("first").select("prefix", *_PLACE), 1)
+            seeds = reduce(DataFrame.union, self._merge_scans(level), runs.where("tied").select("prefix", *_PLACE))
+            seed_path, _ = self._files.subfolder("seeds")
+            seeds.select(F.xxhash64("prefix").alias("seed"), *_PLACE).write.parquet(seed_path)
             release(runs)
-            self._levels.append(level)
-            self._seed_paths.append(path)
-            self._merge_equal_levels()
-
-    def seeds(self) -> DataFrame:
-        """The place of every indexed suffix that shares its first bytes with another. Some come twice."""
-        return self.spark.read.schema(_PLACE_SCHEMA).parquet(*self._seed_paths)
+            levels, superseded = self._merge_equal_levels([*self._levels, level])
+        self._commit(levels, [*self._seed_paths, seed_path])
+        for level in superseded:
+            self.spark.sql(f"DROP TABLE {level.table}")
+            level.remove_files()
+
+    def seeds(self, since_batch: int = 0) -> DataFrame:
+        """The place of every suffix that ties with one of a batch from ``since_batch`` on. Some come twice.
+
+        A place without a ``lead`` has no suffix: all its strings are already known to recur in their own text.
+        """
+        reader = self.spark.read.schema(f"seed bigint, {_PLACE_SCHEMA}")
+        recent = reader.parquet(*self._seed_paths[since_batch:])
+        if not since_batch:
+            return recent
+        return recent.union(reader.parquet(*self._seed_paths[:since_batch]).join(recent, "seed", "left_semi"))
 
     def close(self) -> None:
-        """Drop the index's tables and files."""
+        """Take the levels out of the session's catalog, and remove an index that lies in scratch space."""
         while self._levels:
-            self._drop(self._levels.pop())
-        self._folder.remove()
+            self.spark.sql(f"DROP TABLE {self._levels.pop().table}")
+        if isinstance(self._files, TemporaryFolder):
+            self._files.remove()
 
     def _merge_scans(self, level: _Level) -> Iterator[DataFrame]:
         """The suffixes that tie within a new level, and those on either side that it shares with each older one."""
@@ -111,23 +141,48 @@ class SuffixIndex:
             yield _sharing_a_prefix(new, old)
             yield _sharing_a_prefix(old, new)
 
-    def _merge_equal_levels(self) -> None:
-        while len(self._levels) > 1 and self._levels[-2].batches == self._levels[-1].batches:
-            older, newer = self._levels[-2:]
+    def _merge_equal_levels(self, levels: list[_Level]) -> tuple[list[_Level], list[_Level]]:
+        """The levels after all carries, and those that were merged away."""
+        superseded = []
+        while len(levels) > 1 and levels[-2].batches == levels[-1].batches:
+            *levels, older, newer = levels
             both = self.spark.table(older.table).union(self.spark.table(newer.table))
-            self._levels[-2:] = [self._write_level(both, older.batches + newer.batches)]
-            self._drop(older)
-            self._drop(newer)
+            levels.append(self._write_level(both, older.batches + newer.batches))
+            superseded += [older, newer]
+        return levels, superseded
 
     def _write_level(self, suffixes: DataFrame, batches: int) -> _Level:
-        table, (path, remove_files) = f"suffix_level_{uuid.uuid4().hex}", self._folder.subfolder("level")
+        level = _Level(batches, _table_name(), *self._files.subfolder("level"))
         writer = suffixes.repartition(self.buckets, "prefix").write.bucketBy(self.buckets, "prefix").sortBy("prefix")
-        writer.saveAsTable(table, "parquet", path=path)
-        return _Level(batches, table, remove_files)
-
-    def _drop(self, level: _Level) -> None:
-        self.spark.sql(f"DROP TABLE {level.table}")
-        level.remove_files()
+        writer.saveAsTable(level.table, "parquet", path=level.path)
+        return level
+
+    def _commit(self, levels: list[_Level], seed_paths: list[str]) -> None:
+        """A batch is complete once the small file that lists the index's folders is there."""
+        state = {"shape": self._shape(), "levels": [(one.batches, one.path) for one in levels], "seeds": seed_paths}
+        self._files.create(self._state_path(len(seed_paths)), json.dumps(state).encode())
+        self._levels, self._seed_paths = levels, seed_paths
+
+    def _resume(self) -> None:
+        states = list(takewhile(self._files.exists, map(self._state_path, count(1))))
+        if not states:
+            return
+        state = json.loads(self._files.read_text(states[-1]))
+        if state["shape"] != self._shape():
+            raise ValueError(f"the index in {self._files.root} was built with {state['shape']}")
+        self._levels = [_Level(batches, _table_name(), path) for batches, path in state["levels"]]
+        self._seed_paths = state["seeds"]
+        for level in self._levels:
+            self.spark.sql(
+                f"CREATE TABLE {level.table} ({_LEVEL_SCHEMA}) USING parquet"
+                f" CLUSTERED BY (prefix) SORTED BY (prefix) INTO {self.buckets:d} BUCKETS LOCATION {level.path!r}"
+            )
+
+    def _shape(self) -> dict[str, int]:
+        return {"buckets": self.buckets, "length": self.length, "depth": self.depth}
+
+    def _state_path(self, batches: int) -> str:
+        return f"{self._files.root}/batches-{batches:06d}.json"
 
 
 def pick_suffixes(text: bytes, length: int, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,13 +198,18 @@ def pick_suffixes(text: bytes, length: int, depth: int) -> tuple[np.ndarray, np.
 
 
 def _sort_suffixes(batch: pa.RecordBatch, length: int, depth: int) -> Iterator[Columns]:
-    """One sorted run of a suffix array. A suffix ``leads`` if it is the first of those that it is ``tied`` with."""
+    """One sorted run of a suffix array. Of the suffixes that are ``tied``, one is the ``first``."""
     picked = []
     for row, text in enumerate(batch["text"].to_pylist()):
-        if len(text) >= length:
-            positions, starts, windows = pick_suffixes(text, length, depth)
-            prefixes = np.ndarray(len(text) - depth + 1, f"S{depth}", text, strides=(1,))[positions]
-            picked.append((prefixes, np.full(len(starts), row), starts, positions - starts, windows))
+        if len(text) < length:
+            continue
+        positions, starts, windows = pick_suffixes(text, length, depth)
+        if len(starts) * (length - depth + 2) > 2 * _PERIODIC_FACTOR * len(text):
+            needed, spans = _without_own_repeats(text, starts, starts + windows + length - 1)
+            positions, starts, windows = positions[needed], starts[needed], windows[needed]
+            yield _settled_places(batch["key"].take(np.full(len(spans), row)), spans, length)
+        prefixes = np.ndarray(len(text) - depth + 1, f"S{depth}", text, strides=(1,))[positions]
+        picked.append((prefixes, np.full(len(starts), row), starts, positions - starts, windows))
     if picked:
         columns = [np.concatenate(column) for column in zip(*picked)]
         order = np.argsort(columns[0], kind="stable")
@@ -161,9 +221,27 @@ def _sort_suffixes(batch: pa.RecordBatch, length: int, depth: int) -> Iterator[C
             "lead": leads,
             "windows": windows,
             "tied": has_equal_neighbour(prefixes),
-            "leads": run_starts(prefixes),
+            "first": run_starts(prefixes),
         }
 
 
+def _without_own_repeats(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Which of a text's stretches are the first of their kind, and the spans of all that it has more than once."""
+    seen: dict[bytes, int] = {}
+    firsts = np.array([seen.setdefault(text[start:end], at) for at, (start, end) in enumerate(zip(starts, ends))])
+    repeated = np.bincount(firsts)[firsts] > 1
+    return np.unique(firsts), merge_spans(starts[repeated], ends[repeated])
+
+
+def _settled_places(keys: pa.Array, spans: list[tuple[int, int]], length: int) -> Columns:
+    same = {"prefix": None, "lead": None, "tied": True, "first": False}
+    places = {"key": keys, "start": [span[0] for span in spans], "windows": [b - a - length + 1 for a, b in spans]}
+    return places | {name: [value] * len(spans) for name, value in same.items()}
+
+
 def _sharing_a_prefix(suffixes: DataFrame, others: DataFrame) -> DataFrame:
     return suffixes.join(others.hint("merge"), "prefix", "left_semi")
+
+
+def _table_name() -> str:
+    return f"suffix_level_{uuid.uuid4().hex}"

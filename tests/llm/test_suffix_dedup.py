@@ -60,12 +60,19 @@ def test_levels_merge_like_a_binary_counter_and_matches_span_them(spark):
     assert not spark.catalog.listTables(pattern="suffix_level_*")
 
 
-def test_levels_are_scanned_against_each_other_without_a_shuffle(spark, plans_behind):
-    with closing(SuffixIndex(spark, buckets=2, length=30, depth=8)) as index:
-        for seed in (1, 2):
-            index.add(documents(spark, patchwork(seed, 20)))
+def test_a_stored_index_goes_on_in_a_later_run_and_scans_levels_without_a_shuffle(spark, tmp_path, plans_behind):
+    old, new = prose("old", 70), prose("new", 70)
+    rows = [(1, old), (2, old), (3, f"{new} one"), (4, f"two {new}"), (5, f"three {new}")]
+    with closing(SuffixIndex(spark, buckets=2, folder=str(tmp_path))) as index:
+        index.add(documents(spark, rows[:4]))
+    with closing(SuffixIndex(spark, buckets=2, folder=str(tmp_path))) as index:
+        index.add(documents(spark, rows[4:]))
         plans = plans_behind(index.seeds())
-    assert "SortMergeJoin" in plans and "Exchange" not in plans
+        assert index.level_sizes() == [2] and "SortMergeJoin" in plans and "Exchange" not in plans
+        matches = suffix_dedup.long_matches(index, documents(spark, rows), since_batch=1)
+        assert sorted(row.key.doc_id for row in matches.collect()) == [3, 4, 5]
+    with pytest.raises(ValueError, match="was built with"):
+        SuffixIndex(spark, buckets=3, folder=str(tmp_path))
 
 
 @pytest.mark.parametrize("crowded", [0, 2])
@@ -74,7 +81,7 @@ def test_crowded_seeds_give_the_same_spans(spark, crowded):
     docs = documents(spark, rows)
     with closing(SuffixIndex(spark, buckets=2, length=24, depth=8)) as index:
         index.add(docs)
-        result = suffix_dedup.cut_spans(docs, suffix_dedup.long_matches(index, docs, crowded))
+        result = suffix_dedup.cut_spans(docs, suffix_dedup.long_matches(index, docs, crowded=crowded))
     assert unordered(found_cuts(result)) == unordered(expected_cuts(rows, 24))
 
 
@@ -85,6 +92,17 @@ def test_odd_rows_are_cut_and_keep_their_other_columns(spark):
     assert result.select("key", "row", "found", "`a.b c`").distinct().collect() == [("extra",) * 4]
 
 
+def test_periodic_texts_leave_few_seeds_but_still_match_other_texts(spark):
+    rule = "-" * 20 + "|"
+    rows = [(1, f"top {rule * 900} mid {'=' * 9000}"), (2, f"a {(rule * 10)[:205]} b"), (3, "=" * 200), (4, "+" * 201)]
+    docs = documents(spark, rows)
+    with closing(SuffixIndex(spark, buckets=2)) as index:
+        index.add(docs)
+        assert index.seeds().count() < 100
+        result = suffix_dedup.cut_spans(docs, suffix_dedup.long_matches(index, docs))
+    assert unordered(found_cuts(result)) == unordered(expected_cuts(rows, 200))
+
+
 def test_a_match_needs_the_full_length_and_leaves_no_half_characters(spark):
     short, exact = ("".join(random.Random(seed).choices("abcdef", k=199)) for seed in (1, 2))
     rows = [(1, f"<{short}>"), (2, f"[{short}]"), (3, f"<{exact}é>"), (4, f"[{exact}è]"), (5, None)]

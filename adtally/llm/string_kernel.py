@@ -13,7 +13,7 @@ from adtally.llm.arrays import ranges
 
 # An odd multiplier that folds the characters of a subsequence into one 64-bit name.
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
-_WORDS_PER_BLOCK = 1024
+_WORDS_PER_BLOCK = 8192
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,15 @@ class SubsequenceKernel:
     max_skips: int = 2
 
     def occurrences(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """For each pattern of gaps: the number of the word and the name of each subsequence, and their weight."""
+        """For each pattern of gaps: the number of the word and the name of each subsequence, and their weight.
+
+        Words are taken a block at a time, so every pattern comes once for each block.
+        """
+        for first in range(0, len(words), _WORDS_PER_BLOCK):
+            for word, names, weight in self._occurrences_in(words[first : first + _WORDS_PER_BLOCK]):
+                yield first + word, names, weight
+
+    def _occurrences_in(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         characters = np.frombuffer("".join(map("^{}$".format, words)).encode("utf-32-le"), "<u4").astype(np.uint64)
         lengths = np.fromiter(map(len, words), np.int64) + 2
         for span in range(self.order, self.order + self.max_skips + 1):
@@ -56,7 +64,7 @@ class KernelExpansion:
         """The sum for each word, at a cost that does not depend on the number of landmarks."""
         weights, sums = np.append(self.weights, 0), np.zeros(len(words))
         for word, names, weight in self.kernel.occurrences(words):
-            sums += weight * np.bincount(word, weights[self.names.get_indexer(names)], len(words))
+            np.add.at(sums, word, weight * weights[self.names.get_indexer(names)])
         return sums
 
 
@@ -79,13 +87,12 @@ class Nystroem:
         """The kernel with each landmark: per word, or per ``sentence`` if the words' ascending numbers are given."""
         sentence = np.arange(len(words)) if sentence is None else sentence
         values = np.zeros((sentence.max(initial=-1) + 1) * self.size)
-        for first in range(0, len(words), _WORDS_PER_BLOCK):
-            for word, names, weight in self.kernel.occurrences(words[first : first + _WORDS_PER_BLOCK]):
-                name = self._names.get_indexer(names)
-                counts = self._counts[name]
-                posting = ranges(self._starts[name], counts)
-                cells = (sentence[first + word] * self.size).repeat(counts) + self._landmark[posting]
-                np.add.at(values, cells, weight * self._weight[posting])
+        for word, names, weight in self.kernel.occurrences(words):
+            name = self._names.get_indexer(names)
+            counts = self._counts[name]
+            posting = ranges(self._starts[name], counts)
+            cells = (sentence[word] * self.size).repeat(counts) + self._landmark[posting]
+            np.add.at(values, cells, weight * self._weight[posting])
         return values.reshape(-1, self.size)
 
     def features(self, words: Sequence[str], sentence: np.ndarray | None = None) -> np.ndarray:
@@ -101,7 +108,7 @@ class Nystroem:
 def fit_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """The direction and offset of a support vector machine with squared hinge loss, by Newton's method."""
     signed = np.column_stack([features, np.ones(len(features))])
-    signed[~positive] *= -1
+    signed *= np.where(positive, 1, -1)[:, None]
     penalty = np.append(np.ones(features.shape[1]), 1e-6) / cost
 
     def loss(weights: np.ndarray) -> float:

@@ -131,12 +131,12 @@ def _blamed_words(sentences: Sentences, toxic: np.ndarray, kernel: SubsequenceKe
     """
     size = len(sentences.vocabulary)
     text, word = np.divmod(np.unique(sentences.text[sentences.sentence] * size + sentences.word), max(size, 1))
-    in_toxic, in_any = np.bincount(word, toxic[text], size), np.bincount(word, None, size).astype(float)
+    in_toxic, in_any = (np.bincount(word, counted, size).astype(np.float32) for counted in (toxic[text], None))
 
     def cells() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         return ((entry, names % _CELLS) for entry, names, _ in kernel.occurrences(sentences.vocabulary))
 
-    hits, uses = np.zeros(_CELLS), np.zeros(_CELLS)
+    hits, uses = np.zeros((2, _CELLS), np.float32)
     for entry, cell in cells():
         np.add.at(hits, cell, in_toxic[entry])
         np.add.at(uses, cell, in_any[entry])

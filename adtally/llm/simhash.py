@@ -52,8 +52,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, the one with the smallest id."""
     groups = frugally(docs.sparkSession, partial(_groups, docs, shingle_words, radius, BUCKET_MEMBERS))
-    rows = first_per_key(docs.select(F.struct("*").alias("row"), document_key()), ["key"], ["row.text"])
-    return rows.join(groups.where("key = first").hint("merge"), "key", "left_semi").select("row.*")
+    # With the very same key type and an inner join, choosing among repeated rows and joining share one shuffle.
+    keyed = docs.select(F.struct("*").alias("row"), document_key().cast(KEY_TYPE).alias("key"))
+    rows = first_per_key(keyed, ["key"], ["row.text"])
+    return rows.join(groups.where("key = first").select("key").distinct().hint("merge"), "key").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import lru_cache
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -39,9 +42,10 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[C
     target = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            for columns in function(batch):
-                yield pa.RecordBatch.from_pydict(columns, target)
+        with returning_memory():
+            for batch in filter(len, batches):
+                for columns in function(batch):
+                    yield pa.RecordBatch.from_pydict(columns, target)
 
     return rows.mapInArrow(run, schema)
 
@@ -57,15 +61,42 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns
     return rows.groupBy(key).applyInArrow(run, schema)
 
 
+def per_batch(spark: SparkSession, function: Callable[..., pa.Array], kind: str) -> Callable[..., Column]:
+    """A column function of the SQL type ``kind`` that calls ``function`` on the arrays of each batch."""
+    prepare_workers(spark)
+
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        with returning_memory():
+            for columns in batches:
+                # Spark passes a single column without the tuple.
+                yield function(*columns) if isinstance(columns, tuple) else function(columns)
+
+    return F.arrow_udf(run, kind)
+
+
 def per_row(spark: SparkSession, function: Callable[..., Any], kind: str) -> Callable[..., Column]:
     """A column function of the SQL type ``kind`` that calls ``function`` on the values of each row."""
-    prepare_workers(spark)
     target = to_arrow_type(DataType.fromDDL(kind))
 
     def run(*columns: pa.Array) -> pa.Array:
         return pa.array(list(map(function, *[column.to_pylist() for column in columns])), target)
 
-    return F.arrow_udf(run, kind)
+    return per_batch(spark, run, kind)
+
+
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """When a block ends, hand the memory that it has freed back to the operating system.
+
+    Python workers outlive their tasks. Arrow's allocator and that of the C library would otherwise
+    each hold on to the most that any earlier task needed, all through the later steps of a job.
+    """
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
 
 
 def frugally(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

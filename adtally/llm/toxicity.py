@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.documents import valid_text
-from adtally.llm.runtime import prepare_workers
+from adtally.llm.runtime import per_batch, returning_memory
 from adtally.llm.sampling import lowest_draws
 from adtally.llm.sentences import Sentences
 from adtally.llm.string_kernel import KernelExpansion, Nystroem, SubsequenceKernel, fit_svm
@@ -56,6 +56,7 @@ class ToxicityModel:
         return _logistic((_evidence(Sentences.split(texts), self.word_margins, self.offset) * self.curve).sum(axis=1))
 
 
+@returning_memory()
 def fit(
     docs: DataFrame,
     labels: DataFrame,
@@ -98,11 +99,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.array(model.probabilities(texts))
-
-    prepare_workers(spark)
-    return F.arrow_udf(run, "double")
+    return per_batch(spark, lambda texts: pa.array(model.probabilities(texts)), "double")
 
 
 def _draw_sample(docs: DataFrame, marks: DataFrame, totals: dict[bool, int], rows: int, size: int) -> pa.Table:

@@ -106,7 +106,8 @@ class SuffixIndex:
             level = self._write_level(runs.where("first").select("prefix", *_PLACE), 1)
             seeds = reduce(DataFrame.union, self._merge_scans(level), runs.where("tied").select("prefix", *_PLACE))
             seed_path, _ = self._files.subfolder("seeds")
-            seeds.select(F.xxhash64("prefix").alias("seed"), *_PLACE).write.parquet(seed_path)
+            # Most scans find few seeds, so they share their tasks and files.
+            seeds.select(F.xxhash64("prefix").alias("seed"), *_PLACE).coalesce(self.buckets).write.parquet(seed_path)
             release(runs)
             levels, superseded = self._merge_equal_levels([*self._levels, level])
         self._commit(levels, [*self._seed_paths, seed_path])

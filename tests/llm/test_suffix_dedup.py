@@ -71,6 +71,7 @@ def test_a_stored_index_goes_on_in_a_later_run_and_scans_levels_without_a_shuffl
         assert index.level_sizes() == [2] and "SortMergeJoin" in plans and "Exchange" not in plans
         matches = suffix_dedup.long_matches(index, documents(spark, rows), since_batch=1)
         assert sorted(row.key.doc_id for row in matches.collect()) == [3, 4, 5]
+    assert max(len(list(folder.glob("*.parquet"))) for folder in tmp_path.glob("seeds-*")) <= 2
     with pytest.raises(ValueError, match="was built with"):
         SuffixIndex(spark, buckets=3, folder=str(tmp_path))
 

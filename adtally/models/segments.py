@@ -28,6 +28,10 @@ SEGMENT_PROFILES = Table(
 # k-means finds a local optimum, so it is started this many times and the tightest result is kept.
 STARTS = 3
 
+# k-means holds a whole vector per segment, and nothing limits the number of interests. It therefore takes ids
+# that differ by a multiple of this prime for one. Loads number interests in a row, so fewer than this never meet.
+MAX_DIMENSIONS = 262_139
+
 
 def segment_users(store: Store, user_interests: DataFrame, k: int = 8, seed: int = 0) -> None:
     """Cluster users with k-means on their 0/1 interest vectors, and store segments and their profiles.
@@ -46,9 +50,10 @@ def segment_users(store: Store, user_interests: DataFrame, k: int = 8, seed: int
 def _cluster(tastes: DataFrame, k: int, seed: int) -> DataFrame:
     if tastes.count() <= k:
         return tastes.withColumn("segment", F.lit(0))
-    catalogue = sorted(str(interest) for (interest,) in tastes.select(F.explode("interests")).distinct().collect())
-    encoder = CountVectorizerModel.from_vocabulary(catalogue, inputCol="words", outputCol="features", binary=True)
-    vectors = encoder.transform(tastes.withColumn("words", F.col("interests").cast("array<string>")))
+    axes = F.transform("interests", lambda interest: F.pmod(interest, F.lit(MAX_DIMENSIONS)).cast("string"))
+    used = sorted(axis for (axis,) in tastes.select(F.explode(axes)).distinct().collect())
+    encoder = CountVectorizerModel.from_vocabulary(used, inputCol="axes", outputCol="features", binary=True)
+    vectors = encoder.transform(tastes.withColumn("axes", axes))
     kmeans = partial(KMeans, k=k, initMode="random", weightCol="users", predictionCol="segment", maxIter=100)
     starts = [kmeans(seed=STARTS * seed + start) for start in range(STARTS)]
     fits = run_together(tastes.sparkSession, [partial(start.fit, vectors) for start in starts])

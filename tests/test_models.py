@@ -275,3 +275,16 @@ def test_every_segment_is_used_if_there_are_enough_tastes(spark, store, tastes):
     assert len(profiles) == min(tastes, 8)
     assert {row.segment: row.users for row in profiles} == Counter(segment for _, segment in assigned)
     assert all(row.mean_vector[50] == 1 for row in profiles)
+
+
+def test_more_interests_than_dimensions_still_give_exact_profiles_and_distances(spark, store, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_DIMENSIONS", 5)
+    # Even users hold two interests of the first axis, and odd ones two of the second.
+    pairs = [dict(user_id=user, interest_id=10 * user + user % 2 + more) for user in range(8) for more in (0, 5)]
+    segments.segment_users(store, frame(spark, USER_INTERESTS, pairs), k=2)
+    means = {row.segment: row.mean_vector for row in store.read(segments.SEGMENT_PROFILES).collect()}
+    assert len(means) == 2 and sum(map(len, means.values())) == len(pairs)
+    for row in store.read(segments.USER_SEGMENTS).collect():
+        held = {pair["interest_id"] for pair in pairs if pair["user_id"] == row.user_id}
+        gaps = [(interest in held) - mean for interest, mean in means[row.segment].items()]
+        assert row.distance == pytest.approx(np.square(gaps).sum())

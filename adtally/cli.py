@@ -9,6 +9,7 @@ import logging
 import sys
 from collections.abc import Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -16,14 +17,16 @@ from pyspark.sql import SparkSession
 from adtally.functions.times import Period, as_day
 from adtally.plans import all_jobs, summaries
 from adtally.plans.rollups import DEFAULT_LOOKBACK
+from adtally.plans.warehouse import copy_tables, fill_database
 from adtally.queries.catalog import all_queries
 from adtally.session import build_session
 from adtally.sources import results
 from adtally.sources.csv_exports import ExportFiles
+from adtally.sources.jdbc import Database
 from adtally.sources.store import ConcurrentWriteError, MissingTableError, Store
 from adtally.streaming import alerts, ingest, totals, users
 from adtally.streaming.sink import arriving_files
-from adtally.tables import AD_EVENTS, RAW_EVENTS
+from adtally.tables import AD_EVENTS, RAW_EVENTS, WAREHOUSE
 
 # Each streaming job, the table whose schema its files have, and whether it looks things up in the warehouse.
 STREAMS = {
@@ -105,6 +108,17 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _database(spark: SparkSession, options: argparse.Namespace) -> int:
+    settings = json.loads(options.settings.read_text()) if options.settings else {}
+    database = Database(spark, options.url, settings.get("options"), settings.get("relations"), options.connections)
+    store = all_jobs.Workspace(spark, options.workspace).tables
+    if options.direction == "import":
+        copy_tables(database, store, *WAREHOUSE)
+    else:
+        fill_database(store, database)
+    return 0
+
+
 def _folders(spark: SparkSession, options: argparse.Namespace) -> int:
     store = Store(spark, options.store)
     for folder in store.unused_folders() if options.unused else store.snapshot().all_folders():
@@ -187,6 +201,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='how often to look for files, such as "1 minute" (catch up once and end)')
     stream.add_argument("--files-per-batch", type=int)
 
+    database = commands.add_parser("database", help="copy the eight warehouse tables from or to a database")
+    database.set_defaults(command=_database)
+    database.add_argument("workspace")
+    database.add_argument("direction", choices=("import", "export"), help="import replaces tables; export inserts rows")
+    database.add_argument("url", help="a JDBC URL")
+    database.add_argument("--settings", type=Path, help='a JSON file of JDBC "options" and the "relations" of tables')
+    database.add_argument("--connections", type=int, default=16, help="the most that one table uses at once (16)")
+
     folders = commands.add_parser("folders", help="list the folders that hold a store's current tables or exports")
     folders.set_defaults(command=_folders)
     folders.add_argument("store", help="such as <workspace>/reports")

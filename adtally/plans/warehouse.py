@@ -21,6 +21,7 @@ from adtally.plans.deliveries import claim_delivery, content_name
 from adtally.session import run_together
 from adtally.sources.csv_exports import ExportFiles, Exports
 from adtally.sources.folder import TableSource
+from adtally.sources.jdbc import Database
 from adtally.sources.scratch import scratch_scope, stash
 from adtally.sources.store import Store, Transaction
 from adtally.tables import (
@@ -91,6 +92,13 @@ def copy_tables(source: TableSource, store: Store, *tables: Table) -> None:
     store.replace_all({table: source.read(table) for table in tables})
 
 
+def fill_database(store: Store, database: Database) -> None:
+    """Insert one state of the warehouse into an empty database, each table after those that it refers to."""
+    warehouse = store.snapshot()
+    for table in WAREHOUSE:
+        database.append(table, warehouse.read(table))
+
+
 def publish_wide_events(store: Store, warehouse: TableSource) -> None:
     """Replace the wide table with every stored event and the details of its campaign and user."""
     store.replace(WIDE_EVENTS, wide_events({table: warehouse.read(table) for table in WAREHOUSE}))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from functools import reduce
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
+from adtally import cli
 from adtally.sources.jdbc import Database
-from adtally.tables import AD_EVENTS
+from adtally.sources.store import Store
+from adtally.tables import AD_EVENTS, ADVERTISERS, WAREHOUSE
 from tests.builders import frame, tuples
 
 # The address is made up for the test.
@@ -58,3 +61,21 @@ def test_clumped_ids_and_a_hot_user_are_spread_over_all_connections(spark, stand
     stand_in.database.append(AD_EVENTS, frame(spark, AD_EVENTS, events))
     assert stand_in.database.read(AD_EVENTS).count() == len(users)
     assert max(part.count() for part in stand_in.connections) < 0.3 * len(users)
+
+
+def test_the_command_exports_a_warehouse_and_imports_it_again(spark, tmp_path, monkeypatch):
+    relations = {}
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda reader, url, name, **options: relations[name])
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, url, name, *rest: relations.update({name: writer._df}))
+    rows = {ADVERTISERS: [dict(advertiser_id=1)], AD_EVENTS: [dict(user_id=3, ts="2024-11-01 08:00:00")]}
+    contents = {table: frame(spark, table, rows.get(table, [])) for table in WAREHOUSE}
+    Store(spark, f"{tmp_path}/export/tables").replace_all(contents)
+    settings = tmp_path / "settings.json"
+    settings.write_text(json.dumps({"relations": {"ad_events": "facts"}}))
+    for direction in ("export", "import"):
+        assert cli.main(["database", f"{tmp_path}/{direction}", direction, URL, "--settings", str(settings)]) == 0
+    order = list(relations).index
+    assert order("advertisers") < order("campaigns") < min(order("facts"), order("campaign_interests"))
+    assert order("locations") < order("ad_users") < min(order("facts"), order("user_interests"))
+    for table in rows:
+        assert tuples(Store(spark, f"{tmp_path}/import/tables").read(table)) == tuples(contents[table])

@@ -61,6 +61,20 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns
     return rows.groupBy(key).applyInArrow(run, schema)
 
 
+def stream_groups(
+    rows: DataFrame, key: str, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Turn the batches of each group of ``rows`` into columns by name. A group need not fit in memory."""
+    prepare_workers(rows.sparkSession)
+    target = to_arrow_schema(DataType.fromDDL(schema))
+
+    def run(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in function(group):
+            yield pa.RecordBatch.from_pydict(columns, target)
+
+    return rows.groupBy(key).applyInArrow(run, schema)
+
+
 def per_batch(spark: SparkSession, function: Callable[..., pa.Array], kind: str) -> Callable[..., Column]:
     """A column function of the SQL type ``kind`` that calls ``function`` on the arrays of each batch."""
     prepare_workers(spark)

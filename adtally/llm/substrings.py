@@ -5,7 +5,8 @@ Spark shuffles the windows by hash, so that equal ones meet and are counted in o
 are about as many windows as words, so they travel as packed records instead of one row each.
 
 A batch of documents settles its own repeats first, and sends on only the windows of the earliest
-document for each hash. A passage that a third of all documents share therefore crowds no bucket.
+document for each hash. A passage that a third of all documents share thus arrives once per batch. Its
+bucket is read as a stream and thinned in the same way, so it needs no more memory than any other.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.arrays import has_equal_neighbour, merge_spans, outside, ranges, run_starts
 from adtally.llm.documents import SPANS_TYPE, document_key, rewrite, text_bytes
-from adtally.llm.runtime import Columns, frugally, map_batches, map_groups, per_row
+from adtally.llm.runtime import Columns, frugally, map_batches, per_row, stream_groups
 from adtally.session import shuffle_partitions
 from adtally.sources.scratch import stash
 
@@ -30,6 +31,9 @@ WINDOW_WORDS = 13
 PASSES = 2
 TEXT_BYTES_PER_BUCKET = 4 << 20
 
+# A bucket gives up its repeats whenever so many further windows have come. An ordinary one has fewer in all.
+WINDOWS_PER_COUNT = 1 << 20
+
 # Two odd bases for polynomials modulo 2 ** 64. The first gives 64 bits of a window's hash, the second 32.
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
@@ -77,7 +81,8 @@ def _repeated_starts(docs: DataFrame, size: int, passes: int) -> DataFrame:
     for turn in range(passes):
         deal = partial(_deal_windows, size=size, buckets=buckets, passes=passes, turn=turn)
         dealt = map_batches(texts, deal, "bucket int, settled boolean, windows binary").repartitionById(tasks, "bucket")
-        parts.append(stash(map_groups(dealt, "bucket", _count_bucket, "doc_id bigint, checksum int, start int")))
+        count = partial(_count_bucket, step=WINDOWS_PER_COUNT)
+        parts.append(stash(stream_groups(dealt, "bucket", count, "doc_id bigint, checksum int, start int")))
     starts = reduce(DataFrame.union, parts).repartition("doc_id").groupBy("doc_id", "checksum")
     return starts.agg(F.collect_set("start").alias("found")).selectExpr("struct(doc_id, checksum) AS key", "found")
 
@@ -125,12 +130,34 @@ def _follows_another(windows: np.ndarray) -> np.ndarray:
     return follows
 
 
-def _count_bucket(bucket: pa.Table) -> Columns:
-    packed = bucket["windows"].to_pylist()
-    windows = np.frombuffer(b"".join(packed), _WINDOW)
-    settled = bucket["settled"].to_numpy().repeat([len(part) // _WINDOW.itemsize for part in packed])
-    repeated = settled | _follows_another(windows)
-    return {name: windows[name][repeated] for name in ("doc_id", "checksum", "start")}
+def _count_bucket(bucket: Iterator[pa.RecordBatch], step: int) -> Iterator[Columns]:
+    """The places of a bucket's repeated windows. After each ``step`` windows, only the earliest so far are held."""
+    held, arrived = [], 0
+    for batch in bucket:
+        settled = batch["settled"].to_numpy(zero_copy_only=False)
+        yield _places(_unpack(batch["windows"].filter(settled).to_pylist()))
+        packed = batch["windows"].filter(~settled).to_pylist()
+        held += packed
+        arrived += sum(map(len, packed)) // _WINDOW.itemsize
+        if arrived >= step:
+            repeated, earliest = _part_repeats(held)
+            held, arrived = [earliest.tobytes()], 0
+            yield _places(repeated)
+    yield _places(_part_repeats(held)[0])
+
+
+def _part_repeats(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    windows = _unpack(packed)
+    repeated = _follows_another(windows)
+    return windows.compress(repeated), windows.compress(~repeated)
+
+
+def _unpack(packed: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), _WINDOW)
+
+
+def _places(windows: np.ndarray) -> Columns:
+    return {name: np.ascontiguousarray(windows[name]) for name in ("doc_id", "checksum", "start")}
 
 
 def _cut_windows(text: bytes | None, starts: list[int] | None, size: int) -> tuple:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from adtally.llm import queries, substrings
 from tests.comparison import assert_matches_sql
-from tests.llm.corpora import documents, odd_documents, unordered, with_clashing_columns
+from tests.llm.corpora import documents, odd_documents, prose, unordered, with_clashing_columns
 
 
 def words_of(text):
@@ -53,6 +55,29 @@ def test_random_texts_over_few_words(spark, monkeypatch, size, passes):
     assert unordered(found_cuts(result)) == unordered(expected_cuts(rows, size))
 
 
+def test_a_hot_passage_stays_in_its_earliest_document_however_late_that_arrives(spark, monkeypatch, configure):
+    monkeypatch.setattr(substrings, "WINDOWS_PER_COUNT", 50)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    rows = [(doc_id, f"{prose(doc_id, 5)} {prose('hot', 30)} {prose(doc_id % 7, 14)}") for doc_id in range(90, 0, -1)]
+    result = substrings.remove_repeated_windows(documents(spark, rows))
+    assert unordered(found_cuts(result)) == unordered(expected_cuts(rows, 13))
+
+
+def test_a_hot_bucket_is_counted_in_a_fraction_of_its_size():
+    def bucket():
+        for doc_id in range(400, 0, -1):
+            batch = pa.record_batch({"doc_id": [doc_id], "checksum": [0], "text": [text]})
+            yield from map(pa.record_batch, substrings._deal_windows(batch, size=13, buckets=1, passes=1, turn=0))
+
+    text = prose("hot", 2012).encode()
+    tracemalloc.start()
+    repeats = sum(len(places["start"]) for places in substrings._count_bucket(bucket(), step=10_000))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert repeats == 399 * 2000
+    assert peak < sum(batch.nbytes for batch in bucket()) / 4
+
+
 def test_odd_rows_are_cut_and_keep_their_other_columns(spark):
     rows = odd_documents()
     result = substrings.remove_repeated_windows(with_clashing_columns(documents(spark, rows)))

@@ -69,17 +69,24 @@ class KernelExpansion:
 
 
 class Nystroem:
-    """Vectors whose dot products approximate the kernel, by projection onto some ``landmarks``."""
+    """Vectors whose dot products approximate the kernel, by projection onto some landmarks.
 
-    def __init__(self, kernel: SubsequenceKernel, landmarks: Sequence[str]) -> None:
-        self.kernel, self.size = kernel, len(landmarks)
-        found = [dict(zip(("landmark", "name", "weight"), part)) for part in kernel.occurrences(landmarks)]
+    Each of the ``words`` is a landmark, unless ``landmark`` numbers them: those with one number form a sentence.
+    """
+
+    def __init__(self, kernel: SubsequenceKernel, words: Sequence[str], landmark: np.ndarray | None = None) -> None:
+        landmark = np.arange(len(words)) if landmark is None else landmark
+        self.kernel, self.size = kernel, landmark.max() + 1
+        found = [
+            {"landmark": landmark[word], "name": names, "weight": weight}
+            for word, names, weight in kernel.occurrences(words)
+        ]
         postings = pd.concat(map(pd.DataFrame, found)).groupby(["name", "landmark"], as_index=False).sum()
         self._landmark, self._weight = postings["landmark"].to_numpy(), postings["weight"].to_numpy()
         names, starts, self._name, counts = np.unique_all(postings["name"].to_numpy())
         # A name that no landmark has is looked up as -1, and finds the empty list at the end.
         self._names, self._starts, self._counts = pd.Index(names), np.append(starts, 0), np.append(counts, 0)
-        values, vectors = np.linalg.eigh(self.kernel_values(landmarks))
+        values, vectors = np.linalg.eigh(self.kernel_values(words, landmark))
         sound = values > 1e-6
         self._whitening = vectors[:, sound] / np.sqrt(values[sound])
 

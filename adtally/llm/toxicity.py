@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.documents import valid_text
-from adtally.llm.runtime import per_batch, returning_memory
+from adtally.llm.copies import distinct_texts
+from adtally.llm.documents import document_key, valid_text
+from adtally.llm.runtime import frugally, per_batch, returning_memory
 from adtally.llm.sampling import lowest_draws
 from adtally.llm.sentences import Sentences
 from adtally.llm.string_kernel import KernelExpansion, Nystroem, SubsequenceKernel, fit_svm
+from adtally.sources.scratch import release
 
 THRESHOLD = 0.3
 
@@ -67,15 +69,18 @@ def fit(
 ) -> ToxicityModel:
     """Learn from the sentences or longer texts in ``docs`` that ``labels`` marks as ``toxic`` (1) or clean (0).
 
+    Exact and near copies with the same label count as one text, so that its ordinary words take no blame.
     Of each label, a fixed pseudo-random sample of at most ``sample_rows`` whole texts and
     ``sample_bytes`` bytes is used, in which no text takes more than an eighth. Null ids and labels are
     ignored, and an id that is labelled both ways is toxic. Without examples of both labels, every text
     gets about the share of toxic ones, or 0.
     """
     marks = labels.selectExpr("doc_id", "CAST(toxic AS boolean) AS toxic").dropna()
-    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs, "doc_id", "left_semi")
-    totals = dict(marks.groupBy("toxic").count().collect())
-    sample = _draw_sample(docs, marks, totals, sample_rows, sample_bytes)
+    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    originals = frugally(docs.sparkSession, lambda: distinct_texts(docs, marks, "toxic"))
+    totals = dict(originals.groupBy("toxic").count().collect())
+    sample = _draw_sample(docs, originals, totals, sample_rows, sample_bytes)
+    release(originals)
     sentences, toxic = Sentences.split(sample["text"].combine_chunks()), sample["toxic"].to_numpy()
     insults = _blamed_words(sentences, toxic, kernel) if 0 < toxic.sum() < len(toxic) else []
     if not len(insults):
@@ -103,15 +108,15 @@ def _scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Col
 
 
 def _draw_sample(docs: DataFrame, marks: DataFrame, totals: dict[bool, int], rows: int, size: int) -> pa.Table:
-    """Ids are drawn before texts are touched, so that the corpus is read once and not shuffled."""
-    draw = F.xxhash64("doc_id")
+    """Keys are drawn before their texts are fetched, so that the corpus is not shuffled."""
+    draw = F.xxhash64("key.doc_id")
     toxic, clean = (
         lowest_draws(marks.where(F.col("toxic") == label), draw, rows, totals.get(label, 0)) for label in (True, False)
     )
-    so_far = Window.partitionBy("toxic").orderBy(draw, "doc_id", "text")
+    so_far = Window.partitionBy("toxic").orderBy(draw, "key", "text")
     return (
-        docs.select("doc_id", valid_text())
-        .join(F.broadcast(toxic.union(clean)), "doc_id")
+        docs.select(document_key(), valid_text())
+        .join(F.broadcast(toxic.union(clean)), "key")
         .where(F.octet_length("text") <= size // 8)
         .distinct()
         .withColumns({"row": F.row_number().over(so_far), "bytes": F.sum(F.octet_length("text")).over(so_far)})
@@ -155,17 +160,18 @@ def _fit_sentences(
 ) -> tuple[KernelExpansion, float]:
     """Fit the machine, adding in each round the clean sentences that it finds hardest.
 
-    Half of the landmarks may be insults; the rest are the common harmless words most like them. The
+    Up to half of the landmarks hold all insults; the rest are the common harmless words most like them. The
     insults are also shown with a character inserted, which moves weight onto their gapped subsequences.
     """
     random, vocabulary = np.random.default_rng(0), sentences.vocabulary
-    chosen = vocabulary[insults[: max(landmarks // 2, 1)]]
-    space = Nystroem(kernel, chosen)
+    chosen = vocabulary[insults]
+    holder = _share_landmarks(chosen, max(landmarks // 2, 1))
+    space = Nystroem(kernel, chosen, holder)
     margins = space.expansion(space.features(chosen).sum(axis=0))(vocabulary)
     confusable = margins * np.log1p(np.bincount(sentences.word, None, len(vocabulary)))
     confusable[insults] = 0
-    harmless = vocabulary[np.setdiff1d(np.argsort(-confusable)[: landmarks - len(chosen)], insults)]
-    space = Nystroem(kernel, np.append(chosen, harmless))
+    harmless = vocabulary[np.setdiff1d(np.argsort(-confusable)[: landmarks - space.size], insults)]
+    space = Nystroem(kernel, np.append(chosen, harmless), np.append(holder, space.size + np.arange(len(harmless))))
 
     blamed = toxic[sentences.text] & (sentences.sums(np.isin(np.arange(len(vocabulary)), insults)) > 0)
     examples = sentences.select(random.permutation(np.flatnonzero(blamed))[:SENTENCES_PER_ROUND])
@@ -182,6 +188,18 @@ def _fit_sentences(
     return space.expansion(direction), offset
 
 
+def _share_landmarks(words: np.ndarray, landmarks: int) -> np.ndarray:
+    """The landmark that holds each word. If there are too few, all but the first words share theirs.
+
+    The words of a landmark get one weight, so they are grouped by length, which gives them similar margins.
+    """
+    holder, alone = np.arange(len(words)), landmarks // 2
+    if len(words) > landmarks:
+        sharing = sorted(holder[alone:], key=lambda number: (len(words[number]), words[number]))
+        holder[sharing] = alone + np.arange(len(sharing)) * (landmarks - alone) // len(sharing)
+    return holder
+
+
 def _evidence(sentences: Sentences, word_margins: KernelExpansion | None, offset: float) -> np.ndarray:
     """Per text: a constant, how far its worst sentence and all together fall short of clean, and its length.
 

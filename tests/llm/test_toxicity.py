@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 from adtally.llm import queries, toxicity
+from adtally.llm.copies import distinct_texts
 from adtally.llm.string_kernel import Nystroem, SubsequenceKernel, fit_svm
 from tests.llm.corpora import documents, odd_documents, prose, unordered, with_clashing_columns
 
@@ -100,6 +102,42 @@ def test_query_is_accurate_on_held_out_documents(spark, large_dir):
     assert flagged[1] > 0.9 and flagged[0] < 0.015
 
 
+@pytest.mark.parametrize("edited", [0, 0.03], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_in_a_third_of_the_rows_hide_no_other_insults(spark, large_dir, edited):
+    known = pd.read_parquet(f"{large_dir}/documents.parquet").merge(pd.read_parquet(f"{large_dir}/labels.parquet"))
+    held_out, training = known[known["doc_id"] % 4 == 0], known[known["doc_id"] % 4 != 0]
+    toxic = training["text"][training["toxic"] == 1]
+    words, draw = min(toxic, key=lambda text: abs(len(text) - 8700)).split(" "), random.Random(0)
+    # The copies are made up, by swapping a share of the text's words for others of them.
+    copies = {
+        -number: " ".join(draw.choice(words) if draw.random() < edited else word for word in words)
+        for number in range(1, len(training) // 2 + 1)
+    }
+    docs = documents(spark, [*zip(training["doc_id"], training["text"]), *copies.items()])
+    marks = labels(spark, [*zip(training["doc_id"], training["toxic"]), *dict.fromkeys(copies, 1).items()])
+    flagged = toxicity.fit(docs, marks).probabilities(pa.array(list(held_out["text"]))) >= toxicity.THRESHOLD
+    assert flagged[held_out["toxic"] == 1].mean() > 0.9 and flagged[held_out["toxic"] == 0].mean() < 0.015
+
+
+def test_every_insult_counts_when_there_are_more_of_them_than_landmarks(spark):
+    draw = random.Random(0)
+    insults = ["".join(draw.choices(ascii_lowercase, k=draw.randint(6, 10))) for _ in range(600)]
+    middles = insults * 3 + [""] * 1800
+    # Each sentence comes with and without its insult, so that no other word can take the blame.
+    rows = [(at, f"{prose(at % 1800, 4)} {word} {prose(-(at % 1800), 5)}.") for at, word in enumerate(middles)]
+    model = toxicity.fit(documents(spark, rows), labels(spark, enumerate(int(bool(word)) for word in middles)))
+    assert model.probabilities(pa.array([f"{prose(word, 4)} {word} {prose(1, 5)}" for word in insults])).min() >= 0.3
+    assert model.probabilities(pa.array([prose(f"new {number}", 10) for number in range(500)])).max() < 0.3
+
+
+def test_copies_count_once_for_each_label(spark):
+    text = prose("copied", 300)
+    rows = [(1, text), (1, text), (2, text), (3, f"{text} idiot"), (4, f"{text} you idiot"), (5, prose(5, 300))]
+    marks = labels(spark, [(1, 0), (2, 0), (3, 1), (4, 1), (5, 1)])
+    kept = distinct_texts(documents(spark, [(0, text), *rows]), marks, "toxic").select("key.doc_id", "toxic")
+    assert unordered(kept.collect()) == [(1, 0), (3, 1), (5, 1)]
+
+
 def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
     scored = queries.toxicity_scores(spark, small_dir).toPandas()
     marks = pd.read_parquet(f"{small_dir}/labels.parquet")

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from adtally.llm.documents import document_id, let
 
-GRAM_WORDS = 5
-WINDOW_GRAMS = 8
+# Six shared words are enough for a match, so that texts of a single sentence can be compared too.
+GRAM_WORDS = 3
+WINDOW_GRAMS = 4
 
 # Runs of letters and digits. Chinese and Japanese have no spaces, so each of their characters is a word.
 WORD_PATTERN = r"[\u3040-\u9fff]|[\p{L}\p{M}\p{N}&&[^\u3040-\u9fff]]+"

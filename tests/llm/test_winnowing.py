@@ -52,6 +52,13 @@ def test_twelve_shared_words_always_share_a_hash_whose_positions_locate_them(spa
     assert {at for _, at in set.intersection(*aligned)} & set(range(8))
 
 
+def test_short_texts_that_share_half_their_words_are_neither_unrelated_nor_equal(spark):
+    pairs = [[f"{prose(number, 6)} {prose((number, end), 6)}" for end in "ab"] for number in range(200)]
+    likeness = winnowing.likeness(winnowing.fingerprint(F.col("a")), winnowing.fingerprint(F.col("b")))
+    found = [value for (value,) in spark.createDataFrame(pairs, "a string, b string").select(likeness).collect()]
+    assert 0 < min(found) and max(found) < 1
+
+
 def test_likeness_runs_from_unrelated_to_equal(spark):
     text, half = f"{prose(1, 400)} {prose(2, 400)}", f"{prose(1, 400)} {prose(3, 400)}"
     pairs = [(text, text), (text, half), (text, prose(4, 800)), (text, None), (None, "")]

@@ -10,6 +10,7 @@ good. The chunks are stitched at that seam, and the pieces between seams are enc
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.documents import KEY_TYPE, document_key, valid_text
 from adtally.llm.runtime import Columns, map_batches
-from adtally.llm.vocabularies import BytePairRanks
+from adtally.llm.vocabularies import SPLIT_PATTERN, WORD_START, BytePairRanks
 from adtally.operators.skew import spread
 
 CHUNK_CHARS = 16_384
@@ -93,14 +94,20 @@ def _pre_tokenise(chunks: DataFrame, pattern: str, size: int, overlap: int) -> D
     """Where pre-tokens end in the overlaps at a chunk's ``head`` and ``tail``, counted from each overlap's start.
 
     Ends after white space are left out, because how white space splits depends on what follows it.
+    With the usual pattern every scan passes through the start of each word, so a chunk's middle is skipped.
     """
 
+    def ends(text: str, start: int, stop: int) -> list[int]:
+        matches = takewhile(lambda match: match.end() <= stop, regex.finditer(pattern, text, pos=start))
+        return [match.end() for match in matches if not match[0][-1:].isspace()]
+
     def scan(batch: pa.RecordBatch) -> Iterator[Columns]:
-        splitter, heads, tails = regex.compile(pattern), [], []
+        last_word, heads, tails = regex.compile(WORD_START, regex.REVERSE), [], []
         for text in batch["text"].to_pylist():
-            ends = [match.end() for match in splitter.finditer(text) if not match[0][-1:].isspace()]
-            heads.append([end for end in ends if end <= overlap])
-            tails.append([end - size for end in ends if size < end <= len(text) - UNSURE_CHARS])
+            word = pattern == SPLIT_PATTERN and last_word.search(text, 0, size)
+            tail = ends(text, word.start() if word else 0, len(text) - UNSURE_CHARS)
+            heads.append(ends(text, 0, overlap))
+            tails.append([end - size for end in tail if end > size])
         yield {"key": batch["key"], "number": batch["number"], "head": heads, "tail": tails}
 
     return map_batches(chunks, scan, f"key {KEY_TYPE}, number int, head array<int>, tail array<int>")
@@ -145,8 +152,7 @@ def _encode_pieces(pieces: DataFrame, ranks: BytePairRanks) -> DataFrame:
     others = pieces.drop("text").schema
 
     def merge(batch: pa.RecordBatch) -> Iterator[Columns]:
-        ids = pa.array(map(ranks.encoder(), batch["text"].to_pylist()), pa.list_(pa.int32()))
-        yield {name: batch[name] for name in others.names} | {"ids": ids}
+        yield {name: batch[name] for name in others.names} | {"ids": ranks.encode(batch["text"])}
 
     return map_batches(pieces, merge, f"{others.toNullable().toDDL()}, ids array<int>")
 

@@ -30,6 +30,15 @@ ID_BYTES = 4
 # The splitter of tiktoken overflows its stack on a million white-space characters in a row.
 _LONGEST_FOR_TIKTOKEN = 500_000
 
+# With SPLIT_PATTERN, a space before anything but white space begins a pre-token, and a cut there changes none.
+WORD_START = r" \S"
+
+# The first bytes in UTF-8 that no white space has.
+_BEGINS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
+# Less text than this repeats too few words to be worth looking for them.
+_BY_WORD_BYTES = 16_384
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The address of a file in a local ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -72,6 +81,15 @@ class BytePairRanks:
         """A function that merges the bytes of each pre-token of a text by rank, and returns the ids."""
         return _rank_encoder(self.lines, self.pattern)
 
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """The ids of each text, none of which may be null. With the usual pattern, a word is merged only once."""
+        if self.pattern != SPLIT_PATTERN or texts.nbytes < _BY_WORD_BYTES:
+            return self._encode_each(texts)
+        words, firsts = _cut_words(texts)
+        words = words.dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
+
     def count(self, texts: pa.StringArray) -> np.ndarray:
         """The number of tokens in each text."""
         return np.fromiter(map(len, map(self.encoder(), texts.to_pylist())), np.int64)
@@ -80,6 +98,46 @@ class BytePairRanks:
         """The raw bytes of each id."""
         return _tokens(self.lines)
 
+    def _encode_each(self, texts: pa.StringArray) -> pa.ListArray:
+        return pa.array(map(self.encoder(), texts.to_pylist()), pa.list_(pa.int32()))
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """Words that begin with their space are encoded as one text, whose ids are parted by the bytes they cover."""
+        data, edges = _bytes_of(words)
+        sizes = np.diff(edges)
+        joined = _word_starts(data)[edges[:-1]] & (sizes > 1) & (sizes <= _LONGEST_FOR_TIKTOKEN)
+        data, edges = _bytes_of(words.filter(joined))
+        ids = np.array(_tiktoken(self.lines, self.pattern)(data.tobytes().decode()), np.int32)
+        offsets = _token_sizes(self.lines)[ids].cumsum().searchsorted(edges, "right")
+        parts = [self._encode_each(words.filter(~joined)), pa.ListArray.from_arrays(offsets, ids)]
+        places = np.where(joined, len(parts[0]) + joined.cumsum(), (~joined).cumsum()) - 1
+        return pa.concat_arrays(parts).take(places)
+
+
+def _cut_words(texts: pa.StringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """All texts cut where words start, and the offsets of each text's words among them."""
+    data, edges = _bytes_of(texts)
+    starts = _word_starts(data)
+    starts[edges] = True
+    cuts = np.flatnonzero(starts)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, cuts.searchsorted(edges)
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Whether a word is sure to start at each offset, the one after the last byte included."""
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = (data[:-1] == ord(" ")) & _BEGINS_WORD[data[1:]]
+    return starts
+
+
+def _bytes_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and the offsets at which they begin and the last one ends."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
 
 @lru_cache(maxsize=2)
 def _json_encoder(definition: str) -> Callable[[pa.StringArray], pa.BinaryArray]:
@@ -120,16 +178,25 @@ def _tokens(lines: str) -> dict[int, bytes]:
 
 
 @lru_cache(maxsize=2)
-def _rank_encoder(lines: str, pattern: str) -> Callable[[str], list[int]]:
+def _token_sizes(lines: str) -> np.ndarray:
+    tokens = _tokens(lines)
+    return np.bincount(list(tokens), list(map(len, tokens.values()))).astype(np.int64)
+
+
+@lru_cache(maxsize=4)
+def _tiktoken(lines: str, pattern: str) -> Callable[[str], list[int]]:
     ranks = {token: rank for rank, token in _tokens(lines).items()}
-    splitting, merging = (
-        tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        for split in (pattern, "(?s).+")
-    )
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
+@lru_cache(maxsize=2)
+def _rank_encoder(lines: str, pattern: str) -> Callable[[str], list[int]]:
+    splitting = _tiktoken(lines, pattern)
 
     def encode(text: str) -> list[int]:
         if len(text) <= _LONGEST_FOR_TIKTOKEN:
             return splitting(text)
+        merging = _tiktoken(lines, "(?s).+")
         return [rank for pre_token in regex.finditer(pattern, text) for rank in merging(pre_token[0])]
 
     return encode

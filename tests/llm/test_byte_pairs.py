@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from adtally.llm import byte_pairs, queries
+from adtally.llm import byte_pairs, queries, vocabularies
 from adtally.llm.vocabularies import BytePairRanks, JsonTokenizer, tokenizer_file
 from tests.llm.corpora import documents, odd_documents, prose, stored_documents, unordered, with_clashing_columns
 
@@ -59,6 +60,27 @@ def test_odd_rows_survive_a_round_trip(spark, ranks, encode_whole, chunk, overla
     assert unordered(byte_pairs.decode(encoded, ranks).collect()) == unordered(expected)
 
 
+def test_a_repeated_word_is_merged_once_per_batch(ranks, encode_whole, monkeypatch):
+    texts, merged, library = [prose(1, 500)] * 100, [], vocabularies._tiktoken(ranks.lines, ranks.pattern)
+    for name in ("_tiktoken", "_rank_encoder"):
+        monkeypatch.setattr(vocabularies, name, lambda *_: lambda text: merged.append(text) or library(text))
+    assert ranks.encode(pa.array(texts)).to_pylist() == [encode_whole(texts[0])] * 100
+    assert 0 < sum(map(len, merged)) <= len(texts[0])
+
+
+def test_encoding_word_by_word_never_changes_the_ids(ranks, encode_whole):
+    draw, fragments = random.Random(1), [*FRAGMENTS, *"    \t\r\x00\x1c\x85\u1680\u2003\u2028\u3000«—の語я"]
+    mixed = ["".join(draw.choices(fragments, k=draw.randrange(12))) for _ in range(20_000)]
+    for texts in (mixed, [""] * 5000, [" ", "x"] * 5000, [" a b"] * 5000, ["", "a b" + "\n" * 1_100_001 + "c d"]):
+        assert ranks.encode(pa.array(texts)[1:]).to_pylist() == list(map(encode_whole, texts[1:]))
+
+
+def test_another_pattern_is_not_cut_at_words(spark, ranks):
+    by_line, text = BytePairRanks(ranks.lines, r"[^\n]+|\n"), "of  the   end\n" * 3000
+    assert by_line.encode(pa.array([text])).to_pylist() == [by_line.encoder()(text)]
+    assert byte_pairs.encode(documents(spark, [(1, text)]), by_line).first().ids == by_line.encoder()(text)
+
+
 def test_over_a_million_line_feeds_in_a_row_are_encoded(ranks, encode_whole):
     text = "start" + "\n" * 1_100_001 + "end"
     assert ranks.encoder()(text) == encode_whole(text)

@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterator
 from contextlib import closing
 from functools import partial
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,13 @@ from pyspark.sql import functions as F
 from adtally.llm.arrays import has_equal_neighbour, merge_spans, outside
 from adtally.llm.documents import KEY_TYPE, SPANS_TYPE, document_key, rewrite, text_bytes
 from adtally.llm.runtime import Columns, frugally, map_batches, map_groups, per_row
-from adtally.llm.suffix_index import DEPTH_BYTES, MATCH_BYTES, SuffixIndex
-from adtally.operators.skew import spread
-from adtally.session import shuffle_partitions
+from adtally.llm.suffix_index import BUCKET_TEXT_BYTES, DEPTH_BYTES, MATCH_BYTES, SuffixIndex
 from adtally.sources.scratch import stash
 
 BATCHES = 4
 CROWDED_STRETCHES = 1024
 STRETCHES_PER_SCAN = 4096
+PARTS_PER_STRETCH = 6
 
 _REACH = "digest binary, first int, last int"
 
@@ -46,7 +45,9 @@ def remove_long_repeats(docs: DataFrame, length: int = MATCH_BYTES, batches: int
     """
 
     def find() -> DataFrame:
-        with closing(SuffixIndex(spark, shuffle_partitions(spark), length, min(length, DEPTH_BYTES))) as index:
+        size = docs.agg(F.sum(F.length(text_bytes()))).first()[0] or 0
+        buckets = max(math.ceil(size / BUCKET_TEXT_BYTES), spark.sparkContext.defaultParallelism)
+        with closing(SuffixIndex(spark, buckets, length, min(length, DEPTH_BYTES))) as index:
             for batch in _id_ranges(docs, batches):
                 index.add(batch)
             return long_matches(index, docs)
@@ -61,25 +62,18 @@ def long_matches(
     """For each document ``key``, the spans of bytes ``found`` elsewhere too. ``docs`` are all that were indexed.
 
     Matches that involve only batches before ``since_batch`` may be left out. A seed with more than
-    ``crowded`` different stretches, such as a common line, is too large to sort in one task. Its strings
-    are spread over the cluster one by one, with the same result. That result outlives the index.
+    ``crowded`` different stretches, such as a common line, is too large to sort in one task. Its stretches
+    are split into parts with longer seeds, with the same result. That result outlives the index.
     """
     length, depth, seeds = index.length, index.depth, index.seeds(since_batch)
     seeds, settled = seeds.where("lead IS NOT NULL"), stash(seeds.where("lead IS NULL"))
-    places = seeds.groupBy("key").agg(F.collect_set(F.struct("start", "lead", "windows")).alias("places"))
+    # Spark gathers sets of longs much faster than sets of structs.
+    place = F.expr("shiftleft(bigint(start), 32) + shiftleft(bigint(lead), 16) + windows")
+    places = seeds.groupBy("key").agg(F.collect_set(place).alias("places"))
     seeded = docs.select(document_key(), text_bytes()).join(places.hint("merge"), "key")
-    seeded = seeded.select("key", "text", F.sort_array("places").alias("places"))
     schema = f"key {KEY_TYPE}, start int, digest binary, lead int, stretch binary"
     stretches = stash(map_batches(seeded, partial(_cut_stretches, length=length), schema))
-
-    distinct = stretches.groupBy("digest", "lead", "stretch").agg(F.count("*").alias("copies"))
-    distinct = stash(distinct.withColumn("seed", F.expr(f"xxhash64(substring(stretch, lead + 1, {depth:d}))")))
-    crowds = stash(distinct.groupBy("seed").count().where(F.col("count") > crowded).select("seed"))
-    scans = max(math.ceil(distinct.count() / STRETCHES_PER_SCAN), 2 * shuffle_partitions(index.spark))
-    ordinary = distinct.join(crowds, "seed", "left_anti").withColumn("scan", F.pmod("seed", F.lit(scans)))
-    reaches = map_groups(ordinary, "scan", partial(_extend_seeds, length=length, depth=depth), _REACH)
-    if not crowds.isEmpty():
-        reaches = reaches.union(_compare_strings(distinct.join(crowds, "seed", "left_semi"), length))
+    reaches = _find_reaches(stretches.withColumn("copies", F.lit(1)), length, depth, crowded)
 
     repeated = stretches.join(reaches.hint("merge"), "digest").select("key", "start", "first", "last")
     repeated = repeated.union(settled.selectExpr("key", "start", "0", "windows - 1"))
@@ -111,15 +105,59 @@ def _id_ranges(docs: DataFrame, count: int) -> list[DataFrame]:
 
 def _cut_stretches(batch: pa.RecordBatch, length: int) -> Iterator[Columns]:
     """Stretches overlap and so take several times the room of their texts. They are handed on a few at a time."""
-    texts, places = batch["text"].to_pylist(), batch["places"]
-    seeds = zip(*[column.to_numpy() for column in (places.value_parent_indices(), *places.flatten().flatten())])
-    while some := list(islice(seeds, STRETCHES_PER_SCAN)):
-        stretches = [texts[row][start : start + windows + length - 1] for row, start, _, windows in some]
-        rows, starts, leads, _ = np.array(some).T
+    texts, places = batch["text"].to_pylist(), batch["places"].flatten().to_numpy()
+    owners = batch["places"].value_parent_indices().to_numpy()
+    order = np.lexsort((places, owners))
+    for first in range(0, len(order), STRETCHES_PER_SCAN):
+        some = order[first : first + STRETCHES_PER_SCAN]
+        rows, starts, leads = owners[some], places[some] >> 32, places[some] >> 16 & 0xFFFF
+        ends = starts + (places[some] & 0xFFFF) + length - 1
+        stretches = [texts[row][start:end] for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist())]
         digests = list(map(xxhash.xxh3_128_digest, stretches, leads.tolist()))
         yield {"key": batch["key"].take(rows), "start": starts, "digest": digests, "lead": leads, "stretch": stretches}
 
 
+def _find_reaches(stretches: DataFrame, length: int, depth: int, crowded: int) -> DataFrame:
+    """``_extend_seeds`` for every distinct stretch. Seeds grow until none is crowded, at most to a whole string."""
+    distinct = stretches.groupBy("digest", "lead", "stretch").agg(F.sum("copies").alias("copies"))
+    if depth == length:
+        return distinct.where("copies > 1").selectExpr("digest", "0 AS first", "0 AS last")
+    distinct = stash(distinct.withColumn("seed", F.expr(f"xxhash64(substring(stretch, lead + 1, {depth:d}))")))
+    crowds = stash(distinct.groupBy("seed").count().where(F.col("count") > crowded).select("seed"))
+    scans = max(math.ceil(distinct.count() / STRETCHES_PER_SCAN), 1)
+    ordinary = distinct.join(crowds, "seed", "left_anti").withColumn("scan", F.pmod("seed", F.lit(scans)))
+    reaches = map_groups(ordinary, "scan", partial(_extend_seeds, length=length, depth=depth), _REACH)
+    if crowds.isEmpty():
+        return reaches
+    width = math.ceil((length - depth + 1) / PARTS_PER_STRETCH)
+    parts = stash(_split_stretches(distinct.join(crowds, "seed", "left_semi"), length, width))
+    repeated = parts.join(_find_reaches(parts, length, length - width + 1, crowded).hint("merge"), "digest")
+    return reaches.union(repeated.groupBy("whole").agg(F.expr("min(start + first)"), F.expr("max(start + last)")))
+
+
+def _split_stretches(stretches: DataFrame, length: int, width: int) -> DataFrame:
+    """Stretches of up to ``width`` strings, each with its ``start`` in the ``whole`` that it was cut from.
+
+    Strings are dealt by their distance from the seed, on which equal strings agree. The new seed is
+    all that ``width`` consecutive strings have in common, so it reaches into the text around the old one.
+    """
+    last = f"length(stretch) - {length:d}"
+    steps = f"sequence(int((lead - ({last})) div {width:d}), int(lead div {width:d}))"
+    return (
+        stretches.withColumn("step", F.explode(F.expr(steps)))
+        .withColumn("at", F.expr(f"lead - step * {width:d}"))
+        .withColumn("start", F.expr(f"greatest(at - {width - 1:d}, 0)"))
+        .selectExpr(
+            "digest AS whole",
+            "copies",
+            "start",
+            "at - start AS lead",
+            f"substring(stretch, start + 1, least(at, {last}) - start + {length:d}) AS stretch",
+        )
+        .withColumn("digest", F.expr("unhex(left(sha2(concat(binary(concat(lead, ':')), stretch), 256), 32))"))
+    )
+
+
 def _extend_seeds(group: pa.Table, length: int, depth: int) -> Columns:
     """Where the ``first`` and ``last`` repeated strings of each stretch start, if it has any.
 
@@ -132,12 +170,15 @@ def _extend_seeds(group: pa.Table, length: int, depth: int) -> Columns:
     copied = group["copies"].to_numpy() > 1
     first = np.where(copied, 0, length)
     last = np.where(copied, np.array(list(map(len, stretches))) - length, -1)
+    # Taken in forward order, the strings are nearly sorted already, which the stable sort makes use of.
+    forwards = np.argsort(ahead_rank)
+    behind_rank = behind_rank[forwards]
     for back in range(length - depth + 1):
-        ahead = (ahead_common < length - back).cumsum()[ahead_rank]
+        ahead = (ahead_common < length - back).cumsum()
         behind = (behind_common < back).cumsum()[behind_rank]
         strings = ahead * (len(leads) + 1) + behind
-        order = np.argsort(strings)
-        repeated = order[has_equal_neighbour(strings[order])]
+        order = np.argsort(strings, kind="stable")
+        repeated = forwards[order[has_equal_neighbour(strings[order])]]
         first[repeated] = np.minimum(first[repeated], leads[repeated] - back)
         last[repeated] = np.maximum(last[repeated], leads[repeated] - back)
     found = last >= 0
@@ -153,26 +194,6 @@ def _sort_with_lcp(suffixes: list[bytes], width: int) -> tuple[np.ndarray, np.nd
     return np.argsort(order), np.append(0, np.minimum.reduce([agreeing, sizes[1:], sizes[:-1]]))
 
 
-def _compare_strings(stretches: DataFrame, length: int) -> DataFrame:
-    """What ``_extend_seeds`` finds, by grouping on a 128-bit digest of each string instead of on the seed.
-
-    A string that occurs once has a single owner, which the count can carry along. All others are repeated.
-    """
-    starts = F.expr(f"sequence(0, length(stretch) - {length:d})")
-    unique = (
-        spread(stretches)
-        .withColumn("at", F.explode(starts))
-        .groupBy(F.expr(f"unhex(left(sha2(substr(stretch, at + 1, {length:d}), 256), 32))"))
-        .agg(F.sum("copies").alias("total"), F.first("digest").alias("digest"), F.first("at").alias("at"))
-        .where("total = 1")
-        .groupBy("digest")
-        .agg(F.collect_list("at").alias("unique"))
-    )
-    repeated = F.array_except(starts, F.coalesce("unique", F.array()))
-    reach = [F.array_min(repeated).alias("first"), F.array_max(repeated).alias("last")]
-    return stretches.join(unique, "digest", "left").select("digest", *reach).dropna()
-
-
 def _cut_bytes(text: bytes | None, starts: list[int] | None, ends: list[int] | None) -> tuple:
     if text is None:
         return None, 0, [], b""

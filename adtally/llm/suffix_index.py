@@ -10,8 +10,9 @@ same one, so no long match is missed, and neighbouring strings mostly agree, so
 85 is indexed. Suffixes are ordered by their first ``depth`` bytes. Those that tie are the *seeds* of
 all long matches, and ``suffix_dedup`` extends them to the exact byte.
 
-A level is a Spark table that is bucketed and sorted by those bytes. Scanning two levels is thus a
-merge join that shuffles neither.
+A hash of those bytes deals the suffixes into *shards*. A level is a bucketed Spark table with one row
+per shard, which holds its suffixes in order as packed records. Scanning or merging levels is thus a
+merge join that shuffles none of them, and Spark moves whole arrays instead of single suffixes.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import count, takewhile
+from functools import partial
+from itertools import count, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +31,17 @@ from pyspark.sql import functions as F
 
 from adtally.llm.arrays import has_equal_neighbour, merge_spans, run_starts
 from adtally.llm.documents import KEY_TYPE, document_key, text_bytes
-from adtally.llm.runtime import FRUGAL_SETTINGS, Columns, map_batches
+from adtally.llm.runtime import FRUGAL_SETTINGS, Columns, map_batches, map_groups
 from adtally.session import overridden
 from adtally.sources.files import FileSystem, TemporaryFolder
 from adtally.sources.scratch import release, shared_folder, stash
 
 MATCH_BYTES = 200
 DEPTH_BYTES = 32
+MAX_MATCH_BYTES = 2**16 - 1
+
+BUCKET_TEXT_BYTES = 32 << 20
+SHARDS_PER_BUCKET = 8
 
 # An odd multiplier that scrambles eight bytes into the order in which suffixes are preferred.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
@@ -49,7 +54,7 @@ _PERIODIC_FACTOR = 2
 # A suffix is picked by ``windows`` consecutive strings. The first begins at ``start``, ``lead`` bytes before it.
 _PLACE = {"key": KEY_TYPE, "start": "int", "lead": "int", "windows": "int"}
 _PLACE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _PLACE.items())
-_LEVEL_SCHEMA = f"prefix binary, {_PLACE_SCHEMA}"
+_LEVEL_SCHEMA = "shard int, suffixes binary"
 
 # Read levels bucket by bucket, and trust the order that they were written in.
 _LEVEL_SETTINGS = {
@@ -71,7 +76,7 @@ class _Level:
 class SuffixIndex:
     """An index to which batches of documents are added. Batches should be of about equal size.
 
-    ``buckets`` is the number of files per level and of tasks per scan; allow one for each gigabyte of
+    ``buckets`` is the number of files per level and of tasks per scan; allow one for each ``BUCKET_TEXT_BYTES`` of
     text that the index will hold. In a ``folder``, the index outlives the session and goes on from its
     last complete batch. Without one, it lies in scratch space until it is closed.
     """
@@ -84,9 +89,10 @@ class SuffixIndex:
         depth: int = DEPTH_BYTES,
         folder: str | None = None,
     ) -> None:
-        if not 8 <= depth <= length:
-            raise ValueError("depth must be at least 8 and at most length")
+        if not 8 <= depth <= length <= MAX_MATCH_BYTES:
+            raise ValueError(f"depth must be at least 8 and at most length, and length at most {MAX_MATCH_BYTES}")
         self.spark, self.buckets, self.length, self.depth = spark, buckets, length, depth
+        self.shards = buckets * SHARDS_PER_BUCKET
         self._files = FileSystem(spark, folder) if folder else TemporaryFolder(spark, shared_folder(spark))
         self._levels: list[_Level] = []
         self._seed_paths: list[str] = []
@@ -99,14 +105,18 @@ class SuffixIndex:
     def add(self, batch: DataFrame) -> None:
         """Index more documents, and note the suffixes that they share with each other or with earlier ones."""
         with overridden(self.spark, FRUGAL_SETTINGS | _LEVEL_SETTINGS):
-            sort = partial(_sort_suffixes, length=self.length, depth=self.depth)
-            schema = f"{_LEVEL_SCHEMA}, tied boolean, first boolean"
-            runs = stash(map_batches(batch.select(document_key(), text_bytes()), sort, schema))
-            # Ties within a run are seeds at once and need only one entry, so no prefix can crowd a bucket.
-            level = self._write_level(runs.where("first").select("prefix", *_PLACE), 1)
-            seeds = reduce(DataFrame.union, self._merge_scans(level), runs.where("tied").select("prefix", *_PLACE))
+            sort = partial(_sort_suffixes, length=self.length, depth=self.depth, shards=self.shards)
+            runs = stash(map_batches(batch.select(document_key(), text_bytes()), sort, _LEVEL_SCHEMA))
+            # Every level has every shard, even an empty one, so that joining levels loses none.
+            empty = self.spark.range(self.shards).selectExpr("int(id)", "X''")
+            dealt = runs.where("shard IS NOT NULL").union(empty).repartition(self.buckets, "shard")
+            merge = partial(_merge_runs, depth=self.depth)
+            level = self._write_level(map_groups(dealt, "shard", merge, _LEVEL_SCHEMA), 1)
+            new = self.spark.table(level.table).withColumn("new_bytes", F.length("suffixes"))
+            tied = runs.where("shard IS NULL").withColumn("new_bytes", F.lit(None))
+            scanned = self._followed_by(new, self._levels).unionByName(tied)
+            seeds = map_batches(scanned, partial(_merge_scan, depth=self.depth), f"prefix binary, {_PLACE_SCHEMA}")
             seed_path, _ = self._files.subfolder("seeds")
-            # Most scans find few seeds, so they share their tasks and files.
             seeds.select(F.xxhash64("prefix").alias("seed"), *_PLACE).coalesce(self.buckets).write.parquet(seed_path)
             release(runs)
             levels, superseded = self._merge_equal_levels([*self._levels, level])
@@ -133,28 +143,30 @@ class SuffixIndex:
         if isinstance(self._files, TemporaryFolder):
             self._files.remove()
 
-    def _merge_scans(self, level: _Level) -> Iterator[DataFrame]:
-        """The suffixes that tie within a new level, and those on either side that it shares with each older one."""
-        new = self.spark.table(level.table)
-        yield _sharing_a_prefix(new, new.groupBy("prefix").count().where("count > 1"))
-        for older in self._levels:
-            old = self.spark.table(older.table)
-            yield _sharing_a_prefix(new, old)
-            yield _sharing_a_prefix(old, new)
+    def _followed_by(self, shards: DataFrame, levels: list[_Level]) -> DataFrame:
+        """Append to the suffixes of each shard those that it has in ``levels``."""
+        both = F.concat("suffixes", "more")
+        for level in levels:
+            more = self.spark.table(level.table).withColumnRenamed("suffixes", "more")
+            shards = shards.join(more.hint("merge"), "shard").withColumn("suffixes", both).drop("more")
+        return shards
 
     def _merge_equal_levels(self, levels: list[_Level]) -> tuple[list[_Level], list[_Level]]:
-        """The levels after all carries, and those that were merged away."""
-        superseded = []
-        while len(levels) > 1 and levels[-2].batches == levels[-1].batches:
-            *levels, older, newer = levels
-            both = self.spark.table(older.table).union(self.spark.table(newer.table))
-            levels.append(self._write_level(both, older.batches + newer.batches))
-            superseded += [older, newer]
-        return levels, superseded
-
-    def _write_level(self, suffixes: DataFrame, batches: int) -> _Level:
+        """The levels after all carries, which are made in one pass, and those that were merged away."""
+        *levels, newest = levels
+        carried, batches = [], newest.batches
+        while levels and levels[-1].batches == batches:
+            carried.append(levels.pop())
+            batches *= 2
+        if not carried:
+            return [*levels, newest], []
+        shards = self._followed_by(self.spark.table(newest.table), carried)
+        merged = map_batches(shards, partial(_merge_levels, depth=self.depth), _LEVEL_SCHEMA)
+        return [*levels, self._write_level(merged, batches)], [newest, *carried]
+
+    def _write_level(self, shards: DataFrame, batches: int) -> _Level:
         level = _Level(batches, _table_name(), *self._files.subfolder("level"))
-        writer = suffixes.repartition(self.buckets, "prefix").write.bucketBy(self.buckets, "prefix").sortBy("prefix")
+        writer = shards.write.bucketBy(self.buckets, "shard").sortBy("shard")
         writer.saveAsTable(level.table, "parquet", path=level.path)
         return level
 
@@ -176,11 +188,11 @@ class SuffixIndex:
         for level in self._levels:
             self.spark.sql(
                 f"CREATE TABLE {level.table} ({_LEVEL_SCHEMA}) USING parquet"
-                f" CLUSTERED BY (prefix) SORTED BY (prefix) INTO {self.buckets:d} BUCKETS LOCATION {level.path!r}"
+                f" CLUSTERED BY (shard) SORTED BY (shard) INTO {self.buckets:d} BUCKETS LOCATION {level.path!r}"
             )
 
     def _shape(self) -> dict[str, int]:
-        return {"buckets": self.buckets, "length": self.length, "depth": self.depth}
+        return {"buckets": self.buckets, "shards": self.shards, "length": self.length, "depth": self.depth}
 
     def _state_path(self, batches: int) -> str:
         return f"{self._files.root}/batches-{batches:06d}.json"
@@ -198,9 +210,18 @@ def pick_suffixes(text: bytes, length: int, depth: int) -> tuple[np.ndarray, np.
     return (best[starts] & _POSITION_BITS).astype(np.int64), starts, np.diff(starts, append=len(best))
 
 
-def _sort_suffixes(batch: pa.RecordBatch, length: int, depth: int) -> Iterator[Columns]:
-    """One sorted run of a suffix array. Of the suffixes that are ``tied``, one is the ``first``."""
-    picked = []
+def _record(depth: int) -> np.dtype:
+    """A packed suffix with its place. A ``lead`` of -1 stands for none."""
+    numbers = [(name, "<i4") for name in ("checksum", "start", "lead", "windows")]
+    return np.dtype([("prefix", f"S{depth}"), ("doc_id", "<i8"), ("no_id", "?"), *numbers])
+
+
+def _sort_suffixes(batch: pa.RecordBatch, length: int, depth: int, shards: int) -> Iterator[Columns]:
+    """One sorted run of each shard, and without a shard the places that are seeds already.
+
+    Ties within a run are seeds at once and need only one entry, so no prefix can crowd a shard.
+    """
+    picked, settled = [], []
     for row, text in enumerate(batch["text"].to_pylist()):
         if len(text) < length:
             continue
@@ -208,21 +229,78 @@ def _sort_suffixes(batch: pa.RecordBatch, length: int, depth: int) -> Iterator[C
         if len(starts) * (length - depth + 2) > 2 * _PERIODIC_FACTOR * len(text):
             needed, spans = _without_own_repeats(text, starts, starts + windows + length - 1)
             positions, starts, windows = positions[needed], starts[needed], windows[needed]
-            yield _settled_places(batch["key"].take(np.full(len(spans), row)), spans, length)
+            settled += [([row], [b""], [start], [-1], [end - start - length + 1]) for start, end in spans]
         prefixes = np.ndarray(len(text) - depth + 1, f"S{depth}", text, strides=(1,))[positions]
-        picked.append((prefixes, np.full(len(starts), row), starts, positions - starts, windows))
+        picked.append((np.full(len(starts), row), prefixes, starts, positions - starts, windows))
+    if settled:
+        yield {"shard": [None], "suffixes": [_as_records(settled, batch["key"], depth).tobytes()]}
     if picked:
-        columns = [np.concatenate(column) for column in zip(*picked)]
-        order = np.argsort(columns[0], kind="stable")
-        prefixes, rows, starts, leads, windows = (column[order] for column in columns)
+        suffixes = _in_order(_as_records(picked, batch["key"], depth))
+        yield {"shard": [None], "suffixes": [suffixes.compress(has_equal_neighbour(suffixes["prefix"])).tobytes()]}
+        yield _deal(suffixes.compress(run_starts(suffixes["prefix"])), depth, shards)
+
+
+def _as_records(places: list[tuple], keys: pa.StructArray, depth: int) -> np.ndarray:
+    """Pack pieces of five columns: the row in ``keys``, the prefix, start, lead and windows."""
+    rows, *columns = map(np.concatenate, zip(*places))
+    ids, checksums = keys.flatten()
+    records = np.empty(len(rows), _record(depth))
+    for name, column in zip(("prefix", "start", "lead", "windows"), columns):
+        records[name] = column
+    for name, column in {"doc_id": ids.fill_null(0), "no_id": ids.is_null(), "checksum": checksums}.items():
+        records[name] = column.to_numpy(zero_copy_only=False)[rows]
+    return records
+
+
+def _in_order(suffixes: np.ndarray) -> np.ndarray:
+    """The stable sort merges runs that are in order already."""
+    return suffixes.take(np.argsort(suffixes["prefix"], kind="stable"))
+
+
+def _deal(suffixes: np.ndarray, depth: int, shards: int) -> Columns:
+    """Deal suffixes into shards by a hash of their whole prefix, keeping their order."""
+    hashes = np.zeros(len(suffixes), np.uint64)
+    for offset in (*range(0, depth - 8, 8), depth - 8):
+        hashes = (hashes ^ np.ndarray(len(suffixes), "<u8", suffixes, offset, suffixes.strides)) * _SCRAMBLE
+        hashes ^= hashes >> np.uint64(32)
+    shard = (hashes % np.uint64(shards)).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    firsts = np.flatnonzero(run_starts(shard[order]))
+    offsets = (np.append(firsts, len(order)) * suffixes.itemsize).tolist()
+    packed = suffixes.take(order).tobytes()
+    return {"shard": shard[order[firsts]], "suffixes": [packed[start:end] for start, end in pairwise(offsets)]}
+
+
+def _merge_runs(runs: pa.Table, depth: int) -> Columns:
+    suffixes = np.frombuffer(b"".join(runs["suffixes"].to_pylist()), _record(depth))
+    return {"shard": runs["shard"][:1], "suffixes": [_in_order(suffixes).tobytes()]}
+
+
+def _merge_levels(batch: pa.RecordBatch, depth: int) -> Iterator[Columns]:
+    """All ties among these suffixes have been noted as seeds, so one entry per prefix is enough."""
+    for shard, packed in zip(batch["shard"].to_pylist(), batch["suffixes"].to_pylist()):
+        suffixes = _in_order(np.frombuffer(packed, _record(depth)))
+        yield {"shard": [shard], "suffixes": [suffixes.compress(run_starts(suffixes["prefix"])).tobytes()]}
+
+
+def _merge_scan(batch: pa.RecordBatch, depth: int) -> Iterator[Columns]:
+    """The suffixes of each row that tie with one in its first ``new_bytes``. A row without those holds only seeds."""
+    for packed, new_bytes in zip(batch["suffixes"].to_pylist(), batch["new_bytes"].to_pylist()):
+        seeds = np.frombuffer(packed, _record(depth))
+        if new_bytes is not None:
+            order = np.argsort(seeds["prefix"], kind="stable")
+            prefixes = seeds["prefix"][order]
+            firsts = run_starts(prefixes)
+            has_new = (order[firsts] * seeds.itemsize < new_bytes)[firsts.cumsum() - 1]
+            seeds = seeds.take(order[has_new & has_equal_neighbour(prefixes)])
+        field = {name: np.ascontiguousarray(seeds[name]) for name in seeds.dtype.names}
+        key = [pa.array(field["doc_id"], mask=field["no_id"]), pa.array(field["checksum"])]
         yield {
-            "prefix": pa.Array.from_buffers(pa.binary(depth), len(order), [None, pa.py_buffer(prefixes)]),
-            "key": batch["key"].take(rows),
-            "start": starts,
-            "lead": leads,
-            "windows": windows,
-            "tied": has_equal_neighbour(prefixes),
-            "first": run_starts(prefixes),
+            "prefix": pa.Array.from_buffers(pa.binary(depth), len(seeds), [None, pa.py_buffer(field["prefix"])]),
+            "key": pa.StructArray.from_arrays(key, ["doc_id", "checksum"]),
+            "start": field["start"],
+            "lead": pa.array(field["lead"], mask=field["lead"] < 0),
+            "windows": field["windows"],
         }
 
 
@@ -234,15 +312,5 @@ def _without_own_repeats(text: bytes, starts: np.ndarray, ends: np.ndarray) -> t
     return np.unique(firsts), merge_spans(starts[repeated], ends[repeated])
 
 
-def _settled_places(keys: pa.Array, spans: list[tuple[int, int]], length: int) -> Columns:
-    same = {"prefix": None, "lead": None, "tied": True, "first": False}
-    places = {"key": keys, "start": [span[0] for span in spans], "windows": [b - a - length + 1 for a, b in spans]}
-    return places | {name: [value] * len(spans) for name, value in same.items()}
-
-
-def _sharing_a_prefix(suffixes: DataFrame, others: DataFrame) -> DataFrame:
-    return suffixes.join(others.hint("merge"), "prefix", "left_semi")
-
-
 def _table_name() -> str:
     return f"suffix_level_{uuid.uuid4().hex}"

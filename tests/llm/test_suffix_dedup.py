@@ -60,6 +60,16 @@ def test_levels_merge_like_a_binary_counter_and_matches_span_them(spark):
     assert not spark.catalog.listTables(pattern="suffix_level_*")
 
 
+def test_a_level_has_a_row_per_shard_however_many_suffixes_it_holds(spark):
+    rows = [(number, prose(number % 25, 1000)) for number in range(30)]
+    with closing(SuffixIndex(spark, buckets=2)) as index:
+        for batch in (rows[:20], [], rows[20:], []):
+            index.add(documents(spark, batch))
+        [level] = [spark.table(table.name) for table in spark.catalog.listTables(pattern="suffix_level_*")]
+        assert level.count() == 16 and len(level.inputFiles()) == 2
+        assert {seed.key.doc_id for seed in index.seeds().collect()} == {*range(5), *range(25, 30)}
+
+
 def test_a_stored_index_goes_on_in_a_later_run_and_scans_levels_without_a_shuffle(spark, tmp_path, plans_behind):
     old, new = prose("old", 70), prose("new", 70)
     rows = [(1, old), (2, old), (3, f"{new} one"), (4, f"two {new}"), (5, f"three {new}")]
@@ -86,6 +96,24 @@ def test_crowded_seeds_give_the_same_spans(spark, crowded):
     assert unordered(found_cuts(result)) == unordered(expected_cuts(rows, 24))
 
 
+def test_a_common_line_is_split_into_a_few_parts_and_not_into_its_strings(spark, monkeypatch):
+    line, passage = prose("line", 18), prose("passage", 40)
+    rows = [(n, f"{prose(n, 40)} {line} {prose(-n, 40)} {passage} {prose(n % 50, 9)}") for n in range(1, 81)]
+    docs, splits, split = documents(spark, rows), [], suffix_dedup._split_stretches
+
+    def counting_split(stretches, length, width):
+        parts = split(stretches, length, width)
+        splits.append((stretches.count(), parts.count()))
+        return parts
+
+    monkeypatch.setattr(suffix_dedup, "_split_stretches", counting_split)
+    with closing(SuffixIndex(spark, buckets=2)) as index:
+        index.add(docs)
+        result = suffix_dedup.cut_spans(docs, suffix_dedup.long_matches(index, docs, crowded=20))
+    assert unordered(found_cuts(result)) == unordered(expected_cuts(rows, 200))
+    assert sum(parts for _, parts in splits) < 15 * splits[0][0]
+
+
 def test_odd_rows_are_cut_and_keep_their_other_columns(spark):
     rows = odd_documents()
     result = suffix_dedup.remove_long_repeats(with_clashing_columns(documents(spark, rows)))

@@ -21,6 +21,9 @@ HOT_BUCKET_FACTOR = 4
 MIN_HASH_BUCKETS = 256
 MAX_BROADCAST_BYTES = 64 << 20
 
+# A sieve has at most half a million rows. With a million keys in it, 3% of all other rows pass by chance.
+SIEVE_BITS = 1 << 25
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``position`` from 1.
@@ -75,6 +78,29 @@ def salted_lookup(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def sieve(hashes: DataFrame) -> DataFrame:
+    """A bitmap of bounded size for ``sift``, from one column that holds the ``xxhash64`` of some keys."""
+    bits = hashes.toDF("hash").selectExpr(f"pmod(hash, {SIEVE_BITS:d}) AS bit")
+    return bits.groupBy(F.expr("bit div 64 AS _word")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS _bits"))
+
+
+def sift(rows: DataFrame, sieves: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, part the rows with a key that may be in its column's sieve from those that surely have none.
+
+    Only the first part then needs an exact join. A crowded sieve makes that part larger, never wrong.
+    """
+    rows = rows.withColumn("_passes", F.lit(False))
+    for key, words in sieves.items():
+        bit = f"pmod(xxhash64(`{key}`), {SIEVE_BITS:d})"
+        rows = (
+            rows.withColumn("_word", F.expr(f"{bit} div 64"))
+            .join(F.broadcast(words), "_word", "left")
+            .withColumn("_passes", F.expr(f"_passes OR bit_get(coalesce(_bits, 0L), int({bit} % 64)) = 1"))
+            .drop("_word", "_bits")
+        )
+    return rows.where("_passes").drop("_passes"), rows.where("NOT _passes").drop("_passes")
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:

@@ -8,6 +8,7 @@ sound if it breaks no rule by itself; it may still lose its key to a stored or a
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from adtally.functions import targeting
 from adtally.functions.text import blanks_to_null
 from adtally.functions.times import parse_date, parse_time
-from adtally.operators.skew import lookup, salted_lookup
+from adtally.operators.skew import lookup, salted_lookup, sieve, sift
+from adtally.session import run_together
 from adtally.sources.scratch import stash
 
 # The limits on stored values: text lengths in characters, ages in years, and the genders.
@@ -120,27 +122,42 @@ def check_events(
 
     ``campaigns`` has one row per known ``campaign_name``; its other columns, such as an id, are
     added to the events. ``users`` has one row per known ``user_id``.
+
+    Unknown and repeated keys are found from the key columns alone. Only the events that may have one
+    are joined to them, so the bulk of a sound export is checked without being shuffled.
     """
-    events = exported = blanks_to_null(raw_events)
-    known = {
-        "campaign_name": campaigns.withColumn("_campaign", F.lit(True)),
-        "user_id": users.select("user_id", F.lit(True).alias("_user")),
-    }
-    for key, table in known.items():
-        events = salted_lookup(events, table, key, "left", unique="src_order", measure=exported)
+    exported = blanks_to_null(raw_events)
+    ids = exported.select("event_id")
+    ids = ids if stored is None else ids.union(stored.select("event_id"))
+    doubtful = [
+        _unknown_keys(exported, campaigns, "campaign_name").withColumn("_no_campaign", F.lit(True)),
+        _unknown_keys(exported, users, "user_id").withColumn("_no_user", F.lit(True)),
+        sieve(ids.groupBy(F.xxhash64("event_id")).count().where("count > 1").drop("count")),
+    ]
+    no_campaign, no_user, repeats = run_together(exported.sparkSession, [partial(stash, keys) for keys in doubtful])
+    unknown = {"campaign_name": no_campaign, "user_id": no_user}
+    sieves = {key: sieve(table.select(F.xxhash64(key))) for key, table in unknown.items()}
+    suspects, others = sift(exported, {**sieves, "event_id": repeats})
+    for key, table in unknown.items():
+        suspects = salted_lookup(suspects, table, key, "left", unique="src_order", measure=exported)
     rules = {
         "missing_id": F.isnull("event_id"),
         "long_id": too_long("event_id"),
-        "unknown_campaign": F.isnull("_campaign"),
-        "unknown_user": F.isnull("_user"),
+        "unknown_campaign": F.isnull("campaign_name") | F.col("_no_campaign"),
+        "unknown_user": F.isnull("user_id") | F.col("_no_user"),
         "long_device": too_long("device"),
         "bad_time": _unreadable("event_time", parse_time),
         "negative_amount": negative_amount(),
     }
-    checked = with_reasons(events, rules).drop("_campaign", "_user")
-    contested = _contested_keys(checked, "event_id", stored)
-    # Once written, these keys have a known size, usually small enough to spare the wide rows a shuffle.
-    return _flag_repeats(checked, stash(contested), "event_id", exported)
+    flags = dict.fromkeys(["_no_campaign", "_no_user"], F.lit(False))
+    suspects, others = (with_reasons(part, rules).drop(*flags) for part in (suspects, others.withColumns(flags)))
+    rivals = None if stored is None else sift(stored.select("event_id"), {"event_id": repeats})[0]
+    # Once written, these keys have a known size, often small enough to spare the suspects a shuffle too.
+    contested = stash(_contested_keys(suspects, "event_id", rivals))
+    checked = others.unionByName(_flag_repeats(suspects, contested, "event_id", exported))
+    if campaigns.columns == ["campaign_name"]:
+        return checked
+    return salted_lookup(checked, campaigns, "campaign_name", "left", unique="src_order", measure=exported)
 
 
 def refuse_rejects(checked: DataFrame, source: str) -> None:
@@ -152,6 +169,12 @@ def refuse_rejects(checked: DataFrame, source: str) -> None:
         raise RejectedRowsError(f"{source} break rules: {found}")
 
 
+def _unknown_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of ``rows`` that ``known`` lacks. An anti join would meet every copy of a key."""
+    matched = rows.select(key).distinct().join(known.select(key, F.lit(True).alias("_known")), key, "left")
+    return matched.where("_known IS NULL").drop("_known")
+
+
 def _contested_keys(checked: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
     """The keys that several sound rows have or that are ``stored``, each with its first sound row.
 

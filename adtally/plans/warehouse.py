@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators import normalize, validation
 from adtally.operators.denormalize import wide_events
+from adtally.operators.skew import salted_lookup
 from adtally.operators.validation import accepted, rejected
 from adtally.plans.deliveries import claim_delivery, content_name
 from adtally.session import run_together
@@ -159,14 +160,16 @@ def add_campaign_interests(warehouse: Transaction, new_campaigns: DataFrame) ->
 def add_events(warehouse: Transaction, raw_events: DataFrame) -> EventCounts:
     """Add the first sound row of each event that is not stored and whose user and campaign are."""
     campaign_ids = normalize.campaign_ids_by_name(warehouse.read(CAMPAIGNS))
-    checked = stash(
-        validation.check_events(raw_events, campaign_ids, warehouse.read(AD_USERS), stored=warehouse.read(AD_EVENTS))
-    )
+    users, stored = warehouse.read(AD_USERS), warehouse.read(AD_EVENTS)
+    checked = stash(validation.check_events(raw_events, campaign_ids.select("campaign_name"), users, stored))
+    # Ids are joined last, when only the columns of the fact table are left to move.
+    events = normalize.clean_events(accepted(checked))
+    events = salted_lookup(events, campaign_ids, "campaign_name", "inner", unique="event_id", measure=checked)
     counts, *_ = run_together(
         warehouse.spark,
         [
             checked.agg(F.expr("count_if(reasons = '')"), F.expr("count_if(reasons <> '')")).first,
-            partial(warehouse.append, AD_EVENTS, normalize.clean_events(accepted(checked))),
+            partial(warehouse.append, AD_EVENTS, events),
             partial(warehouse.append, REJECTED_EVENTS, rejected(checked)),
         ],
     )

@@ -54,6 +54,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec that the session names, or else Zstandard, whose files are much smaller than those of Snappy."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether even the whole input of ``rows`` is within the size that the session aims at for a task."""
     spark = rows.sparkSession

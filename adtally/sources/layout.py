@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.session import fits_one_task
+from adtally.session import fits_one_task, parquet_codec
 from adtally.tables import Table
 
 NO_DAY = "none"
@@ -37,4 +37,4 @@ def write_files(table: Table, rows: DataFrame, path: str, buckets: int) -> None:
         rows = rows.repartition(SMALL_INPUT_WRITERS, *folders) if small else rows.hint("rebalance", *folders)
     if table.key:
         rows = rows.sortWithinPartitions(*folders, *table.key)
-    rows.write.parquet(path, partitionBy=folders)
+    rows.write.parquet(path, partitionBy=folders, compression=parquet_codec(rows.sparkSession))

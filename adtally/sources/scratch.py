@@ -15,6 +15,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.session import parquet_codec
 from adtally.sources.files import TemporaryFolder
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
@@ -85,7 +86,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def _stash_in(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
     path, remove = folder.subfolder("rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=parquet_codec(rows.sparkSession))
     stashed = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _removers[stashed] = remove
     return stashed

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from adtally.operators import behavior, documents
 from adtally.operators.documents import PAGE_SIZE
 from adtally.plans.deliveries import claim_delivery
+from adtally.session import run_together
 from adtally.sources.csv_exports import ExportFiles, Exports
 from adtally.sources.results import write_json
 from adtally.sources.scratch import scratch_scope, stash
@@ -98,11 +100,16 @@ def run_behavior_queries(
     """Answer the five behaviour questions from ``stored`` documents and export them as JSON.
 
     ``user_id`` narrows the three questions about single users, and ``advertiser`` the hourly clicks.
-    Ad fatigue always covers everyone.
+    Ad fatigue always covers everyone. The interactions of all users are written as ``.json.gz``, since as
+    plain text they take several times the room of the documents.
     """
     arguments = {"clicks_last_24h": {"advertiser": advertiser, "anchor": anchor}, "ad_fatigue_users": {}}
     answers = {name: ask(stored, name, **arguments.get(name, {"user_id": user_id})) for name in QUESTIONS}
-    store.export_all(answers, write_json)
+    writers = dict.fromkeys(QUESTIONS, write_json)
+    if user_id is None:
+        writers["all_interactions"] = partial(write_json, compression="gzip")
+    with store.transaction() as changes:
+        run_together(store.spark, [partial(changes.export, name, answers[name], writers[name]) for name in QUESTIONS])
 
 
 def _parsed(changes: Transaction, delivery: ExportFiles | Exports) -> Exports:

@@ -27,9 +27,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.csv(path, schema, header=True, nullValue="\0null\0", multiLine=True, mode="FAILFAST", **DIALECT)
 
 
-def write_json(rows: DataFrame, path: str) -> None:
-    """Write one JSON object per line, with explicit nulls."""
-    _times_as_text(rows).write.json(path, ignoreNullFields=False)
+def write_json(rows: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write one JSON object per line, with explicit nulls, optionally with a ``compression`` such as gzip."""
+    _times_as_text(rows).write.json(path, compression=compression, ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

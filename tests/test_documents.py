@@ -8,10 +8,11 @@ from datetime import datetime
 import pytest
 
 from adtally.operators import behavior, documents
-from adtally.plans.documents import load_user_documents, read_document, upsert_user_documents
+from adtally.plans.documents import load_user_documents, read_document, run_behavior_queries, upsert_user_documents
 from adtally.queries.behavior import USER_INTERACTIONS_SQL
 from adtally.sources.csv_exports import Exports
 from adtally.sources.folder import ParquetFolder
+from adtally.sources.results import read_json
 from adtally.tables import RAW_EVENTS, USER_DOCUMENTS
 from tests.builders import frame, tuples
 from tests.comparison import assert_same_rows, fetch
@@ -83,3 +84,12 @@ def test_bounded_hourly_clicks_stop_at_the_anchor_and_keep_days_apart(spark):
     assert tuples(behavior.hourly_campaign_clicks(impressions, anchor), "hour_of_day", "clicks") == [(3, 3)]
     bounded = tuples(behavior.hourly_campaign_clicks(impressions, anchor, bounded=True), "hour", "clicks")
     assert bounded == [(datetime(2024, 11, 12, 3), 1), (datetime(2024, 11, 13, 3), 1)]
+
+
+def test_the_interactions_of_all_users_are_exported_whole_and_compressed(exports, store, odd_dir):
+    load_user_documents(store, exports)
+    run_behavior_queries(store, store.snapshot(), datetime(2024, 11, 13))
+    exported = store.snapshot().read_export("all_interactions", read_json)
+    assert all(file.endswith(".json.gz") for file in exported.inputFiles())
+    flat = exported.select("user_id", "session_id", "position", "impression.*")
+    assert_same_rows(flat.collect(), fetch(odd_dir, USER_INTERACTIONS_SQL))
